@@ -73,6 +73,11 @@ def destination_script(ddl: Column, database: Column, table: Column, location: C
     return F.concat(F.lit("CREATE SCHEMA IF NOT EXISTS "), quoted(database), F.lit(";\n"), located)
 
 
+def with_options_rejoined(script: Column) -> Column:
+    """``script`` without the semicolon by which older writers cut ``OPTIONS`` off its statement."""
+    return F.replace(script, F.lit(";\nOPTIONS ("), F.lit("\nOPTIONS ("))
+
+
 def statements(script: Column) -> Column:
     """The statements of ``script`` in order: cut at semicolons outside quotes, blanks dropped."""
     pieces = _matches(script, _STATEMENT, 0)

@@ -108,6 +108,8 @@ def _handle(log: TrackingLog, request: Row, verify: bool) -> dict:
     try:
         if None in name:
             raise ValueError("the manifest name isn't of the form database.table")
+        if not catalog.has_table(*name):
+            raise ValueError("the table cannot be found in the source catalog")
         description = catalog.describe(*name)
         provider = description.detail("Provider")
         outcome["table_type_at_source"] = description.detail("Type")

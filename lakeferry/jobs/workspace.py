@@ -6,23 +6,25 @@ import itertools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from lakeferry import schemas
 from lakeferry.functions import status
 from lakeferry.functions.names import TABLE_KEY
 from lakeferry.jobs.bootstrap import bootstrap_tables
 from lakeferry.jobs.dumps import rewrite_dump_tree
 from lakeferry.jobs.migrate import migrate_tables, read_copy
 from lakeferry.jobs.pool import DEFAULT_CONCURRENCY, in_batches, side_by_side
-from lakeferry.jobs.trees import export_trees, import_trees
+from lakeferry.jobs.trees import EXTRA, FAILED, export_trees, import_trees
 from lakeferry.operators.dumps import NEW_LOCATION, OLD_LOCATION
-from lakeferry.operators.trees import STAGING_FOLDER, WORKSPACE_ROOTS
+from lakeferry.operators.history import latest_records
+from lakeferry.operators.trees import WORKSPACE_ROOTS
 from lakeferry.sources.catalog import Catalog
 from lakeferry.sources.datasets import local_frame
-from lakeferry.sources.listing import walk
+from lakeferry.sources.tracking_log import TrackingLog
 
-STAGE_TOTALS = "stage string, item_count bigint, volume bigint"
+STAGE_TOTALS = "stage string, item_count bigint, volume bigint, failure_count bigint"
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class WorkspaceMove:
     exclusions: str = ""
 
 
-def _table_totals(
+def _tables_and_rows(
     records: DataFrame, read: Callable[[Row], DataFrame], concurrency: int
 ) -> tuple[int, int]:
     """How many tables ``records`` has, and how many rows ``read`` finds in them."""
@@ -57,8 +59,12 @@ def _table_totals(
     return table_count, row_count
 
 
-def _totals(rows: DataFrame, volume: str) -> tuple[int, int]:
-    return tuple(rows.agg(F.count("*"), F.coalesce(F.sum(volume), F.lit(0))).first())
+def _file_totals(report: DataFrame, counted: Column, volume: str) -> Row:
+    return report.agg(
+        F.count_if(counted),
+        F.coalesce(F.sum(F.when(counted, F.col(volume))), F.lit(0)),
+        F.count_if(F.col("outcome") == FAILED),
+    ).first()
 
 
 def migrate_workspace(
@@ -67,44 +73,46 @@ def migrate_workspace(
     move: WorkspaceMove,
     concurrency: int = DEFAULT_CONCURRENCY,
 ) -> DataFrame:
-    """Run all five stages and return what each left behind, measured on storage and catalog.
+    """Run all five stages and return what each left behind, and how many of its items failed.
 
-    The destination's stages see only the stored log, the copies and the staging place. Every
-    stage takes up where it was stopped, so running this again ends in the same state.
+    Items and volume are tables and rows, files and bytes, or dumps and replacements. The
+    destination's stages see only the stored log, the copies and the staging place. Every stage
+    takes up where it was stopped, so running this again ends in the same state.
     """
     spark = source.spark
     log = move.log_database, move.log_table, move.log_location
-    *_, dumps = side_by_side(
-        spark,
-        lambda: migrate_tables(source, move.manifest_path, *log, concurrency),
-        lambda: export_trees(spark, move.source_folder, move.staging_folder, move.roots),
-        lambda: rewrite_dump_tree(
-            spark, move.dump_folder, move.rewritten_dump_folder, move.find, move.replacement
-        ),
-    )
-    records, _ = side_by_side(
-        spark,
-        lambda: bootstrap_tables(destination, *log, concurrency, move.exclusions),
-        lambda: import_trees(spark, move.staging_folder, move.destination_folder, move.roots),
-    )
-
-    def tables_with(codes: Sequence[int], read: Callable[[Row], DataFrame]) -> tuple[int, int]:
-        return _table_totals(records.where(status.has_code(*codes)), read, concurrency)
-
-    def files_in(top: str) -> tuple[int, int]:
-        return _totals(walk(spark, top, move.roots).where(~F.col("is_folder")), "size_bytes")
-
-    measures = {
-        "migrate_tables": lambda: tables_with(status.COPIED_CODES, lambda t: read_copy(source, *t)),
-        "export_file_trees": lambda: files_in(move.staging_folder.rstrip("/") + STAGING_FOLDER),
-        "rewrite_ddl_dumps": lambda: _totals(dumps.where("outcome = 'rewritten'"), "replacements"),
-        "bootstrap_tables": lambda: tables_with(
-            [status.BOOTSTRAPPED], lambda t: destination.table(t.db_name, t.table_name)
-        ),
-        "import_file_trees": lambda: files_in(move.destination_folder),
-    }
-    rows = [
-        {"stage": stage, "item_count": items, "volume": volume}
-        for stage, (items, volume) in zip(measures, side_by_side(spark, *measures.values()))
-    ]
+    is_in_place = ~F.col("is_folder") & ~F.col("outcome").isin(EXTRA, FAILED)
+
+    def tables_out() -> Sequence[int]:
+        summary = migrate_tables(source, move.manifest_path, *log, concurrency)
+        copies = TrackingLog(source, *log).records().where(status.has_code(*status.COPIED_CODES))
+        totals = _tables_and_rows(latest_records(copies), lambda t: read_copy(source, *t), concurrency)
+        return *totals, summary.handled - summary.migrated
+
+    def files_out() -> Sequence[int]:
+        report = export_trees(spark, move.source_folder, move.staging_folder, move.roots)
+        return _file_totals(report, is_in_place, "size_bytes")
+
+    def dumps_out() -> Sequence[int]:
+        folders = move.dump_folder, move.rewritten_dump_folder
+        report = rewrite_dump_tree(spark, *folders, move.find, move.replacement)
+        return _file_totals(report, F.col("outcome") == "rewritten", "replacements")
+
+    def tables_in() -> Sequence[int]:
+        records = bootstrap_tables(destination, *log, concurrency, move.exclusions)
+        arrived = records.where(status.has_code(status.BOOTSTRAPPED))
+        totals = _tables_and_rows(arrived, lambda t: destination.table(*t[:2]), concurrency)
+        return *totals, records.where(status.has_code(status.BOOTSTRAP_FAILED)).count()
+
+    def files_in() -> Sequence[int]:
+        report = import_trees(spark, move.staging_folder, move.destination_folder, move.roots)
+        return _file_totals(report, is_in_place, "size_bytes")
+
+    rows = []
+    for stages in (
+        {"migrate_tables": tables_out, "export_file_trees": files_out, "rewrite_ddl_dumps": dumps_out},
+        {"bootstrap_tables": tables_in, "import_file_trees": files_in},
+    ):
+        for stage, totals in zip(stages, side_by_side(spark, *stages.values())):
+            rows.append(dict(zip(schemas.column_names(STAGE_TOTALS), (stage, *totals))))
     return local_frame(spark, rows, STAGE_TOTALS)

@@ -99,7 +99,7 @@ def bootstrap_delay(log: DataFrame, outcomes: DataFrame) -> DataFrame:
     attempts = outcomes.select(*TABLE_KEY, "status_code", "logged_at").distinct()
     # Copies have no code here, and so come before the outcomes logged at the same time.
     timeline = attempts.unionByName(copies, allowMissingColumns=True).dropna(subset=TABLE_KEY)
-    delay = F.floor(seconds_between(F.col("copied_at"), F.col("logged_at")))
+    delay = F.floor(seconds_between(F.col("copied_at"), F.col("logged_at"))).cast("bigint")
     return (
         running(timeline, TABLE_KEY, RECORD_ORDER, {"copied_at": F.max})
         .where(F.col("status_code").isNotNull())

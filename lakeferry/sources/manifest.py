@@ -67,7 +67,7 @@ def parse_manifest_files(files: DataFrame) -> DataFrame:
         "file_path",
         *HEADER,
         header_ok.alias("header_ok"),
-        F.explode_outer(F.when(header_ok, records)).alias("line"),
+        F.explode(F.when(header_ok, records).otherwise(F.array(F.lit(None)))).alias("line"),
     ).withColumn("fields", _fields(F.col("line")))
     name, target = (F.get("fields", F.col(position) - 1) for position in HEADER)
     return entries.select(
