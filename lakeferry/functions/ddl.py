@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from lakeferry.functions.names import IDENTIFIER, quoted
 from lakeferry.functions.providers import DELTA
 
-_LINE = "(?md)^"
 _PIECE = f"(?:{IDENTIFIER}|`[^`]+`)"
 _TABLE_NAME = rf"(?:{_PIECE}\.)?({_PIECE}\.{_PIECE}) \("
-_LOCATION_LINE = _LINE + "LOCATION '.*"
+_LOCATION_LINE = "(?md)^LOCATION '.*"
 _STATEMENT = (
     r"""(?s)(?:[^;'"`]++"""
     r"""|'(?:[^'\\]++|\\.?)*+'?"""
@@ -28,6 +27,15 @@ def _matches(text: Column, pattern: str, group: int = 1) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
+def _at_line_starts(text: Column, pattern: str) -> Column:
+    """The first group of each match that starts a line.
+
+    With a newline in front, the pattern begins with fixed text, which is found much faster than
+    an anchor.
+    """
+    return _matches(F.concat(F.lit("\n"), text), rf"(?md)\n{pattern}")
+
+
 def string_literal(value: Column) -> Column:
     """``value`` as a single-quoted SQL string."""
     return F.concat(F.lit("'"), F.regexp_replace(value, r"[\\']", r"\\$0"), F.lit("'"))
@@ -87,13 +95,13 @@ def statements(script: Column) -> Column:
 
 def created_name(script: Column) -> Column:
     """``db.table``, as written, of the first table that a destination script creates, or null."""
-    first = F.regexp_extract(script, f"{_LINE}CREATE TABLE IF NOT EXISTS (?:{_TABLE_NAME})?", 1)
-    return F.nullif(first, F.lit(""))
+    names = _at_line_starts(script, f"CREATE TABLE IF NOT EXISTS (?:{_TABLE_NAME})?")
+    return F.nullif(F.get(names, 0), F.lit(""))
 
 
 def defined_names(text: Column) -> Column:
     """``db.table``, as written, of every table that a dump defines."""
-    return _matches(text, f"{_LINE}CREATE TABLE (?:IF NOT EXISTS )?{_TABLE_NAME}")
+    return _at_line_starts(text, f"CREATE TABLE (?:IF NOT EXISTS )?{_TABLE_NAME}")
 
 
 def unquoted_piece(name: Column, position: int) -> Column:
@@ -103,28 +111,28 @@ def unquoted_piece(name: Column, position: int) -> Column:
 
 def created_location(script: Column) -> Column:
     """The location of a script's first ``LOCATION`` line, as written; null without one."""
-    return F.get(_matches(script, _LINE + "LOCATION '(.*)';?$"), 0)
+    return F.get(_at_line_starts(script, "LOCATION '(.*)';?$"), 0)
 
 
 def location_clauses(text: Column) -> Column:
     """Every ``LOCATION '...'`` that starts a line, in any case and spacing."""
-    return _matches(text, _LINE + r"(?i)LOCATION +'[^'\n]*+'", 0)
+    return _at_line_starts(text, r"(?i)(LOCATION +'[^'\n]*+')")
 
 
 def names_provider(script: Column) -> Column:
     """Whether the script gets as far as its ``USING`` line, so that its column list is whole."""
-    return script.rlike(_LINE + "USING ")
+    return script.startswith("USING ") | script.contains("\nUSING ")
 
 
 def declared_columns(script: Column) -> Column:
     """The column names before the ``USING`` line, as written."""
-    column_list = F.get(F.split(script, _LINE + "USING ", 2), 0)
-    return _matches(column_list, _LINE + r"  ([^ \n]++)")
+    column_list = F.substring_index(F.concat(F.lit("\n"), script), "\nUSING ", 1)
+    return _at_line_starts(column_list, r"  ([^ \n]++)")
 
 
 def declared_provider(script: Column) -> Column:
     """The lower-cased provider on the first ``USING`` line; empty without one."""
-    return F.lower(F.regexp_extract(script, _LINE + r"USING ([^\s;]+)", 1))
+    return F.lower(F.regexp_extract(script, r"\nUSING ([^\s;]+)", 1))
 
 
 def needs_partition_recovery(script: Column) -> Column:

@@ -14,7 +14,9 @@ CLONE_NAME = "clone_%s_%s"
 
 def name_piece(full_name: Column, position: int) -> Column:
     """The dot-separated piece at ``position`` (from 1); null if it is missing or empty."""
-    return F.nullif(F.split_part(full_name, F.lit("."), F.lit(position)), F.lit(""))
+    padded = F.concat(full_name, F.lit("." * position))
+    up_to_piece = F.substring_index(padded, ".", position)
+    return F.nullif(F.substring_index(up_to_piece, ".", -1), F.lit(""))
 
 
 def dotted_name() -> Column:

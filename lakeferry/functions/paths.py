@@ -1,4 +1,7 @@
-"""Storage paths as text. Nothing is decoded and case always matters."""
+"""Storage paths as text. Nothing is decoded and case always matters.
+
+These run once per file of a listing, so they cut by bytes and avoid regular expressions.
+"""
 
 from __future__ import annotations
 
@@ -20,7 +23,12 @@ _ESCAPE = "%[0-9A-Fa-f]{2}"
 
 def without_trailing_slashes(path: Column) -> Column:
     """``path`` in the one spelling under which folders are compared."""
-    return F.rtrim(path, F.lit("/"))
+    return F.when(path.endswith("/"), F.rtrim(path, F.lit("/"))).otherwise(path)
+
+
+def slash_count(path: Column) -> Column:
+    """The number of slashes in ``path``."""
+    return F.octet_length(path) - F.octet_length(F.replace(path, F.lit("/")))
 
 
 def file_name(path: Column) -> Column:
@@ -28,20 +36,25 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def first_bytes(path: Column, length: Column) -> Column:
+    """The beginning of ``path`` that is ``length`` bytes long."""
+    return F.left(path.cast("binary"), length).cast("string")
+
+
 def parent_folder(path: Column) -> Column:
     """The text before the last slash; null without one."""
-    length = F.length(path) - F.length(file_name(path)) - 1
-    return F.when(path.contains("/"), F.left(path, length))
+    length = F.octet_length(path) - F.octet_length(file_name(path)) - 1
+    return F.when(path.contains("/"), first_bytes(path, length))
 
 
 def path_below(path: Column, folder: Column) -> Column:
     """What follows ``folder`` in a ``path`` that lies in it, with its leading slash."""
-    return F.substr(path, F.length(folder) + 1)
+    return F.substr(path.cast("binary"), F.octet_length(folder) + 1).cast("string")
 
 
 def has_hidden_name(path: Column) -> Column:
     """Whether any name in ``path`` starts with a dot or underscore, which table readers skip."""
-    return path.rlike("(?:^|/)[._]")
+    return path.startswith(".") | path.startswith("_") | path.contains("/.") | path.contains("/_")
 
 
 def is_below(path: Column, folders: Sequence[str]) -> Column:
@@ -79,7 +92,7 @@ def canonical_location(location: Column) -> Column:
 
 
 def partition_value(written: Column) -> Column:
-    """The value behind a partition folder's text: ``%XX`` decoded once, null for the null marker."""
+    """The value of a partition folder: ``%XX`` decoded once, and null for the null marker."""
 
     def decoded(piece: Column) -> Column:
         character = F.char(F.conv(F.substring(piece, 2, 2), 16, 10).cast("int"))

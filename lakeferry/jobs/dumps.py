@@ -6,18 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.jobs.trees import require_folder, with_failures_marked
-from lakeferry.operators.dumps import NEW_LOCATION, OLD_LOCATION, dump_fragments, rewrite_dumps
+from lakeferry.operators.dumps import (
+    NEW_LOCATION,
+    OLD_LOCATION,
+    REWRITTEN,
+    dump_fragments,
+    file_outcomes,
+    rewrite_dumps,
+)
+from lakeferry.operators.skew import lookup
+from lakeferry.scratch import materialize
 from lakeferry.sources import hadoop
 from lakeferry.sources.files import (
     assemble_files,
     digest_files,
     read_files,
-    spread,
+    read_pieces,
+    task_count,
     without_errors,
     write_files,
 )
 from lakeferry.sources.listing import leaves, walk
 
+PIECE_BYTES = 16 << 20
+
 
 def export_dumps(definitions: DataFrame, folder: str) -> DataFrame:
     """Write one script per database, its definitions in order of name, and describe each file."""
@@ -27,24 +39,54 @@ def export_dumps(definitions: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def _rewrite_in_pieces(pieces: DataFrame, output: str, find: str, replacement: str) -> DataFrame:
+    """Rewrite large files in two passes, since one undecodable piece spares the whole file."""
+    rewritten = rewrite_dumps(pieces.withColumn("original", F.col("body")), find, replacement)
+    files = materialize(file_outcomes(rewritten))
+    body = F.when(F.col("outcome") == REWRITTEN, F.col("body")).otherwise(F.col("original"))
+    fragments = lookup(
+        rewritten.select("file_path", "offset", "body", "original"),
+        files.where(F.isnull("error")),
+        ["file_path"],
+        "inner",
+    ).select("file_path", "offset", body.alias("body"))
+    written = assemble_files(fragments, "offset", output).withColumnRenamed("error", "write_error")
+    return (
+        files.join(written, "file_path", "left")
+        .withColumn("error", F.coalesce("error", "write_error"))
+        .select(files.columns)
+    )
+
+
 def rewrite_dump_tree(
     spark: SparkSession,
     source: str,
     output: str,
     find: str = OLD_LOCATION,
     replacement: str = NEW_LOCATION,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Write the tree ``source`` to ``output`` with every ``find`` replaced; report on each file.
 
     The input is never changed, so a stop or an unreadable file can't leave it half rewritten.
+    Files of more than ``piece_bytes`` are cut at line ends and shared by many tasks, unless
+    ``find`` spans lines.
     """
     require_folder(spark, source)
     if hadoop.overlap(spark, source, output):
         raise ValueError(f"the output folder {output} overlaps the input {source}")
-    files = read_files(spread(leaves(walk(spark, source))), source)
-    report = write_files(rewrite_dumps(files, find, replacement), output)
-    return (
-        with_failures_marked(report, output)
+    listing = leaves(walk(spark, source))
+    is_cut = (F.col("size_bytes") > piece_bytes).eqNullSafe(True) & F.lit("\n" not in find)
+    whole_files, whole_bytes, cut_files = listing.agg(
+        F.count_if(~is_cut), F.sum(F.when(~is_cut, F.col("size_bytes"))), F.count_if(is_cut)
+    ).first()
+    whole = listing.where(~is_cut).repartition(task_count(spark, whole_files, whole_bytes))
+    report = (
+        write_files(rewrite_dumps(read_files(whole, source), find, replacement), output)
         .where(~F.col("is_folder") | F.col("error").isNotNull())
         .select("file_path", "outcome", "replacements", "error")
     )
+    if cut_files:
+        pieces = read_pieces(listing.where(is_cut), source, piece_bytes)
+        report = report.unionByName(_rewrite_in_pieces(pieces, output, find, replacement))
+    return with_failures_marked(report, output)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import logging
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ from lakeferry.operators.manifest import flag_repeats, parse_entries
 from lakeferry.operators.skew import lookup
 from lakeferry.operators.table_checks import compare_rows
 from lakeferry.operators.table_copy import copy_table
+from lakeferry.operators.table_files import transfer_table
 from lakeferry.plans.dry_run import enclosing_targets, with_source_overlaps
 from lakeferry.plans.next_runs import not_yet_copied
 from lakeferry.sources import hadoop
@@ -73,24 +75,29 @@ def read_copy(catalog: Catalog, database: str, table: str, location: str) -> Dat
     return read_table(catalog.spark, folder, source.layout, source.rows.schema).rows
 
 
-def _copy(log: TrackingLog, request: Row, description: Description) -> str | None:
-    """Copy one table, or raise. Returns the name of its clone if one was made."""
-    catalog, name = log.catalog, (request.db_name, request.table_name)
-    route = providers.route_of(description.detail("Provider"))
+def _refusal(log: TrackingLog, request: Row, description: Description) -> str | None:
+    """Why a table that exists must not be copied as requested, if there is a reason."""
     if description.detail("Type") == "VIEW":
-        raise ValueError("a view has no data to copy")
-    if route == providers.UNKNOWN:
-        raise ValueError(status.UNKNOWN_PROVIDER)
+        return "a view has no data to copy"
+    if providers.route_of(description.detail("Provider")) == providers.UNKNOWN:
+        return status.UNKNOWN_PROVIDER
     if request.refusal:
-        raise ValueError(request.refusal)
-    folder = catalog.mounts.resolve(request.target_location)
-    if hadoop.overlap(catalog.spark, folder, log.folder):
-        raise ValueError("the target overlaps the tracking log")
-    if route != providers.DELTA:
-        copy_table(catalog.stored_table(*name, description), folder)
-        return None
-    method = clone_table(catalog, *name, description, log.database, request.target_location)
-    return None if method == ROWS_ONLY else CLONE_NAME % name
+        return request.refusal
+    folder = log.catalog.mounts.resolve(request.target_location)
+    if hadoop.overlap(log.catalog.spark, folder, log.folder):
+        return "the target overlaps the tracking log"
+    return None
+
+
+def _copy(log: TrackingLog, request: Row, description: Description, rewrite: bool) -> str | None:
+    """Copy one table, or raise. Returns the name of its clone if one was made."""
+    catalog, name = log.catalog, (request.db_name, request.table_name)
+    if providers.route_of(description.detail("Provider")) == providers.DELTA:
+        method = clone_table(catalog, *name, description, log.database, request.target_location)
+        return None if method == ROWS_ONLY else CLONE_NAME % name
+    copy = copy_table if rewrite else transfer_table
+    copy(catalog.stored_table(*name, description), catalog.mounts.resolve(request.target_location))
+    return None
 
 
 def _verify(catalog: Catalog, request: Row) -> None:
@@ -101,7 +108,7 @@ def _verify(catalog: Catalog, request: Row) -> None:
         raise ValueError(f"the copy lacks {found.missing_rows} rows and adds {found.extra_rows}")
 
 
-def _handle(log: TrackingLog, request: Row, verify: bool) -> dict:
+def _handle(log: TrackingLog, request: Row, rewrite: bool, verify: bool) -> dict:
     """The outcome of one request, with the source's own definition as its ``ddl``."""
     catalog, name = log.catalog, (request.db_name, request.table_name)
     outcome = request.asDict()
@@ -114,10 +121,12 @@ def _handle(log: TrackingLog, request: Row, verify: bool) -> dict:
         provider = description.detail("Provider")
         outcome["table_type_at_source"] = description.detail("Type")
         outcome["table_provider"] = provider and provider.lower()
-        outcome["cloned_table_name_at_source"] = _copy(log, request, description)
+        if refusal := _refusal(log, request, description):
+            raise ValueError(refusal)
+        definition = catalog.definition(*name, description)
+        outcome["cloned_table_name_at_source"] = _copy(log, request, description, rewrite)
         if verify:
             _verify(catalog, request)
-        definition = catalog.definition(*name, description)
         outcome.update(ddl=definition, status_code=status.MIGRATED, reason=status.SUCCESS)
     except Exception as error:
         outcome.update(status_code=status.UNMIGRATED, reason=error_text(error))
@@ -128,15 +137,16 @@ def migrate_requests(
     log: TrackingLog,
     requests: DataFrame,
     concurrency: int = DEFAULT_CONCURRENCY,
+    *,
+    rewrite: bool = False,
     verify: bool = False,
 ) -> MigrationSummary:
     """Carry out planned requests in the log's catalog, appending outcomes as they come in."""
     spark = log.catalog.spark
     script = ddl.destination_script(*map(F.col, ("ddl", *TABLE_KEY, "target_location")))
+    handle = functools.partial(_handle, log, rewrite=rewrite, verify=verify)
     migrated = handled = 0
-    for batch in in_batches(
-        spark, lambda request: _handle(log, request, verify), requests.toLocalIterator(), concurrency
-    ):
+    for batch in in_batches(spark, handle, requests.toLocalIterator(), concurrency):
         outcomes = local_frame(spark, batch, schemas.TRACKING_LOG)
         log.append(outcomes.withColumn("ddl", script).coalesce(1))
         handled += len(batch)
@@ -154,6 +164,7 @@ def migrate_tables(
     concurrency: int = DEFAULT_CONCURRENCY,
     *,
     resume: bool = True,
+    rewrite: bool = False,
     verify: bool = False,
     source_lines: DataFrame | None = None,
 ) -> MigrationSummary:
@@ -161,12 +172,14 @@ def migrate_tables(
 
     Every entry gets a record, and one failure stops no other table. With ``resume``, tables that
     the log shows at their target are left alone, while an unlogged half-written copy is replaced
-    whole. With ``verify``, a copy counts only if it reads back row for row.
+    whole. Parquet and CSV tables are copied file by file where that is possible; ``rewrite``
+    always writes their rows anew, which merges small files. With ``verify``, a copy counts only if
+    it reads back row for row.
     """
     require_concurrency(concurrency)
     log = TrackingLog(catalog, log_database, log_table, log_location)
     entries = read_manifest(catalog.spark, manifest_path)
     requests = plan_requests(entries, log.records() if resume else None, source_lines)
-    summary = migrate_requests(log, requests, concurrency, verify)
+    summary = migrate_requests(log, requests, concurrency, rewrite=rewrite, verify=verify)
     logger.info("%s; see %s", summary, catalog.name(log_database, log_table))
     return summary

@@ -13,7 +13,7 @@ from lakeferry.jobs.pool import require_concurrency, side_by_side
 from lakeferry.operators.trees import STAGING_FOLDER, WORKSPACE_ROOTS, pair_listings
 from lakeferry.scratch import checkpoint
 from lakeferry.sources import hadoop
-from lakeferry.sources.files import compare_files, copy_files, task_count
+from lakeferry.sources.files import compare_files, copy_files, first_failure, tasks_for
 from lakeferry.sources.listing import leaves, outermost, walk
 
 logger = logging.getLogger(__name__)
@@ -30,11 +30,9 @@ def require_folder(spark: SparkSession, folder: str) -> None:
 def with_failures_marked(report: DataFrame, target: str) -> DataFrame:
     """Give rows with an ``error`` the outcome ``failed``, and warn if there are any."""
     failed = F.col("error").isNotNull()
-    if example := report.where(failed).first():
+    if example := first_failure(report):
         count = report.where(failed).count()
-        logger.warning(
-            "%d files didn't reach %s, such as %s: %s", count, target, example.file_path, example.error
-        )
+        logger.warning("%d files didn't reach %s, such as %s", count, target, example)
     return report.withColumn("outcome", F.when(failed, FAILED).otherwise(F.col("outcome")))
 
 
@@ -57,9 +55,11 @@ def copy_trees(
     if any(hadoop.overlap(spark, *pair) for pair in itertools.product(*folders)):
         raise ValueError(f"the trees to copy from {source} overlap their place in {target}")
     wanted, present = side_by_side(
-        spark, lambda: leaves(walk(spark, source, roots)), lambda: leaves(walk(spark, target, roots))
+        spark,
+        lambda: leaves(walk(spark, source, roots)),
+        lambda: leaves(walk(spark, target, roots)),
     )
-    tasks = task_count(wanted) if concurrency is None else require_concurrency(concurrency)
+    tasks = tasks_for(wanted) if concurrency is None else require_concurrency(concurrency)
     for folder in folders[1]:
         hadoop.make_folder(spark, folder)
     outcome = (
@@ -68,7 +68,7 @@ def copy_trees(
         .when(F.col("same_bytes") | F.col("both_folders"), KEPT)
         .otherwise(REPLACED)
     )
-    pairs = pair_listings(wanted, present).repartition(tasks, "file_path")
+    pairs = pair_listings(wanted, present).repartition(tasks)
     # Outcomes are fixed before the first write, or a retried task would find its own files kept.
     plan = checkpoint(
         compare_files(pairs, source, target).select(

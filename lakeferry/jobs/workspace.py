@@ -17,7 +17,7 @@ from lakeferry.jobs.dumps import rewrite_dump_tree
 from lakeferry.jobs.migrate import migrate_tables, read_copy
 from lakeferry.jobs.pool import DEFAULT_CONCURRENCY, in_batches, side_by_side
 from lakeferry.jobs.trees import EXTRA, FAILED, export_trees, import_trees
-from lakeferry.operators.dumps import NEW_LOCATION, OLD_LOCATION
+from lakeferry.operators.dumps import NEW_LOCATION, OLD_LOCATION, REWRITTEN
 from lakeferry.operators.history import latest_records
 from lakeferry.operators.trees import WORKSPACE_ROOTS
 from lakeferry.sources.catalog import Catalog
@@ -86,7 +86,9 @@ def migrate_workspace(
     def tables_out() -> Sequence[int]:
         summary = migrate_tables(source, move.manifest_path, *log, concurrency)
         copies = TrackingLog(source, *log).records().where(status.has_code(*status.COPIED_CODES))
-        totals = _tables_and_rows(latest_records(copies), lambda t: read_copy(source, *t), concurrency)
+        totals = _tables_and_rows(
+            latest_records(copies), lambda table: read_copy(source, *table), concurrency
+        )
         return *totals, summary.handled - summary.migrated
 
     def files_out() -> Sequence[int]:
@@ -96,23 +98,28 @@ def migrate_workspace(
     def dumps_out() -> Sequence[int]:
         folders = move.dump_folder, move.rewritten_dump_folder
         report = rewrite_dump_tree(spark, *folders, move.find, move.replacement)
-        return _file_totals(report, F.col("outcome") == "rewritten", "replacements")
+        return _file_totals(report, F.col("outcome") == REWRITTEN, "replacements")
 
     def tables_in() -> Sequence[int]:
         records = bootstrap_tables(destination, *log, concurrency, move.exclusions)
         arrived = records.where(status.has_code(status.BOOTSTRAPPED))
-        totals = _tables_and_rows(arrived, lambda t: destination.table(*t[:2]), concurrency)
+        totals = _tables_and_rows(
+            arrived, lambda table: destination.table(table.db_name, table.table_name), concurrency
+        )
         return *totals, records.where(status.has_code(status.BOOTSTRAP_FAILED)).count()
 
     def files_in() -> Sequence[int]:
         report = import_trees(spark, move.staging_folder, move.destination_folder, move.roots)
         return _file_totals(report, is_in_place, "size_bytes")
 
+    at_source = {
+        "migrate_tables": tables_out,
+        "export_file_trees": files_out,
+        "rewrite_ddl_dumps": dumps_out,
+    }
+    at_destination = {"bootstrap_tables": tables_in, "import_file_trees": files_in}
     rows = []
-    for stages in (
-        {"migrate_tables": tables_out, "export_file_trees": files_out, "rewrite_ddl_dumps": dumps_out},
-        {"bootstrap_tables": tables_in, "import_file_trees": files_in},
-    ):
+    for stages in (at_source, at_destination):
         for stage, totals in zip(stages, side_by_side(spark, *stages.values())):
             rows.append(dict(zip(schemas.column_names(STAGE_TOTALS), (stage, *totals))))
     return local_frame(spark, rows, STAGE_TOTALS)

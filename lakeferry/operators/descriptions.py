@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.names import TABLE_KEY
 from lakeferry.functions.paths import without_trailing_slashes
-from lakeferry.functions.providers import route
+from lakeferry.functions.providers import UNKNOWN, route
 from lakeferry.operators.skew import lookup
 from lakeferry.sources.catalog import DETAILS_HEADING, PARTITION_COLUMNS_HEADING, PARTITIONS_HEADING
 
@@ -18,12 +18,12 @@ def _ends_section() -> Column:
     return (F.col("col_name") == "") | F.col("col_name").startswith("#")
 
 
-def _in_outline() -> Column:
-    return F.col("col_name").isin(DETAILS_HEADING, PARTITIONS_HEADING, *LABELS.values())
-
+def detailed_tables(lines: DataFrame) -> DataFrame:
+    """Type, provider, location, route and ``is_partitioned`` of the tables that have details.
 
-def _details(outline: DataFrame) -> DataFrame:
-    """Reduce the handful of headings and labelled lines that each table has to one row."""
+    Only headings and labelled lines are shuffled, a handful per table however wide it is. A data
+    column that happens to be named like a detail is never taken for it.
+    """
     name, line = F.col("col_name"), F.col("line_no")
     heading_line = F.min(F.when(name == DETAILS_HEADING, line)).over(Window.partitionBy(TABLE_KEY))
     firsts = [
@@ -31,28 +31,22 @@ def _details(outline: DataFrame) -> DataFrame:
         for column, label in LABELS.items()
     ]
     return (
-        outline.withColumn("is_detail", line > heading_line)
+        lines.where(name.isin(DETAILS_HEADING, PARTITIONS_HEADING, *LABELS.values()))
+        .withColumn("is_detail", line > heading_line)
         .groupBy(TABLE_KEY)
-        .agg(*firsts, F.bool_or(name.eqNullSafe(PARTITIONS_HEADING)).alias("is_partitioned"))
+        .agg(*firsts, F.bool_or(name == PARTITIONS_HEADING).alias("is_partitioned"))
         .withColumn("route", route(F.col("provider")))
     )
 
 
-def catalog_tables(lines: DataFrame) -> DataFrame:
-    """One row per described table or view: type, provider, location, route, ``is_partitioned``.
-
-    A data column that happens to be named like a detail is never taken for it.
-    """
-    blanked = [
-        F.when(_in_outline(), F.col(name)).alias(name)
-        for name in ("line_no", "col_name", "data_type")
-    ]
-    return _details(lines.select(*TABLE_KEY, *blanked).distinct())
+def _with_details(tables: DataFrame, lines: DataFrame) -> DataFrame:
+    without_details = {"is_partitioned": False, "route": UNKNOWN}
+    return tables.join(detailed_tables(lines), TABLE_KEY, "left").fillna(without_details)
 
 
-def detailed_tables(lines: DataFrame) -> DataFrame:
-    """Like :func:`catalog_tables` and cheaper, but tables without any detail may be missing."""
-    return _details(lines.where(_in_outline()))
+def catalog_tables(lines: DataFrame) -> DataFrame:
+    """Like :func:`detailed_tables`, but with every described table and view."""
+    return _with_details(lines.select(TABLE_KEY).distinct(), lines)
 
 
 def with_location(tables: DataFrame) -> DataFrame:
@@ -65,22 +59,22 @@ def located_tables(lines: DataFrame) -> DataFrame:
     return with_location(detailed_tables(lines)).select(*TABLE_KEY, "location").dropna()
 
 
-def column_lines(lines: DataFrame) -> DataFrame:
-    """The lines that describe columns: those before a table's first blank line or heading."""
+def _with_columns_marked(lines: DataFrame) -> DataFrame:
     ends = lines.where(_ends_section()).groupBy(TABLE_KEY).agg(F.min("line_no").alias("end"))
     before_end = F.col("end").isNull() | (F.col("line_no") < F.col("end"))
-    return lookup(lines, ends, TABLE_KEY).where(before_end).drop("end")
+    return lookup(lines, ends, TABLE_KEY).withColumn("is_column", before_end)
+
+
+def column_lines(lines: DataFrame) -> DataFrame:
+    """The lines that describe columns: those before a table's first blank line or heading."""
+    return _with_columns_marked(lines).where("is_column").select(lines.columns)
 
 
 def table_details(lines: DataFrame) -> DataFrame:
     """Type, provider, location, copy route and number of columns of every table and view."""
-    widths = column_lines(lines).groupBy(TABLE_KEY).count()
-    column_count = F.coalesce("count", F.lit(0)).cast("int").alias("column_count")
-    return (
-        catalog_tables(lines)
-        .join(widths, TABLE_KEY, "left")
-        .select(*TABLE_KEY, *LABELS, "route", column_count)
-    )
+    column_count = F.count_if("is_column").cast("int").alias("column_count")
+    widths = _with_columns_marked(lines).groupBy(TABLE_KEY).agg(column_count)
+    return _with_details(widths, lines).select(*TABLE_KEY, *LABELS, "route", "column_count")
 
 
 def partition_columns(lines: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ from lakeferry.functions.paths import file_name, storage_root
 OLD_LOCATION = "LOCATION 'dbfs:/"
 NEW_LOCATION = "LOCATION 'newLoc:/"
 
+# What can become of a file; the first that applies to any part of it counts.
+SKIPPED, UNREADABLE, REWRITTEN, UNCHANGED = "skipped", "unreadable", "rewritten", "unchanged"
+
 
 def _is_hidden() -> Column:
     return file_name(F.col("file_path")).startswith(".")
@@ -20,7 +23,8 @@ def _is_hidden() -> Column:
 
 def _readable(files: DataFrame) -> DataFrame:
     text = F.col("body").cast("string")
-    return files.where(~_is_hidden() & F.is_valid_utf8(text)).select("file_path", text.alias("text"))
+    readable = files.where(~_is_hidden() & F.is_valid_utf8(text))
+    return readable.select("file_path", text.alias("text"))
 
 
 def rewrite_dumps(files: DataFrame, find: str, replacement: str) -> DataFrame:
@@ -33,12 +37,12 @@ def rewrite_dumps(files: DataFrame, find: str, replacement: str) -> DataFrame:
         raise ValueError("the text to find must not be empty")
     text = F.col("body").cast("string")
     outcome = (
-        F.when(_is_hidden(), "skipped")
-        .when(~F.is_valid_utf8(text), "unreadable")
-        .when(text.contains(find), "rewritten")
-        .otherwise("unchanged")
+        F.when(_is_hidden(), SKIPPED)
+        .when(~F.is_valid_utf8(text), UNREADABLE)
+        .when(text.contains(find), REWRITTEN)
+        .otherwise(UNCHANGED)
     )
-    rewritten = F.col("outcome") == "rewritten"
+    rewritten = F.col("outcome") == REWRITTEN
     found_bytes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(find)))
     occurrences = (found_bytes / len(find.encode())).cast("int")
     new_body = F.replace(text, F.lit(find), F.lit(replacement)).cast("binary")
@@ -50,6 +54,21 @@ def rewrite_dumps(files: DataFrame, find: str, replacement: str) -> DataFrame:
     )
 
 
+def file_outcomes(pieces: DataFrame) -> DataFrame:
+    """Sum up what :func:`rewrite_dumps` made of the pieces of each file."""
+    found = [
+        F.when(F.bool_or(F.col("outcome") == outcome), outcome)
+        for outcome in (SKIPPED, UNREADABLE, REWRITTEN, UNCHANGED)
+    ]
+    outcome = F.coalesce(*found)
+    replacements = F.when(outcome == REWRITTEN, F.sum("replacements")).otherwise(0)
+    return pieces.groupBy("file_path").agg(
+        outcome.alias("outcome"),
+        replacements.cast("int").alias("replacements"),
+        F.max("error").alias("error"),
+    )
+
+
 def dump_fragments(definitions: DataFrame) -> DataFrame:
     """Each definition as the bytes that it adds to its database's dump file."""
     statement = F.concat(F.rtrim("ddl", F.lit("\n")), F.lit(";\n"))

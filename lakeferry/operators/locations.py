@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.paths import parent_folder
+from lakeferry.functions.paths import first_bytes, parent_folder, slash_count
 from lakeferry.operators.skew import lookup
 
 
 def with_enclosing(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Repeat each row for ``path`` itself and for each beginning of it that a slash follows."""
-    names = F.regexp_count(path, F.lit("/")) + 1
+    names = slash_count(F.col(path)) + 1
     return (
         rows.withColumn("names_kept", F.explode(F.sequence(F.lit(1), names)))
         .withColumn(name, F.expr(f"substring_index(`{path}`, '/', names_kept)"))
@@ -43,8 +43,9 @@ def with_owning_location(folders: DataFrame, tables: DataFrame) -> DataFrame:
     return (
         within_locations(folders, tables)
         .groupBy(folders.columns)
-        .agg(F.max(F.length("location")).alias("location"))
-        .withColumn("location", F.left("folder", "location"))
+        .agg(F.max(F.octet_length("location")).alias("longest"))
+        .withColumn("location", first_bytes(F.col("folder"), F.col("longest")))
+        .drop("longest")
     )
 
 

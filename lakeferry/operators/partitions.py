@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import TABLE_KEY
-from lakeferry.functions.paths import file_name, partition_value, path_below
+from lakeferry.functions.paths import (
+    file_name,
+    has_hidden_name,
+    partition_value,
+    path_below,
+    slash_count,
+)
 from lakeferry.operators.descriptions import located_tables, partition_columns
 from lakeferry.operators.locations import files_by_folder, with_enclosing
 from lakeferry.operators.skew import lookup
@@ -31,13 +37,14 @@ def discover_partitions(lines: DataFrame, listing: DataFrame) -> DataFrame:
         *TABLE_KEY, "columns", "location", F.size("columns").alias("depth")
     )
     path = F.col("file_path")
-    data_files = listing.where(path.contains("=") & file_name(path).rlike(r"\A[^._]"))
+    is_data = ~path.endswith("/") & ~has_hidden_name(file_name(path))
+    data_files = listing.where(path.contains("=") & is_data)
     below = F.substr(path_below(F.col("folder"), F.col("location")), F.lit(2))
     folders = (
         with_enclosing(files_by_folder(data_files), "folder", "location")
         .withColumn("partition_path", below)
         .where(F.substring_index("partition_path", "/", 1).contains("="))
-        .withColumn("depth", F.regexp_count("partition_path", F.lit("/")) + 1)
+        .withColumn("depth", slash_count(F.col("partition_path")) + 1)
     )
     levels = F.split("partition_path", "/")
     return (

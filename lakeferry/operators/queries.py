@@ -16,6 +16,7 @@ from lakeferry.operators import (
     trees,
 )
 from lakeferry.operators.table_copy import copy_table
+from lakeferry.operators.table_files import transfer_table
 from lakeferry.scratch import scratch_folder
 from lakeferry.sources.datasets import dataset_path, load, load_all
 from lakeferry.sources.tables import read_table
@@ -32,7 +33,8 @@ def validate_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manifest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what the manifest would leave behind, and what it asks for that doesn't exist."""
-    return manifest.manifest_coverage(*load_all(spark, data_dir, "manifest_entries", "catalog_ddls"))
+    entries, definitions = load_all(spark, data_dir, "manifest_entries", "catalog_ddls")
+    return manifest.manifest_coverage(entries, definitions)
 
 
 def table_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +122,14 @@ def copy_parquet_table(spark: SparkSession, data_dir: str, table: str = "live_ro
     return read_table(spark, target, copy_table(source, target), source.rows.schema).rows
 
 
+def copy_table_files(spark: SparkSession, data_dir: str, table: str = "live_rows") -> DataFrame:
+    """Copy a Parquet table file by file to a scratch folder and return the copy's rows."""
+    source = read_table(spark, dataset_path(data_dir, table))
+    target = scratch_folder(spark, table)
+    transfer_table(source, target)
+    return read_table(spark, target, source.layout, source.rows.schema).rows
+
+
 def approx_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows and nulls and estimate distinct values, per table and column."""
     rows = load(spark, data_dir, "live_rows")

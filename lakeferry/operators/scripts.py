@@ -37,12 +37,12 @@ def script_statements(log: DataFrame) -> DataFrame:
 
 def misleading_scripts(log: DataFrame) -> DataFrame:
     """Records whose script would create another table, or use another location, than they say."""
-    parsed = _with_script(log).select(
-        *TABLE_KEY,
-        "target_location",
+    found = F.struct(
         ddl.created_name(F.col("ddl")).alias("name"),
         ddl.created_location(F.col("ddl")).alias("ddl_location"),
     )
+    # As a generator's output, a script is searched once rather than again by each filter below.
+    parsed = _with_script(log).select(*TABLE_KEY, "target_location", F.inline(F.array(found)))
     claims = parsed.select(
         *TABLE_KEY,
         "target_location",

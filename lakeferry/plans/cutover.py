@@ -17,6 +17,36 @@ from lakeferry.operators.locations import (
     with_owning_location,
 )
 from lakeferry.operators.skew import lookup, running
+from lakeferry.scratch import materialize
+
+
+def _changes(listing: DataFrame, tables: DataFrame, copied: DataFrame) -> DataFrame:
+    """Totals of the data files that are newer than a copy, by ``location`` and time ``at``.
+
+    Files newer than all copies of their location share one time. So a location with one table
+    gives one row, however many files it has.
+    """
+    path, changed_at = F.col("file_path"), F.col("modified_at")
+    files = listing.where(~has_hidden_name(file_name(path))).withColumn(
+        "folder", parent_folder(path)
+    )
+    data_folders = with_owning_location(files.select("folder").distinct(), tables).where(
+        ~has_hidden_name(path_below(F.col("folder"), F.col("location")))
+    )
+    spans = copied.groupBy("location").agg(
+        F.min("at").alias("first_copy"), F.max("at").alias("last_copy")
+    )
+    after_all_copies = F.col("last_copy") + F.expr("INTERVAL 1 MICROSECOND")
+    return (
+        lookup(files, lookup(data_folders, spans, ["location"], "inner"), ["folder"], "inner")
+        .where(changed_at > F.col("first_copy"))
+        .groupBy("location", F.least(changed_at, after_all_copies).alias("at"))
+        .agg(
+            F.count("*").alias("newer_files"),
+            F.sum("size_bytes").alias("newer_bytes"),
+            F.max(changed_at).alias("last_modified_at"),
+        )
+    )
 
 
 def stale_copies(log: DataFrame, lines: DataFrame, listing: DataFrame) -> DataFrame:
@@ -27,25 +57,10 @@ def stale_copies(log: DataFrame, lines: DataFrame, listing: DataFrame) -> DataFr
     """
     copies = log.where(status.has_code(status.MIGRATED))
     last_copies = copies.groupBy(*folded_key()).agg(F.max("logged_at").alias("at"))
-    tables = located_tables(lines)
-    path = F.col("file_path")
-    files = (
-        listing.where(F.col("modified_at") > copies.select(F.min("logged_at")).scalar())
-        .where(~has_hidden_name(file_name(path)))
-        .withColumn("folder", parent_folder(path))
-    )
-    data_folders = with_owning_location(files.select("folder").distinct(), tables).where(
-        ~has_hidden_name(path_below(F.col("folder"), F.col("location")))
-    )
-    changes = lookup(files, data_folders, ["folder"], "inner").select(
-        "location",
-        F.col("modified_at").alias("at"),
-        F.lit(False).alias("is_copy"),
-        F.lit(1).cast("bigint").alias("newer_files"),
-        F.col("size_bytes").alias("newer_bytes"),
-        F.col("modified_at").alias("last_modified_at"),
-    )
-    copied = with_logged(tables, last_copies, "inner").withColumn("is_copy", F.lit(True))
+    tables = materialize(with_logged(located_tables(lines), last_copies, "left"))
+    copied = tables.where(F.col("at").isNotNull()).withColumn("is_copy", F.lit(True))
+    recent = listing.where(F.col("modified_at") > copied.select(F.min("at")).scalar())
+    changes = _changes(recent, tables, copied).withColumn("is_copy", F.lit(False))
     totals = {"newer_files": F.sum, "newer_bytes": F.sum, "last_modified_at": F.max}
     timeline = changes.unionByName(copied, allowMissingColumns=True)
     return (

@@ -9,6 +9,7 @@ from lakeferry.functions import providers, status
 from lakeferry.functions.names import TABLE_KEY, folded_key
 from lakeferry.operators.history import RECORD_ORDER, with_logged
 from lakeferry.operators.skew import lookup
+from lakeferry.scratch import materialize
 
 REMEDIES = ("retry_bootstrap", "plain_copy", "unsupported", "inspect")
 
@@ -117,9 +118,10 @@ def failure_causes(log: DataFrame, outcomes: DataFrame, min_share: float = 0.25)
     its place in all of their failures, or in at least ``min_share`` and three of them. Other words,
     and those with digits or path characters, are the error's parameters and become ``*``.
     """
-    message = F.btrim(F.regexp_replace("reason", r"\r?\n[ \t][^\n]*+", ""), F.lit(" \t\r\n"))
+    without_frames = F.regexp_replace("reason", r"(?:\r?\n[ \t][^\n]*+)++", "")
+    message = F.btrim(without_frames, F.lit(" \t\r\n"))
     masked = F.regexp_replace(F.lower("message"), r"(?<!\S)[^\s0-9/`]*+[0-9/`]\S*+", "*")
-    messages = (
+    messages = materialize(
         _explained_failures(log, outcomes)
         .groupBy(message.alias("message"))
         .agg(

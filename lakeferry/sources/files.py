@@ -7,11 +7,14 @@ writing it twice is harmless, which makes every task safe to retry.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
 import math
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,18 +29,24 @@ from lakeferry.sources.tasks import map_rows
 BYTES_PER_TASK = 1 << 30
 FILES_PER_TASK = 5_000
 WORK_FOLDER_LABEL = "_lakeferry"
+_PIECES = "file_path string, part int, piece string, fragments bigint, size_bytes bigint"
 
 
-def task_count(listing: DataFrame) -> int:
-    """How many tasks should share the files of ``listing``, by their number and their bytes."""
-    files, size = listing.agg(F.count("*"), F.sum("size_bytes")).first()
-    needed = math.ceil(max(files / FILES_PER_TASK, (size or 0) / BYTES_PER_TASK))
-    return max(needed, listing.sparkSession.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, files: int, size_bytes: int | None) -> int:
+    """How many tasks should share ``files``: one per core, or more to keep each of them short."""
+    needed = math.ceil(max(files / FILES_PER_TASK, (size_bytes or 0) / BYTES_PER_TASK))
+    return max(min(max(needed, spark.sparkContext.defaultParallelism), files), 1)
+
+
+def tasks_for(listing: DataFrame) -> int:
+    """The :func:`task_count` for the files of ``listing``."""
+    totals = listing.agg(F.count("*"), F.sum("size_bytes")).first()
+    return task_count(listing.sparkSession, *totals)
 
 
 def spread(listing: DataFrame) -> DataFrame:
-    """Deal files out by their whole path, so that a crowded folder burdens no single task."""
-    return listing.repartition(task_count(listing), "file_path")
+    """Deal files out in turn, so that a crowded folder burdens no single task."""
+    return listing.repartition(tasks_for(listing))
 
 
 def _per_file(
@@ -71,6 +80,12 @@ def without_errors(report: DataFrame) -> DataFrame:
     return report.where(F.assert_true(F.col("error").isNull(), message).isNull()).drop("error")
 
 
+def first_failure(report: DataFrame) -> str | None:
+    """The path and error of one file that failed, if any did."""
+    failure = report.where(F.col("error").isNotNull()).first()
+    return failure and f"{failure.file_path}: {failure.error}"
+
+
 def read_files(listing: DataFrame, top: str) -> DataFrame:
     """Add each file's bytes as ``body``."""
 
@@ -80,6 +95,22 @@ def read_files(listing: DataFrame, top: str) -> DataFrame:
     return _per_file(listing, read, [top], adds=["body binary"])
 
 
+def read_pieces(listing: DataFrame, top: str, piece_bytes: int) -> DataFrame:
+    """Cut files at line ends into pieces of about ``piece_bytes``, which many tasks read.
+
+    Each piece is a row with its ``body``, and ``offset`` gives their order.
+    """
+
+    def read(row: dict, tree: Tree) -> dict:
+        return {"body": tree.lines(row["file_path"], row["offset"], row["offset"] + piece_bytes)}
+
+    offsets = F.sequence(F.lit(0), F.col("size_bytes"), F.lit(piece_bytes))
+    pieces = listing.select(
+        "file_path", F.explode(offsets).alias("offset"), F.lit(piece_bytes).alias("size_bytes")
+    )
+    return _per_file(spread(pieces), read, [top], adds=["body binary"], drops=["size_bytes"])
+
+
 def digest_files(listing: DataFrame, top: str) -> DataFrame:
     """Add the ``size_bytes`` and ``sha256`` of each file's bytes, which are streamed."""
 
@@ -117,7 +148,7 @@ def compare_files(pairs: DataFrame, source: str, target: str) -> DataFrame:
 def _store(
     rows: DataFrame, target: str, content: Callable[..., Iterable[bytes]], *sources: str
 ) -> DataFrame:
-    """Write ``content(row, *source trees)`` for every file row and create every folder row, now."""
+    """Write ``content(row, *source trees)`` for each file row and create each folder row, now."""
     with hadoop.OwnFolder(rows.sparkSession, target, WORK_FOLDER_LABEL) as work:
         drafts = f"/{work.name}"
 
@@ -125,7 +156,8 @@ def _store(
             if row.get("is_folder"):
                 tree.make_folder(row["file_path"])
             else:
-                tree.write(row["file_path"], content(row, *source_trees), drafts)
+                chunks = content(row, *source_trees)
+                tree.write(row["file_path"], chunks, drafts, row.get("size_bytes"))
 
         return checkpoint(_per_file(rows, store, [target, *sources], drops=["body"]))
 
@@ -140,44 +172,49 @@ def copy_files(listing: DataFrame, source: str, target: str) -> DataFrame:
     return _store(listing, target, lambda row, tree: tree.chunks(row["file_path"]), source)
 
 
+def _write_pieces(place: str, drafts: str, fragments: Iterator[dict]) -> Iterator[dict]:
+    """Store one task's sorted fragments in the folder ``drafts``, as one piece per file."""
+    tree = Tree(place)
+
+    def counted(run: Iterator[dict], totals: Counter) -> Iterator[bytes]:
+        for fragment in run:
+            totals.update(fragments=1, size_bytes=len(fragment["body"]))
+            yield fragment["body"]
+
+    for (path, part), run in itertools.groupby(fragments, itemgetter("file_path", "part")):
+        piece, totals = f"{drafts}/{uuid.uuid4().hex}.piece", Counter()
+        tree.write(piece, counted(run, totals), drafts)
+        yield {"file_path": path, "part": part, "piece": piece, **totals}
+
+
 def assemble_files(fragments: DataFrame, order: str, target: str) -> DataFrame:
     """Write one file per ``file_path``: the ``body`` of its fragments, sorted by ``order``.
 
     Fragments are sorted by ranges, so many tasks share a large file and each stores its piece of
     it. All that is left for one task is to stream those pieces into the final file. Returns each
-    file's ``fragment_count``.
+    file's ``fragment_count`` and ``size_bytes``.
     """
+
+    def joined(row: dict, tree: Tree) -> Iterator[bytes]:
+        return itertools.chain.from_iterable(map(tree.chunks, row["pieces"]))
+
     spark = fragments.sparkSession
-    place = hadoop.qualified(spark, target)
-    ranges = fragments.repartitionByRange("file_path", order)
+    ranges = (
+        fragments.repartitionByRange("file_path", order)
+        .sortWithinPartitions("file_path", order)
+        .withColumn("part", F.spark_partition_id())
+    )
     with hadoop.OwnFolder(spark, target, WORK_FOLDER_LABEL) as work:
-        drafts = f"/{work.name}"
-
-        def write_pieces(rows: Iterator[dict]) -> Iterator[dict]:
-            tree = Tree(place)
-            for (path, part), run in itertools.groupby(rows, lambda r: (r["file_path"], r["part"])):
-                piece, counter = f"{drafts}/{uuid.uuid4().hex}.piece", itertools.count()
-                tree.write(piece, (row["body"] for row, _ in zip(run, counter)), drafts)
-                yield {"file_path": path, "part": part, "piece": piece, "fragments": next(counter)}
-
-        pieces = map_rows(
-            ranges.sortWithinPartitions("file_path", order).withColumn(
-                "part", F.spark_partition_id()
-            ),
-            write_pieces,
-            "file_path string, part int, piece string, fragments bigint",
-        )
+        write = functools.partial(_write_pieces, hadoop.qualified(spark, target), f"/{work.name}")
+        # A file has at most one piece per range, which bounds its list of pieces.
         files = (
-            checkpoint(pieces)
+            checkpoint(map_rows(ranges, write, _PIECES))
             .repartition(spark.sparkContext.defaultParallelism, "file_path")
             .groupBy("file_path")
             .agg(
                 F.sum("fragments").alias("fragment_count"),
+                F.sum("size_bytes").alias("size_bytes"),
                 F.sort_array(F.collect_list(F.struct("part", "piece"))).piece.alias("pieces"),
             )
         )
-
-        def joined(row: dict, tree: Tree) -> Iterator[bytes]:
-            return itertools.chain.from_iterable(map(tree.chunks, row["pieces"]))
-
         return _store(files, target, joined, target).drop("pieces")

@@ -13,17 +13,30 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` with its scheme, as Spark understands it: a bare path lies on the default storage."""
+    """``path`` with its scheme, as Spark reads it: a bare path lies on the default storage."""
     storage, resolved = _resolve(spark, path)
     return storage.makeQualified(resolved).toString()
 
 
+def folder_of(spark: SparkSession, path: str) -> str:
+    """The qualified ``path`` or, if that is a file, its folder."""
+    storage, resolved = _resolve(spark, path)
+    folder = resolved.getParent() if storage.isFile(resolved) else resolved
+    return storage.makeQualified(folder).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     storage, resolved = _resolve(spark, path)
     return storage.exists(resolved)
 
 
+def is_empty(spark: SparkSession, path: str) -> bool:
+    """Whether there is nothing at ``path`` but perhaps an empty folder."""
+    storage, resolved = _resolve(spark, path)
+    return not (storage.exists(resolved) and storage.listStatusIterator(resolved).hasNext())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` and the folders above it, where absent."""
     storage, resolved = _resolve(spark, path)

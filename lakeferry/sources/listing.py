@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.functions.paths import slash_count
 from lakeferry.scratch import checkpoint
 from lakeferry.sources import hadoop
 from lakeferry.sources.datasets import local_frame
@@ -85,7 +86,8 @@ def walk(
         passes.append(found.where(~unopened))
         frontier = found.where(unopened).select("file_path")
         if frontier.isEmpty():
-            return functools.reduce(DataFrame.union, passes).where(~F.col("file_path").isin(present))
+            listing = functools.reduce(DataFrame.union, passes)
+            return listing.where(~F.col("file_path").isin(present))
         tasks = math.ceil(frontier.count() / FOLDERS_PER_TASK)
         frontier = frontier.repartition(
             max(tasks, spark.sparkContext.defaultParallelism), "file_path"
@@ -100,5 +102,5 @@ def leaves(listing: DataFrame) -> DataFrame:
 
 def tree_outline(spark: SparkSession, top: str) -> DataFrame:
     """Every file and folder of ``top`` with its depth, and its size or number of children."""
-    depth = F.regexp_count("file_path", F.lit("/")).alias("depth")
+    depth = slash_count(F.col("file_path")).alias("depth")
     return walk(spark, top).select("file_path", "is_folder", depth, "size_bytes", "child_count")

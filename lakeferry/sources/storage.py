@@ -6,17 +6,21 @@ own file names, so a faithful copy of a tree has to open files itself.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyarrow import fs
 
 CHUNK_BYTES = 8 << 20
+_LINE_PROBE_BYTES = 64 << 10
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_WITHOUT_RENAME = {"s3", "gcs"}
+_OBJECT_STORES = {"s3", "gcs"}
+_LARGEST_MOVABLE_OBJECT = 5 << 30
 
 
 class Entry(NamedTuple):
@@ -76,27 +80,66 @@ class Tree:
             for offset in range(0, size, CHUNK_BYTES):
                 yield stream.read(min(CHUNK_BYTES, size - offset))
 
+    def lines(self, path: str, start: int, end: int) -> bytes:
+        """The whole lines of a file that begin at an offset from ``start`` up to ``end``."""
+        with self.storage.open_input_file(self._absolute(path)) as stream:
+            first, last = (_next_line_start(stream, offset) for offset in (start, end))
+            return stream.read_at(last - first, first) if last > first else b""
+
     def make_folder(self, path: str) -> None:
         """Create ``path`` and the folders above it, where absent."""
         self.storage.create_dir(self._absolute(path))
 
-    def write(self, path: str, chunks: Iterable[bytes], work_folder: str) -> None:
-        """Store a file such that ``path`` never shows a part of it.
+    def write(
+        self, path: str, chunks: Iterable[bytes], work_folder: str, size_bytes: int | None = None
+    ) -> None:
+        """Store a file such that a stop never leaves a part of it at ``path``.
 
-        The file is written in ``work_folder`` and then renamed. Object stores can't rename, but
-        they show an upload only once it is closed.
+        The file is written in ``work_folder`` and then moved. An object store shows an upload only
+        once it is closed, so there two kinds of file go straight to their place: one that is
+        already in memory whole, and one whose ``size_bytes`` are more than the store can move.
         """
-        final = self._absolute(path)
-        direct = self.storage.type_name in _WITHOUT_RENAME
-        draft = final if direct else self._absolute(f"{work_folder}/{uuid.uuid4().hex}")
+        final, chunks = self._absolute(path), iter(chunks)
+        read_ahead = list(itertools.islice(chunks, 2))
+        direct = self.storage.type_name in _OBJECT_STORES and (
+            len(read_ahead) < 2 or (size_bytes or 0) > _LARGEST_MOVABLE_OBJECT
+        )
+        chunks = itertools.chain(read_ahead, chunks)
+        if direct:
+            _write_and_close(self.storage.open_output_stream(final, compression=None), chunks)
+            return
+        draft = self._absolute(f"{work_folder}/{uuid.uuid4().hex}")
         stream = self.storage.open_output_stream(draft, compression=None)
         try:
-            with stream:
-                for chunk in chunks:
-                    stream.write(chunk)
-        except BaseException:
-            self.storage.delete_file(draft)
-            raise
-        if not direct:
+            _write_and_close(stream, chunks)
             self.make_folder(path.rpartition("/")[0])
             self.storage.move(draft, final)
+        except OSError:
+            self.storage.delete_file(draft)
+            raise
+
+
+def _write_and_close(stream: pa.NativeFile, chunks: Iterable[bytes]) -> None:
+    with stream:
+        for chunk in chunks:
+            stream.write(chunk)
+
+
+def _next_line_start(stream: pa.NativeFile, offset: int) -> int:
+    """The first offset from ``offset`` on at which a line begins, or else the file's size."""
+    if offset == 0:
+        return 0
+    for position in range(offset - 1, stream.size(), _LINE_PROBE_BYTES):
+        newline = stream.read_at(_LINE_PROBE_BYTES, position).find(b"\n")
+        if newline >= 0:
+            return position + newline + 1
+    return stream.size()
+
+
+def is_reachable(top: str) -> bool:
+    """Whether Arrow knows the storage of the folder ``top`` and has access to it."""
+    try:
+        Tree(top).has_folder("")
+    except (OSError, pa.ArrowException):
+        return False
+    return True

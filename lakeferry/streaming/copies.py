@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeferry.operators.trees import STAGING_FOLDER, WORKSPACE_ROOTS, files_below
-from lakeferry.sources.files import write_files
+from lakeferry.sources.files import first_failure, write_files
 from lakeferry.streaming.run import start
 
 
@@ -43,9 +42,8 @@ def follow_files(
     target = staging.rstrip("/") + STAGING_FOLDER
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        report = write_files(batch, target)
-        if failure := report.where(F.col("error").isNotNull()).first():
-            raise OSError(f"batch {batch_id} couldn't write {failure.file_path}: {failure.error}")
+        if failure := first_failure(write_files(batch, target)):
+            raise OSError(f"batch {batch_id} couldn't write {failure}")
 
     wanted = files_below(files, roots).select("file_path", "body")
     return start(wanted.writeStream.foreachBatch(write_batch), progress, interval)

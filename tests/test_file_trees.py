@@ -1,5 +1,6 @@
 """Walking, copying and rewriting file trees."""
 
+import contextlib
 import gzip
 import hashlib
 import os
@@ -8,7 +9,7 @@ import pytest
 from pyarrow import fs
 
 from lakeferry import schemas
-from lakeferry.jobs.dumps import export_dumps, rewrite_dump_tree
+from lakeferry.jobs.dumps import PIECE_BYTES, export_dumps, rewrite_dump_tree
 from lakeferry.jobs.trees import copy_trees, export_trees, import_trees
 from lakeferry.sources import storage
 from lakeferry.sources.listing import tree_outline, walk
@@ -105,43 +106,65 @@ def test_a_target_may_lie_in_the_workspace_but_not_in_a_copied_root(spark, tmp_p
     assert export_trees(spark, source, f"{source}/mnt/bucket").count() == 1
 
 
-def interrupted():
-    yield b"half"
+def interrupted(chunks):
+    yield from [b"part"] * chunks
     raise OSError("the source went away")
 
 
-def test_an_interrupted_write_leaves_the_old_file(tmp_path):
-    tree = storage.Tree("file:" + make_tree(tmp_path, {"/file": b"old", "/work": None}))
-    with pytest.raises(OSError, match="went away"):
-        tree.write("/file", interrupted(), "/work")
+@pytest.fixture(params=["local", "object store"])
+def tree(request, tmp_path, monkeypatch):
+    """A tree in ``tmp_path / "top"`` with one file and a work folder."""
+    tree = storage.Tree("file:" + make_tree(tmp_path / "top", {"/file": b"old", "/work": None}))
+    if request.param == "object store":
+        monkeypatch.setattr(storage, "_OBJECT_STORES", {"subtree"})
+        tree.storage, tree.base = fs.SubTreeFileSystem(str(tmp_path), tree.storage), "top"
+    return tree
+
+
+@pytest.mark.parametrize("chunks", [0, 1, 3])
+def test_an_interrupted_write_leaves_the_old_file(tree, tmp_path, chunks):
+    for path in ("/file", "/new"):
+        with pytest.raises(OSError, match="went away"):
+            tree.write(path, interrupted(chunks), "/work")
     with pytest.raises(OSError, match="inside the tree"):
         tree.write("/../escaped", [b""], "/work")
-    assert read_tree(tmp_path) == {"/file": b"old", "/work": None}
+    assert read_tree(tmp_path) == {"/top/file": b"old", "/top/work": None}
+
 
+def test_only_an_object_store_takes_small_and_huge_files_without_a_draft(tree):
+    is_local = tree.storage.type_name == "local"
+    tree.write("/medium", [b"a", b"b"], "/work")
+    for path, chunks, size_bytes in (("/small", [b"a"], None), ("/huge", [b"a", b"bc"], 1 << 40)):
+        with pytest.raises(FileNotFoundError) if is_local else contextlib.nullcontext():
+            tree.write(path, chunks, "/absent", size_bytes)
+    sizes = {entry.file_path: entry.size_bytes for entry in tree.children("")}
+    direct = {} if is_local else {"/small": 1, "/huge": 3}
+    assert sizes == {"/file": 3, "/work": None, "/medium": 2, **direct}
 
-def test_storage_without_renames_is_written_directly(tmp_path, monkeypatch):
-    monkeypatch.setattr(storage, "_WITHOUT_RENAME", {"subtree"})
-    tree = storage.Tree("file:/bucket")
-    tree.storage = fs.SubTreeFileSystem(make_tree(tmp_path, {"/bucket/d": None}), tree.storage)
-    tree.write("/whole", [b"a", b"b"], "/unused")
-    with pytest.raises(OSError, match="went away"):
-        tree.write("/half", interrupted(), "/unused")
-    listed = sorted(entry[:3] for entry in tree.children(""))
-    assert listed == [("/d", True, None), ("/whole", False, 2)]
 
+@pytest.mark.parametrize("step", [1, 2, 5, 100])
+def test_ranges_of_lines_add_up_to_the_file(tree, step):
+    text = b"\n\nab\r\nc\n" + b"long" * 9 + b"\nend"
+    tree.write("/file", [text], "/work")
+    pieces = [tree.lines("/file", start, start + step) for start in range(0, len(text) + 1, step)]
+    assert b"".join(pieces) == text
+    assert all(piece.endswith((b"\n", b"end")) for piece in pieces if piece)
 
-def test_dumps_are_rewritten_literally_and_odd_files_carried_over(spark, tmp_path):
+
+@pytest.mark.parametrize("piece_bytes", [7, PIECE_BYTES])
+def test_dumps_are_rewritten_literally_and_odd_files_carried_over(spark, tmp_path, piece_bytes):
     # The undecodable bytes are made up for the test.
     dumps = {
         "/.old/_a.sql": "\ufeffLOCATION 'dbfs:/ü'\r\n-- LOCATION 'dbfs:/b'".encode(),
         "/b.sql": b"location 'dbfs:/a'\nLOCATION  'dbfs:/a'",
         "/.b.swp": b"LOCATION 'dbfs:/a'",
-        "/latin.sql": b"LOCATION 'dbfs:/\xf6'",
+        "/latin.sql": b"LOCATION 'dbfs:/a'\nLOCATION 'dbfs:/\xf6'",
         "/empty.sql": b"",
         "/hollow": None,
     }
     source, output = make_tree(tmp_path / "in", dumps), str(tmp_path / "out")
-    assert tuples(rewrite_dump_tree(spark, source, output), "file_path", "outcome", "replacements") == [
+    report = rewrite_dump_tree(spark, source, output, piece_bytes=piece_bytes)
+    assert tuples(report, "file_path", "outcome", "replacements") == [
         ("/.b.swp", "skipped", 0),
         ("/.old/_a.sql", "rewritten", 2),
         ("/b.sql", "unchanged", 0),
@@ -157,6 +180,12 @@ def test_dumps_are_rewritten_literally_and_odd_files_carried_over(spark, tmp_pat
         rewrite_dump_tree(spark, source, source)
 
 
+def test_text_that_spans_lines_is_found_in_a_large_dump(spark, tmp_path):
+    source, output = make_tree(tmp_path / "in", {"/a": b"x\ny\n" * 9}), str(tmp_path / "out")
+    rewrite_dump_tree(spark, source, output, "x\ny", "z", piece_bytes=2)
+    assert read_tree(output) == {"/a": b"z\n" * 9}
+
+
 def test_a_dump_is_in_order_even_when_many_tasks_write_it(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     names = [f"t{n}" for n in range(400)] + ["\U0001f4e6", "\uffee", "Z"]

@@ -62,16 +62,21 @@ def metadata(catalog, database, table):
     return {key: settings.get(key) for key in kept.split()}
 
 
-def test_tables_arrive_with_their_rows_and_metadata(source, destination):
+@pytest.mark.parametrize("rewrite", [False, True])
+def test_tables_arrive_with_their_rows_and_metadata(source, destination, rewrite):
     for table, clauses in TABLES.items():
         create(source, table, clauses)
     entries = [f"Shop.{table} ,s3a://new/it's $1 {table}/" for table in TABLES]
-    summary = migrate.migrate_tables(source, manifest(source, *entries), *LOG, verify=True)
+    path = manifest(source, *entries)
+    summary = migrate.migrate_tables(source, path, *LOG, rewrite=rewrite, verify=True)
     assert str(summary) == "migrated 4 out of 4 tables"
     records = bootstrap.bootstrap_tables(destination, *LOG)
     assert tuples(records, "status", "reason") == [("bootstrapped_on_dest", "success")] * 4
     for table in TABLES:
-        assert tuples(destination.table("shop", table)) == tuples(source.table("shop", table)) == ROWS
+        sides = [catalog.table("shop", table) for catalog in (source, destination)]
+        assert tuples(sides[0]) == tuples(sides[1]) == ROWS
+        names = [{Path(path).name for path in rows.inputFiles()} for rows in sides]
+        assert (names[0] != names[1]) == rewrite
         assert metadata(destination, "shop", table) == metadata(source, "shop", table)
         assert all("/mnt/new/" in path for path in destination.table("shop", table).inputFiles())
     by_bucket = destination.table("shop", "bucketed").groupBy("id").count()
@@ -145,7 +150,11 @@ def test_a_restart_keeps_finished_copies_and_replaces_unfinished_ones(source, tm
 
 def test_verification_fails_a_copy_that_lost_rows(source, monkeypatch):
     create(source, "t")
-    monkeypatch.setattr(migrate, "copy_table", lambda t, to: t.rows.distinct().write.parquet(to))
+
+    def lose_repeats(table, target):
+        table.rows.distinct().write.parquet(target)
+
+    monkeypatch.setattr(migrate, "transfer_table", lose_repeats)
     migrate.migrate_tables(source, manifest(source, "t"), *LOG, verify=True)
     assert logged(source, "status_code", "reason") == [("t", -1, "the copy lacks 1 rows and adds 0")]
 
