@@ -41,6 +41,11 @@ def string_literal(value: Column) -> Column:
     return F.concat(F.lit("'"), F.regexp_replace(value, r"[\\']", r"\\$0"), F.lit("'"))
 
 
+def string_value(written: Column) -> Column:
+    """The value behind the text that :func:`string_literal` puts between the quotes."""
+    return F.regexp_replace(written, r"\\(.)", "$1")
+
+
 def sql_string(value: str) -> str:
     """One value as a single-quoted SQL string that stays on one line."""
     escapes = {"\\": r"\\", "'": r"\'", "\n": r"\n", "\r": r"\r"}

@@ -63,6 +63,12 @@ def is_below(path: Column, folders: Sequence[str]) -> Column:
     return functools.reduce(operator.or_, tests, F.lit(False))
 
 
+def folders_overlap(first: str, second: str) -> bool:
+    """Whether two folders, spelled alike, are the same or one lies inside the other."""
+    one, other = first.rstrip("/") + "/", second.rstrip("/") + "/"
+    return one.startswith(other) or other.startswith(one)
+
+
 def rebased(path: Column, old_prefix: str, new_prefix: str) -> Column:
     """``path``, which starts with ``old_prefix``, moved below ``new_prefix``."""
     return F.concat(F.lit(new_prefix), path_below(path, F.lit(old_prefix)))

@@ -16,10 +16,10 @@ from lakeferry.sources.tracking_log import OutcomeLog, TrackingLog
 
 def pending_scripts(records: DataFrame, outcomes: DataFrame, exclusions: str = "") -> DataFrame:
     """The worklist, less the scripts that a stopped run has already run with success."""
-    done = outcomes.groupBy(TABLE_KEY).agg(status.last_time_of(status.BOOTSTRAPPED).alias("done_at"))
+    done_at = status.last_time_of(status.BOOTSTRAPPED).alias("done_at")
     return (
         bootstrap_worklist(records, exclusions)
-        .join(done, TABLE_KEY, "left")
+        .join(outcomes.groupBy(TABLE_KEY).agg(done_at), TABLE_KEY, "left")
         .where(F.isnull("done_at") | (F.col("done_at") < F.col("logged_at")))
         .drop("done_at")
     )
@@ -27,7 +27,7 @@ def pending_scripts(records: DataFrame, outcomes: DataFrame, exclusions: str = "
 
 def merge_outcomes(log: TrackingLog, outcome_log: OutcomeLog) -> None:
     """Replace the log with one current record per table, and only then remove the outcomes."""
-    log.replace(reconcile(log.records(), outcome_log.outcomes()))
+    log.update(lambda records: reconcile(records, outcome_log.outcomes()))
     outcome_log.remove()
 
 

@@ -23,10 +23,10 @@ from lakeferry.sources.files import (
     read_files,
     read_pieces,
     task_count,
-    without_errors,
     write_files,
 )
 from lakeferry.sources.listing import leaves, walk
+from lakeferry.sources.tasks import without_errors
 
 PIECE_BYTES = 16 << 20
 

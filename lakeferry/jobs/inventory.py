@@ -18,6 +18,7 @@ from lakeferry.sources.catalog import Catalog
 from lakeferry.sources.datasets import dataset_path, local_frame, store_batches
 from lakeferry.sources.listing import walk
 from lakeferry.sources.manifest import read_manifest
+from lakeferry.sources.tasks import first_failure
 from lakeferry.sources.tracking_log import OutcomeLog, TrackingLog
 
 logger = logging.getLogger(__name__)
@@ -61,11 +62,14 @@ def describe_catalog(
 
 
 def list_storage(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The files below ``folders``. Spell these as the catalog does, for paths to match locations."""
+    """The files below ``folders``. Spell these as the catalog spells its locations."""
     listings = [local_frame(spark, [], schemas.WAREHOUSE_LISTING)]
     for folder in folders:
         require_folder(spark, folder)
-        files = walk(spark, folder).where(~F.col("is_folder"))
+        listing = walk(spark, folder)
+        if failure := first_failure(listing):
+            raise OSError(f"can't list all of {folder}, such as {failure}")
+        files = listing.where(~F.col("is_folder"))
         path = F.concat(F.lit(folder.rstrip("/")), "file_path")
         listings.append(files.select(path, "size_bytes", "modified_at"))
     return functools.reduce(DataFrame.union, listings)

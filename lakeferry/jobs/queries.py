@@ -58,7 +58,7 @@ def register_logged_tables(
     catalog = Catalog.for_rehearsal(spark)
     outcome_log = OutcomeLog(TrackingLog(catalog, *REHEARSAL_LOG))
     worklist = bootstrap_worklist(load(spark, data_dir, "tracking_log"))
-    for outcomes in run_scripts(catalog, worklist, concurrency, recover_partitions=False):
+    for outcomes in run_scripts(catalog, worklist, concurrency, copies_exist=False):
         outcome_log.append(outcomes)
     return outcome_log.outcomes().drop("logged_at")
 

@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.functions.paths import folders_overlap
 from lakeferry.jobs.pool import require_concurrency, side_by_side
 from lakeferry.operators.trees import STAGING_FOLDER, WORKSPACE_ROOTS, pair_listings
 from lakeferry.scratch import checkpoint
 from lakeferry.sources import hadoop
-from lakeferry.sources.files import compare_files, copy_files, first_failure, tasks_for
+from lakeferry.sources.files import compare_files, copy_files, tasks_for
 from lakeferry.sources.listing import leaves, outermost, walk
+from lakeferry.sources.tasks import first_failure
 
 logger = logging.getLogger(__name__)
 
@@ -52,7 +54,7 @@ def copy_trees(
     source, target = (hadoop.qualified(spark, top) for top in (source, target))
     roots = outermost(roots)
     folders = [[top.rstrip("/") + (root or "/") for root in roots] for top in (source, target)]
-    if any(hadoop.overlap(spark, *pair) for pair in itertools.product(*folders)):
+    if any(itertools.starmap(folders_overlap, itertools.product(*folders))):
         raise ValueError(f"the trees to copy from {source} overlap their place in {target}")
     wanted, present = side_by_side(
         spark,

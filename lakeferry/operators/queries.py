@@ -130,6 +130,11 @@ def copy_table_files(spark: SparkSession, data_dir: str, table: str = "live_rows
     return read_table(spark, target, source.layout, source.rows.schema).rows
 
 
+def table_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint each table's rows, to compare a copy with a source that is out of reach."""
+    return table_checks.fingerprints(load(spark, data_dir, "live_rows"), TABLE_KEY)
+
+
 def approx_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows and nulls and estimate distinct values, per table and column."""
     rows = load(spark, data_dir, "live_rows")

@@ -1,4 +1,4 @@
-"""Evidence that a copy equals its source: exact comparison, control totals, profiles, samples."""
+"""Evidence that a copy equals its source: fingerprints, comparison, totals, profiles, samples."""
 
 from __future__ import annotations
 
@@ -7,36 +7,65 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeferry.functions.hashing import row_hash
+from lakeferry.functions.names import sql_name
 from lakeferry.operators.skew import lookup
+from lakeferry.scratch import materialize
 
+HASH_BUCKETS = 4096
 SKETCH_PRECISION = 14
 
 
+def _hash_sum(hashes: Column) -> Column:
+    """Aggregate: the sum of 64-bit hashes, in a type that no number of rows overflows."""
+    return F.coalesce(F.sum(hashes.cast("decimal(28,0)")), F.lit(0))
+
+
+def fingerprints(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per value of ``by``, the ``row_count`` and a ``fingerprint`` of all values.
+
+    It is the sum of the rows' hashes, so order and file layout don't matter but repeats do. Each
+    workspace can compute its own in one scan, and no cluster has to reach both.
+    """
+    fingerprint = _hash_sum(row_hash(rows.schema)).cast("string")
+    return rows.groupBy(*by).agg(F.count("*").alias("row_count"), fingerprint.alias("fingerprint"))
+
+
 def compare_rows(source: DataFrame, copy: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Compare two frames as bags of whole rows, giving one line of counts per value of ``by``.
 
-    Both sides go through a single aggregation keyed by the whole row, so there is no join, and a
-    row that repeats very often is reduced before the shuffle.
+    Rows are dealt into buckets by their hash, and the two sides' hashes cancel out in every bucket
+    that is intact. Only the rows of the other buckets are read again, shuffled and compared value
+    by value. So a true copy costs one scan, and a flawed one a shuffle in proportion to its flaws.
     """
-    counts = (
-        source.withColumn("in_source", F.lit(True))
-        .unionByName(copy.withColumn("in_source", F.lit(False)))
-        .groupBy([f"`{name}`" for name in source.columns])
+    both = source.withColumn("_side", F.lit(1)).unionByName(copy.withColumn("_side", F.lit(-1)))
+    rows = both.withColumn("_hash", row_hash(both.drop("_side").schema)).withColumn(
+        "_bucket", F.pmod("_hash", F.lit(HASH_BUCKETS))
+    )
+    side, keys = F.col("_side"), [*by, "_bucket"]
+    buckets = materialize(
+        rows.groupBy(keys).agg(
+            F.count_if(side > 0).alias("source_rows"),
+            F.count_if(side < 0).alias("copy_rows"),
+            (_hash_sum(F.shiftright("_hash", 1) * side) != 0).alias("differs"),
+        )
+    )
+    surplus = F.sum(side)
+    differences = (
+        lookup(rows, buckets.where("differs").select(keys), keys, "left_semi", nulls_match=True)
+        .groupBy(*map(sql_name, source.columns))
         .agg(
-            F.count_if("in_source").alias("source_rows"),
-            F.count_if(~F.col("in_source")).alias("copy_rows"),
+            F.greatest(surplus, F.lit(0)).alias("missing_rows"),
+            F.greatest(-surplus, F.lit(0)).alias("extra_rows"),
         )
+        .select(*by, "missing_rows", "extra_rows")
     )
-    lost = F.col("source_rows") - F.col("copy_rows")
-    totals = {
-        "source_rows": F.col("source_rows"),
-        "copy_rows": F.col("copy_rows"),
-        "missing_rows": F.greatest(lost, F.lit(0)),
-        "extra_rows": F.greatest(-lost, F.lit(0)),
-    }
+    any_differs = F.lit(not buckets.where("differs").isEmpty())
+    counts = ["source_rows", "copy_rows", "missing_rows", "extra_rows"]
     return (
-        counts.groupBy(*by)
-        .agg(*(F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in totals.items()))
+        buckets.unionByName(differences.where(any_differs), allowMissingColumns=True)
+        .groupBy(*by)
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
         .withColumn("identical", F.col("missing_rows") + F.col("extra_rows") == 0)
     )
 
@@ -77,24 +106,34 @@ def sample_rows(rows: DataFrame, by: Sequence[str], size: int, seed: int = 0) ->
     Every row draws an exponential waiting time from a hash of its content and the earliest rows
     win, so the sample doesn't depend on row order or file layout. The copies of a repeated row
     compete separately, yet only their ``size`` earliest are generated: among ``n`` copies, the gap
-    before the next one is an exponential time divided by the number still waiting.
+    before the next one is an exponential time divided by the number still waiting. Only hashes are
+    shuffled, and a second scan fetches the winners.
     """
-    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
-    nulls = [F.isnull(name) for name in rows.columns]
-    hashed = counted.withColumn("content", F.xxhash64(F.lit(seed), *rows.columns, *nulls))
-
-    def after_gap(elapsed: Column, copy: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("content", copy), 11) + 1) / float(1 << 53)
-        return elapsed - F.ln(uniform) / (F.col("copies") - copy + 1)
-
-    waiting_time = F.aggregate(F.sequence(F.lit(1), F.col("copy")), F.lit(0.0), after_gap)
-    earliest = Window.partitionBy(*by).orderBy("waiting_time", "content")
-    drawn = (
-        hashed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
-        .withColumn("waiting_time", waiting_time)
-        .withColumn("place", F.row_number().over(earliest))
-        .where(F.col("place") <= size)
+
+    def gap_before(copy: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64("_hash", copy), 11) + 1) / float(1 << 53)
+        return -F.ln(uniform) / (F.col("copies") - copy + 1)
+
+    def earliest(candidates: DataFrame, waiting_time: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*by).orderBy("waiting_time", "_hash"))
+        timed = candidates.withColumn("waiting_time", waiting_time)
+        return timed.withColumn("place", place).where(F.col("place") <= size)
+
+    hashed, keys = rows.withColumn("_hash", row_hash(rows.schema, seed)), [*by, "_hash"]
+    contents = hashed.groupBy(keys).agg(F.count("*").alias("copies"))
+    copies = earliest(contents, gap_before(F.lit(1))).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)).cast("int")))
+    )
+    all_gaps = F.aggregate(
+        F.sequence(F.lit(1), "copy"), F.lit(0.0), lambda elapsed, copy: elapsed + gap_before(copy)
+    )
+    drawn = earliest(copies, all_gaps).groupBy(keys).agg(F.count("*").alias("_times"))
+    sizes = contents.groupBy(*by).agg(F.sum("copies").alias("table_rows"))
+    winners = materialize(lookup(drawn, sizes, by, "inner", nulls_match=True))
+    others = [sql_name(name) for name in rows.columns if name not in by]
+    return (
+        lookup(hashed, winners, keys, "inner", nulls_match=True)
+        .distinct()
+        .withColumn("_times", F.explode(F.sequence(F.lit(1), "_times")))
+        .select(*by, "table_rows", *others)
     )
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("table_rows"))
-    others = [name for name in rows.columns if name not in by]
-    return lookup(drawn, sizes, by, "inner", nulls_match=True).select(*by, "table_rows", *others)

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from lakeferry.functions import providers
+from lakeferry.functions.hashing import row_hash
 from lakeferry.operators.skew import lookup
 from lakeferry.scratch import materialize
 from lakeferry.sources import hadoop
 from lakeferry.sources.tables import Layout, StoredTable, read_table
 
+MOST_LISTED_PARTITIONS = 10_000
+
 
 def _csv_write_options(read_options: dict[str, str]) -> dict[str, str]:
     """Options that write what a reader with ``read_options`` gets back unchanged.
@@ -66,20 +69,26 @@ def check_copy(source: StoredTable, target: str, layout: Layout) -> None:
 
 
 def copy_table(
-    source: StoredTable, target: str, partition_by: Sequence[str] | None = None
+    source: StoredTable,
+    target: str,
+    partition_by: Sequence[str] | None = None,
+    writers: int | None = None,
 ) -> Layout:
     """Replace the whole content of ``target`` with the rows of ``source``; return their layout.
 
     A copy that keeps the partitioning needs no shuffle: each task rewrites the files that it
     reads, however uneven the partitions are. With ``partition_by`` the rows are regrouped first,
-    and Spark splits the large groups over several tasks. An error is never answered with a
-    differently laid out copy.
+    and Spark splits the large groups over several tasks. For a source that can't be split, such
+    as one compressed file, ``writers`` shares the encoding among that many tasks. An error is
+    never answered with a differently laid out copy.
     """
     rows, layout = source.rows, source.layout
     if partition_by is not None and tuple(partition_by) != layout.partition_columns:
         layout = dataclasses.replace(layout, partition_columns=tuple(partition_by))
     check_copy(source, target, layout)
-    if layout != source.layout:
+    if writers:
+        rows = rows.repartition(writers, row_hash(rows.schema))
+    elif layout != source.layout:
         rows = rows.hint("rebalance", *layout.partition_columns)
     writer = table_writer(rows, layout).mode("overwrite").option("partitionOverwriteMode", "static")
     if layout.buckets is None:
@@ -94,6 +103,22 @@ def copy_table(
     return layout
 
 
+def _in_partitions(rows: DataFrame, partitions: DataFrame) -> DataFrame:
+    """The ``rows`` of the given ``partitions``.
+
+    Spark doesn't skip folders for a join that matches nulls. Unless there are too many partitions,
+    their values are therefore also put into a filter, and all other folders are never opened.
+    """
+    keys = partitions.columns
+    texts = [F.col(key).cast("string") for key in keys]
+    listed = partitions.select(texts).take(MOST_LISTED_PARTITIONS + 1)
+    if len(listed) <= MOST_LISTED_PARTITIONS:
+        for position, text in enumerate(texts):
+            values = {partition[position] for partition in listed}
+            rows = rows.where(text.isin(values - {None}) | (text.isNull() & F.lit(None in values)))
+    return lookup(rows, partitions, keys, "left_semi", nulls_match=True)
+
+
 def refresh_partitions(
     source: StoredTable, target: str, changed: Column, partition_by: Sequence[str] | None = None
 ) -> DataFrame:
@@ -122,8 +147,7 @@ def refresh_partitions(
         .groupBy(keys)
         .agg(outcome.alias("outcome"))
     )
-    due = plan.where(F.col("outcome") != "kept").select(keys)
-    fresh = lookup(rows, due, keys, "left_semi", nulls_match=True)
+    fresh = _in_partitions(rows, plan.where(F.col("outcome") != "kept").select(keys))
     if layout != source.layout:
         fresh = fresh.hint("rebalance", *keys)
     writer = table_writer(fresh, layout).mode("overwrite")

@@ -33,7 +33,9 @@ def staging_differences(
     source: DataFrame, staged: DataFrame, roots: Sequence[str] = WORKSPACE_ROOTS
 ) -> DataFrame:
     """The files that are ``missing`` from the staging place, ``extra`` in it, or differ."""
-    originals = _digests(files_below(source, roots)).toDF("file_path", "source_bytes", "source_hash")
+    originals = _digests(files_below(source, roots)).toDF(
+        "file_path", "source_bytes", "source_hash"
+    )
     copies = (
         _digests(files_below(staged, [STAGING_FOLDER + root for root in roots]))
         .withColumn("file_path", rebased(F.col("file_path"), STAGING_FOLDER, ""))
@@ -67,7 +69,7 @@ def duplicate_contents(source: DataFrame, roots: Sequence[str] = WORKSPACE_ROOTS
 def pair_listings(source: DataFrame, target: DataFrame) -> DataFrame:
     """Match two listings by path: which side has it, and whether files have the ``same_size``."""
     ours, theirs = (
-        listing.select("file_path", F.struct("is_folder", "size_bytes").alias(side))
+        listing.select("file_path", F.struct("is_folder", "size_bytes", "error").alias(side))
         for listing, side in ((source, "source"), (target, "target"))
     )
     return ours.join(theirs, "file_path", "full").select(
@@ -78,4 +80,5 @@ def pair_listings(source: DataFrame, target: DataFrame) -> DataFrame:
         F.col("target").isNotNull().alias("in_target"),
         (F.col("source.is_folder") & F.col("target.is_folder")).alias("both_folders"),
         (F.col("source.size_bytes") == F.col("target.size_bytes")).alias("same_size"),
+        F.coalesce("source.error", "target.error").alias("error"),
     )

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,6 +34,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with_totals(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`checkpoint`, and with ``aggregates`` of the rows from the same pass."""
+    totals = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return checkpoint(rows.observe(totals, *named)), totals.get
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into a scratch table, whose true size then guides the choice of joins."""
     folder = scratch_folder(rows.sparkSession, "rows")

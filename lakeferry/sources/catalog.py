@@ -212,8 +212,8 @@ class Catalog:
         self.spark.sql(_LOCATION_CLAUSE.sub(self._mounted_clause, statement))
 
     def recover_partitions(self, database: str, table: str) -> None:
-        """Register the partition folders of a table, which reads as empty until then."""
-        self.spark.sql(f"ALTER TABLE {self.name(database, table)} RECOVER PARTITIONS")
+        """Make a table's partitions those of its folders; a new table reads as empty until then."""
+        self.spark.sql(f"REPAIR TABLE {self.name(database, table)} SYNC PARTITIONS")
 
     def _with_prefix(self, statement: str) -> str:
         named = _NAMED_DATABASE.match(statement)

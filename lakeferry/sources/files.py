@@ -24,7 +24,7 @@ from lakeferry.scratch import checkpoint
 from lakeferry.sources import hadoop
 from lakeferry.sources.listing import leaves, walk
 from lakeferry.sources.storage import Tree
-from lakeferry.sources.tasks import map_rows
+from lakeferry.sources.tasks import describe_error, map_rows, without_errors
 
 BYTES_PER_TASK = 1 << 30
 FILES_PER_TASK = 5_000
@@ -68,24 +68,12 @@ def _per_file(
                 try:
                     row.update(action(row, *trees) or {})
                 except OSError as error:
-                    row["error"] = f"{type(error).__name__}: {error}"
+                    row["error"] = describe_error(error)
             yield row
 
     return map_rows(rows, work, StructType(kept + added))
 
 
-def without_errors(report: DataFrame) -> DataFrame:
-    """``report`` minus its ``error`` column; computing it fails if any file had an error."""
-    message = F.concat_ws(": ", "file_path", "error")
-    return report.where(F.assert_true(F.col("error").isNull(), message).isNull()).drop("error")
-
-
-def first_failure(report: DataFrame) -> str | None:
-    """The path and error of one file that failed, if any did."""
-    failure = report.where(F.col("error").isNotNull()).first()
-    return failure and f"{failure.file_path}: {failure.error}"
-
-
 def read_files(listing: DataFrame, top: str) -> DataFrame:
     """Add each file's bytes as ``body``."""
 
@@ -129,7 +117,7 @@ def digest_files(listing: DataFrame, top: str) -> DataFrame:
 
 def tree_digests(spark: SparkSession, top: str) -> DataFrame:
     """Every file of ``top`` with its size and SHA-256, and every empty folder."""
-    listing = spread(leaves(walk(spark, top))).select("file_path", "is_folder")
+    listing = spread(leaves(walk(spark, top))).select("file_path", "is_folder", "error")
     return without_errors(digest_files(listing, top))
 
 

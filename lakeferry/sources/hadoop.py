@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from lakeferry.functions.paths import folders_overlap
+
 
 def _resolve(spark: SparkSession, path: str):
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -53,8 +55,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two folders are the same or one lies inside the other."""
-    one, other = (qualified(spark, path).rstrip("/") + "/" for path in (first, second))
-    return one.startswith(other) or other.startswith(one)
+    return folders_overlap(qualified(spark, first), qualified(spark, second))
 
 
 class OwnFolder:

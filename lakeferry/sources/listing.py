@@ -11,45 +11,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.paths import slash_count
-from lakeferry.scratch import checkpoint
+from lakeferry.scratch import checkpoint, checkpoint_with_totals
 from lakeferry.sources import hadoop
 from lakeferry.sources.datasets import local_frame
 from lakeferry.sources.storage import Tree
-from lakeferry.sources.tasks import map_rows
+from lakeferry.sources.tasks import describe_error, map_rows, without_errors
 
 LISTING = (
     "file_path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz, "
-    "child_count bigint"
+    "child_count bigint, error string"
 )
 MOST_ENTRIES_PER_TASK = 1_000_000
 FOLDERS_PER_TASK = 100
+FILES_PER_TASK = 100_000
 
 
-def _explore(top: str, budget: int, folders: Iterator[dict]) -> Iterator[dict]:
-    """List each given folder, and then those beneath it until ``budget`` entries are found.
+def _explore(top: str, budget: int, entries: Iterator[dict]) -> Iterator[dict]:
+    """Measure each given file and list each given folder, then those beneath it.
 
-    A folder that was seen but not opened comes back without a ``child_count``.
+    Once ``budget`` entries are found, the task only notes names: such a folder comes back without
+    a ``child_count``, and such a file without ``size_bytes`` if that would take a request.
     """
     tree = Tree(top)
-    for given in folders:
-        queue = deque([given["file_path"]])
-        while True:
-            folder, child_count = queue.popleft(), 0
+
+    def measured(path: str) -> dict:
+        try:
+            return tree.entry(path)._asdict()
+        except OSError as error:
+            return {"file_path": path, "is_folder": False, "error": describe_error(error)}
+
+    def opened(folder: str, queue: deque[str]) -> Iterator[dict]:
+        nonlocal budget
+        summary = {"file_path": folder, "is_folder": True, "child_count": 0}
+        try:
             for entry in tree.children(folder):
-                child_count += 1
+                summary["child_count"] += 1
                 budget -= 1
-                if entry.is_folder and budget > 0:
+                if budget <= 0 or entry.size_bytes is not None:
+                    yield entry._asdict()
+                elif entry.is_folder:
                     queue.append(entry.file_path)
                 else:
-                    yield entry._asdict()
-            yield {"file_path": folder, "is_folder": True, "child_count": child_count}
-            if not queue or budget <= 0:
-                break
+                    yield measured(entry.file_path)
+        except OSError as error:
+            summary["error"] = describe_error(error)
+        yield summary
+
+    for given in entries:
+        if not given["is_folder"]:
+            yield measured(given["file_path"])
+            continue
+        queue = deque()
+        yield from opened(given["file_path"], queue)
+        while queue and budget > 0:
+            yield from opened(queue.popleft(), queue)
         yield from ({"file_path": folder, "is_folder": True} for folder in queue)
 
 
 def _start(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    return local_frame(spark, [{"file_path": folder} for folder in folders], "file_path string")
+    rows = [{"file_path": folder, "is_folder": True} for folder in folders]
+    return local_frame(spark, rows, "file_path string, is_folder boolean")
 
 
 def outermost(roots: Sequence[str]) -> list[str]:
@@ -59,9 +80,10 @@ def outermost(roots: Sequence[str]) -> list[str]:
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files directly in ``folder``, in the form of :func:`walk`."""
+    """The files directly in ``folder``, in the form of :func:`walk` but perhaps without sizes."""
     work = functools.partial(_explore, hadoop.qualified(spark, folder), 0)
-    return checkpoint(map_rows(_start(spark, [""]), work, LISTING).where(~F.col("is_folder")))
+    entries = without_errors(map_rows(_start(spark, [""]), work, LISTING))
+    return checkpoint(entries).where(~F.col("is_folder"))
 
 
 def walk(
@@ -69,38 +91,45 @@ def walk(
 ) -> DataFrame:
     """Every file and folder beneath the ``roots`` of ``top``; an absent root has none.
 
-    Paths are relative to ``top`` and start with a slash. A task explores until it has found
-    ``entries_per_task`` entries and hands back the folders that it didn't open, which the next pass
-    spreads over the cluster. So a subtree of any size is shared out, and the number of passes
-    follows the tree's size rather than its depth.
+    Paths are relative to ``top`` and start with a slash, and what can't be read has an ``error``.
+    A task explores until it has found ``entries_per_task`` entries and hands back the folders that
+    it didn't open and the files that it didn't measure, which the next pass spreads over the
+    cluster. So a subtree of any size is shared out, and the number of passes follows the tree's
+    size rather than its depth.
     """
     top = hadoop.qualified(spark, top)
     present = list(filter(Tree(top).has_folder, outermost(roots)))
     if not present:
         return local_frame(spark, [], LISTING)
-    unopened = F.col("is_folder") & F.col("child_count").isNull()
+    is_pending = F.isnull("child_count") & F.isnull("size_bytes") & F.isnull("error")
     frontier, passes = _start(spark, present), []
     while True:
-        work = functools.partial(_explore, top, entries_per_task)
-        found = checkpoint(map_rows(frontier, work, LISTING))
-        passes.append(found.where(~unopened))
-        frontier = found.where(unopened).select("file_path")
-        if frontier.isEmpty():
-            listing = functools.reduce(DataFrame.union, passes)
-            return listing.where(~F.col("file_path").isin(present))
-        tasks = math.ceil(frontier.count() / FOLDERS_PER_TASK)
-        frontier = frontier.repartition(
-            max(tasks, spark.sparkContext.defaultParallelism), "file_path"
+        found, pending = checkpoint_with_totals(
+            map_rows(frontier, functools.partial(_explore, top, entries_per_task), LISTING),
+            folders=F.count_if(is_pending & F.col("is_folder")),
+            files=F.count_if(is_pending & ~F.col("is_folder")),
+        )
+        passes.append(found.where(~is_pending))
+        tasks = math.ceil(pending["folders"] / FOLDERS_PER_TASK + pending["files"] / FILES_PER_TASK)
+        if tasks == 0:
+            is_readable_root = F.col("file_path").isin(present) & F.isnull("error")
+            return functools.reduce(DataFrame.union, passes).where(~is_readable_root)
+        frontier = (
+            found.where(is_pending)
+            .select("file_path", "is_folder")
+            .repartition(max(tasks, spark.sparkContext.defaultParallelism), "file_path")
         )
         entries_per_task = min(4 * entries_per_task, MOST_ENTRIES_PER_TASK)
 
 
 def leaves(listing: DataFrame) -> DataFrame:
-    """The files and empty folders of a listing; all other folders follow from their paths."""
-    return listing.where(~F.col("is_folder") | (F.col("child_count") == 0))
+    """The files, empty folders and errors of a listing; other folders follow from their paths."""
+    is_empty = F.col("child_count") == 0
+    return listing.where(~F.col("is_folder") | is_empty | F.col("error").isNotNull())
 
 
 def tree_outline(spark: SparkSession, top: str) -> DataFrame:
     """Every file and folder of ``top`` with its depth, and its size or number of children."""
     depth = slash_count(F.col("file_path")).alias("depth")
-    return walk(spark, top).select("file_path", "is_folder", depth, "size_bytes", "child_count")
+    listing = without_errors(walk(spark, top))
+    return listing.select("file_path", "is_folder", depth, "size_bytes", "child_count")

@@ -32,6 +32,12 @@ class Entry(NamedTuple):
     modified_at: int | None = None
 
 
+def _entry(path: str, info: fs.FileInfo) -> Entry:
+    if info.type == fs.FileType.Directory:
+        return Entry(path, True)
+    return Entry(path, False, info.size, info.mtime_ns and info.mtime_ns // 1000)
+
+
 class Tree:
     """The files below the folder ``top``, addressed by relative paths with a leading slash."""
 
@@ -53,25 +59,26 @@ class Tree:
         """Whether ``path`` is a folder."""
         return self.storage.get_file_info(self._absolute(path)).type == fs.FileType.Directory
 
+    def entry(self, path: str) -> Entry:
+        """The file at ``path`` with its size and time."""
+        info = self.storage.get_file_info(self._absolute(path))
+        if not info.is_file:
+            raise OSError(f"{path!r} is gone or isn't a regular file")
+        return _entry(path, info)
+
     def children(self, folder: str) -> Iterator[Entry]:
-        """What lies directly in ``folder``. Links to folders aren't followed."""
+        """What lies directly in ``folder``. Links to folders aren't followed.
+
+        Files have a size and time only where the storage lists them at no extra cost.
+        """
         if self.storage.type_name == "local":
-            # Unlike Arrow's listing, this doesn't hold a huge folder in memory.
+            # Unlike Arrow's listing, this neither holds a huge folder in memory nor asks per file.
             with os.scandir(self._absolute(folder)) as found:
                 for item in found:
-                    path = f"{folder}/{item.name}"
-                    if item.is_dir(follow_symlinks=False):
-                        yield Entry(path, True)
-                    else:
-                        facts = item.stat(follow_symlinks=item.is_file())
-                        yield Entry(path, False, facts.st_size, facts.st_mtime_ns // 1000)
-            return
-        for info in self.storage.get_file_info(fs.FileSelector(self._absolute(folder))):
-            path = f"{folder}/{info.base_name}"
-            if info.type == fs.FileType.Directory:
-                yield Entry(path, True)
-            else:
-                yield Entry(path, False, info.size, info.mtime_ns and info.mtime_ns // 1000)
+                    yield Entry(f"{folder}/{item.name}", item.is_dir(follow_symlinks=False))
+        else:
+            for info in self.storage.get_file_info(fs.FileSelector(self._absolute(folder))):
+                yield _entry(f"{folder}/{info.base_name}", info)
 
     def chunks(self, path: str) -> Iterator[bytes]:
         """A file's bytes in pieces of ``CHUNK_BYTES``, never decompressed."""

@@ -1,4 +1,7 @@
-"""Run file operations over the rows of a frame, exchanging Arrow batches of bounded size."""
+"""Run file operations over the rows of a frame, exchanging Arrow batches of bounded size.
+
+What goes wrong with a single file is text in the row's ``error`` column.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -42,3 +46,19 @@ def map_rows(
         return _batches(work(row for batch in batches for row in batch.to_pylist()), arrow_schema)
 
     return rows.mapInArrow(task, struct)
+
+
+def describe_error(error: OSError) -> str:
+    """The text for the ``error`` column."""
+    return f"{type(error).__name__}: {error}"
+
+
+def without_errors(report: DataFrame) -> DataFrame:
+    """``report`` minus its ``error`` column; computing it fails if any file had an error."""
+    message = F.concat_ws(": ", "file_path", "error")
+    return report.where(F.assert_true(F.col("error").isNull(), message).isNull()).drop("error")
+
+
+def first_failure(report: DataFrame) -> str | None:
+    """The path and error of one file that failed, if any did."""
+    return report.agg(F.min(F.concat("file_path", F.lit(": "), "error"))).first()[0]

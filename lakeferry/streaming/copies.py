@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeferry.operators.trees import STAGING_FOLDER, WORKSPACE_ROOTS, files_below
-from lakeferry.sources.files import first_failure, write_files
+from lakeferry.sources.files import write_files
+from lakeferry.sources.tasks import first_failure
 from lakeferry.streaming.run import start
 
 

@@ -39,22 +39,30 @@ def follow_manifest(
     ``lines`` are the catalog's descriptions, which are reduced to one row per table only once.
     """
     routes = materialize(catalog_tables(lines).select(*TABLE_KEY, "route"))
-    cause = (
-        F.when(F.isnull("db_name") | F.isnull("table_name"), "bad_name")
-        .when(F.isnull("route"), "not_found")
-        .when(F.coalesce("new_location", F.lit("")) == "", "no_target")
-    )
-    judged = parse_entries(entries).join(routes, TABLE_KEY, "left").withColumn("cause", cause)
+    parsed = parse_entries(entries)
+    has_target = (F.col("new_location") != "").eqNullSafe(True)
+    # Entries are reduced before the join, since Spark can't split a crowded key in this stream.
     requests = (
-        judged.where(F.isnull("cause"))
+        parsed.where(has_target)
         .groupBy(TABLE_KEY)
         .agg(
-            F.max(F.struct("entry_id", "new_location", "route")).alias("newest"),
+            F.max(F.struct("entry_id", "new_location")).alias("newest"),
             F.count("*").alias("entry_count"),
         )
-        .select(*TABLE_KEY, "newest.*", "entry_count")
+        .join(routes, TABLE_KEY)
+        .select(*TABLE_KEY, "newest.*", "entry_count", "route")
+    )
+    cause = (
+        F.when(F.isnull("db_name") | F.isnull("table_name"), "bad_name")
+        .when(F.isnull("route"), "not_found")
+        .when(~has_target, "no_target")
+    )
+    unusable = (
+        parsed.join(routes, TABLE_KEY, "left")
+        .withColumn("cause", cause)
+        .where(F.col("cause").isNotNull())
+        .select(schemas.column_names(UNUSABLE_ENTRIES))
     )
-    unusable = judged.where(F.col("cause").isNotNull()).select(schemas.column_names(UNUSABLE_ENTRIES))
     sink = unusable.writeStream.format("parquet").option("path", f"{folder}/unusable")
     table = copy_requests(entries.sparkSession, folder)
     return [

@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyarrow import fs
+from pyspark.errors import SparkRuntimeException
 
 from lakeferry import schemas
 from lakeferry.jobs.dumps import PIECE_BYTES, export_dumps, rewrite_dump_tree
@@ -98,6 +99,21 @@ def test_failed_files_are_reported_and_stop_no_others(spark, tmp_path, caplog):
     assert "3 files didn't reach" in caplog.text
 
 
+def test_a_folder_that_cannot_be_listed_is_reported(spark, tmp_path):
+    source, target = make_tree(tmp_path / "s", {"/good": b"g"}), str(tmp_path / "t")
+    # Folders are nested until their path is longer than the system can open.
+    folder = os.open(source, os.O_RDONLY)
+    for name in ["n" * 250] * 17:
+        os.mkdir(name, dir_fd=folder)
+        outer, folder = folder, os.open(name, os.O_RDONLY, dir_fd=folder)
+        os.close(outer)
+    os.close(folder)
+    report = copy_trees(spark, source, target)
+    assert tuples(report, "outcome", "is_folder") == [("added", False), ("failed", True)]
+    with pytest.raises(SparkRuntimeException, match="name too long"):
+        tree_outline(spark, source).collect()
+
+
 def test_a_target_may_lie_in_the_workspace_but_not_in_a_copied_root(spark, tmp_path):
     source = make_tree(tmp_path, {"/apps/x": b"x"})
     with pytest.raises(ValueError, match="overlap"):
@@ -137,9 +153,10 @@ def test_only_an_object_store_takes_small_and_huge_files_without_a_draft(tree):
     for path, chunks, size_bytes in (("/small", [b"a"], None), ("/huge", [b"a", b"bc"], 1 << 40)):
         with pytest.raises(FileNotFoundError) if is_local else contextlib.nullcontext():
             tree.write(path, chunks, "/absent", size_bytes)
-    sizes = {entry.file_path: entry.size_bytes for entry in tree.children("")}
+    files = [entry.file_path for entry in tree.children("") if not entry.is_folder]
+    sizes = {path: tree.entry(path).size_bytes for path in files}
     direct = {} if is_local else {"/small": 1, "/huge": 3}
-    assert sizes == {"/file": 3, "/work": None, "/medium": 2, **direct}
+    assert sizes == {"/file": 3, "/medium": 2, **direct}
 
 
 @pytest.mark.parametrize("step", [1, 2, 5, 100])

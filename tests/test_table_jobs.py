@@ -184,6 +184,29 @@ def test_a_stopped_bootstrap_is_finished_by_the_next(source, destination, monkey
     assert tuples(bootstrap.bootstrap_tables(destination, *LOG, 0, "shop.excluded")) == second
 
 
+def test_a_name_that_is_taken_at_the_destination_fails_the_table(spark, source, destination):
+    for table in ("table", "view"):
+        create(source, table)
+    create(destination, "table")
+    spark.sql(f"CREATE VIEW {destination.name('shop', 'view')} AS SELECT 1 AS id")
+    migrate.migrate_tables(source, manifest(source, "table", "view"), *LOG)
+    assert tuples(bootstrap.bootstrap_tables(destination, *LOG), "status_code", "reason") == [
+        (2, f"the name is taken by something that isn't at s3a://new/{table}")
+        for table in ("table", "view")
+    ]
+
+
+def test_a_second_copy_brings_the_registered_partitions_up_to_date(spark, source, destination):
+    create(source, "parted", TABLES["parted"])
+    old, new = (catalog.name("shop", "parted") for catalog in (source, destination))
+    for change in ("ADD PARTITION (Provider = 'empty')", "DROP PARTITION (Provider = '01')"):
+        spark.sql(f"ALTER TABLE {old} {change}")
+        migrate.migrate_tables(source, manifest(source, "parted"), *LOG, resume=False)
+        bootstrap.bootstrap_tables(destination, *LOG)
+        assert tuples(spark.table(new)) == tuples(spark.table(old))
+    assert spark.sql(f"SHOW PARTITIONS {new}").count() == 2
+
+
 def test_scripts_fail_alone_and_never_claim_a_table_that_is_not_there(spark, destination):
     def script(table, rest):
         return f"CREATE SCHEMA IF NOT EXISTS d;\nCREATE TABLE IF NOT EXISTS d.{table} (\n  id INT)\n{rest}"
