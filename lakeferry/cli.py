@@ -6,152 +6,19 @@ The exit status is 1 if any table or file failed, and 2 if the command was refus
 from __future__ import annotations
 
 import argparse
-import inspect
-import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
-from pathlib import Path
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
 
-from lakeferry.functions import status
-from lakeferry.jobs import bootstrap, clone, dumps, inventory, migrate, trees, workspace
-from lakeferry.jobs import queries as job_queries
+from lakeferry import commands
 from lakeferry.jobs.pool import DEFAULT_CONCURRENCY
-from lakeferry.operators import queries as operator_queries
 from lakeferry.operators.dumps import NEW_LOCATION, OLD_LOCATION
-from lakeferry.operators.manifest import requested_tables
 from lakeferry.operators.trees import WORKSPACE_ROOTS
-from lakeferry.plans import queries as plan_queries
-from lakeferry.reports import queries as report_queries
 from lakeferry.session import build_session
-from lakeferry.sources.catalog import Catalog, Mounts
-from lakeferry.sources.datasets import load
-from lakeferry.sources.manifest import read_manifest
-from lakeferry.sources.tracking_log import TrackingLog
 
-
-def inventory_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The queries that run on an inventory folder, by name."""
-    return {
-        name: function
-        for module in (operator_queries, plan_queries, report_queries, job_queries)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-    }
-
-
-def _catalog(spark: SparkSession, args: argparse.Namespace) -> Catalog:
-    return Catalog(spark, Mounts(dict(args.mount), args.storage_root), args.database_prefix)
-
-
-def _log(args: argparse.Namespace) -> tuple[str, str, str]:
-    return args.log_database, args.log_table, args.log_location
-
-
-def _tally(rows: DataFrame, column: str, failure: str) -> bool:
-    """Print how often each value of ``column`` occurs; true unless ``failure`` is among them."""
-    counts = dict(rows.groupBy(column).count().collect())
-    print(", ".join(f"{count} {value}" for value, count in sorted(counts.items())) or "nothing to do")
-    if failure in counts:
-        rows.where(rows[column] == failure).drop("ddl").show(truncate=120, vertical=True)
-    return failure not in counts
-
-
-def _migrate(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Copy the tables of a manifest to their new locations and log each outcome."""
-    summary = migrate.migrate_tables(
-        _catalog(spark, args),
-        args.manifest,
-        *_log(args),
-        args.concurrency,
-        resume=not args.again,
-        verify=args.verify,
-        source_lines=load(spark, args.protect, "describe_rows") if args.protect else None,
-    )
-    print(summary)
-    return summary.migrated == summary.handled
-
-
-def _bootstrap(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Recreate the copied tables at the destination from the log."""
-    catalog = _catalog(spark, args)
-    records = bootstrap.bootstrap_tables(catalog, *_log(args), args.concurrency, args.exclude)
-    return _tally(records, "status", status.NAMES[status.BOOTSTRAP_FAILED])
-
-
-def _clone(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Create or replace a registered replica of each table of a manifest."""
-    tables = requested_tables(read_manifest(spark, args.manifest))
-    catalog = _catalog(spark, args)
-    outcomes = clone.clone_tables(catalog, tables, args.database, args.location, args.concurrency)
-    return _tally(outcomes, "method", clone.FAILED)
-
-
-def _file_report(report: DataFrame, args: argparse.Namespace) -> bool:
-    if args.report:
-        report.write.parquet(args.report)
-    return _tally(report, "outcome", trees.FAILED)
-
-
-def _export_files(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Copy a workspace's folder trees to the staging place."""
-    roots = args.root or WORKSPACE_ROOTS
-    return _file_report(trees.export_trees(spark, args.source, args.target, roots, args.tasks), args)
-
-
-def _import_files(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Copy the staged folder trees to their paths at the destination."""
-    roots = args.root or WORKSPACE_ROOTS
-    return _file_report(trees.import_trees(spark, args.source, args.target, roots, args.tasks), args)
-
-
-def _rewrite_dumps(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Copy a tree of dumped definitions, replacing their location prefix."""
-    report = dumps.rewrite_dump_tree(spark, args.source, args.target, args.find, args.replacement)
-    return _file_report(report, args)
-
-
-def _workspace(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Move tables, folders and dumps in one run, as a JSON file describes."""
-    move = workspace.WorkspaceMove(**json.loads(Path(args.move).read_text()))
-    source = _catalog(spark, args)
-    destination = Catalog(spark, source.mounts, args.destination_prefix)
-    result = workspace.migrate_workspace(source, destination, move, args.concurrency)
-    result.show(truncate=False)
-    return result.where("failure_count > 0").isEmpty()
-
-
-def _inventory(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Take stock of the catalog, storage, manifest and log for the queries to read."""
-    catalog = _catalog(spark, args)
-    log = TrackingLog(catalog, *_log(args)) if args.log_location else None
-    names = inventory.take_inventory(
-        catalog, args.data_dir, args.database, args.storage, args.manifest, log, args.concurrency
-    )
-    print(f"wrote {', '.join(names)} to {args.data_dir}")
-    return True
-
-
-def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Run a plan, check or report on an inventory."""
-    query = inventory_queries()[args.name]
-    defaults = {p.name: p.default for p in list(inspect.signature(query).parameters.values())[2:]}
-    settings = {}
-    for name, text in args.set:
-        if name not in defaults:
-            raise ValueError(f"{args.name} takes {', '.join(defaults) or 'no setting'}, not {name}")
-        kind = type(defaults[name])
-        settings[name] = datetime.fromisoformat(text) if kind is datetime else kind(text)
-    result = query(spark, args.data_dir, **settings)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.rows, truncate=80)
-    return True
+MANIFEST_HELP = "CSV file with the header name,newLocation"
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -161,6 +28,13 @@ def _pair(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _table_name(text: str) -> tuple[str, str]:
+    database, _, table = text.partition(".")
+    if not (database and table):
+        raise argparse.ArgumentTypeError(f"expected database.table, not {text!r}")
+    return database, table
+
+
 def _add_pairs(parser: argparse.ArgumentParser, flag: str, shape: str, purpose: str) -> None:
     parser.add_argument(flag, type=_pair, action="append", default=[], metavar=shape, help=purpose)
 
@@ -171,14 +45,24 @@ def _session_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _catalog_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument(
-        "--concurrency", type=int, default=DEFAULT_CONCURRENCY, help="tables handled at a time"
-    )
     _add_pairs(parser, "--mount", "OLD=NEW", "reach locations through a mount, as in s3a://=/mnt/")
     parser.add_argument("--storage-root", help="rehearse: put every location below this folder")
     parser.add_argument("--database-prefix", default="", help="rehearse: prefix every database")
 
 
+def _many_table_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--concurrency", type=int, default=DEFAULT_CONCURRENCY, help="tables handled at a time"
+    )
+    _catalog_options(parser)
+
+
+def _one_table_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("table", type=_table_name, help="source table as database.table")
+    parser.add_argument("location", help="location of its copy")
+    _catalog_options(parser)
+
+
 def _log_options(parser: argparse.ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--log-database", default="migration")
     parser.add_argument("--log-table", default="tracking_log")
@@ -196,55 +80,77 @@ def _tree_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--tasks", type=int, help="number of copy tasks; by default set by size")
 
 
+def _stream_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--progress", required=True, help="folder in which to keep the place")
+    parser.add_argument("--interval", help="such as '5 minutes'; without it, catch up and end")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="lakeferry", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *options: Callable, **more) -> argparse.ArgumentParser:
-        name = run.__name__.strip("_").replace("_", "-")
-        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **more)
+        name = run.__name__.replace("_", "-")
+        sub = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__, **more)
         sub.set_defaults(run=run)
         for add_options in (*options, _session_options):
             add_options(sub)
         return sub
 
-    sub = command(_migrate, _log_options, _catalog_options)
-    sub.add_argument("manifest", help="CSV file with the header name,newLocation")
+    sub = command(commands.migrate, _log_options, _many_table_options)
+    sub.add_argument("manifest", help=MANIFEST_HELP)
     sub.add_argument("--again", action="store_true", help="also copy what the log shows as copied")
+    sub.add_argument("--rewrite", action="store_true", help="write rows anew, never copy files")
     sub.add_argument("--verify", action="store_true", help="compare each copy with its source")
     sub.add_argument("--protect", metavar="DATA_DIR", help="refuse targets over these tables")
 
-    sub = command(_bootstrap, _log_options, _catalog_options)
+    sub = command(commands.bootstrap, _log_options, _many_table_options)
     sub.add_argument("--exclude", default="", help="comma-separated database.table names")
 
-    sub = command(_clone, _catalog_options)
-    sub.add_argument("manifest", help="CSV file with the header name,newLocation")
+    sub = command(commands.clone, _many_table_options)
+    sub.add_argument("manifest", help=MANIFEST_HELP)
     sub.add_argument("location", help="folder for the clones")
     sub.add_argument("--database", default="migration", help="database for the clones")
 
-    command(_export_files, _folder_options, _tree_options)
-    command(_import_files, _folder_options, _tree_options)
+    sub = command(commands.refresh, _one_table_options)
+    sub.add_argument("--changed", required=True, help="SQL condition that holds for changed rows")
 
-    sub = command(_rewrite_dumps, _folder_options)
+    command(commands.verify, _one_table_options)
+    command(commands.export_files, _folder_options, _tree_options)
+    command(commands.import_files, _folder_options, _tree_options)
+
+    sub = command(commands.rewrite_dumps, _folder_options)
     sub.add_argument("--find", default=OLD_LOCATION)
     sub.add_argument("--replacement", default=NEW_LOCATION)
 
-    sub = command(_workspace, _catalog_options)
+    sub = command(commands.workspace, _many_table_options)
     sub.add_argument("move", help="JSON file with the fields of WorkspaceMove")
     sub.add_argument("--destination-prefix", required=True, help="prefix of the new databases")
 
-    sub = command(_inventory, _catalog_options)
+    command(commands.follow_table, _one_table_options, _stream_options)
+
+    sub = command(commands.follow_log, _log_options, _catalog_options, _stream_options)
+    sub.add_argument("output", help="folder for the stored views")
+
+    sub = command(commands.inventory, _many_table_options)
     _log_options(sub, required=False)
     sub.add_argument("data_dir", help="new folder for the inventory")
     sub.add_argument("--database", action="append", help="instead of all databases")
     sub.add_argument("--storage", action="append", default=[], help="folder whose files to list")
-    sub.add_argument("--manifest")
-
-    listed = (f"  {name}: {query.__doc__}" for name, query in sorted(inventory_queries().items()))
-    epilog = "\n".join(["queries:", *listed])
-    sub = command(_query, epilog=epilog, formatter_class=argparse.RawDescriptionHelpFormatter)
-    sub.add_argument("name", choices=sorted(inventory_queries()), metavar="name")
+    sub.add_argument("--manifest", help=MANIFEST_HELP)
+    sub.add_argument("--files", help="workspace whose folder trees to take in, with their bytes")
+    sub.add_argument("--staging", help="staging place to take in, with its bytes")
+    sub.add_argument("--dumps", help="tree of dumped definitions to take in")
+
+    queries = dict(sorted(commands.inventory_queries().items()))
+    listed = "\n".join(f"  {name}: {query.__doc__}" for name, query in queries.items())
+    sub = command(
+        commands.query,
+        epilog=f"queries:\n{listed}",
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    sub.add_argument("name", choices=queries, metavar="name")
     sub.add_argument("data_dir", help="folder of the inventory")
     _add_pairs(sub, "--set", "NAME=VALUE", "a parameter of the query")
     sub.add_argument("--save", help="new folder for the whole result, as Parquet")

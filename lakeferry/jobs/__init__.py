@@ -1 +1 @@
-"""The jobs that move things: each changes storage or a catalog and can be run again after a stop."""
+"""The jobs that move things: each changes storage or a catalog and can be rerun after a stop."""

@@ -13,12 +13,14 @@ from lakeferry import schemas
 from lakeferry.functions.names import TABLE_KEY
 from lakeferry.jobs.pool import DEFAULT_CONCURRENCY, error_text, in_batches
 from lakeferry.jobs.trees import require_folder
+from lakeferry.operators.trees import STAGING_FOLDER, WORKSPACE_ROOTS
 from lakeferry.scratch import scratch_folder
 from lakeferry.sources.catalog import Catalog
 from lakeferry.sources.datasets import dataset_path, local_frame, store_batches
-from lakeferry.sources.listing import walk
+from lakeferry.sources.files import read_files, spread
+from lakeferry.sources.listing import leaves, walk
 from lakeferry.sources.manifest import read_manifest
-from lakeferry.sources.tasks import first_failure
+from lakeferry.sources.tasks import first_failure, without_errors
 from lakeferry.sources.tracking_log import OutcomeLog, TrackingLog
 
 logger = logging.getLogger(__name__)
@@ -75,6 +77,13 @@ def list_storage(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return functools.reduce(DataFrame.union, listings)
 
 
+def tree_contents(spark: SparkSession, top: str, roots: Sequence[str] = ("/",)) -> DataFrame:
+    """The files below ``roots`` with their bytes, and the empty folders. For small files only."""
+    require_folder(spark, top)
+    contents = read_files(spread(leaves(walk(spark, top, roots))), top)
+    return without_errors(contents).select(schemas.column_names(schemas.FILE_ROWS))
+
+
 def take_inventory(
     catalog: Catalog,
     data_dir: str,
@@ -83,8 +92,15 @@ def take_inventory(
     manifest_path: str | None = None,
     log: TrackingLog | None = None,
     concurrency: int = DEFAULT_CONCURRENCY,
+    *,
+    workspace_folder: str | None = None,
+    staging_folder: str | None = None,
+    dump_folder: str | None = None,
 ) -> list[str]:
-    """Write an inventory to the new folder ``data_dir`` and return the names of its tables."""
+    """Write an inventory to the new folder ``data_dir`` and return the names of its tables.
+
+    It always describes the catalog. Each other input that is given adds its own tables.
+    """
     spark = catalog.spark
     definitions, lines = describe_catalog(catalog, databases, concurrency)
     tables = {
@@ -98,6 +114,13 @@ def take_inventory(
     if log:
         tables["tracking_log"] = log.records()
         tables["bootstrap_outcomes"] = OutcomeLog.leftovers(log)
+    if workspace_folder:
+        tables["source_files"] = tree_contents(spark, workspace_folder, WORKSPACE_ROOTS)
+    if staging_folder:
+        tables["staged_files"] = tree_contents(spark, staging_folder, [STAGING_FOLDER])
+    if dump_folder:
+        dumps = tree_contents(spark, dump_folder).where(~F.col("is_folder"))
+        tables["ddl_dumps"] = dumps.select(schemas.column_names(schemas.DDL_DUMPS))
     for name, rows in tables.items():
         rows.write.parquet(dataset_path(data_dir, name))
     return list(tables)

@@ -74,6 +74,7 @@ def in_batches(
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run a few independent steps at the same time and return their results in the given order."""
-    batches = in_batches(spark, lambda index: (index, steps[index]()), range(len(steps)), len(steps))
+    places = range(len(steps))
+    batches = in_batches(spark, lambda place: (place, steps[place]()), places, len(steps))
     results = dict(itertools.chain.from_iterable(batches))
-    return [results[index] for index in range(len(steps))]
+    return [results[place] for place in places]

@@ -92,8 +92,8 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     while True:
         both = _both_ways(downward)
         is_down = F.col("dst") < F.col("src")
-        tangled = both.groupBy("src").agg((F.bool_or(is_down) & (F.count("*") > 1)).alias("tangled"))
-        if tangled.where("tangled").isEmpty():
+        is_tangled = F.bool_or(is_down) & (F.count("*") > 1)
+        if both.groupBy("src").agg(is_tangled.alias("tangled")).where("tangled").isEmpty():
             return downward.toDF("node", "leader")
         large = _with_least_neighbour(both.where(~is_down), both).select("dst", "least")
         large = large.toDF("src", "dst")

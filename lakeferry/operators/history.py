@@ -33,7 +33,7 @@ def latest_records(records: DataFrame) -> DataFrame:
 
 
 def with_logged(tables: DataFrame, facts: DataFrame, how: str) -> DataFrame:
-    """Join catalog ``tables`` with one row of ``facts`` per lower-cased name; keep their spelling."""
+    """Join ``tables``, whose spelling stays, with one row of ``facts`` per lower-cased name."""
     logged = facts.withColumnsRenamed({name: f"logged_{name}" for name in TABLE_KEY})
     same_table = [F.lower(name) == F.col(f"logged_{name}") for name in TABLE_KEY]
     return tables.join(logged, same_table, how).drop(*(f"logged_{name}" for name in TABLE_KEY))

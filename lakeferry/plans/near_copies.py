@@ -94,13 +94,12 @@ def _similar_schemas(schemas: DataFrame, threshold: Fraction) -> DataFrame:
         candidates = lookup(candidates, facts, [side], "inner")
     both = F.size(F.array_intersect("columns_a", "columns_b"))
     similarity = both / (F.size("columns_a") + F.size("columns_b") - both)
-    return candidates.select("a", "b", "tables_a", "tables_b", similarity.alias("similarity")).where(
-        F.col("similarity") >= float(threshold)
-    )
+    scored = candidates.select("a", "b", "tables_a", "tables_b", similarity.alias("similarity"))
+    return scored.where(F.col("similarity") >= float(threshold))
 
 
 def similar_tables(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """All pairs of tables whose column names have a Jaccard similarity of at least ``threshold``."""
+    """The pairs of tables whose column names reach a Jaccard similarity of ``threshold``."""
     if not 0.5 <= threshold <= 1:
         raise ValueError("the threshold must lie between 0.5 and 1")
     tables = materialize(_column_sets(lines))

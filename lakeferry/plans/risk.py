@@ -53,7 +53,9 @@ def first_attempts(log: DataFrame) -> DataFrame:
     return one_per_table(attempts.select(*folded_key(), *RECORD_ORDER), RECORD_ORDER, earliest=True)
 
 
-def failure_risks(log: DataFrame, lines: DataFrame, listing: DataFrame, cutoff: datetime) -> DataFrame:
+def failure_risks(
+    log: DataFrame, lines: DataFrame, listing: DataFrame, cutoff: datetime
+) -> DataFrame:
     """The ``failure_risk`` of every table that wasn't attempted before ``cutoff``.
 
     A logistic regression is fitted to the tables that were; later records are never read. If all

@@ -26,11 +26,12 @@ def view_reads(definitions: DataFrame) -> DataFrame:
     reads = _views(definitions).select(
         F.col("node").alias("src"), F.explode(ddl.names_read(F.col("ddl"))).alias("dst")
     )
-    return lookup(reads, _objects(definitions).select(F.col("node").alias("dst"), "is_view"), ["dst"])
+    known = _objects(definitions).select(F.col("node").alias("dst"), "is_view")
+    return lookup(reads, known, ["dst"])
 
 
 def view_creation_order(definitions: DataFrame) -> DataFrame:
-    """For each view the ``creation_round`` after all views it reads; null if a cycle prevents it."""
+    """Each view's ``creation_round``, after all views it reads; null if a cycle prevents it."""
     reads = materialize(view_reads(definitions))
     views = _views(definitions).select(*TABLE_KEY, "node")
     counts = reads.groupBy(F.col("src").alias("node")).agg(
@@ -72,7 +73,8 @@ def blocked_views(definitions: DataFrame, log: DataFrame, outcomes: DataFrame) -
             F.min(pending).alias("first_pending"),
         )
     )
-    return views.join(totals, "node", "left").drop("node").fillna(0, ["base_count", "pending_count"])
+    counts = ["base_count", "pending_count"]
+    return views.join(totals, "node", "left").drop("node").fillna(0, counts)
 
 
 def migration_groups(definitions: DataFrame) -> DataFrame:

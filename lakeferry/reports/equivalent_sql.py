@@ -38,7 +38,8 @@ FROM catalog_ddls WHERE contains(quoted_name, '`')
 MIGRATION_PROGRESS = f"""
 WITH {ENTRIES},
 copies AS (
-    SELECT lower(db_name) AS db_name, count(*) AS records, count(DISTINCT lower(table_name)) AS names
+    SELECT lower(db_name) AS db_name, count(*) AS records,
+        count(DISTINCT lower(table_name)) AS names
     FROM tracking_log WHERE status_code = 1 AND logged_at > TIMESTAMP '2024-04-01' GROUP BY 1
 ),
 databases AS (
@@ -130,7 +131,8 @@ WITH failures AS (
 )
 SELECT *, EXISTS (
     FROM tracking_log l
-    WHERE l.db_name IS NOT DISTINCT FROM f.db_name AND l.table_name IS NOT DISTINCT FROM f.table_name
+    WHERE l.db_name IS NOT DISTINCT FROM f.db_name
+        AND l.table_name IS NOT DISTINCT FROM f.table_name
         AND logged_at > last_failed_at
         AND (status_code = 3 OR (remedy <> 'retry_bootstrap' AND status_code IN (1, 2)))
 ) AS recovered

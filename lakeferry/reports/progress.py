@@ -71,16 +71,16 @@ def daily_status_backlog(log: DataFrame) -> DataFrame:
         )
         .where(F.col("table_count") > 0)
         .withColumn("until", F.coalesce("until", last_day))
-        .select(F.explode(F.sequence("day", "until")).alias("log_date"), "status_code", "table_count")
+        .withColumn("log_date", F.explode(F.sequence("day", "until")))
+        .select("log_date", "status_code", "table_count")
     )
 
 
 def status_transitions(log: DataFrame) -> DataFrame:
     """How often tables went from one status code to the next, and how long that took."""
     steps = log.select(*TABLE_KEY, *RECORD_ORDER).distinct()
-    moves = running(
-        steps.withColumn("before", F.struct(*RECORD_ORDER)), TABLE_KEY, RECORD_ORDER, {"before": F.max}
-    )
+    steps = steps.withColumn("before", F.struct(*RECORD_ORDER))
+    moves = running(steps, TABLE_KEY, RECORD_ORDER, {"before": F.max})
     seconds = seconds_between(F.col("before.logged_at"), F.col("logged_at"))
     return moves.groupBy(
         F.col("before.status_code").alias("from_code"), F.col("status_code").alias("to_code")

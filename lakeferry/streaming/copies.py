@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeferry.operators.trees import STAGING_FOLDER, WORKSPACE_ROOTS, files_below
+from lakeferry.sources import hadoop
 from lakeferry.sources.files import write_files
 from lakeferry.sources.tasks import first_failure
 from lakeferry.streaming.run import start
@@ -25,6 +26,9 @@ def follow_table(
     Spark's file sink records the files of each committed batch, so those of an interrupted batch
     are never read. Nothing is shuffled, and so a crowded partition is written by many tasks.
     """
+    spark = rows.sparkSession
+    if not (hadoop.is_empty(spark, target) or hadoop.exists(spark, f"{target}/_spark_metadata")):
+        raise ValueError(f"{target} holds a copy that no stream wrote; its rows would be doubled")
     sink = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", target)
     return start(sink, progress, interval)
 

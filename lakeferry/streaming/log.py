@@ -95,6 +95,7 @@ def follow_bootstrap_queue(
     """
     columns = [*TABLE_KEY, *RECORD_ORDER]
     copied, failed, registered = map(status.last_time_of, status.COPIED_CODES)
+    is_waiting = copied.isNotNull() & (registered.isNull() | (registered < copied))
     queue = (
         records.select(columns)
         .union(outcomes.where(~status.has_code(status.MIGRATED)).select(columns))
@@ -104,7 +105,7 @@ def follow_bootstrap_queue(
         .agg(
             copied.alias("copied_at"),
             F.when(failed >= copied, failed).alias("last_failed_at"),
-            (copied.isNotNull() & (registered.isNull() | (registered < copied))).alias("is_waiting"),
+            is_waiting.alias("is_waiting"),
         )
     )
     return start_upserts(queue, _queue_table(records.sparkSession, folder), progress, interval)

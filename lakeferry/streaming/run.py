@@ -1,4 +1,4 @@
-"""Reading a folder as a stream, and starting a stream with saved progress."""
+"""Reading a folder, a table or the log as a stream, and starting a stream with saved progress."""
 
 from __future__ import annotations
 
@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from lakeferry import schemas
+from lakeferry.functions import providers
+from lakeferry.sources.tables import StoredTable
+from lakeferry.sources.tracking_log import TrackingLog
 from lakeferry.streaming.store import KeyedTable
 
 
@@ -19,6 +23,20 @@ def folder_stream(
     return reader.parquet(folder)
 
 
+def table_stream(source: StoredTable) -> DataFrame:
+    """The rows that a table has or is given, under its own schema and options."""
+    layout = source.layout
+    reader = source.rows.sparkSession.readStream.format(layout.format).options(**layout.options)
+    if layout.format != providers.DELTA:
+        reader = reader.schema(source.rows.schema)
+    return reader.load(source.location)
+
+
+def log_stream(log: TrackingLog) -> DataFrame:
+    """Every record as it is stored. One that a merge carries over arrives once more."""
+    return folder_stream(log.catalog.spark, log.all_folders(), schemas.TRACKING_LOG)
+
+
 def start(writer: DataStreamWriter, progress: str, interval: str | None) -> StreamingQuery:
     """Start a stream that keeps its place in the folder ``progress``.
 

@@ -22,7 +22,13 @@ COLUMNS = ["id", "Type", "Provider", "Location", "amount", "Note", "note", "day"
 PROVIDERS = ["delta", "Delta", "PARQUET", "org.apache.spark.sql.parquet", "x.spark.csv", "orc"]
 STORAGES = ["s3a://b", "dbfs:/mnt/b", "dbfs:/data", "", "plain"]
 FOLDERS = ["t", "t", "t_old", "T", "_log", ".tmp", ""]
-PARTITIONS = ["day=01", "day=", "site=a%2Fb%252F+%e9%", "site=__HIVE_DEFAULT_PARTITION__", "site=x=y"]
+PARTITIONS = [
+    "day=01",
+    "day=",
+    "site=a%2Fb%252F+%e9%",
+    "site=__HIVE_DEFAULT_PARTITION__",
+    "site=x=y",
+]
 REASONS = [
     None,
     "",
@@ -35,7 +41,15 @@ REASONS = [
     "\U0001f4e6",
     "\uffee",
 ]
-SCRIPT_TAILS = ["", ";", " ;\t\r\n; x", "'a;\\'; b", '"q;\\";" ; `r;\\`; s', "'ends in \\", "`open; "]
+SCRIPT_TAILS = [
+    "",
+    ";",
+    " ;\t\r\n; x",
+    "'a;\\'; b",
+    '"q;\\";" ; `r;\\`; s',
+    "'ends in \\",
+    "`open; ",
+]
 
 
 class Draws(random.Random):
@@ -75,13 +89,16 @@ class Draws(random.Random):
         views = [name for name in NAMES if name[1].startswith("v")]
         reads = self.choices([*NAMES, *views, *views, ("gone", "t")], k=self.randint(0, 3))
         text = " natural Join\n ".join(".".join(name) for name in reads)
-        return f"CREATE VIEW {database}.{table} (\n  id)\nAS SELECT valid_from a.c FROM {text.title()}\n"
+        query = f"SELECT valid_from a.c FROM {text.title()}"
+        return f"CREATE VIEW {database}.{table} (\n  id)\nAS {query}\n"
 
     def entry(self, number: int) -> dict:
         name = ".".join(self.choice(NAMES))
-        odd_names = f" {name.title()} ", f"{name}.more", ".t1", "a.", "loose", "", "gone.t", f"{name}\n"
+        padded = f" {name.title()} "
+        odd_names = padded, f"{name}.more", ".t1", "a.", "loose", "", "gone.t", f"{name}\n"
         location = self.maybe(self.location(), "", "/", "s3a://n/it's\\$1/s3a://m")
-        return {"entry_id": number, "full_name": self.maybe(name, *odd_names), "new_location": location}
+        full_name = self.maybe(name, *odd_names)
+        return {"entry_id": number, "full_name": full_name, "new_location": location}
 
     def described(self, database: str, table: str) -> list[dict]:
         details = {
@@ -141,7 +158,8 @@ class Draws(random.Random):
         text = ";\n".join(self.definition(*name, self.location()) for name in names)
         text = text.replace(*self.choice([("\n", "\r\n"), ("LOCATION ", "location  "), ("", "")]))
         folder, start = self.choice(["", "/.old", "/_x/y"]), self.choice(["", "", "", ".", "_"])
-        body = text.encode() + self.choice([b"", b"", b"", b"\xed\xa0\x80", b"LOCATION 'dbfs:/open"])
+        endings = [b"", b"", b"", b"\xed\xa0\x80", b"LOCATION 'dbfs:/open"]
+        body = text.encode() + self.choice(endings)
         return {"file_path": f"{folder}/{start}{number}.sql", "body": body}
 
 

@@ -89,7 +89,8 @@ def description(name: str, columns=("id",), partitioned_by=(), **details) -> lis
     if details:
         lines += [("", ""), ("# Detailed Table Information", ""), *details.items()]
     names = schemas.column_names(schemas.DESCRIBE_ROWS)
-    return [dict(zip(names, (*name.split("."), number, *line))) for number, line in enumerate(lines)]
+    rows = ((*name.split("."), number, *line) for number, line in enumerate(lines))
+    return [dict(zip(names, row)) for row in rows]
 
 
 def make_tree(top: Path, entries: dict[str, bytes | None]) -> str:

@@ -5,6 +5,8 @@ import uuid
 import pytest
 
 from lakeferry.cli import main
+from lakeferry.operators.queries import dump_location_report, verify_file_copy
+from lakeferry.streaming.log import table_state
 from tests.support import make_tree, read_tree, sample_inventory, tuples
 
 
@@ -19,13 +21,19 @@ def test_plan_migrate_bootstrap_and_report(spark, run, tmp_path):
     spark.sql(f"CREATE SCHEMA {old}shop LOCATION '{tmp_path}/shop'")
     spark.range(5).coalesce(1).write.saveAsTable(f"{old}shop.orders")
     manifest = tmp_path / "manifest.csv"
-    manifest.write_text("name,newLocation\nshop.orders,s3a://new/orders\nshop.gone,s3a://new/gone\n")
+    entries = "shop.orders,s3a://new/orders\nshop.gone,s3a://new/gone\n"
+    manifest.write_text(f"name,newLocation\n{entries}")
     place = "--log-location", "/log", "--storage-root", tmp_path, "--database-prefix"
 
     assert run("migrate", manifest, *place, old) == (1, "migrated 1 out of 2 tables\n")
     assert run("bootstrap", *place, new) == (0, "1 bootstrapped_on_dest, 1 unmigrated\n")
     assert spark.table(f"{new}shop.orders").count() == 5
 
+    views = tmp_path / "views"
+    assert run("follow-log", views, "--progress", tmp_path / "progress", *place, old)[0] == 0
+    states = tuples(table_state(spark, f"{views}/table_state").read(), "table_name", "status")
+    assert states == [("gone", "unmigrated"), ("orders", "bootstrapped_on_dest")]
+
     stock = tmp_path / "inventory"
     sources = "--manifest", manifest, "--database", "shop", "--storage", f"file:{tmp_path}/shop"
     assert run("inventory", stock, *sources, *place, old)[0] == 0
@@ -38,16 +46,48 @@ def test_plan_migrate_bootstrap_and_report(spark, run, tmp_path):
         assert tuples(spark.read.parquet(str(tmp_path / query)), *columns) == expected
 
 
+def test_a_copy_keeps_up_with_a_table_that_still_grows(spark, catalog, run, tmp_path):
+    catalog.create_database("shop")
+    name = catalog.name("shop", "orders")
+    spark.sql(f"CREATE TABLE {name} (n INT, day STRING) USING parquet PARTITIONED BY (day)")
+    spark.sql(f"INSERT INTO {name} VALUES (1, '01'), (2, '02')")
+    spark.table(name).write.partitionBy("day").parquet(str(tmp_path / "refreshed"))
+
+    def on(command, folder, *options):
+        prefix = "--database-prefix", catalog.database_prefix
+        return run(command, "shop.orders", tmp_path / folder, *options, *prefix)
+
+    follow = "follow-table", "followed", "--progress", tmp_path / "progress"
+    assert on(*follow)[0] == 0
+    spark.sql(f"INSERT INTO {name} VALUES (3, '02'), (4, '03')")
+    assert on("verify", "refreshed") == (1, "4 rows, 2 missing, 0 extra\n")
+    assert on("refresh", "refreshed", "--changed", "n > 2") == (0, "1 added, 1 kept, 1 replaced\n")
+    assert on(*follow)[0] == 0
+    for folder in ("refreshed", "followed"):
+        assert on("verify", folder) == (0, "4 rows, 0 missing, 0 extra\n")
+
+
 def test_folders_and_dumps(run, tmp_path):
     source = make_tree(tmp_path / "old", {"/sql/a.sql": b"LOCATION 'dbfs:/t'"})
     assert run("export-files", source, tmp_path / "bucket", "--root", "/sql") == (0, "1 added\n")
     assert run("import-files", tmp_path / "bucket", tmp_path / "new", "--root", "/sql")[0] == 0
-    rewrite = "rewrite-dumps", tmp_path / "new", tmp_path / "out", "--replacement", "LOCATION 's3a://b/"
-    assert run(*rewrite) == (0, "1 rewritten\n")
+    rewrite = "rewrite-dumps", tmp_path / "new", tmp_path / "out"
+    assert run(*rewrite, "--replacement", "LOCATION 's3a://b/") == (0, "1 rewritten\n")
     assert read_tree(tmp_path / "out") == {"/sql/a.sql": b"LOCATION 's3a://b/t'"}
     assert run("export-files", tmp_path / "mistyped", tmp_path / "bucket")[0] == 2
 
 
+def test_an_inventory_can_hold_the_contents_of_files(spark, catalog, run, tmp_path):
+    dump = b"LOCATION 'dbfs:/t'"
+    files = make_tree(tmp_path / "old", {"/apps/a.sql": dump, "/apps/.b": b"1", "/apps/c": None})
+    staging = make_tree(tmp_path / "bucket", {"/dbfs_migration/apps/.b": b"2"})
+    stock, trees = tmp_path / "stock", ("--files", files, "--staging", staging, "--dumps", files)
+    assert run("inventory", stock, *trees, "--database-prefix", catalog.database_prefix)[0] == 0
+    findings = tuples(verify_file_copy(spark, str(stock)), "file_path", "finding")
+    assert findings == [("/apps/.b", "content_differs"), ("/apps/a.sql", "missing")]
+    assert tuples(dump_location_report(spark, str(stock))) == [("dbfs:/t", 1, 1, 1)]
+
+
 def test_query_parameters_are_typed_and_checked(run):
     query = "query", "migration_progress", sample_inventory("sf0.001"), "--set"
     assert run(*query, "start=2000-01-01") != run(*query, "start=2100-01-01")

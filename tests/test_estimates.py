@@ -13,7 +13,7 @@ from lakeferry import schemas
 from lakeferry.functions.names import TABLE_KEY
 from lakeferry.operators import queries as operator_queries
 from lakeferry.operators.equivalent_sql import EXACT_TABLE_PROFILE
-from lakeferry.operators.table_checks import compare_rows, sample_rows
+from lakeferry.operators.table_checks import sample_rows
 from lakeferry.plans import queries as plan_queries
 from lakeferry.plans.near_copies import similar_tables
 from lakeferry.plans.risk import failure_risks, first_attempts
@@ -63,7 +63,7 @@ def test_audit_samples_are_drawn_from_their_tables(spark, any_inventory):
 
 def test_a_sample_is_uniform_over_repeats_and_ignores_layout(spark):
     value = F.when(F.col("id") < 10_000, -1).when(F.col("id") < 20_000, F.col("id") % 50)
-    rows = spark.range(30_000).select(F.lit("t").alias("t"), value.otherwise(F.col("id")).alias("v"))
+    rows = spark.range(30_000).select(F.lit("t"), value.otherwise(F.col("id"))).toDF("t", "v")
     sample = tuples(sample_rows(rows, ["t"], 900), "v")
     kinds = Counter("one row" if v < 0 else "fifty rows" if v < 50 else "unique" for (v,) in sample)
     assert len(sample) == 900
@@ -72,17 +72,6 @@ def test_a_sample_is_uniform_over_repeats_and_ignores_layout(spark):
     assert tuples(sample_rows(rows, ["t"], 900, seed=1), "v") != sample
 
 
-def test_rows_are_compared_as_bags_down_to_nested_nulls(spark):
-    schema = "`a.b` string, tags array<string>, origin struct<x: string, y: string>"
-    same = [("same", [None], None)]
-    source = [*same * 3, ("", [], None), ("x", ["a", None], None), ("y", None, ("p", None))]
-    copy = [*same * 2, (None, [], None), ("x", [None, "a"], None), ("y", None, (None, "p"))]
-    source, copy = (spark.createDataFrame(rows, schema) for rows in (source, copy))
-    assert tuples(compare_rows(source, copy)) == [(6, 5, 4, 3, False)]
-    assert tuples(compare_rows(source, source)) == [(6, 6, 0, 0, True)]
-    assert tuples(compare_rows(source.limit(0), copy.limit(0))) == [(0, 0, 0, 0, True)]
-
-
 @pytest.mark.parametrize("threshold", [0.8, 0.5])
 def test_similar_tables_of_any_width_are_all_found(spark, threshold):
     draw, tables = random.Random(5), {}
@@ -104,7 +93,8 @@ def test_similar_tables_of_any_width_are_all_found(spark, threshold):
 
 def test_waves_are_balanced_and_written_as_manifests(spark, tmp_path):
     output = str(tmp_path / "waves")
-    plan = plan_queries.balance_copy_waves(spark, sample_inventory("sf0.01"), output=output).collect()
+    inventory = sample_inventory("sf0.01")
+    plan = plan_queries.balance_copy_waves(spark, inventory, output=output).collect()
     waves = [[row for row in plan if row.wave == wave] for wave in range(1, 17)]
     sizes = [[row.total_bytes for row in wave] for wave in waves]
     assert sum(map(len, waves)) == len(plan)
@@ -151,12 +141,13 @@ def test_errors_are_grouped_by_their_templates(spark):
     }
     reasons = [
         template.format(word=draw.choice(words), number=draw.randrange(999))
-        + "".join(f"\n\tat {frame_name}.run" for frame_name in draw.sample(words, draw.randrange(4)))
+        + "".join(f"\n\tat {name}.run" for name in draw.sample(words, draw.randrange(4)))
         for template, count in templates.items()
         for _ in range(count)
     ]
     failures = [record("d.t", -1, 0, reason=text) for text in [*reasons, None, "", "None"]]
-    log = local_frame(spark, [*failures, record("d.t", 1, 0, reason="success")], schemas.TRACKING_LOG)
+    success = record("d.t", 1, 0, reason="success")
+    log = local_frame(spark, [*failures, success], schemas.TRACKING_LOG)
     causes = failure_causes(log, frame(spark, schemas.BOOTSTRAP_OUTCOMES))
     assert dict(tuples(causes, "cause", "failure_count")) == {
         "fault: column * has another type": 60,

@@ -46,7 +46,9 @@ def test_depths_leave_out_what_leads_to_a_cycle(spark, edges):
     expected = {}
     while ready := [n for n in nodes - set(expected) if set(below[n]) <= set(expected)]:
         expected |= {n: 1 + max((expected[dst] for dst in below[n]), default=0) for n in ready}
-    found = graph.depths(frame(spark, "node int", *zip(nodes)), frame(spark, "src int, dst int", *edges))
+    found = graph.depths(
+        frame(spark, "node int", *zip(nodes)), frame(spark, "src int, dst int", *edges)
+    )
     assert tuples(found) == sorted(expected.items(), key=repr)
 
 

@@ -41,7 +41,9 @@ def test_parts_with_swapped_columns_are_never_mixed_up(spark, tmp_path):
 def test_draft_manifests_are_each_read_by_their_own_header(spark, tmp_path):
     # The broken files are made up for the test.
     drafts = {
-        "/m/a.csv": b'\xef\xbb\xbfx,"NewLocation",NAME\r\n1,"/a,""b""",c.D.t\r\n\r\n,, e.f,g\r\n2\r\n',
+        "/m/a.csv": (
+            b'\xef\xbb\xbfx,"NewLocation",NAME\r\n1,"/a,""b""",c.D.t\r\n\r\n,, e.f,g\r\n2\r\n'
+        ),
         "/m/_b: ü.csv": b'name,newLocation\n.t,/x\n.t,/x\n"",a"b',
         "/m/header_only.csv": b"name,newLocation\n\n",
         "/m/empty.csv": b"",

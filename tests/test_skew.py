@@ -12,7 +12,8 @@ from tests.support import at, frame, tuples
 def test_lookup_matches_nulls_only_on_request(spark):
     rows = frame(spark, "key string, n int", ("a", 1), (None, 2), ("", 3))
     facts = frame(spark, "key string, fact string", ("a", "x"), (None, "y"))
-    assert tuples(skew.lookup(rows, facts, ["key"]), "n", "fact") == [(1, "x"), (2, None), (3, None)]
+    unmatched = skew.lookup(rows, facts, ["key"])
+    assert tuples(unmatched, "n", "fact") == [(1, "x"), (2, None), (3, None)]
     matched = skew.lookup(rows, facts, ["key"], "inner", nulls_match=True)
     assert tuples(matched, "n", "fact") == [(1, "x"), (2, "y")]
 
@@ -30,15 +31,16 @@ def test_lookup_lets_spark_split_a_crowded_key_between_two_aggregations(spark, c
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.nullif("id", F.lit(1)))
     rows = spark.range(0, 90_000, 1, 8).withColumn("key", key)
     firsts = rows.groupBy("key").agg(F.min("id").alias("first"))
-    spans = skew.lookup(rows, firsts, ["key"]).groupBy("key").agg(F.max(F.col("id") - F.col("first")))
+    span = F.max(F.col("id") - F.col("first"))
+    spans = skew.lookup(rows, firsts, ["key"]).groupBy("key").agg(span)
     assert dict(spans.collect())[-1] == 89_997
     assert "skew=true" in spans._jdf.queryExecution().executedPlan().toString()
 
 
 def test_running_totals_equal_a_direct_count(spark):
-    draw = random.Random(1)
+    draw, keys = random.Random(1), ["hot", "hot", "cold", None]
     events = [
-        (draw.choice(["hot", "hot", "cold", None]), at(draw.randrange(40) * 7), n, draw.choice([None, n]))
+        (draw.choice(keys), at(draw.randrange(40) * 7), n, draw.choice([None, n]))
         for n in range(300)
     ]
     rows = frame(spark, "key string, time timestamp_ntz, n int, total bigint", *events)
@@ -62,7 +64,8 @@ def test_ranks_continue_across_ranges(spark, configure):
 
 def test_a_join_in_blocks_gives_every_pair_once(spark, monkeypatch):
     monkeypatch.setattr(skew, "BLOCK_ROWS", 4)
-    left = frame(spark, "key string, a int, size int", *[("k", n, 30) for n in range(30)], ("j", 0, 1))
+    crowd = [("k", n, 30) for n in range(30)]
+    left = frame(spark, "key string, a int, size int", *crowd, ("j", 0, 1))
     right = frame(spark, "key string, b int, size int", ("k", 1, 30), ("k", 2, 30), ("j", 3, 1))
     pairs = tuples(skew.join_in_blocks(left, right, "key", "a", "size"), "a", "b")
     assert Counter(pairs) == Counter([(a, b) for a in range(30) for b in (1, 2)] + [(0, 3)])

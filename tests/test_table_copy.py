@@ -10,7 +10,21 @@ from lakeferry.operators.table_copy import copy_table, refresh_partitions
 from lakeferry.sources.tables import Layout, StoredTable, read_table
 from tests.support import frame, make_tree, read_tree, tuples
 
-TEXTS = [None, "", "NULL", " pad ", "a|b,c", '"', 'x\\"y', "ends\\", "a\nb", "a\r\nb", "\r", "#x", "倉庫"]
+TEXTS = [
+    None,
+    "",
+    "NULL",
+    " pad ",
+    "a|b,c",
+    '"',
+    'x\\"y',
+    "ends\\",
+    "a\nb",
+    "a\r\nb",
+    "\r",
+    "#x",
+    "倉庫",
+]
 
 
 def stored(rows, layout=Layout()):
@@ -22,7 +36,8 @@ def test_a_csv_copy_keeps_every_value(spark, tmp_path):
     values = Decimal("987654321098765.43"), 0.1 + 0.2, time, time, date(2024, 2, 29)
     rows = spark.createDataFrame(
         [(text, *values) for text in [*TEXTS, "long " * 300_000]] + [(None,) * 6],
-        "note string, amount decimal(18,2), score double, at timestamp_ntz, zoned timestamp, day date",
+        "note string, amount decimal(18,2), score double, "
+        "at timestamp_ntz, zoned timestamp, day date",
     )
     options = {"Header": "true", "sep": "|", "multiLine": "true", "lineSep": "\n", "escape": '"'}
     layout = Layout("csv", {**options, "nullValue": "\\N"})
@@ -46,9 +61,11 @@ def test_a_copy_replaces_the_whole_target_whatever_the_session_says(spark, tmp_p
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     make_tree(tmp_path, {"/t_old/neighbour": b"n"})
     target = str(tmp_path / "t")
-    frame(spark, "legacy string, day int", ("x", 1), ("y", 2)).write.partitionBy("day").parquet(target)
+    stale = frame(spark, "legacy string, day int", ("x", 1), ("y", 2))
+    stale.write.partitionBy("day").parquet(target)
     copy_table(stored(frame(spark, "n int, day int", (7, 2))), target, ["day"])
-    assert [row.asDict() for row in read_table(spark, target).rows.collect()] == [{"n": 7, "day": 2}]
+    found = read_table(spark, target).rows
+    assert [row.asDict() for row in found.collect()] == [{"n": 7, "day": 2}]
     assert read_tree(tmp_path / "t_old") == {"/neighbour": b"n"}
 
 
@@ -79,14 +96,33 @@ def test_a_hopeless_copy_leaves_the_target_alone(spark, tmp_path, location, layo
 
 
 def test_a_refresh_rewrites_whole_partitions_and_only_changed_ones(spark, tmp_path):
-    rows = frame(
-        spark, "n int, code string", (1, "kept"), (2, "late"), (3, None), (11, "late"), (12, "new"), (13, "")
-    )
+    old, new = [(1, "kept"), (2, "late"), (3, None)], [(11, "late"), (12, "new"), (13, "")]
+    rows = frame(spark, "n int, code string", *old, *new)
     is_new, target = F.col("n") > 10, str(tmp_path)
     layout = copy_table(stored(rows.where(~is_new)), target, ["code"])
     untouched = read_tree(tmp_path / "code=kept")
     outcomes = refresh_partitions(stored(rows), target, is_new, ["code"])
-    assert dict(tuples(outcomes)) == {"kept": "kept", "late": "replaced", None: "replaced", "new": "added"}
+    expected = {"kept": "kept", "late": "replaced", None: "replaced", "new": "added"}
+    assert dict(tuples(outcomes)) == expected
     refresh_partitions(stored(rows), target, is_new, ["code"])
     assert tuples(read_table(spark, target, layout, rows.schema).rows, "n") == tuples(rows, "n")
     assert read_tree(tmp_path / "code=kept") == untouched
+
+
+def test_a_refresh_does_not_open_the_other_partitions_of_the_source(spark, tmp_path):
+    source, target = str(tmp_path / "source"), str(tmp_path / "target")
+    rows = frame(spark, "n int, day int", (1, 1), (2, 2), (3, None))
+    layout = copy_table(stored(rows), source, ["day"])
+    copy_table(stored(rows.where("day = 1")), target, ["day"])
+    # The torn file is made up for the test; reading it would fail.
+    make_tree(tmp_path / "source", {"/day=1/torn.parquet": b"PAR1"})
+    table = read_table(spark, source, layout, rows.schema)
+    refresh_partitions(table, target, ~F.col("day").eqNullSafe(1))
+    assert tuples(read_table(spark, target, layout, rows.schema).rows) == tuples(rows)
+
+
+def test_several_writers_share_a_source_that_cannot_be_split(spark, tmp_path):
+    rows = spark.range(0, 100, 1, 1).withColumn("notes", F.create_map("id", "id"))
+    copy_table(stored(rows), str(tmp_path), writers=3)
+    assert len(list(tmp_path.glob("*.parquet"))) == 3
+    assert tuples(spark.read.parquet(str(tmp_path))) == tuples(rows)

@@ -58,8 +58,9 @@ def logged(catalog, *columns):
 
 def metadata(catalog, database, table):
     settings = catalog.settings(database, table)
-    kept = "columns provider comment table_properties storage_properties partition_columns num_buckets"
-    return {key: settings.get(key) for key in kept.split()}
+    definition = "columns", "provider", "comment", "table_properties"
+    layout = "storage_properties", "partition_columns", "num_buckets"
+    return {key: settings.get(key) for key in (*definition, *layout)}
 
 
 @pytest.mark.parametrize("rewrite", [False, True])
@@ -85,7 +86,7 @@ def test_tables_arrive_with_their_rows_and_metadata(source, destination, rewrite
 
 
 def test_every_entry_gets_a_record_and_harmful_ones_are_refused(spark, source):
-    for table in ("good", "twice", "a", "b", "aimless", "outer", "inner", "onto_log", "onto_itself"):
+    for table in "good twice a b aimless outer inner onto_log onto_itself".split():
         create(source, table)
     create(source, "other", "USING json")
     spark.sql(f"CREATE VIEW {source.name('shop', 'seen')} AS SELECT 1 AS id")
@@ -110,7 +111,8 @@ def test_every_entry_gets_a_record_and_harmful_ones_are_refused(spark, source):
     assert (summary.migrated, summary.handled) == (2, len(expected))
     records = {row[1]: row[2:] for row in logged(source, "target_location", "reason", "ddl")}
     for line, complaint in expected.items():
-        reason, script = records[(line.split(",")[1] or None) if "," in line else f"s3a://new/{line}"]
+        target = line.split(",")[1] if "," in line else f"s3a://new/{line}"
+        reason, script = records[target or None]
         assert complaint in reason
         assert (script is not None) == (complaint == "success")
 
@@ -122,8 +124,10 @@ def test_an_inventory_protects_tables_that_the_manifest_does_not_name(spark, sou
     target = source.describe("shop", "bystander").detail("Location")
     _, lines = describe_catalog(unmounted)
     log = "shop", "log", str(tmp_path / "log")
-    migrate.migrate_tables(unmounted, manifest(source, f"shop.mover,{target}"), *log, source_lines=lines)
-    assert tuples(source.table("shop", "log"), "reason") == [("the target overlaps a source table",)]
+    path = manifest(source, f"shop.mover,{target}")
+    migrate.migrate_tables(unmounted, path, *log, source_lines=lines)
+    reasons = tuples(source.table("shop", "log"), "reason")
+    assert reasons == [("the target overlaps a source table",)]
 
 
 def test_a_bad_log_name_is_refused_before_anything_is_made(source, tmp_path):
@@ -145,7 +149,8 @@ def test_a_restart_keeps_finished_copies_and_replaces_unfinished_ones(source, tm
     assert read_tree(tmp_path / "mnt/new/done") == finished
     assert tuples(migrate.read_copy(source, "shop", "cut", "s3a://new/cut")) == ROWS
     assert migrate.migrate_tables(source, manifest(source, "shop.done,/moved"), *LOG).migrated == 1
-    assert migrate.migrate_tables(source, manifest(source, "done"), *LOG, resume=False).migrated == 1
+    again = migrate.migrate_tables(source, manifest(source, "done"), *LOG, resume=False)
+    assert again.migrated == 1
 
 
 def test_verification_fails_a_copy_that_lost_rows(source, monkeypatch):
@@ -156,7 +161,8 @@ def test_verification_fails_a_copy_that_lost_rows(source, monkeypatch):
 
     monkeypatch.setattr(migrate, "transfer_table", lose_repeats)
     migrate.migrate_tables(source, manifest(source, "t"), *LOG, verify=True)
-    assert logged(source, "status_code", "reason") == [("t", -1, "the copy lacks 1 rows and adds 0")]
+    complaint = "the copy lacks 1 rows and adds 0"
+    assert logged(source, "status_code", "reason") == [("t", -1, complaint)]
 
 
 def test_a_stopped_bootstrap_is_finished_by_the_next(source, destination, monkeypatch):
@@ -209,19 +215,23 @@ def test_a_second_copy_brings_the_registered_partitions_up_to_date(spark, source
 
 def test_scripts_fail_alone_and_never_claim_a_table_that_is_not_there(spark, destination):
     def script(table, rest):
-        return f"CREATE SCHEMA IF NOT EXISTS d;\nCREATE TABLE IF NOT EXISTS d.{table} (\n  id INT)\n{rest}"
+        creation = f"CREATE TABLE IF NOT EXISTS d.{table} (\n  id INT)"
+        return f"CREATE SCHEMA IF NOT EXISTS d;\n{creation}\n{rest}"
 
+    options_cut_off = "USING csv\nLOCATION '/o';\nOPTIONS (\n  'sep' = ';')"
+    no_connector = "DATA_SOURCE_NOT_FOUND"
     cases = {
-        "older": (script("older", "USING csv\nLOCATION '/o';\nOPTIONS (\n  'sep' = ';')"), "success"),
+        "older": (script("older", options_cut_off), "success"),
         "torn": ("CREATE TABLE (", "PARSE_SYNTAX_ERROR"),
         "blank": (" ; ", "didn't create"),
         "misnamed": (script("other", "USING csv\nLOCATION '/m'"), "another table: d.other"),
         "placeless": (script("placeless", "USING csv"), "no location"),
-        "foreign": (script("foreign", "USING absent\nLOCATION '/f'"), "DATA_SOURCE_NOT_FOUND"),
-        "foreign_too": (script("foreign_too", "USING Absent\nLOCATION '/g'"), "DATA_SOURCE_NOT_FOUND"),
+        "foreign": (script("foreign", "USING absent\nLOCATION '/f'"), no_connector),
+        "foreign_too": (script("foreign_too", "USING Absent\nLOCATION '/g'"), no_connector),
         "escaping": ("DROP TABLE IF EXISTS d.older", "can't confine"),
     }
-    worklist = frame(spark, schemas.CATALOG_DDLS, *(("d", t, text) for t, (text, _) in cases.items()))
+    scripts = [("d", table, text) for table, (text, _) in cases.items()]
+    worklist = frame(spark, schemas.CATALOG_DDLS, *scripts)
     outcomes = [row for batch in run_scripts(destination, worklist, 0) for row in batch.collect()]
     assert len(outcomes) == len(cases)
     for outcome in outcomes:
@@ -233,13 +243,15 @@ def test_scripts_fail_alone_and_never_claim_a_table_that_is_not_there(spark, des
 
 def test_a_relocated_table_shows_all_its_partitions(spark, destination):
     rows = frame(spark, "id int, kind string, code string", *ROWS)
-    moved = relocate_table(StoredTable(rows, "/old"), destination, "d", "t", "s3a://new/t", ["code"])
+    table = StoredTable(rows, "/old")
+    moved = relocate_table(table, destination, "d", "t", "s3a://new/t", ["code"])
     assert tuples(moved) == ROWS
     assert spark.sql(f"SHOW PARTITIONS {destination.name('d', 't')}").count() == 3
 
 
 def clone_all(catalog, *names):
-    tables = frame(catalog.spark, "db_name string, table_name string", *(n.split(".") for n in names))
+    keys = [name.split(".") for name in names]
+    tables = frame(catalog.spark, "db_name string, table_name string", *keys)
     outcomes = clone.clone_tables(catalog, tables, "migration", "/clones")
     return tuples(outcomes, "table_name", "method", "clone_name")
 
@@ -271,7 +283,8 @@ def test_only_a_refused_commit_falls_back_to_copying_rows(source, monkeypatch):
         ("denied", "failed", None),
         ("refused", "rows_only", None),
     ]
-    assert tuples(migrate.read_copy(source, "shop", "refused", "/clones/clone_shop_refused")) == ROWS
+    copy = migrate.read_copy(source, "shop", "refused", "/clones/clone_shop_refused")
+    assert tuples(copy) == ROWS
 
 
 def test_a_table_on_the_clone_route_is_logged_with_its_clone(source, monkeypatch):
@@ -279,7 +292,8 @@ def test_a_table_on_the_clone_route_is_logged_with_its_clone(source, monkeypatch
     monkeypatch.setattr(providers, "DELTA", providers.PARQUET)
     create(source, "t")
     migrate.migrate_tables(source, manifest(source, "t"), *LOG)
-    assert logged(source, "reason", "cloned_table_name_at_source") == [("t", "success", "clone_shop_t")]
+    records = logged(source, "reason", "cloned_table_name_at_source")
+    assert records == [("t", "success", "clone_shop_t")]
     assert tuples(source.table("migration", "clone_shop_t")) == ROWS
 
 

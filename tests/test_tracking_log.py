@@ -34,7 +34,8 @@ def test_appended_records_are_seen_by_name_and_from_another_workspace(spark, cat
 def test_an_older_log_can_be_taken_over(spark, catalog):
     log = TrackingLog(catalog, *LOG)
     older = records(spark, record("d.t", 1, 5))
-    log.append(older.withColumn("timestamp", F.col("logged_at").cast("timestamp")).drop("logged_at"))
+    zoned = F.col("logged_at").cast("timestamp")
+    log.append(older.withColumn("timestamp", zoned).drop("logged_at"))
     assert tuples(log.records()) == tuples(older)
 
 
@@ -50,6 +51,28 @@ def test_a_replacement_that_stops_leaves_the_old_log(spark, catalog):
     assert tuples(catalog.table(*LOG[:2]), "table_name") == [("a",), ("c",)]
 
 
+def test_records_appended_during_an_update_are_kept(spark, catalog):
+    log = TrackingLog(catalog, *LOG)
+    log.append(records(spark, record("d.a", 1, 0), record("d.b", 1, 1)))
+
+    def drop_b_while_c_arrives(before):
+        TrackingLog(catalog, *LOG).append(records(spark, record("d.c", 1, 2)))
+        return before.where("table_name <> 'b'")
+
+    log.update(drop_b_while_c_arrives)
+    assert tuples(log.records(), "table_name") == [("a",), ("c",)]
+
+
+def test_an_append_that_an_update_overtakes_is_repeated(spark, catalog, monkeypatch):
+    log = TrackingLog(catalog, *LOG)
+    outdated = [log.current_folder()]
+    log.replace(records(spark, record("d.a", 1, 0)))
+    current = log.current_folder
+    monkeypatch.setattr(log, "current_folder", lambda: outdated.pop() if outdated else current())
+    log.append(records(spark, record("d.b", 1, 1)))
+    assert tuples(log.records(), "table_name") == [("a",), ("b",)]
+
+
 def test_somebody_elses_table_is_never_taken_for_a_log(spark, catalog):
     log = TrackingLog(catalog, *LOG)
     spark.sql(f"CREATE TABLE {catalog.name('migration', 'log_outcomes')} (id INT) USING parquet")
