@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.operators.skew import lookup
-from lakeferry.scratch import materialize
+from lakeferry.scratch import materialize, materialize_with_totals
 
 
 def reachable(edges: DataFrame) -> DataFrame:
@@ -20,17 +20,28 @@ def reachable(edges: DataFrame) -> DataFrame:
 
     Once the pairs up to distance d are known, those at exactly d are extended by all known pairs.
     """
-    pairs = materialize(edges.select("src", "dst").distinct().withColumn("distance", F.lit(1)))
-    horizon = 1
-    while not (farthest := pairs.where(F.col("distance") == horizon)).isEmpty():
-        onward = pairs.select(
-            F.col("src").alias("via"), "dst", (F.col("distance") + horizon).alias("distance")
-        )
-        longer = farthest.select("src", F.col("dst").alias("via")).join(onward, "via").drop("via")
-        shortest = F.min("distance").alias("distance")
-        pairs = materialize(pairs.unionByName(longer).groupBy("src", "dst").agg(shortest))
+    pairs, horizon = edges.select("src", "dst", F.lit(1).alias("distance")), 1
+    while True:
+        shortest = pairs.groupBy("src", "dst").agg(F.min("distance").alias("distance"))
+        pairs, found = materialize_with_totals(shortest, farthest=F.max("distance"))
+        if found["farthest"] != horizon:
+            return pairs.drop("distance")
+        at_horizon = pairs.where(F.col("distance") == horizon).select("src", "dst")
+        onward = pairs.withColumnRenamed("src", "via")
+        longer = at_horizon.withColumnRenamed("dst", "via").join(onward, "via")
+        pairs = pairs.union(longer.select("src", "dst", F.col("distance") + horizon))
         horizon *= 2
-    return pairs.drop("distance")
+
+
+def _outgoing(paths: DataFrame) -> DataFrame:
+    """Per node, how many edges other than its exit it has, one of them, and the two lengths."""
+    is_exit = F.col("dst").isNull()
+    return paths.groupBy(F.col("src").alias("node")).agg(
+        F.count("dst").alias("open_edges"),
+        F.max("dst").alias("next"),
+        F.max(F.when(~is_exit, F.col("length"))).alias("to_next"),
+        F.max(F.when(is_exit, F.col("length"))).alias("to_exit"),
+    )
 
 
 def depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -39,34 +50,32 @@ def depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Nodes that lie on a cycle or lead to one are left out. Every node gets an edge of length 1 to
     the exit, written as a null ``dst``. A node with at most one other edge is bypassed: edges into
     it are continued along its own. That never adds edges, and a node is settled once only its exit
-    is left. A pass that settles nothing proves that all the others are caught in cycles.
+    is left. When no edge leads to a settled node any more, all others are caught in cycles.
     """
     exits = nodes.select(F.col("node").alias("src"))
     paths = edges.select("src", "dst").unionByName(exits, allowMissingColumns=True)
-    paths, settled_before = paths.withColumn("length", F.lit(1).cast("double")), -1
+    # Lengths on a cycle double with every pass, which would overflow an integer.
+    paths, length = materialize(paths.withColumn("length", F.lit(1.0))), F.col("length")
+    continued = F.array(
+        F.struct("dst", F.when(F.isnull("open_edges"), length).alias("length")),
+        F.struct(F.col("next").alias("dst"), (length + F.col("to_next")).alias("length")),
+        F.struct(F.lit(None).alias("dst"), (length + F.col("to_exit")).alias("length")),
+    )
     while True:
-        paths = materialize(paths.groupBy("src", "dst").agg(F.max("length").alias("length")))
-        is_exit = F.col("dst").isNull()
-        summary = paths.groupBy(F.col("src").alias("node")).agg(
-            F.count("dst").alias("open_edges"),
-            F.max("dst").alias("next"),
-            F.max(F.when(~is_exit, F.col("length"))).alias("to_next"),
-            F.max(F.when(is_exit, F.col("length"))).alias("to_exit"),
+        thin = _outgoing(paths).where(F.col("open_edges") <= 1).withColumnRenamed("node", "dst")
+        bypassed = (
+            lookup(paths, thin, ["dst"])
+            .select("src", F.inline(continued), (F.col("open_edges") == 0).alias("settles"))
+            .where(length.isNotNull())
+            .groupBy("src", "dst")
+            .agg(F.max(length).alias("length"), F.bool_or("settles").alias("settles"))
         )
-        settled, total = summary.agg(F.count_if(F.col("open_edges") == 0), F.count("*")).first()
-        if settled in (total, settled_before):
-            depth = F.col("to_exit").cast("int").alias("depth")
-            return summary.where(F.col("open_edges") == 0).select("node", depth)
-        settled_before = settled
-        thin = summary.where(F.col("open_edges") <= 1).withColumnRenamed("node", "dst")
-        length = F.col("length")
-        continued = F.array(
-            F.struct("dst", F.when(F.isnull("open_edges"), length).alias("length")),
-            F.struct(F.col("next").alias("dst"), (length + F.col("to_next")).alias("length")),
-            F.struct(F.lit(None).alias("dst"), (length + F.col("to_exit")).alias("length")),
+        paths, found = materialize_with_totals(
+            bypassed, open_edges=F.count("dst"), progress=F.count_if("settles")
         )
-        bypassed = lookup(paths, thin, ["dst"]).select("src", F.inline(continued))
-        paths = bypassed.where(length.isNotNull())
+        if not (found["open_edges"] and found["progress"]):
+            settled = _outgoing(paths).where(F.col("open_edges") == 0)
+            return settled.select("node", F.col("to_exit").cast("int").alias("depth"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

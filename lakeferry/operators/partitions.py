@@ -33,8 +33,8 @@ def discover_partitions(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """
     in_order = F.sort_array(F.collect_list(F.struct("ordinal", "column_name"))).column_name
     partitioning = partition_columns(lines).groupBy(TABLE_KEY).agg(in_order.alias("columns"))
-    tables = partitioning.join(located_tables(lines), TABLE_KEY).select(
-        *TABLE_KEY, "columns", "location", F.size("columns").alias("depth")
+    tables = partitioning.join(located_tables(lines), TABLE_KEY).withColumns(
+        {"depth": F.size("columns"), "first": F.substring_index(F.get("columns", 0), "=", 1)}
     )
     path = F.col("file_path")
     is_data = ~path.endswith("/") & ~has_hidden_name(file_name(path))
@@ -45,10 +45,11 @@ def discover_partitions(lines: DataFrame, listing: DataFrame) -> DataFrame:
         .withColumn("partition_path", below)
         .where(F.substring_index("partition_path", "/", 1).contains("="))
         .withColumn("depth", slash_count(F.col("partition_path")) + 1)
+        .withColumn("first", F.substring_index("partition_path", "=", 1))
     )
     levels = F.split("partition_path", "/")
     return (
-        lookup(folders, tables, ["location", "depth"], "inner")
+        lookup(folders, tables, ["location", "depth", "first"], "inner")
         .where(F.array_min(F.zip_with(levels, "columns", _is_folder_of)))
         .select(
             *TABLE_KEY,

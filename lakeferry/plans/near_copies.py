@@ -44,29 +44,39 @@ def _class_count(width: Column) -> Column:
     return F.greatest(F.pow(2, F.length(F.bin(width)) - 4).cast("int"), F.lit(1))
 
 
-def _signatures(schemas: DataFrame, threshold: Fraction) -> DataFrame:
-    """The hashed triples of each schema, for every class count that a partner could need."""
+def _rare_columns(schemas: DataFrame, threshold: Fraction) -> DataFrame:
+    """The beginning of each schema's list, for every class count that a partner could need.
+
+    Columns that no other schema has take up the first places, but are left out of the result.
+    """
     columns = schemas.select("schema", F.explode("columns").alias("token")).withColumn(
         "token", F.xxhash64("token")
     )
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token"))).token
-    ordered = (
-        lookup(columns, columns.groupBy("token").count(), ["token"], "inner")
-        .groupBy("schema")
-        .agg(rarest_first.alias("tokens"))
-    )
-    width = F.size("tokens").cast("bigint")
-    unshared = (width - F.ceil(width * threshold.numerator / threshold.denominator)).cast("int")
+    shared = F.when(F.col("count") > 1, F.struct("count", "token"))
+    rarest_first = F.sort_array(F.collect_list(shared)).token
+    width = F.col("width")
+    least_overlap = F.ceil(width * threshold.numerator / threshold.denominator)
     widest_partner = F.floor(width * threshold.denominator / threshold.numerator)
     class_counts = F.array_distinct(F.array(_class_count(width), _class_count(widest_partner)))
-    by_class = F.transform(
-        F.sequence(F.lit(0), F.col("classes") - 1),
-        lambda number: F.filter("tokens", lambda token: F.pmod(token, "classes") == number),
+    beginning = F.slice("tokens", 1, F.col("spare") + 2 * F.col("classes") + 1)
+    return (
+        lookup(columns, columns.groupBy("token").count(), ["token"], "inner")
+        .groupBy("schema")
+        .agg(F.count("*").alias("width"), rarest_first.alias("tokens"))
+        .withColumn("spare", (F.size("tokens") - least_overlap).cast("int"))
+        .where(F.col("spare") >= 0)
+        .withColumn("classes", F.explode(class_counts))
+        .select("schema", "classes", F.explode(beginning).alias("token"))
     )
+
+
+def _signatures(schemas: DataFrame, threshold: Fraction) -> DataFrame:
+    """The hashed triples of each schema's rare columns that fall into the same class."""
     triples = (
-        ordered.withColumn("classes", F.explode(class_counts))
-        .withColumn("tokens", F.slice("tokens", 1, unshared + 2 * F.col("classes") + 1))
-        .select("schema", F.explode(by_class).alias("rest"), F.lit(0).alias("signature"))
+        _rare_columns(schemas, threshold)
+        .groupBy("schema", "classes", F.pmod("token", "classes"))
+        .agg(F.sort_array(F.collect_list("token")).alias("rest"))
+        .select("schema", "rest", F.lit(0).alias("signature"))
     )
     for _ in range(3):
         triples = triples.select("*", F.posexplode("rest")).select(

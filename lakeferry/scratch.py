@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -34,15 +35,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_with_totals(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`checkpoint`, and with ``aggregates`` of the rows from the same pass."""
-    totals = Observation()
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return checkpoint(rows.observe(totals, *named)), totals.get
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into a scratch table, whose true size then guides the choice of joins."""
     folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _with_totals(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregates: dict[str, Column]
+) -> tuple[DataFrame, dict]:
+    totals = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return store(rows.observe(totals, *named)), totals.get
+
+
+def checkpoint_with_totals(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`checkpoint`, and with ``aggregates`` of the rows from the same pass."""
+    return _with_totals(checkpoint, rows, aggregates)
+
+
+def materialize_with_totals(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, and with ``aggregates`` of the rows from the same pass."""
+    return _with_totals(materialize, rows, aggregates)

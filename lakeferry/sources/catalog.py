@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from lakeferry.functions import providers
@@ -177,7 +178,13 @@ class Catalog:
     def definition(self, database: str, table: str, description: Description) -> str:
         """The statement that creates a table or view, in a form that parses back unchanged."""
         name = self.name(database, table)
-        printed = self.spark.sql(f"SHOW CREATE TABLE {name}").collect()[0][0]
+        try:
+            printed = self.spark.sql(f"SHOW CREATE TABLE {name}").collect()[0][0]
+        except AnalysisException:
+            if providers.route_of(description.detail("Provider")) != providers.DELTA:
+                raise
+            # Not every engine prints a Delta table, whose own log holds the rest of its definition.
+            return f"CREATE TABLE {sql_name(database, table)}\nUSING {providers.DELTA}\n"
         values = [description.detail("Comment"), *(line.comment for line in description.lines)]
         if "\nOPTIONS (" in printed or "\nTBLPROPERTIES (" in printed:
             values += [row.value for row in self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()]

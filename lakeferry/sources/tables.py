@@ -84,4 +84,6 @@ def table_definition(database: str, table: str, schema: StructType, layout: Layo
 
 def renamed_definition(definition: str, database: str, table: str) -> str:
     """A printed definition, whose first line holds the name, for a table of another name."""
-    return f"CREATE TABLE {sql_name(database, table)} (\n" + definition.partition("\n")[2]
+    first_line, _, rest = definition.partition("\n")
+    column_list = " (" if first_line.endswith(" (") else ""
+    return f"CREATE TABLE {sql_name(database, table)}{column_list}\n{rest}"

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from lakeferry import schemas
 from lakeferry.functions import providers
@@ -287,10 +288,19 @@ def test_only_a_refused_commit_falls_back_to_copying_rows(source, monkeypatch):
     assert tuples(copy) == ROWS
 
 
-def test_a_table_on_the_clone_route_is_logged_with_its_clone(source, monkeypatch):
+@pytest.mark.parametrize("printable", [True, False])
+def test_a_table_on_the_clone_route_is_logged_with_its_clone(spark, source, monkeypatch, printable):
     # Parquet stands in for Delta, whose connector isn't part of Spark.
     monkeypatch.setattr(providers, "DELTA", providers.PARQUET)
     create(source, "t")
+    run = spark.sql
+
+    def sql(statement):
+        if statement.startswith("SHOW CREATE") and not printable:
+            raise AnalysisException("SHOW CREATE TABLE is not supported")
+        return run(statement)
+
+    monkeypatch.setattr(spark, "sql", sql)
     migrate.migrate_tables(source, manifest(source, "t"), *LOG)
     records = logged(source, "reason", "cloned_table_name_at_source")
     assert records == [("t", "success", "clone_shop_t")]
