@@ -15,22 +15,28 @@ from lakeferry.operators.skew import lookup
 from lakeferry.scratch import materialize, materialize_with_totals
 
 
-def reachable(edges: DataFrame) -> DataFrame:
-    """All distinct ``src``, ``dst`` pairs that a path of one or more edges connects.
+def reachable_ends(edges: DataFrame) -> DataFrame:
+    """The distinct ``src``, ``dst`` pairs joined by a path whose last edge is marked ``is_end``.
 
-    Once the pairs up to distance d are known, those at exactly d are extended by all known pairs.
+    In each pass a node takes over the ends of the nodes that it points at. It then drops its edge
+    if that node points nowhere, and moves it on if that node points at only one. Unlike in a
+    transitive closure, the other edges never become more.
     """
-    pairs, horizon = edges.select("src", "dst", F.lit(1).alias("distance")), 1
+    is_end = F.col("is_end")
+    shortcut = F.when(F.count("*") == 1, F.max("dst")).otherwise(F.col("src"))
+    pairs, ends_before = edges.select("src", "dst", "is_end"), None
     while True:
-        shortest = pairs.groupBy("src", "dst").agg(F.min("distance").alias("distance"))
-        pairs, found = materialize_with_totals(shortest, farthest=F.max("distance"))
-        if found["farthest"] != horizon:
-            return pairs.drop("distance")
-        at_horizon = pairs.where(F.col("distance") == horizon).select("src", "dst")
-        onward = pairs.withColumnRenamed("src", "via")
-        longer = at_horizon.withColumnRenamed("dst", "via").join(onward, "via")
-        pairs = pairs.union(longer.select("src", "dst", F.col("distance") + horizon))
-        horizon *= 2
+        pairs, found = materialize_with_totals(
+            pairs.distinct(), ends=F.count_if(is_end), others=F.count_if(~is_end)
+        )
+        ends, others = pairs.where(is_end), pairs.where(~is_end)
+        if found["ends"] == ends_before or not found["others"]:
+            return ends.drop("is_end")
+        ends_before = found["ends"]
+        passed_on = ends.union(others.groupBy("src").agg(shortcut, F.lit(False)))
+        steps = others.select("src", F.col("dst").alias("via"))
+        taken_over = steps.join(passed_on.withColumnRenamed("src", "via"), "via").drop("via")
+        pairs = ends.unionByName(taken_over)
 
 
 def _outgoing(paths: DataFrame) -> DataFrame:

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakeferry.functions.times import hour_start
-from lakeferry.scratch import checkpoint
+from lakeferry.scratch import checkpoint, materialize
 
 BLOCK_ROWS = 1_000
 
@@ -44,29 +43,33 @@ def running(
 ) -> DataFrame:
     """Replace each column in ``totals`` by its aggregate over the key's earlier events.
 
-    ``order`` starts with a timestamp column; ``backwards`` takes the later events instead. The
-    aggregates must be ones that combine with themselves, such as ``sum`` and ``max``. No task sees
-    all events of a key: they are cut into hours, and each hour starts from one extra row that
-    carries the total of the hours before it.
+    ``backwards`` takes the later events instead. The aggregates must be ones that combine with
+    themselves, such as ``sum`` and ``max``. No task needs all events of a key: they are cut into
+    ranges of about equal size, and a key that continues in a range starts there from one extra row
+    that carries its total so far.
     """
-    hours = events.withColumn("hour", hour_start(F.col(order[0])))
-    direction = F.desc if backwards else F.asc
+    ordering = [F.desc(name) if backwards else F.asc(name) for name in order]
+    ranges = materialize(
+        events.repartitionByRange(*keys, *ordering).withColumn("range", F.spark_partition_id())
+    )
 
-    def over_earlier(partition: Sequence[str], *ordering: Column) -> dict[str, Column]:
-        window = Window.partitionBy(*partition).orderBy(*ordering)
+    def over_earlier(window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: total(name).over(earlier) for name, total in totals.items()}
 
+    by_range = Window.partitionBy(*keys).orderBy("range")
     carried = (
-        hours.groupBy(*keys, "hour")
+        ranges.groupBy(*keys, "range")
         .agg(*(total(name).alias(name) for name, total in totals.items()))
-        .withColumns({**over_earlier(keys, direction("hour")), "carried": F.lit(True)})
+        .withColumns({**over_earlier(by_range), "carried": F.row_number().over(by_range) > 1})
+        .where("carried")
     )
+    within_range = Window.partitionBy(*keys, "range").orderBy(F.desc("carried"), *ordering)
     return (
-        hours.unionByName(carried, allowMissingColumns=True)
-        .withColumns(over_earlier([*keys, "hour"], F.desc("carried"), *map(direction, order)))
+        ranges.unionByName(carried, allowMissingColumns=True)
+        .withColumns(over_earlier(within_range))
         .where(F.col("carried").isNull())
-        .drop("hour", "carried")
+        .drop("range", "carried")
     )
 
 

@@ -48,8 +48,8 @@ def view_creation_order(definitions: DataFrame) -> DataFrame:
 
 def blocked_views(definitions: DataFrame, log: DataFrame, outcomes: DataFrame) -> DataFrame:
     """For each view, how many tables lie beneath it and how many of them haven't arrived."""
-    reads = materialize(view_reads(definitions))
-    views = _views(definitions).select(*TABLE_KEY, "node")
+    reads = view_reads(definitions).withColumn("is_end", ~F.col("is_view").eqNullSafe(True))
+    bases = graph.reachable_ends(reads).toDF("node", "base")
     arrived = (
         log.select(*TABLE_KEY, "status_code")
         .unionByName(outcomes.select(*TABLE_KEY, "status_code"))
@@ -57,15 +57,9 @@ def blocked_views(definitions: DataFrame, log: DataFrame, outcomes: DataFrame) -
         .select(F.lower(dotted_name()).alias("base"), F.lit(True).alias("arrived"))
         .distinct()
     )
-    direct = reads.where(~F.col("is_view").eqNullSafe(True)).select("src", "dst")
-    bases = lookup(direct.toDF("via", "base"), arrived, ["base"])
-    beneath = graph.reachable(reads.where("is_view")).toDF("node", "via")
     pending = F.when(F.isnull("arrived"), F.col("base"))
     totals = (
-        beneath.union(views.select("node", "node"))
-        .join(bases, "via")
-        .select("node", "base", "arrived")
-        .distinct()
+        lookup(bases, arrived, ["base"])
         .groupBy("node")
         .agg(
             F.count("*").alias("base_count"),
@@ -73,8 +67,13 @@ def blocked_views(definitions: DataFrame, log: DataFrame, outcomes: DataFrame) -
             F.min(pending).alias("first_pending"),
         )
     )
-    counts = ["base_count", "pending_count"]
-    return views.join(totals, "node", "left").drop("node").fillna(0, counts)
+    return (
+        _views(definitions)
+        .select(*TABLE_KEY, "node")
+        .join(totals, "node", "left")
+        .drop("node")
+        .fillna(0, ["base_count", "pending_count"])
+    )
 
 
 def migration_groups(definitions: DataFrame) -> DataFrame:

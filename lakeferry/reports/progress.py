@@ -96,12 +96,12 @@ def bootstrap_delay(log: DataFrame, outcomes: DataFrame) -> DataFrame:
     copies = log.where(status.has_code(status.MIGRATED)).select(
         *TABLE_KEY, "logged_at", F.col("logged_at").alias("copied_at")
     )
-    attempts = outcomes.select(*TABLE_KEY, "status_code", "logged_at").distinct()
+    attempts = outcomes.select(*TABLE_KEY, "status_code", "logged_at")
     # Copies have no code here, and so come before the outcomes logged at the same time.
     timeline = attempts.unionByName(copies, allowMissingColumns=True).dropna(subset=TABLE_KEY)
     delay = F.floor(seconds_between(F.col("copied_at"), F.col("logged_at"))).cast("bigint")
     return (
-        running(timeline, TABLE_KEY, RECORD_ORDER, {"copied_at": F.max})
+        running(timeline.distinct(), TABLE_KEY, RECORD_ORDER, {"copied_at": F.max})
         .where(F.col("status_code").isNotNull())
         .withColumn("delay_seconds", delay)
     )

@@ -34,9 +34,14 @@ def edges(request):
     return request.param
 
 
-def test_reachable(spark, edges):
-    expected = [(src, dst) for src in {edge[0] for edge in edges} for dst in search(edges, src)]
-    found = graph.reachable(frame(spark, "src int, dst int", *edges, *edges))
+@pytest.mark.parametrize("every", [1, 40])
+def test_reachable_ends(spark, edges, every):
+    """Every so many nodes get an end, numbered below zero."""
+    nodes = sorted({node for edge in edges for node in edge})
+    edges = [*edges, *((node, -1 - node) for node in nodes[::every])]
+    expected = [(src, dst) for src in nodes for dst in search(edges, src) if dst < 0]
+    marked = [(src, dst, dst < 0) for src, dst in edges]
+    found = graph.reachable_ends(frame(spark, "src int, dst int, is_end boolean", *marked * 2))
     assert tuples(found) == sorted(expected, key=repr)
 
 

@@ -37,7 +37,8 @@ def test_lookup_lets_spark_split_a_crowded_key_between_two_aggregations(spark, c
     assert "skew=true" in spans._jdf.queryExecution().executedPlan().toString()
 
 
-def test_running_totals_equal_a_direct_count(spark):
+def test_running_totals_equal_a_direct_count(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw, keys = random.Random(1), ["hot", "hot", "cold", None]
     events = [
         (draw.choice(keys), at(draw.randrange(40) * 7), n, draw.choice([None, n]))
