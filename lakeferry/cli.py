@@ -101,6 +101,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(commands.migrate, _log_options, _many_table_options)
     sub.add_argument("manifest", help=MANIFEST_HELP)
     sub.add_argument("--again", action="store_true", help="also copy what the log shows as copied")
+    sub.add_argument("--no-overwrite", action="store_true", help="refuse targets with content")
     sub.add_argument("--rewrite", action="store_true", help="write rows anew, never copy files")
     sub.add_argument("--verify", action="store_true", help="compare each copy with its source")
     sub.add_argument("--protect", metavar="DATA_DIR", help="refuse targets over these tables")

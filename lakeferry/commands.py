@@ -19,7 +19,7 @@ from lakeferry.jobs.bootstrap import bootstrap_tables
 from lakeferry.jobs.clone import FAILED, clone_tables
 from lakeferry.jobs.dumps import rewrite_dump_tree
 from lakeferry.jobs.inventory import take_inventory
-from lakeferry.jobs.migrate import migrate_tables, read_copy
+from lakeferry.jobs.migrate import CopyRules, migrate_tables, read_copy
 from lakeferry.jobs.workspace import WorkspaceMove, migrate_workspace
 from lakeferry.operators import queries as operator_queries
 from lakeferry.operators.manifest import requested_tables
@@ -84,9 +84,8 @@ def migrate(spark: SparkSession, args: Namespace) -> bool:
         args.manifest,
         *_log_place(args),
         args.concurrency,
+        rules=CopyRules(overwrite=not args.no_overwrite, rewrite=args.rewrite, verify=args.verify),
         resume=not args.again,
-        rewrite=args.rewrite,
-        verify=args.verify,
         source_lines=load(spark, args.protect, "describe_rows") if args.protect else None,
     )
     print(summary)

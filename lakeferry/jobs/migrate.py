@@ -31,6 +31,20 @@ from lakeferry.sources.tracking_log import TrackingLog, log_time
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class CopyRules:
+    """How each table of a run is copied.
+
+    Without ``overwrite``, a target that has any content is refused. Parquet and CSV tables are
+    copied file by file where that is possible; ``rewrite`` always writes their rows anew, which
+    merges small files. With ``verify``, a copy counts only if it reads back row for row.
+    """
+
+    overwrite: bool = True
+    rewrite: bool = False
+    verify: bool = False
+
+
 @dataclass(frozen=True)
 class MigrationSummary:
     """How many manifest entries a run ``handled``, and how many of their tables it ``migrated``."""
@@ -75,7 +89,9 @@ def read_copy(catalog: Catalog, database: str, table: str, location: str) -> Dat
     return read_table(catalog.spark, folder, source.layout, source.rows.schema).rows
 
 
-def _refusal(log: TrackingLog, request: Row, description: Description) -> str | None:
+def _refusal(
+    log: TrackingLog, rules: CopyRules, request: Row, description: Description
+) -> str | None:
     """Why a table that exists must not be copied as requested, if there is a reason."""
     if description.detail("Type") == "VIEW":
         return "a view has no data to copy"
@@ -86,16 +102,18 @@ def _refusal(log: TrackingLog, request: Row, description: Description) -> str |
     folder = log.catalog.mounts.resolve(request.target_location)
     if hadoop.overlap(log.catalog.spark, folder, log.folder):
         return "the target overlaps the tracking log"
+    if not (rules.overwrite or hadoop.is_empty(log.catalog.spark, folder)):
+        return "the target isn't empty"
     return None
 
 
-def _copy(log: TrackingLog, request: Row, description: Description, rewrite: bool) -> str | None:
+def _copy(log: TrackingLog, rules: CopyRules, request: Row, description: Description) -> str | None:
     """Copy one table, or raise. Returns the name of its clone if one was made."""
     catalog, name = log.catalog, (request.db_name, request.table_name)
     if providers.route_of(description.detail("Provider")) == providers.DELTA:
         method = clone_table(catalog, *name, description, log.database, request.target_location)
         return None if method == ROWS_ONLY else CLONE_NAME % name
-    copy = copy_table if rewrite else transfer_table
+    copy = copy_table if rules.rewrite else transfer_table
     copy(catalog.stored_table(*name, description), catalog.mounts.resolve(request.target_location))
     return None
 
@@ -108,9 +126,10 @@ def _verify(catalog: Catalog, request: Row) -> None:
         raise ValueError(f"the copy lacks {found.missing_rows} rows and adds {found.extra_rows}")
 
 
-def _handle(log: TrackingLog, request: Row, rewrite: bool, verify: bool) -> dict:
+def _handle(log: TrackingLog, rules: CopyRules, request: Row) -> dict:
     """The outcome of one request, with the source's own definition as its ``ddl``."""
     catalog, name = log.catalog, (request.db_name, request.table_name)
+    catalog.spark.sparkContext.setJobDescription(f"copy {request.db_name}.{request.table_name}")
     outcome = request.asDict()
     try:
         if None in name:
@@ -121,15 +140,16 @@ def _handle(log: TrackingLog, request: Row, rewrite: bool, verify: bool) -> dict
         provider = description.detail("Provider")
         outcome["table_type_at_source"] = description.detail("Type")
         outcome["table_provider"] = provider and provider.lower()
-        if refusal := _refusal(log, request, description):
+        if refusal := _refusal(log, rules, request, description):
             raise ValueError(refusal)
         definition = catalog.definition(*name, description)
-        outcome["cloned_table_name_at_source"] = _copy(log, request, description, rewrite)
-        if verify:
+        outcome["cloned_table_name_at_source"] = _copy(log, rules, request, description)
+        if rules.verify:
             _verify(catalog, request)
         outcome.update(ddl=definition, status_code=status.MIGRATED, reason=status.SUCCESS)
     except Exception as error:
         outcome.update(status_code=status.UNMIGRATED, reason=error_text(error))
+        logger.info("didn't migrate %s.%s: %s", *name, outcome["reason"])
     return {**outcome, "logged_at": log_time()}
 
 
@@ -137,14 +157,12 @@ def migrate_requests(
     log: TrackingLog,
     requests: DataFrame,
     concurrency: int = DEFAULT_CONCURRENCY,
-    *,
-    rewrite: bool = False,
-    verify: bool = False,
+    rules: CopyRules = CopyRules(),
 ) -> MigrationSummary:
     """Carry out planned requests in the log's catalog, appending outcomes as they come in."""
     spark = log.catalog.spark
     script = ddl.destination_script(*map(F.col, ("ddl", *TABLE_KEY, "target_location")))
-    handle = functools.partial(_handle, log, rewrite=rewrite, verify=verify)
+    handle = functools.partial(_handle, log, rules)
     migrated = handled = 0
     for batch in in_batches(spark, handle, requests.toLocalIterator(), concurrency):
         outcomes = local_frame(spark, batch, schemas.TRACKING_LOG)
@@ -163,23 +181,20 @@ def migrate_tables(
     log_location: str,
     concurrency: int = DEFAULT_CONCURRENCY,
     *,
+    rules: CopyRules = CopyRules(),
     resume: bool = True,
-    rewrite: bool = False,
-    verify: bool = False,
     source_lines: DataFrame | None = None,
 ) -> MigrationSummary:
     """Copy each table of the manifest to its new location and log its destination script.
 
     Every entry gets a record, and one failure stops no other table. With ``resume``, tables that
     the log shows at their target are left alone, while an unlogged half-written copy is replaced
-    whole. Parquet and CSV tables are copied file by file where that is possible; ``rewrite``
-    always writes their rows anew, which merges small files. With ``verify``, a copy counts only if
-    it reads back row for row.
+    whole. :func:`plan_requests` explains ``source_lines``.
     """
     require_concurrency(concurrency)
     log = TrackingLog(catalog, log_database, log_table, log_location)
     entries = read_manifest(catalog.spark, manifest_path)
     requests = plan_requests(entries, log.records() if resume else None, source_lines)
-    summary = migrate_requests(log, requests, concurrency, rewrite=rewrite, verify=verify)
+    summary = migrate_requests(log, requests, concurrency, rules)
     logger.info("%s; see %s", summary, catalog.name(log_database, log_table))
     return summary

@@ -38,6 +38,17 @@ def error_text(error: Exception) -> str:
     return text.strip() or type(error).__name__
 
 
+def _threads(spark: SparkSession, count: int) -> ThreadPoolExecutor:
+    """Threads with the caller's job group and tags, each in a fair scheduler pool of its own."""
+
+    def join_own_pool() -> None:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", threading.current_thread().name)
+
+    # Each wrapping takes its own copy of the caller's properties, which threads must not share.
+    setups = [inheritable_thread_target(spark)(join_own_pool) for _ in range(count)]
+    return ThreadPoolExecutor(count, "lakeferry", initializer=lambda: setups.pop()())
+
+
 def in_batches(
     spark: SparkSession,
     work: Callable[[Item], Result],
@@ -52,16 +63,11 @@ def in_batches(
     ``batch_seconds`` old, so a caller that stores each one loses little work to a stop.
     """
     workers, items = require_concurrency(concurrency), iter(items)
-
-    def in_own_pool(item: Item) -> Result:
-        spark.sparkContext.setLocalProperty("spark.scheduler.pool", threading.current_thread().name)
-        return work(item)
-
-    with ThreadPoolExecutor(workers, thread_name_prefix="lakeferry") as threads:
+    with _threads(spark, workers) as threads:
         busy, batch, due = set(), [], time.monotonic() + batch_seconds
         while True:
             for item in itertools.islice(items, workers - len(busy)):
-                busy.add(threads.submit(inheritable_thread_target(spark)(in_own_pool), item))
+                busy.add(threads.submit(work, item))
             if batch and (not busy or len(batch) >= batch_size or time.monotonic() >= due):
                 yield batch
                 batch, due = [], time.monotonic() + batch_seconds

@@ -10,6 +10,7 @@ from lakeferry import schemas
 from lakeferry.functions import providers
 from lakeferry.jobs import bootstrap, clone, migrate
 from lakeferry.jobs.inventory import describe_catalog
+from lakeferry.jobs.migrate import CopyRules
 from lakeferry.jobs.register import relocate_table, run_scripts
 from lakeferry.jobs.workspace import WorkspaceMove, migrate_workspace
 from lakeferry.sources.catalog import MOUNTED_BUCKETS, Catalog, Mounts
@@ -69,8 +70,8 @@ def test_tables_arrive_with_their_rows_and_metadata(source, destination, rewrite
     for table, clauses in TABLES.items():
         create(source, table, clauses)
     entries = [f"Shop.{table} ,s3a://new/it's $1 {table}/" for table in TABLES]
-    path = manifest(source, *entries)
-    summary = migrate.migrate_tables(source, path, *LOG, rewrite=rewrite, verify=True)
+    rules = CopyRules(rewrite=rewrite, verify=True)
+    summary = migrate.migrate_tables(source, manifest(source, *entries), *LOG, rules=rules)
     assert str(summary) == "migrated 4 out of 4 tables"
     records = bootstrap.bootstrap_tables(destination, *LOG)
     assert tuples(records, "status", "reason") == [("bootstrapped_on_dest", "success")] * 4
@@ -131,6 +132,16 @@ def test_an_inventory_protects_tables_that_the_manifest_does_not_name(spark, sou
     assert reasons == [("the target overlaps a source table",)]
 
 
+def test_overwriting_can_be_forbidden(source, tmp_path):
+    create(source, "free")
+    create(source, "taken")
+    target = make_tree(tmp_path / "mnt/new/taken", {"/precious": b"p"})
+    rules = CopyRules(overwrite=False)
+    migrate.migrate_tables(source, manifest(source, "free", "taken"), *LOG, rules=rules)
+    assert logged(source, "reason") == [("free", "success"), ("taken", "the target isn't empty")]
+    assert read_tree(target) == {"/precious": b"p"}
+
+
 def test_a_bad_log_name_is_refused_before_anything_is_made(source, tmp_path):
     with pytest.raises(ValueError, match="log database"):
         migrate.migrate_tables(source, "unread.csv", "my-db", "log", "/log")
@@ -161,7 +172,7 @@ def test_verification_fails_a_copy_that_lost_rows(source, monkeypatch):
         table.rows.distinct().write.parquet(target)
 
     monkeypatch.setattr(migrate, "transfer_table", lose_repeats)
-    migrate.migrate_tables(source, manifest(source, "t"), *LOG, verify=True)
+    migrate.migrate_tables(source, manifest(source, "t"), *LOG, rules=CopyRules(verify=True))
     complaint = "the copy lacks 1 rows and adds 0"
     assert logged(source, "status_code", "reason") == [("t", -1, complaint)]
 
