@@ -34,7 +34,7 @@ from lakeferry.sources.manifest import read_manifest
 from lakeferry.sources.tables import StoredTable
 from lakeferry.sources.tracking_log import TrackingLog
 from lakeferry.streaming import copies, log
-from lakeferry.streaming.run import log_stream, table_stream
+from lakeferry.streaming.run import await_all, log_stream, table_stream
 
 
 def inventory_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -152,7 +152,7 @@ def workspace(spark: SparkSession, args: Namespace) -> bool:
 
 
 def follow_table(spark: SparkSession, args: Namespace) -> bool:
-    """Keep copying the rows that are appended to one table."""
+    """Keep a Parquet copy of one table to which rows are still appended."""
     source, target = _table_and_target(spark, args)
     rows, partitioning = table_stream(source), source.layout.partition_columns
     copies.follow_table(rows, target, partitioning, args.progress, args.interval).awaitTermination()
@@ -167,8 +167,7 @@ def follow_log(spark: SparkSession, args: Namespace) -> bool:
         follow(records, f"{args.output}/{name}", f"{args.progress}/{name}", args.interval)
         for name, follow in views.items()
     ]
-    for stream in streams:
-        stream.awaitTermination()
+    await_all(streams)
     log.hourly_progress(spark, f"{args.output}/hourly").read().sort(F.desc("hour_start")).show()
     return True
 

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from lakeferry import schemas
 from lakeferry.functions.names import TABLE_KEY
-from lakeferry.jobs.pool import DEFAULT_CONCURRENCY, error_text, in_batches
+from lakeferry.jobs.pool import DEFAULT_CONCURRENCY, error_text, store_results
 from lakeferry.jobs.trees import require_folder
 from lakeferry.operators.trees import STAGING_FOLDER, WORKSPACE_ROOTS
-from lakeferry.scratch import scratch_folder
 from lakeferry.sources.catalog import Catalog
-from lakeferry.sources.datasets import dataset_path, local_frame, store_batches
+from lakeferry.sources.datasets import dataset_path, local_frame
 from lakeferry.sources.files import read_files, spread
 from lakeferry.sources.listing import leaves, walk
 from lakeferry.sources.manifest import read_manifest
@@ -54,9 +53,8 @@ def describe_catalog(
             logger.warning("can't print %s.%s: %s", *name, error_text(error))
         return row
 
-    spark = catalog.spark
-    batches = in_batches(spark, printed, _table_names(catalog, databases), concurrency)
-    tables = store_batches(spark, batches, _PRINTED, scratch_folder(spark, "catalog"))
+    names = _table_names(catalog, databases)
+    tables = store_results(catalog.spark, printed, names, _PRINTED, concurrency)
     lines = tables.select(*TABLE_KEY, F.posexplode("lines")).select(
         *TABLE_KEY, F.col("pos").cast("bigint"), "col.*"
     )

@@ -15,7 +15,11 @@ from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from lakeferry.scratch import scratch_folder
+from lakeferry.sources import hadoop
+from lakeferry.sources.datasets import local_frame
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -78,6 +82,21 @@ def in_batches(
             batch.extend(future.result() for future in finished)
 
 
+def store_results(
+    spark: SparkSession,
+    work: Callable[[Item], dict],
+    items: Iterable[Item],
+    schema: str,
+    concurrency: int,
+) -> DataFrame:
+    """The row that ``work`` returns for each item. They go to a scratch table batch by batch."""
+    folder = scratch_folder(spark, "results")
+    hadoop.make_folder(spark, folder)
+    for batch in in_batches(spark, work, items, concurrency):
+        local_frame(spark, batch, schema).coalesce(1).write.mode("append").parquet(folder)
+    return spark.read.schema(schema).parquet(folder)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run a few independent steps at the same time and return their results in the given order."""
     places = range(len(steps))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -11,11 +10,11 @@ from pyspark.sql import functions as F
 
 from lakeferry import schemas
 from lakeferry.functions import status
-from lakeferry.functions.names import TABLE_KEY
+from lakeferry.jobs.audit import arrival_totals, copy_totals
 from lakeferry.jobs.bootstrap import bootstrap_tables
 from lakeferry.jobs.dumps import rewrite_dump_tree
-from lakeferry.jobs.migrate import migrate_tables, read_copy
-from lakeferry.jobs.pool import DEFAULT_CONCURRENCY, in_batches, side_by_side
+from lakeferry.jobs.migrate import migrate_tables
+from lakeferry.jobs.pool import DEFAULT_CONCURRENCY, side_by_side
 from lakeferry.jobs.trees import EXTRA, FAILED, export_trees, import_trees
 from lakeferry.operators.dumps import NEW_LOCATION, OLD_LOCATION, REWRITTEN
 from lakeferry.operators.history import latest_records
@@ -46,17 +45,8 @@ class WorkspaceMove:
     exclusions: str = ""
 
 
-def _tables_and_rows(
-    records: DataFrame, read: Callable[[Row], DataFrame], concurrency: int
-) -> tuple[int, int]:
-    """How many tables ``records`` has, and how many rows ``read`` finds in them."""
-    tables = records.select(*TABLE_KEY, "target_location").toLocalIterator()
-    batches = in_batches(records.sparkSession, lambda row: read(row).count(), tables, concurrency)
-    table_count = row_count = 0
-    for rows in itertools.chain.from_iterable(batches):
-        table_count += 1
-        row_count += rows
-    return table_count, row_count
+def _tables_and_rows(totals: DataFrame) -> Row:
+    return totals.agg(F.count("row_count"), F.coalesce(F.sum("row_count"), F.lit(0))).first()
 
 
 def _file_totals(report: DataFrame, counted: Column, volume: str) -> Row:
@@ -86,10 +76,8 @@ def migrate_workspace(
     def tables_out() -> Sequence[int]:
         summary = migrate_tables(source, move.manifest_path, *log, concurrency)
         copies = TrackingLog(source, *log).records().where(status.has_code(*status.COPIED_CODES))
-        totals = _tables_and_rows(
-            latest_records(copies), lambda table: read_copy(source, *table), concurrency
-        )
-        return *totals, summary.handled - summary.migrated
+        totals = copy_totals(source, latest_records(copies), concurrency=concurrency)
+        return *_tables_and_rows(totals), summary.handled - summary.migrated
 
     def files_out() -> Sequence[int]:
         report = export_trees(spark, move.source_folder, move.staging_folder, move.roots)
@@ -102,11 +90,9 @@ def migrate_workspace(
 
     def tables_in() -> Sequence[int]:
         records = bootstrap_tables(destination, *log, concurrency, move.exclusions)
-        arrived = records.where(status.has_code(status.BOOTSTRAPPED))
-        totals = _tables_and_rows(
-            arrived, lambda table: destination.table(table.db_name, table.table_name), concurrency
-        )
-        return *totals, records.where(status.has_code(status.BOOTSTRAP_FAILED)).count()
+        totals = arrival_totals(destination, records, concurrency=concurrency)
+        failures = records.where(status.has_code(status.BOOTSTRAP_FAILED)).count()
+        return *_tables_and_rows(totals), failures
 
     def files_in() -> Sequence[int]:
         report = import_trees(spark, move.staging_folder, move.destination_folder, move.roots)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.operators.skew import lookup
-from lakeferry.scratch import materialize, materialize_with_totals
+from lakeferry.scratch import materialize, totals
 
 
 def reachable_ends(edges: DataFrame) -> DataFrame:
@@ -26,13 +26,12 @@ def reachable_ends(edges: DataFrame) -> DataFrame:
     shortcut = F.when(F.count("*") == 1, F.max("dst")).otherwise(F.col("src"))
     pairs, ends_before = edges.select("src", "dst", "is_end"), None
     while True:
-        pairs, found = materialize_with_totals(
-            pairs.distinct(), ends=F.count_if(is_end), others=F.count_if(~is_end)
-        )
+        pairs = materialize(pairs.distinct())
+        found = totals(pairs, ends=F.count_if(is_end), others=F.count_if(~is_end))
         ends, others = pairs.where(is_end), pairs.where(~is_end)
-        if found["ends"] == ends_before or not found["others"]:
+        if found.ends == ends_before or not found.others:
             return ends.drop("is_end")
-        ends_before = found["ends"]
+        ends_before = found.ends
         passed_on = ends.union(others.groupBy("src").agg(shortcut, F.lit(False)))
         steps = others.select("src", F.col("dst").alias("via"))
         taken_over = steps.join(passed_on.withColumnRenamed("src", "via"), "via").drop("via")
@@ -69,17 +68,15 @@ def depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
     while True:
         thin = _outgoing(paths).where(F.col("open_edges") <= 1).withColumnRenamed("node", "dst")
-        bypassed = (
+        paths = materialize(
             lookup(paths, thin, ["dst"])
             .select("src", F.inline(continued), (F.col("open_edges") == 0).alias("settles"))
             .where(length.isNotNull())
             .groupBy("src", "dst")
             .agg(F.max(length).alias("length"), F.bool_or("settles").alias("settles"))
         )
-        paths, found = materialize_with_totals(
-            bypassed, open_edges=F.count("dst"), progress=F.count_if("settles")
-        )
-        if not (found["open_edges"] and found["progress"]):
+        found = totals(paths, open_edges=F.count("dst"), progress=F.count_if("settles"))
+        if not (found.open_edges and found.progress):
             settled = _outgoing(paths).where(F.col("open_edges") == 0)
             return settled.select("node", F.col("to_exit").cast("int").alias("depth"))
 

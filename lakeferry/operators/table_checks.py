@@ -35,13 +35,12 @@ def compare_rows(source: DataFrame, copy: DataFrame, by: Sequence[str] = ()) ->
     """Compare two frames as bags of whole rows, giving one line of counts per value of ``by``.
 
     Rows are dealt into buckets by their hash, and the two sides' hashes cancel out in every bucket
-    that is intact. Only the rows of the other buckets are read again, shuffled and compared value
-    by value. So a true copy costs one scan, and a flawed one a shuffle in proportion to its flaws.
+    that is intact. The rows of the other buckets are matched one by one, by 128 bits of hash. So a
+    true copy costs one scan, and a flawed one a second scan and a shuffle that follows its flaws.
     """
     both = source.withColumn("_side", F.lit(1)).unionByName(copy.withColumn("_side", F.lit(-1)))
-    rows = both.withColumn("_hash", row_hash(both.drop("_side").schema)).withColumn(
-        "_bucket", F.pmod("_hash", F.lit(HASH_BUCKETS))
-    )
+    schema, bucket = both.drop("_side").schema, F.pmod("_hash", F.lit(HASH_BUCKETS))
+    rows = both.withColumn("_hash", row_hash(schema)).withColumn("_bucket", bucket)
     side, keys = F.col("_side"), [*by, "_bucket"]
     buckets = materialize(
         rows.groupBy(keys).agg(
@@ -50,21 +49,23 @@ def compare_rows(source: DataFrame, copy: DataFrame, by: Sequence[str] = ()) ->
             (_hash_sum(F.shiftright("_hash", 1) * side) != 0).alias("differs"),
         )
     )
-    surplus = F.sum(side)
-    differences = (
-        lookup(rows, buckets.where("differs").select(keys), keys, "left_semi", nulls_match=True)
-        .groupBy(*map(sql_name, source.columns))
-        .agg(
-            F.greatest(surplus, F.lit(0)).alias("missing_rows"),
-            F.greatest(-surplus, F.lit(0)).alias("extra_rows"),
-        )
-        .select(*by, "missing_rows", "extra_rows")
-    )
-    any_differs = F.lit(not buckets.where("differs").isEmpty())
     counts = ["source_rows", "copy_rows", "missing_rows", "extra_rows"]
+    parts = buckets.withColumns({"missing_rows": F.lit(0), "extra_rows": F.lit(0)})
+    flawed = buckets.where("differs").select(keys)
+    if not flawed.isEmpty():
+        surplus = F.sum(side)
+        differences = (
+            lookup(rows, flawed, keys, "left_semi", nulls_match=True)
+            .groupBy(*by, "_hash", row_hash(schema, seed=1))
+            .agg(
+                F.greatest(surplus, F.lit(0)).alias("missing_rows"),
+                F.greatest(-surplus, F.lit(0)).alias("extra_rows"),
+            )
+            .select(*by, "missing_rows", "extra_rows")
+        )
+        parts = parts.unionByName(differences, allowMissingColumns=True)
     return (
-        buckets.unionByName(differences.where(any_differs), allowMissingColumns=True)
-        .groupBy(*by)
+        parts.groupBy(*by)
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
         .withColumn("identical", F.col("missing_rows") + F.col("extra_rows") == 0)
     )

@@ -5,9 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,19 +41,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def _with_totals(
-    store: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregates: dict[str, Column]
-) -> tuple[DataFrame, dict]:
-    totals = Observation()
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return store(rows.observe(totals, *named)), totals.get
-
-
-def checkpoint_with_totals(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`checkpoint`, and with ``aggregates`` of the rows from the same pass."""
-    return _with_totals(checkpoint, rows, aggregates)
-
-
-def materialize_with_totals(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`materialize`, and with ``aggregates`` of the rows from the same pass."""
-    return _with_totals(materialize, rows, aggregates)
+def totals(rows: DataFrame, **aggregates: Column) -> Row:
+    """A few named ``aggregates`` of a stored result, by which a job decides how to go on."""
+    return rows.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items())).first()

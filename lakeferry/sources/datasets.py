@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeferry import schemas
-from lakeferry.sources import hadoop
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -33,13 +32,3 @@ def local_frame(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> Da
     """A frame of a bounded batch of rows. Columns that a row doesn't name are null."""
     struct = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
-
-
-def store_batches(
-    spark: SparkSession, batches: Iterable[Sequence[Mapping]], schema: str, folder: str
-) -> DataFrame:
-    """Append each batch of rows to ``folder`` as it comes, and return them all as one frame."""
-    hadoop.make_folder(spark, folder)
-    for batch in batches:
-        local_frame(spark, batch, schema).coalesce(1).write.mode("append").parquet(folder)
-    return spark.read.schema(schema).parquet(folder)

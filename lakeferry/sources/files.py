@@ -22,9 +22,8 @@ from pyspark.sql.types import StructType
 
 from lakeferry.scratch import checkpoint
 from lakeferry.sources import hadoop
-from lakeferry.sources.listing import leaves, walk
 from lakeferry.sources.storage import Tree
-from lakeferry.sources.tasks import describe_error, map_rows, without_errors
+from lakeferry.sources.tasks import describe_error, map_rows
 
 BYTES_PER_TASK = 1 << 30
 FILES_PER_TASK = 5_000
@@ -40,8 +39,8 @@ def task_count(spark: SparkSession, files: int, size_bytes: int | None) -> int:
 
 def tasks_for(listing: DataFrame) -> int:
     """The :func:`task_count` for the files of ``listing``."""
-    totals = listing.agg(F.count("*"), F.sum("size_bytes")).first()
-    return task_count(listing.sparkSession, *totals)
+    files, size_bytes = listing.agg(F.count("*"), F.sum("size_bytes")).first()
+    return task_count(listing.sparkSession, files, size_bytes)
 
 
 def spread(listing: DataFrame) -> DataFrame:
@@ -115,12 +114,6 @@ def digest_files(listing: DataFrame, top: str) -> DataFrame:
     return _per_file(listing.drop("size_bytes"), digest, [top], adds=added)
 
 
-def tree_digests(spark: SparkSession, top: str) -> DataFrame:
-    """Every file of ``top`` with its size and SHA-256, and every empty folder."""
-    listing = spread(leaves(walk(spark, top))).select("file_path", "is_folder", "error")
-    return without_errors(digest_files(listing, top))
-
-
 def compare_files(pairs: DataFrame, source: str, target: str) -> DataFrame:
     """Add ``same_bytes`` to the rows marked ``same_size``, reading up to the first difference."""
 

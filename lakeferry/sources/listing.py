@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.paths import slash_count
-from lakeferry.scratch import checkpoint, checkpoint_with_totals
+from lakeferry.scratch import checkpoint, totals
 from lakeferry.sources import hadoop
 from lakeferry.sources.datasets import local_frame
 from lakeferry.sources.storage import Tree
@@ -73,6 +73,13 @@ def _start(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return local_frame(spark, rows, "file_path string, is_folder boolean")
 
 
+def _shared_out(pending: DataFrame) -> DataFrame:
+    left = totals(pending, folders=F.count_if("is_folder"), files=F.count_if(~F.col("is_folder")))
+    tasks = math.ceil(left.folders / FOLDERS_PER_TASK + left.files / FILES_PER_TASK)
+    cores = pending.sparkSession.sparkContext.defaultParallelism
+    return pending.repartition(max(tasks, cores), "file_path")
+
+
 def outermost(roots: Sequence[str]) -> list[str]:
     """The roots with a leading slash and no trailing one, less those inside another."""
     cleaned = sorted({("/" + root.strip("/")).rstrip("/") for root in roots})
@@ -104,21 +111,14 @@ def walk(
     is_pending = F.isnull("child_count") & F.isnull("size_bytes") & F.isnull("error")
     frontier, passes = _start(spark, present), []
     while True:
-        found, pending = checkpoint_with_totals(
-            map_rows(frontier, functools.partial(_explore, top, entries_per_task), LISTING),
-            folders=F.count_if(is_pending & F.col("is_folder")),
-            files=F.count_if(is_pending & ~F.col("is_folder")),
-        )
+        work = functools.partial(_explore, top, entries_per_task)
+        found = checkpoint(map_rows(frontier, work, LISTING))
         passes.append(found.where(~is_pending))
-        tasks = math.ceil(pending["folders"] / FOLDERS_PER_TASK + pending["files"] / FILES_PER_TASK)
-        if tasks == 0:
+        pending = found.where(is_pending).select("file_path", "is_folder")
+        if pending.isEmpty():
             is_readable_root = F.col("file_path").isin(present) & F.isnull("error")
             return functools.reduce(DataFrame.union, passes).where(~is_readable_root)
-        frontier = (
-            found.where(is_pending)
-            .select("file_path", "is_folder")
-            .repartition(max(tasks, spark.sparkContext.defaultParallelism), "file_path")
-        )
+        frontier = _shared_out(pending)
         entries_per_task = min(4 * entries_per_task, MOST_ENTRIES_PER_TASK)
 
 

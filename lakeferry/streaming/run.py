@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -53,3 +55,10 @@ def start_upserts(
     """Start a stream that upserts the changed rows of an aggregation into ``table``."""
     writer = updates.writeStream.outputMode("update").foreachBatch(table.upsert)
     return start(writer, progress, interval)
+
+
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all ``streams`` have ended, and raise as soon as any of them fails."""
+    running = list(streams)
+    while running:
+        running = [stream for stream in running if not stream.awaitTermination(timeout=1)]

@@ -18,8 +18,8 @@ class KeyedTable:
     """One row per key: the one from the latest batch that had the key.
 
     A batch writes only its own rows, to a folder named by its number, so its cost doesn't grow
-    with the table and repeating it after a restart doubles nothing. Now and then everything is
-    merged into a snapshot, which keeps reads short.
+    with the table. Reading keeps one row per key, so a batch that is repeated after a restart
+    doubles nothing. Now and then everything is merged into a snapshot, which keeps reads short.
     """
 
     def __init__(
@@ -41,10 +41,10 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch, which has at most one row per key."""
         number = F.lit(batch_id).cast("bigint").alias("batch_id")
-        self._changes.write(rows.select(*self._columns, number), batch_id, "overwrite")
+        self._changes.write(rows.select(*self._columns, number), batch_id, "append")
         is_due = (batch_id + 1) % self._snapshot_every == 0
         if is_due and not self._snapshots.is_complete(batch_id):
-            self._snapshots.write(self.read().select("*", number), batch_id, "overwrite")
+            self._snapshots.write(self.read().select("*", number), batch_id, "append")
 
     def read(self) -> DataFrame:
         """The table as of the last completely written batch."""

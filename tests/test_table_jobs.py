@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 
 from lakeferry import schemas
 from lakeferry.functions import providers
-from lakeferry.jobs import bootstrap, clone, migrate
+from lakeferry.jobs import audit, bootstrap, clone, migrate
 from lakeferry.jobs.inventory import describe_catalog
 from lakeferry.jobs.migrate import CopyRules
 from lakeferry.jobs.register import relocate_table, run_scripts
@@ -87,6 +87,65 @@ def test_tables_arrive_with_their_rows_and_metadata(source, destination, rewrite
     assert destination.tables("migration") == ["log"]
 
 
+UNUSUAL_TABLES = {
+    "padded": [
+        "CREATE TABLE {} (c CHAR(4), v VARCHAR(9), p CHAR(3)) USING parquet PARTITIONED BY (p)",
+        "INSERT INTO {} VALUES ('a', 'b ', 'x')",
+    ],
+    "names": [
+        "CREATE TABLE {} (_metadata INT, uri STRING, `a b` INT, `c.d` INT) USING parquet "
+        "PARTITIONED BY (uri, `a b`)",
+        "INSERT INTO {} VALUES (1, 2, 'u', 3)",
+    ],
+    "typed": [
+        "CREATE TABLE {} (m MAP<INT, INT>, b BINARY, at TIMESTAMP, d DECIMAL(4, 2)) USING parquet "
+        "PARTITIONED BY (at, d)",
+        "INSERT INTO {} VALUES (map(1, 2), x'ff', timestamp '2024-03-01 10:00:00.5', 1.5)",
+    ],
+    "variant": [
+        "CREATE TABLE {} (v VARIANT, t STRING COLLATE UTF8_LCASE) USING parquet",
+        "INSERT INTO {} SELECT parse_json('[1]'), 'Ab'",
+    ],
+    "evolved": [
+        "CREATE TABLE {} (id INT) USING parquet",
+        "INSERT INTO {} VALUES (1)",
+        "ALTER TABLE {} ADD COLUMN added INT DEFAULT 5",
+        "ALTER TABLE {} ALTER COLUMN added SET DEFAULT 6",
+        "INSERT INTO {} (id) VALUES (2)",
+    ],
+    "packed": [
+        "CREATE TABLE {} (id INT, note STRING) USING csv OPTIONS (compression 'gzip', sep '\t')",
+        "INSERT INTO {} VALUES (1, 'a,b')",
+    ],
+}
+
+
+def test_tables_with_unusual_columns_arrive_unchanged(spark, source, destination):
+    source.create_database("shop")
+    for table, statements in UNUSUAL_TABLES.items():
+        for statement in statements:
+            spark.sql(statement.format(source.name("shop", table)))
+    path = manifest(source, *UNUSUAL_TABLES)
+    migrate.migrate_tables(source, path, *LOG, rules=CopyRules(verify=True))
+    bootstrap.bootstrap_tables(destination, *LOG)
+    assert dict(logged(destination, "reason")) == dict.fromkeys(UNUSUAL_TABLES, "success")
+    for table in UNUSUAL_TABLES:
+        old, new = (catalog.table("shop", table) for catalog in (source, destination))
+        assert (new.dtypes, repr(tuples(new))) == (old.dtypes, repr(tuples(old)))
+
+
+def test_totals_are_read_from_the_copies_and_by_name(source, destination):
+    for table in ("arrives", "waits"):
+        create(source, table)
+    migrate.migrate_tables(source, manifest(source, "arrives", "waits", "gone"), *LOG)
+    records = bootstrap.bootstrap_tables(destination, *LOG, exclusions="shop.waits")
+    columns = "table_name", "row_count", "amount_sum"
+    copied = tuples(audit.copy_totals(source, records, "id"), *columns)
+    assert copied == [("arrives", 4, 8), ("gone", None, None), ("waits", 4, 8)]
+    arrived = tuples(audit.arrival_totals(destination, records, "absent"), *columns)
+    assert arrived == [("arrives", 4, None), ("gone", None, None), ("waits", None, None)]
+
+
 def test_every_entry_gets_a_record_and_harmful_ones_are_refused(spark, source):
     for table in "good twice a b aimless outer inner onto_log onto_itself".split():
         create(source, table)
@@ -280,6 +339,15 @@ def test_clones_carry_metadata_are_replaced_and_outlive_their_sources(spark, sou
         assert tuples(source.table("migration", name)) == ROWS
 
 
+def test_clones_are_described_through_the_catalog(spark, source):
+    create(source, "t", "USING parquet PARTITIONED BY (Provider) TBLPROPERTIES ('k' = 'a;b')")
+    tables = frame(spark, "db_name string, table_name string", ("shop", "t"), ("shop", "gone"))
+    outcomes = clone.clone_tables(source, tables, "migration", "/clones")
+    assert tuples(audit.describe_clones(source, outcomes, "migration", "id")) == [
+        ("clone_shop_t", ["Provider", "Type", "id"], ["Provider"], None, ["k=a;b"], 4, 8)
+    ]
+
+
 def test_only_a_refused_commit_falls_back_to_copying_rows(source, monkeypatch):
     for database, table in (("shop", "refused"), ("shop", "denied"), ("a_b", "c"), ("a", "b_c")):
         create(source, table, database=database)
