@@ -61,7 +61,19 @@ def test_a_partition_in_an_unusual_folder_is_rewritten(spark, table, transfer, t
     assert transfer() == "rows"
 
 
-def test_a_target_with_content_is_replaced_whole(table, transfer, tmp_path):
+def test_an_earlier_copy_is_topped_up(spark, table, transfer, tmp_path):
+    transfer()
+    kept, damaged, *_ = (tmp_path / "new").rglob("*.parquet")
+    untouched = kept.stat().st_ino
+    # The damage and the leftover draft are made up for the test.
+    damaged.write_bytes(damaged.read_bytes()[::-1])
+    make_tree(tmp_path / "new", {"/_lakeferry-0/draft": b"PAR1"})
+    spark.sql(f"INSERT INTO {table} VALUES (8, '01', false), (9, 'late', true)")
+    assert transfer() == "files"
+    assert kept.stat().st_ino == untouched
+
+
+def test_a_target_with_other_files_is_replaced_whole(table, transfer, tmp_path):
     # The torn file is made up for the test.
     make_tree(tmp_path / "new", {"/code=gone/odd=true/part-0.parquet": b"PAR1 torn"})
     assert transfer() == "rows"
