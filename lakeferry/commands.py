@@ -23,7 +23,7 @@ from lakeferry.jobs.migrate import CopyRules, migrate_tables, read_copy
 from lakeferry.jobs.workspace import WorkspaceMove, migrate_workspace
 from lakeferry.operators import queries as operator_queries
 from lakeferry.operators.manifest import requested_tables
-from lakeferry.operators.table_checks import compare_rows
+from lakeferry.operators.table_checks import find_flaw
 from lakeferry.operators.table_copy import refresh_partitions
 from lakeferry.operators.trees import WORKSPACE_ROOTS
 from lakeferry.plans import queries as plan_queries
@@ -116,9 +116,9 @@ def verify(spark: SparkSession, args: Namespace) -> bool:
     """Compare one table with its copy, row by row."""
     catalog = _catalog(spark, args)
     copy = read_copy(catalog, *args.table, args.location)
-    found = compare_rows(catalog.table(*args.table), copy).first()
-    print(f"{found.source_rows} rows, {found.missing_rows} missing, {found.extra_rows} extra")
-    return found.identical
+    flaw = find_flaw(catalog.table(*args.table), copy)
+    print(flaw or "the copy is true")
+    return flaw is None
 
 
 def export_files(spark: SparkSession, args: Namespace) -> bool:

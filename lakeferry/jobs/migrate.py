@@ -16,7 +16,7 @@ from lakeferry.jobs.clone import ROWS_ONLY, clone_table
 from lakeferry.jobs.pool import DEFAULT_CONCURRENCY, error_text, in_batches, require_concurrency
 from lakeferry.operators.manifest import flag_repeats, parse_entries
 from lakeferry.operators.skew import lookup
-from lakeferry.operators.table_checks import compare_rows
+from lakeferry.operators.table_checks import find_flaw
 from lakeferry.operators.table_copy import copy_table
 from lakeferry.operators.table_files import transfer_table
 from lakeferry.plans.dry_run import enclosing_targets, with_source_overlaps
@@ -121,9 +121,8 @@ def _copy(log: TrackingLog, rules: CopyRules, request: Row, description: Descrip
 def _verify(catalog: Catalog, request: Row) -> None:
     name = request.db_name, request.table_name
     copy = read_copy(catalog, *name, request.target_location)
-    found = compare_rows(catalog.table(*name), copy).first()
-    if not found.identical:
-        raise ValueError(f"the copy lacks {found.missing_rows} rows and adds {found.extra_rows}")
+    if flaw := find_flaw(catalog.table(*name), copy):
+        raise ValueError(flaw)
 
 
 def _handle(log: TrackingLog, rules: CopyRules, request: Row) -> dict:

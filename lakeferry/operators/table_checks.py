@@ -12,65 +12,59 @@ from lakeferry.functions.names import sql_name
 from lakeferry.operators.skew import lookup
 from lakeferry.scratch import materialize
 
-HASH_BUCKETS = 4096
 SKETCH_PRECISION = 14
 
 
-def _hash_sum(hashes: Column) -> Column:
-    """Aggregate: the sum of 64-bit hashes, in a type that no number of rows overflows."""
-    return F.coalesce(F.sum(hashes.cast("decimal(28,0)")), F.lit(0))
-
-
 def fingerprints(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per value of ``by``, the ``row_count`` and a ``fingerprint`` of all values.
 
     It is the sum of the rows' hashes, so order and file layout don't matter but repeats do. Each
     workspace can compute its own in one scan, and no cluster has to reach both.
     """
-    fingerprint = _hash_sum(row_hash(rows.schema)).cast("string")
+    hash_sum = F.sum(row_hash(rows.schema).cast("decimal(28,0)"))
+    fingerprint = F.coalesce(hash_sum, F.lit(0)).cast("string")
     return rows.groupBy(*by).agg(F.count("*").alias("row_count"), fingerprint.alias("fingerprint"))
 
 
 def compare_rows(source: DataFrame, copy: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Compare two frames as bags of whole rows, giving one line of counts per value of ``by``.
 
-    Rows are dealt into buckets by their hash, and the two sides' hashes cancel out in every bucket
-    that is intact. The rows of the other buckets are matched one by one, by 128 bits of hash. So a
-    true copy costs one scan, and a flawed one a second scan and a shuffle that follows its flaws.
+    Each row is reduced to 128 bits of hash where it is read. Both sides then go through a single
+    aggregation, so there is no join, and a row that repeats very often is shuffled only once.
     """
-    both = source.withColumn("_side", F.lit(1)).unionByName(copy.withColumn("_side", F.lit(-1)))
-    schema, bucket = both.drop("_side").schema, F.pmod("_hash", F.lit(HASH_BUCKETS))
-    rows = both.withColumn("_hash", row_hash(schema)).withColumn("_bucket", bucket)
-    side, keys = F.col("_side"), [*by, "_bucket"]
-    buckets = materialize(
-        rows.groupBy(keys).agg(
-            F.count_if(side > 0).alias("source_rows"),
-            F.count_if(side < 0).alias("copy_rows"),
-            (_hash_sum(F.shiftright("_hash", 1) * side) != 0).alias("differs"),
-        )
+    both = source.withColumn("_in_source", F.lit(True)).unionByName(
+        copy.withColumn("_in_source", F.lit(False))
     )
-    counts = ["source_rows", "copy_rows", "missing_rows", "extra_rows"]
-    parts = buckets.withColumns({"missing_rows": F.lit(0), "extra_rows": F.lit(0)})
-    flawed = buckets.where("differs").select(keys)
-    if not flawed.isEmpty():
-        surplus = F.sum(side)
-        differences = (
-            lookup(rows, flawed, keys, "left_semi", nulls_match=True)
-            .groupBy(*by, "_hash", row_hash(schema, seed=1))
-            .agg(
-                F.greatest(surplus, F.lit(0)).alias("missing_rows"),
-                F.greatest(-surplus, F.lit(0)).alias("extra_rows"),
-            )
-            .select(*by, "missing_rows", "extra_rows")
-        )
-        parts = parts.unionByName(differences, allowMissingColumns=True)
+    schema, in_source = both.drop("_in_source").schema, F.col("_in_source")
+    hashes = [row_hash(schema, seed).alias(f"_hash_{seed}") for seed in (0, 1)]
+    counts = both.groupBy(*by, *hashes).agg(
+        F.count_if(in_source).alias("source_rows"), F.count_if(~in_source).alias("copy_rows")
+    )
+    lost = F.col("source_rows") - F.col("copy_rows")
+    totals = {
+        "source_rows": F.col("source_rows"),
+        "copy_rows": F.col("copy_rows"),
+        "missing_rows": F.greatest(lost, F.lit(0)),
+        "extra_rows": F.greatest(-lost, F.lit(0)),
+    }
     return (
-        parts.groupBy(*by)
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+        counts.groupBy(*by)
+        .agg(*(F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in totals.items()))
         .withColumn("identical", F.col("missing_rows") + F.col("extra_rows") == 0)
     )
 
 
+def find_flaw(source: DataFrame, copy: DataFrame) -> str | None:
+    """What is wrong with ``copy``, if anything. For a true copy no row is shuffled."""
+    ours, theirs = fingerprints(source).union(fingerprints(copy)).collect()
+    if ours == theirs:
+        return None
+    found = compare_rows(source, copy).first()
+    if found.identical:
+        return "the copy's columns differ in order or type"
+    return f"the copy lacks {found.missing_rows} rows and adds {found.extra_rows}"
+
+
 def control_totals(
     rows: DataFrame, by: Sequence[str], amount: str = "amount", row_id: str | None = None
 ) -> DataFrame:

@@ -60,11 +60,11 @@ def test_a_copy_keeps_up_with_a_table_that_still_grows(spark, catalog, run, tmp_
     follow = "follow-table", "followed", "--progress", tmp_path / "progress"
     assert on(*follow)[0] == 0
     spark.sql(f"INSERT INTO {name} VALUES (3, '02'), (4, '03')")
-    assert on("verify", "refreshed") == (1, "4 rows, 2 missing, 0 extra\n")
+    assert on("verify", "refreshed") == (1, "the copy lacks 2 rows and adds 0\n")
     assert on("refresh", "refreshed", "--changed", "n > 2") == (0, "1 added, 1 kept, 1 replaced\n")
     assert on(*follow)[0] == 0
     for folder in ("refreshed", "followed"):
-        assert on("verify", folder) == (0, "4 rows, 0 missing, 0 extra\n")
+        assert on("verify", folder) == (0, "the copy is true\n")
 
 
 def test_folders_and_dumps(run, tmp_path):

@@ -3,12 +3,10 @@
 import random
 from collections import Counter
 
-import pytest
-
 from lakeferry.functions.hashing import row_hash
 from lakeferry.operators import table_checks
 from lakeferry.operators.queries import table_fingerprints
-from lakeferry.operators.table_checks import compare_rows, fingerprints
+from lakeferry.operators.table_checks import compare_rows, find_flaw, fingerprints
 from tests.support import frame, run_sql, tuples
 
 NESTED = "a string, b string, tags array<array<string>>, origin struct<x: int>, notes map<int, int>"
@@ -66,9 +64,7 @@ def test_rows_are_compared_as_bags_down_to_nested_nulls(spark):
     assert tuples(compare_rows(source.limit(0), copy.limit(0))) == [(0, 0, 0, 0, True)]
 
 
-@pytest.mark.parametrize("buckets", [1, 7, table_checks.HASH_BUCKETS])
-def test_differences_equal_a_direct_count(spark, monkeypatch, buckets):
-    monkeypatch.setattr(table_checks, "HASH_BUCKETS", buckets)
+def test_differences_equal_a_direct_count(spark):
     draw = random.Random(2)
     source = [(draw.choice(["kept", "flawed", None]), draw.randrange(40)) for _ in range(400)]
     copy = [row for row in source if row[0] == "kept" or draw.random() < 0.9]
@@ -84,7 +80,9 @@ def test_differences_equal_a_direct_count(spark, monkeypatch, buckets):
     assert tuples(compare_rows(*frames, ["table"])) == expected
 
 
-def test_a_true_copy_is_not_read_a_second_time(spark, tmp_path):
-    spark.range(100).write.parquet(str(tmp_path / "table"))
-    rows = spark.read.parquet(str(tmp_path / "table"))
-    assert not set(compare_rows(rows, rows).inputFiles()) & set(rows.inputFiles())
+def test_only_a_flawed_copy_is_compared_row_by_row(spark, monkeypatch):
+    rows = spark.range(100)
+    assert find_flaw(rows, spark.range(1, 102)) == "the copy lacks 1 rows and adds 2"
+    assert "order or type" in find_flaw(rows, rows.select(rows.id.cast("int")))
+    monkeypatch.delattr(table_checks, "compare_rows")
+    assert find_flaw(rows, rows.repartition(3)) is None
