@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import functools
 import operator
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -19,6 +20,8 @@ WORKSPACE_SCHEME = "dbfs:"
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPE = "%[0-9A-Fa-f]{2}"
+# Schemes that name the same storage: s3, s3a and s3n, and abfs and wasb with or without TLS.
+_SCHEME_ALIAS = re.compile(r"\A(s3|abfs|wasb)[ans]?(?=:)")
 
 
 def without_trailing_slashes(path: Column) -> Column:
@@ -64,8 +67,8 @@ def is_below(path: Column, folders: Sequence[str]) -> Column:
 
 
 def folders_overlap(first: str, second: str) -> bool:
-    """Whether two folders, spelled alike, are the same or one lies inside the other."""
-    one, other = first.rstrip("/") + "/", second.rstrip("/") + "/"
+    """Whether two qualified folders are the same or one lies inside the other."""
+    one, other = (_SCHEME_ALIAS.sub(r"\1", path).rstrip("/") + "/" for path in (first, second))
     return one.startswith(other) or other.startswith(one)
 
 

@@ -47,12 +47,15 @@ def _explore(top: str, budget: int, entries: Iterator[dict]) -> Iterator[dict]:
             for entry in tree.children(folder):
                 summary["child_count"] += 1
                 budget -= 1
-                if budget <= 0 or entry.size_bytes is not None:
+                path = entry.file_path.encode(errors="backslashreplace").decode()
+                if path != entry.file_path:
+                    yield {**entry._asdict(), "file_path": path, "error": "the name isn't UTF-8"}
+                elif budget <= 0 or entry.size_bytes is not None:
                     yield entry._asdict()
                 elif entry.is_folder:
-                    queue.append(entry.file_path)
+                    queue.append(path)
                 else:
-                    yield measured(entry.file_path)
+                    yield measured(path)
         except OSError as error:
             summary["error"] = describe_error(error)
         yield summary

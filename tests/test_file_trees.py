@@ -99,6 +99,16 @@ def test_failed_files_are_reported_and_stop_no_others(spark, tmp_path, caplog):
     assert "3 files didn't reach" in caplog.text
 
 
+def test_a_name_that_is_not_text_is_reported(spark, tmp_path):
+    # The undecodable name is made up for the test.
+    source = make_tree(tmp_path / "s", {"/good": b"g", os.fsdecode(b"/gr\xf6\xdfe"): b"x"})
+    report = copy_trees(spark, source, str(tmp_path / "t"))
+    assert dict(tuples(report, "outcome", "error")) == {
+        "added": None,
+        "failed": "the name isn't UTF-8",
+    }
+
+
 def test_a_folder_that_cannot_be_listed_is_reported(spark, tmp_path):
     source, target = make_tree(tmp_path / "s", {"/good": b"g"}), str(tmp_path / "t")
     # Folders are nested until their path is longer than the system can open.
