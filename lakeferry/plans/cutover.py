@@ -1,4 +1,4 @@
-"""Around the cutover: which copies are out of date, and which source storage is free to go."""
+"""Around the cutover: which copies are out of date or lost, and which source storage can go."""
 
 from __future__ import annotations
 
@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions import status
-from lakeferry.functions.names import TABLE_KEY, folded_key
-from lakeferry.functions.paths import file_name, has_hidden_name, parent_folder, path_below
+from lakeferry.functions.names import TABLE_KEY, dotted_name, folded_key
+from lakeferry.functions.paths import (
+    file_name,
+    has_hidden_name,
+    parent_folder,
+    path_below,
+    without_trailing_slashes,
+)
 from lakeferry.operators.descriptions import located_tables
 from lakeferry.operators.history import RECORD_ORDER, one_per_table, with_logged
 from lakeferry.operators.locations import (
@@ -70,6 +76,31 @@ def stale_copies(log: DataFrame, lines: DataFrame, listing: DataFrame) -> DataFr
     )
 
 
+def overwritten_copies(log: DataFrame) -> DataFrame:
+    """Tables whose last copy was wiped out by a later copy of another table, and the last such.
+
+    A copy replaces its whole target, also the targets inside it, while the log goes on showing
+    the first table as copied. Only the last write to each target can matter.
+    """
+    target = F.nullif(without_trailing_slashes(F.col("target_location")), F.lit(""))
+    writes = (
+        log.where(status.has_code(status.MIGRATED))
+        .select(*folded_key(), target.alias("target"), F.col("logged_at").alias("copied_at"))
+        .dropna()
+    )
+    last_writes = writes.groupBy(F.col("target").alias("folder")).agg(
+        F.max(F.struct(F.col("copied_at").alias("at"), dotted_name().alias("by"))).alias("write")
+    )
+    copies = with_enclosing(one_per_table(writes, ["copied_at", "target"]), "target", "folder")
+    last = F.max("write")
+    return (
+        lookup(copies, last_writes, ["folder"], "inner")
+        .where(F.col("write.at") > F.col("copied_at"))
+        .groupBy(*TABLE_KEY, "target", "copied_at")
+        .agg(last["by"].alias("overwritten_by"), last["at"].alias("overwritten_at"))
+    )
+
+
 def source_cleanup_list(log: DataFrame, lines: DataFrame, listing: DataFrame) -> DataFrame:
     """Source locations whose tables have all arrived and that no unfinished table overlaps."""
     states = one_per_table(log.select(*folded_key(), *RECORD_ORDER), RECORD_ORDER)

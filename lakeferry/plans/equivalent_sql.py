@@ -112,6 +112,26 @@ WHERE modified_at > copied_at AND NOT is_overhead
 GROUP BY ALL
 """
 
+OVERWRITTEN_COPIES = """
+WITH writes AS (
+    SELECT lower(db_name) AS db_name, lower(table_name) AS table_name,
+        rtrim(target_location, '/') AS target, logged_at AS copied_at
+    FROM tracking_log
+    WHERE status_code = 1 AND db_name IS NOT NULL AND table_name IS NOT NULL AND target <> ''
+),
+last_copies AS (
+    FROM writes QUALIFY row_number() OVER (
+        PARTITION BY db_name, table_name ORDER BY copied_at DESC, target DESC
+    ) = 1
+)
+SELECT c.*, w.db_name || '.' || w.table_name AS overwritten_by, w.copied_at AS overwritten_at
+FROM last_copies c
+JOIN writes w ON w.copied_at > c.copied_at AND starts_with(c.target || '/', w.target || '/')
+QUALIFY row_number() OVER (
+    PARTITION BY c.db_name, c.table_name ORDER BY overwritten_at DESC, overwritten_by DESC
+) = 1
+"""
+
 SOURCE_CLEANUP_LIST = f"""
 WITH {DETAILS},
 states AS (

@@ -66,6 +66,11 @@ def stale_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return cutover.stale_copies(*load_all(spark, data_dir, *_LOG_AND_STORAGE))
 
 
+def overwritten_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find logged copies that a later copy of another table has wiped out."""
+    return cutover.overwritten_copies(load(spark, data_dir, "tracking_log"))
+
+
 def source_cleanup_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the source locations that are no longer needed. Nothing is deleted."""
     return cutover.source_cleanup_list(*load_all(spark, data_dir, *_LOG_AND_STORAGE))

@@ -17,6 +17,7 @@ JOINING = [
     "targets_over_sources",
     "discover_partitions",
     "schema_drift",
+    "overwritten_copies",
     "source_cleanup_list",
     "table_storage_sizes",
     "orphan_folders",

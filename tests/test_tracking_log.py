@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeferry import schemas
 from lakeferry.operators.history import bootstrap_worklist, parse_exclusions, reconcile
+from lakeferry.plans.cutover import overwritten_copies
 from lakeferry.sources.catalog import Catalog, Mounts
 from lakeferry.sources.datasets import local_frame
 from lakeferry.sources.tracking_log import OutcomeLog, TrackingLog
@@ -125,3 +126,20 @@ def test_an_exclusion_needs_both_names_to_match(spark):
 def test_malformed_exclusions_are_refused(text):
     with pytest.raises(ValueError, match="database.table"):
         parse_exclusions(text)
+
+
+def test_a_copy_is_lost_to_a_later_one_at_or_above_its_target(spark):
+    def copy(table, minutes, target):
+        return record(f"d.{table}", 1, minutes, target_location=target)
+
+    log = records(
+        spark,
+        copy("same", 1, "/a/"),
+        copy("inner", 2, "/a/x"),
+        copy("beside", 2, "/ab"),
+        copy("again", 2, "/a/y"),
+        copy("outer", 3, "/a"),
+        copy("again", 4, "/a/y"),
+    )
+    lost = tuples(overwritten_copies(log), "table_name", "overwritten_by", "overwritten_at")
+    assert lost == [("inner", "d.outer", at(3)), ("same", "d.outer", at(3))]
