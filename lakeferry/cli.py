@@ -72,11 +72,18 @@ def _log_options(parser: argparse.ArgumentParser, required: bool = True) -> None
 def _folder_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("source", help="folder to read")
     parser.add_argument("target", help="folder to write")
+
+
+def _report_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--report", help="new folder for every file's outcome, as Parquet")
 
 
 def _tree_options(parser: argparse.ArgumentParser) -> None:
+    _folder_options(parser)
     parser.add_argument("--root", action="append", help=f"instead of {' '.join(WORKSPACE_ROOTS)}")
+
+
+def _tasks_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--tasks", type=int, help="number of copy tasks; by default set by size")
 
 
@@ -118,10 +125,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--changed", required=True, help="SQL condition that holds for changed rows")
 
     command(commands.verify, _one_table_options)
-    command(commands.export_files, _folder_options, _tree_options)
-    command(commands.import_files, _folder_options, _tree_options)
+    command(commands.export_files, _tree_options, _tasks_option, _report_option)
+    command(commands.import_files, _tree_options, _tasks_option, _report_option)
 
-    sub = command(commands.rewrite_dumps, _folder_options)
+    sub = command(commands.rewrite_dumps, _folder_options, _report_option)
     sub.add_argument("--find", default=OLD_LOCATION)
     sub.add_argument("--replacement", default=NEW_LOCATION)
 
@@ -130,6 +137,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--destination-prefix", required=True, help="prefix of the new databases")
 
     command(commands.follow_table, _one_table_options, _stream_options)
+    command(commands.follow_files, _tree_options, _stream_options)
 
     sub = command(commands.follow_log, _log_options, _catalog_options, _stream_options)
     sub.add_argument("output", help="folder for the stored views")

@@ -34,7 +34,7 @@ from lakeferry.sources.manifest import read_manifest
 from lakeferry.sources.tables import StoredTable
 from lakeferry.sources.tracking_log import TrackingLog
 from lakeferry.streaming import copies, log
-from lakeferry.streaming.run import await_all, log_stream, table_stream
+from lakeferry.streaming.run import await_all, log_stream, table_stream, tree_stream
 
 
 def inventory_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -159,6 +159,13 @@ def follow_table(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def follow_files(spark: SparkSession, args: Namespace) -> bool:
+    """Copy new files to the staging place as they appear, ahead of the last export."""
+    files, roots = tree_stream(spark, args.source), args.root or WORKSPACE_ROOTS
+    copies.follow_files(files, args.target, args.progress, roots, args.interval).awaitTermination()
+    return True
+
+
 def follow_log(spark: SparkSession, args: Namespace) -> bool:
     """Keep each table's state and the hourly progress stored while the log grows."""
     records = log_stream(TrackingLog(_catalog(spark, args), *_log_place(args)))

@@ -21,13 +21,14 @@ NAMES = [(database, table) for database in DATABASES for table in TABLES]
 COLUMNS = ["id", "Type", "Provider", "Location", "amount", "Note", "note", "day", "site"]
 PROVIDERS = ["delta", "Delta", "PARQUET", "org.apache.spark.sql.parquet", "x.spark.csv", "orc"]
 STORAGES = ["s3a://b", "dbfs:/mnt/b", "dbfs:/data", "", "plain"]
-FOLDERS = ["t", "t", "t_old", "T", "_log", ".tmp", ""]
+FOLDERS = ["t", "t", "t_old", "T", "_log", ".tmp", "", "größe"]
 PARTITIONS = [
     "day=01",
     "day=",
     "site=a%2Fb%252F+%e9%",
     "site=__HIVE_DEFAULT_PARTITION__",
     "site=x=y",
+    "site=höhe",
 ]
 REASONS = [
     None,
@@ -138,7 +139,7 @@ class Draws(random.Random):
 
     def listed_path(self) -> str:
         partitions = sorted(self.choices(PARTITIONS, k=self.randint(0, 2)))
-        name = self.choice(["f1", "f2", "a=b", "_SUCCESS", ".crc"])
+        name = self.choice(["f1", "f2", "a=b", "_SUCCESS", ".crc", "倉庫"])
         return self.maybe("/".join([self.location().rstrip("/"), *partitions, name])) or name
 
     def tree(self, prefix: str, rows: int) -> list[dict]:

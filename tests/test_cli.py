@@ -1,5 +1,6 @@
 """A whole migration driven from the command line."""
 
+import json
 import uuid
 
 import pytest
@@ -77,6 +78,31 @@ def test_folders_and_dumps(run, tmp_path):
     assert run("export-files", tmp_path / "mistyped", tmp_path / "bucket")[0] == 2
 
 
+def test_an_export_finishes_what_following_the_files_began(run, tmp_path):
+    files = {"/apps/a b%/c": b"c", "/apps/.hidden": b"h"}
+    source, staging = make_tree(tmp_path / "old", {**files, "/other": b"o"}), tmp_path / "bucket"
+    assert run("follow-files", source, staging, "--progress", tmp_path / "progress")[0] == 0
+    assert run("export-files", source, staging, "--root", "/apps") == (0, "1 added, 1 kept\n")
+    assert read_tree(staging / "dbfs_migration") == files
+
+
+def test_cloning_and_moving_a_workspace(spark, catalog, run, tmp_path):
+    catalog.create_database("shop")
+    spark.range(5).write.saveAsTable(catalog.name("shop", "orders"))
+    manifest, move = tmp_path / "manifest.csv", tmp_path / "move.json"
+    manifest.write_text("name,newLocation\nshop.orders,s3a://new/orders\n")
+    place = "--storage-root", tmp_path, "--database-prefix", catalog.database_prefix
+    assert run("clone", manifest, "/clones", *place) == (0, "1 replica\n")
+
+    roles = "source", "staging", "destination", "dump", "rewritten_dump"
+    folders = {f"{role}_folder": make_tree(tmp_path / role, {}) for role in roles}
+    log = {"log_database": "migration", "log_table": "log", "log_location": "/log"}
+    move.write_text(json.dumps({"manifest_path": str(manifest), **log, **folders}))
+    new = f"new_{catalog.database_prefix}"
+    assert run("workspace", move, *place, "--destination-prefix", new)[0] == 0
+    assert spark.table(f"{new}shop.orders").count() == 5
+
+
 def test_an_inventory_can_hold_the_contents_of_files(spark, catalog, run, tmp_path):
     dump = b"LOCATION 'dbfs:/t'"
     files = make_tree(tmp_path / "old", {"/apps/a.sql": dump, "/apps/.b": b"1", "/apps/c": None})
