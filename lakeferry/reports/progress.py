@@ -87,7 +87,7 @@ def status_transitions(log: DataFrame) -> DataFrame:
     ).agg(
         F.count("*").alias("transition_count"),
         F.count_distinct(F.struct(*TABLE_KEY)).alias("table_count"),
-        F.avg(seconds).cast("double").alias("mean_seconds"),
+        F.try_divide(F.sum(seconds).cast("double"), F.count(seconds)).alias("mean_seconds"),
     )
 
 
