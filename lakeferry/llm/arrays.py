@@ -47,6 +47,26 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
+def dense_ranks(values: np.ndarray) -> np.ndarray:
+    """For each of the non-negative ``values``, how many distinct ones are smaller.
+
+    Sorting numbers is several times faster than sorting indices by them. So each index rides below
+    the high bits of its value, and a second sort only has to mend the few that those left tied.
+    """
+    values, index_bits = values.astype(np.uint64), len(values).bit_length()
+    dropped = max(int(values.max(initial=0)).bit_length() + index_bits - 64, 0)
+    order = values >> dropped << index_bits | np.arange(len(values), dtype=np.uint64)
+    order.sort()
+    order = (order & (1 << index_bits) - 1).view(np.int64)
+    values = values[order]
+    if (values[1:] < values[:-1]).any():
+        mended = np.argsort(values, kind="stable")
+        order, values = order[mended], values[mended]
+    ranks = np.empty(len(values), np.int64)
+    ranks[order] = np.cumsum(run_heads(values)) - 1
+    return ranks
+
+
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut items into consecutive slices that exceed ``budget`` by less than their last item."""
     starts = np.flatnonzero(run_heads(offsets_of(sizes)[:-1] // budget))

@@ -7,8 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.llm.backoff_lm import score_documents
 from lakeferry.llm.decontamination import find_contamination
+from lakeferry.llm.jaccard_join import jaccard_join
 from lakeferry.llm.packing import pack_documents, pieces_of
+from lakeferry.llm.quality_classifier import classify, train_classifier
 from lakeferry.llm.quality_rules import BASE_RULES, apply_cascade, plan_cascade
 from lakeferry.llm.secret_scan import (
     SHAPES,
@@ -16,11 +19,14 @@ from lakeferry.llm.secret_scan import (
     scan_secrets,
     train_randomness_model,
 )
+from lakeferry.llm.substring_dedup import remove_repeats
 from lakeferry.sources.datasets import load, load_all
 
 TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_TOKENS = 2048
+FOLDS = 5
+LEAST_GOOD_SCORE = 0.3
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +48,17 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it repeats earlier text, and a digest of the bytes that remain."""
+    return remove_repeats(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece of ``docs`` packed for training, with its place, its ids and their checksum.
 
@@ -60,6 +77,30 @@ def harmonic_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_pieces(load(spark, data_dir, "documents")).drop("ids")
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being of good quality. One fold's labels are never learned."""
+    docs, labels = load_all(spark, data_dir, "documents", "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    taught = labels.where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    score = F.col("probabilities")[1]
+    return classify(docs, train_classifier(docs, taught)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        score.alias("score"),
+        (score >= LEAST_GOOD_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of shingles and its component of near duplicates."""
+    return jaccard_join(load(spark, data_dir, "documents")).members
+
+
+def backoff_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its score under a trigram model of all other documents."""
+    return score_documents(load(spark, data_dir, "documents"))
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that contain a benchmark item, one row per document and item."""
     return find_contamination(*load_all(spark, data_dir, "documents", "benchmark"))

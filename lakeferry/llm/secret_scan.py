@@ -68,10 +68,15 @@ class RandomnessModel:
     log_ratios: np.ndarray
 
     def evidence(self, token: str) -> float:
-        """The log-likelihood ratio of ``token`` in bits; positive means random."""
+        """The log-likelihood ratio of ``token`` in bits; positive means random.
+
+        Each transition counts once, or a filler such as ``xxxx`` would pass for random if long.
+        """
         width = self.log_ratios.ndim
         codes = _encode(" " * (width - 1) + token)
-        return float(self.log_ratios[tuple(codes[i : i + len(token)] for i in range(width))].sum())
+        columns = [codes[shift : shift + len(token)] for shift in range(width)]
+        transitions = np.unique(np.ravel_multi_index(columns, self.log_ratios.shape))
+        return float(self.log_ratios.take(transitions).sum())
 
 
 def _probabilities(counts: np.ndarray) -> np.ndarray:

@@ -59,6 +59,7 @@ class TextEncoder:
         if self._cuts_words:
             blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
             starts[blanks] = ~_MAY_BE_BLANK[data[blanks + 1]]
+            starts[offsets - 1] = False
             for token in self._added_tokens:
                 for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
                     starts[offsets[row] : offsets[row + 1]] = False
