@@ -44,8 +44,13 @@ def _session_options(parser: argparse.ArgumentParser) -> None:
     _add_pairs(parser, "--conf", "KEY=VALUE", "a Spark setting")
 
 
-def _catalog_options(parser: argparse.ArgumentParser) -> None:
+def _mount_options(parser: argparse.ArgumentParser) -> None:
     _add_pairs(parser, "--mount", "OLD=NEW", "reach locations through a mount, as in s3a://=/mnt/")
+    _add_pairs(parser, "--mount-point", "ADDRESS=FOLDER", "where an address leads: dbfs:/=/dbfs")
+
+
+def _catalog_options(parser: argparse.ArgumentParser) -> None:
+    _mount_options(parser)
     parser.add_argument("--storage-root", help="rehearse: put every location below this folder")
     parser.add_argument("--database-prefix", default="", help="rehearse: prefix every database")
 
@@ -72,6 +77,7 @@ def _log_options(parser: argparse.ArgumentParser, required: bool = True) -> None
 def _folder_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("source", help="folder to read")
     parser.add_argument("target", help="folder to write")
+    _mount_options(parser)
 
 
 def _report_option(parser: argparse.ArgumentParser) -> None:
@@ -111,11 +117,16 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--no-overwrite", action="store_true", help="refuse targets with content")
     sub.add_argument("--rewrite", action="store_true", help="write rows anew, never copy files")
     sub.add_argument("--verify", action="store_true", help="compare each copy with its source")
-    sub.add_argument("--protect", metavar="DATA_DIR", help="refuse targets over these tables")
 
     sub = command(commands.bootstrap, _log_options, _many_table_options)
     sub.add_argument("--exclude", default="", help="comma-separated database.table names")
 
+    sub = command(commands.views, _many_table_options)
+    sub.add_argument("data_dir", help="folder of an inventory of the source")
+
+    sub = command(commands.restore, _many_table_options)
+    sub.add_argument("dumps", help="folder of dumps that point at the new storage")
+
     sub = command(commands.clone, _many_table_options)
     sub.add_argument("manifest", help=MANIFEST_HELP)
     sub.add_argument("location", help="folder for the clones")

@@ -20,6 +20,8 @@ from lakeferry.jobs.clone import FAILED, clone_tables
 from lakeferry.jobs.dumps import rewrite_dump_tree
 from lakeferry.jobs.inventory import take_inventory
 from lakeferry.jobs.migrate import CopyRules, migrate_tables, read_copy
+from lakeferry.jobs.restore import restore_tables
+from lakeferry.jobs.views import recreate_views
 from lakeferry.jobs.workspace import WorkspaceMove, migrate_workspace
 from lakeferry.operators import queries as operator_queries
 from lakeferry.operators.manifest import requested_tables
@@ -28,13 +30,14 @@ from lakeferry.operators.table_copy import refresh_partitions
 from lakeferry.operators.trees import WORKSPACE_ROOTS
 from lakeferry.plans import queries as plan_queries
 from lakeferry.reports import queries as report_queries
-from lakeferry.sources.catalog import Catalog, Mounts
+from lakeferry.sources.catalog import Catalog
 from lakeferry.sources.datasets import load
 from lakeferry.sources.manifest import read_manifest
+from lakeferry.sources.mounts import Mounts
 from lakeferry.sources.tables import StoredTable
 from lakeferry.sources.tracking_log import TrackingLog
 from lakeferry.streaming import copies, log
-from lakeferry.streaming.run import await_all, log_stream, table_stream, tree_stream
+from lakeferry.streaming.run import await_all, log_stream, table_stream
 
 
 def inventory_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -47,8 +50,12 @@ def inventory_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _mounts(args: Namespace, root: str | None = None) -> Mounts:
+    return Mounts(dict(args.mount), root, dict(args.mount_point))
+
+
 def _catalog(spark: SparkSession, args: Namespace) -> Catalog:
-    return Catalog(spark, Mounts(dict(args.mount), args.storage_root), args.database_prefix)
+    return Catalog(spark, _mounts(args, args.storage_root), args.database_prefix)
 
 
 def _log_place(args: Namespace) -> tuple[str, str, str]:
@@ -86,7 +93,6 @@ def migrate(spark: SparkSession, args: Namespace) -> bool:
         args.concurrency,
         rules=CopyRules(overwrite=not args.no_overwrite, rewrite=args.rewrite, verify=args.verify),
         resume=not args.again,
-        source_lines=load(spark, args.protect, "describe_rows") if args.protect else None,
     )
     print(summary)
     return summary.migrated == summary.handled
@@ -99,6 +105,19 @@ def bootstrap(spark: SparkSession, args: Namespace) -> bool:
     return _tally(records, "status", status.NAMES[status.BOOTSTRAP_FAILED])
 
 
+def views(spark: SparkSession, args: Namespace) -> bool:
+    """Recreate at the destination the views of an inventory whose tables have arrived."""
+    definitions = load(spark, args.data_dir, "catalog_ddls")
+    outcomes = recreate_views(_catalog(spark, args), definitions, args.concurrency)
+    return _tally(outcomes, "outcome", FAILED)
+
+
+def restore(spark: SparkSession, args: Namespace) -> bool:
+    """Create the external tables that a tree of rewritten dumps defines."""
+    outcomes = restore_tables(_catalog(spark, args), args.dumps, args.concurrency)
+    return _tally(outcomes, "outcome", FAILED)
+
+
 def clone(spark: SparkSession, args: Namespace) -> bool:
     """Create or replace a registered replica of each table of a manifest."""
     catalog, tables = _catalog(spark, args), requested_tables(read_manifest(spark, args.manifest))
@@ -124,21 +143,21 @@ def verify(spark: SparkSession, args: Namespace) -> bool:
 def export_files(spark: SparkSession, args: Namespace) -> bool:
     """Copy a workspace's folder trees to the staging place."""
     roots = args.root or WORKSPACE_ROOTS
-    report = trees.export_trees(spark, args.source, args.target, roots, args.tasks)
+    report = trees.export_trees(spark, args.source, args.target, roots, args.tasks, _mounts(args))
     return _file_report(report, args)
 
 
 def import_files(spark: SparkSession, args: Namespace) -> bool:
     """Copy the staged folder trees to their paths at the destination."""
     roots = args.root or WORKSPACE_ROOTS
-    report = trees.import_trees(spark, args.source, args.target, roots, args.tasks)
+    report = trees.import_trees(spark, args.source, args.target, roots, args.tasks, _mounts(args))
     return _file_report(report, args)
 
 
 def rewrite_dumps(spark: SparkSession, args: Namespace) -> bool:
     """Copy a tree of dumped definitions, replacing their location prefix."""
-    report = rewrite_dump_tree(spark, args.source, args.target, args.find, args.replacement)
-    return _file_report(report, args)
+    rewrite = args.source, args.target, args.find, args.replacement
+    return _file_report(rewrite_dump_tree(spark, *rewrite, mounts=_mounts(args)), args)
 
 
 def workspace(spark: SparkSession, args: Namespace) -> bool:
@@ -161,8 +180,8 @@ def follow_table(spark: SparkSession, args: Namespace) -> bool:
 
 def follow_files(spark: SparkSession, args: Namespace) -> bool:
     """Copy new files to the staging place as they appear, ahead of the last export."""
-    files, roots = tree_stream(spark, args.source), args.root or WORKSPACE_ROOTS
-    copies.follow_files(files, args.target, args.progress, roots, args.interval).awaitTermination()
+    folders, roots = (args.source, args.target, args.progress), args.root or WORKSPACE_ROOTS
+    copies.follow_files(spark, *folders, roots, args.interval, _mounts(args))
     return True
 
 

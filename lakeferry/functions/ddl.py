@@ -21,6 +21,8 @@ _STATEMENT = (
     r"""|"(?:[^"\\]++|\\.?)*+"?"""
     r"""|`[^`]*+`?)++"""
 )
+# Strings and comments, whose words mean nothing to the statement around them.
+INERT_TEXT = r"""'(?:[^'\\]++|\\[\s\S])*+'|"(?:[^"\\]++|\\[\s\S])*+"|--[^\n]*+|/\*[\s\S]*?\*/"""
 
 
 def _matches(text: Column, pattern: str, group: int = 1) -> Column:
@@ -149,3 +151,10 @@ def names_read(view_ddl: Column) -> Column:
     """The distinct lower-cased ``db.table`` names that follow ``FROM`` or ``JOIN`` in a view."""
     found = _matches(view_ddl, rf"(?i)\b(?:FROM|JOIN)\s+({IDENTIFIER}\.{IDENTIFIER})")
     return F.array_distinct(F.transform(found, lambda name: F.lower(name)))
+
+
+def names_mentioned(statement: Column) -> Column:
+    """Every distinct ``a.b`` outside strings and comments, in lower case and without backquotes."""
+    found = _matches(statement, rf"{INERT_TEXT}|(?:{_PIECE}\.)?({_PIECE}\.{_PIECE})|{_PIECE}")
+    names = F.transform(found, lambda name: F.lower(F.replace(name, F.lit("`"))))
+    return F.array_remove(F.array_distinct(names), "")

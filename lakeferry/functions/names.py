@@ -46,11 +46,8 @@ def quoted(name: Column) -> Column:
 
 
 def sql_name(*pieces: str) -> str:
-    """A dotted name for use in a statement, each piece quoted like :func:`quoted`."""
-    return ".".join(
-        piece if re.fullmatch(IDENTIFIER, piece) else "`" + piece.replace("`", "``") + "`"
-        for piece in pieces
-    )
+    """A dotted name for a statement. Every piece is quoted, as it may read like a number."""
+    return ".".join("`" + piece.replace("`", "``") + "`" for piece in pieces)
 
 
 def require_identifier(name: str, role: str) -> str:

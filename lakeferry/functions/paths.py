@@ -8,7 +8,7 @@ from __future__ import annotations
 import functools
 import operator
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,12 +66,23 @@ def is_below(path: Column, folders: Sequence[str]) -> Column:
     return functools.reduce(operator.or_, tests, F.lit(False))
 
 
+def comparable_folder(folder: str) -> str:
+    """One spelling for a qualified folder, which begins that of every folder inside it."""
+    return _SCHEME_ALIAS.sub(r"\1", folder).rstrip("/") + "/"
+
+
 def folders_overlap(first: str, second: str) -> bool:
     """Whether two qualified folders are the same or one lies inside the other."""
-    one, other = (_SCHEME_ALIAS.sub(r"\1", path).rstrip("/") + "/" for path in (first, second))
+    one, other = comparable_folder(first), comparable_folder(second)
     return one.startswith(other) or other.startswith(one)
 
 
+def nearest_folder(path: str, folders: Iterable[str]) -> str | None:
+    """The longest of ``folders``, which have no trailing slash, that is ``path`` or holds it."""
+    holding = (folder for folder in folders if f"{path}/".startswith(f"{folder}/"))
+    return max(holding, key=len, default=None)
+
+
 def rebased(path: Column, old_prefix: str, new_prefix: str) -> Column:
     """``path``, which starts with ``old_prefix``, moved below ``new_prefix``."""
     return F.concat(F.lit(new_prefix), path_below(path, F.lit(old_prefix)))

@@ -9,16 +9,21 @@ from lakeferry.functions import status
 from lakeferry.functions.names import TABLE_KEY
 from lakeferry.jobs.pool import DEFAULT_CONCURRENCY, require_concurrency
 from lakeferry.jobs.register import run_scripts
-from lakeferry.operators.history import bootstrap_worklist, parse_exclusions, reconcile
+from lakeferry.operators.history import (
+    bootstrap_worklist,
+    merge,
+    parse_exclusions,
+    without_undone_copies,
+)
 from lakeferry.sources.catalog import Catalog
 from lakeferry.sources.tracking_log import OutcomeLog, TrackingLog
 
 
 def pending_scripts(records: DataFrame, outcomes: DataFrame, exclusions: str = "") -> DataFrame:
-    """The worklist, less the scripts that a stopped run has already run with success."""
+    """The scripts of the copies that still stand, less those that a stopped run has got through."""
     done_at = status.last_time_of(status.BOOTSTRAPPED).alias("done_at")
     return (
-        bootstrap_worklist(records, exclusions)
+        bootstrap_worklist(without_undone_copies(records), exclusions)
         .join(outcomes.groupBy(TABLE_KEY).agg(done_at), TABLE_KEY, "left")
         .where(F.isnull("done_at") | (F.col("done_at") < F.col("logged_at")))
         .drop("done_at")
@@ -27,7 +32,7 @@ def pending_scripts(records: DataFrame, outcomes: DataFrame, exclusions: str = "
 
 def merge_outcomes(log: TrackingLog, outcome_log: OutcomeLog) -> None:
     """Replace the log with one current record per table, and only then remove the outcomes."""
-    log.update(lambda records: reconcile(records, outcome_log.outcomes()))
+    log.update(lambda records: merge(records, outcome_log.outcomes()))
     outcome_log.remove()
 
 

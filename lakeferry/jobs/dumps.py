@@ -18,20 +18,21 @@ from lakeferry.operators.skew import lookup
 from lakeferry.scratch import materialize
 from lakeferry.sources import hadoop
 from lakeferry.sources.files import (
+    PIECE_BYTES,
     assemble_files,
     digest_files,
     read_files,
     read_pieces,
-    task_count,
+    spread,
     write_files,
 )
 from lakeferry.sources.listing import leaves, walk
+from lakeferry.sources.mounts import Mounts
+from lakeferry.sources.storage import Place
 from lakeferry.sources.tasks import without_errors
 
-PIECE_BYTES = 16 << 20
 
-
-def export_dumps(definitions: DataFrame, folder: str) -> DataFrame:
+def export_dumps(definitions: DataFrame, folder: str | Place) -> DataFrame:
     """Write one script per database, its definitions in order of name, and describe each file."""
     written = assemble_files(dump_fragments(definitions), "table_name", folder)
     return without_errors(digest_files(written, folder)).select(
@@ -39,7 +40,7 @@ def export_dumps(definitions: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _rewrite_in_pieces(pieces: DataFrame, output: str, find: str, replacement: str) -> DataFrame:
+def _rewrite_in_pieces(pieces: DataFrame, output: Place, find: str, replacement: str) -> DataFrame:
     """Rewrite large files in two passes, since one undecodable piece spares the whole file."""
     rewritten = rewrite_dumps(pieces.withColumn("original", F.col("body")), find, replacement)
     files = materialize(file_outcomes(rewritten))
@@ -65,6 +66,7 @@ def rewrite_dump_tree(
     find: str = OLD_LOCATION,
     replacement: str = NEW_LOCATION,
     piece_bytes: int = PIECE_BYTES,
+    mounts: Mounts = Mounts(),
 ) -> DataFrame:
     """Write the tree ``source`` to ``output`` with every ``find`` replaced; report on each file.
 
@@ -72,21 +74,18 @@ def rewrite_dump_tree(
     Files of more than ``piece_bytes`` are cut at line ends and shared by many tasks, unless
     ``find`` spans lines.
     """
-    require_folder(spark, source)
-    if hadoop.overlap(spark, source, output):
+    old, new = require_folder(spark, source, mounts), hadoop.place(spark, output, mounts)
+    if hadoop.overlap(spark, old, new):
         raise ValueError(f"the output folder {output} overlaps the input {source}")
-    listing = leaves(walk(spark, source))
+    listing = leaves(walk(spark, old))
     is_cut = (F.col("size_bytes") > piece_bytes).eqNullSafe(True) & F.lit("\n" not in find)
-    whole_files, whole_bytes, cut_files = listing.agg(
-        F.count_if(~is_cut), F.sum(F.when(~is_cut, F.col("size_bytes"))), F.count_if(is_cut)
-    ).first()
-    whole = listing.where(~is_cut).repartition(task_count(spark, whole_files, whole_bytes))
+    whole = read_files(spread(listing.where(~is_cut)), old)
     report = (
-        write_files(rewrite_dumps(read_files(whole, source), find, replacement), output)
+        write_files(rewrite_dumps(whole, find, replacement), new)
         .where(~F.col("is_folder") | F.col("error").isNotNull())
         .select("file_path", "outcome", "replacements", "error")
     )
-    if cut_files:
-        pieces = read_pieces(listing.where(is_cut), source, piece_bytes)
-        report = report.unionByName(_rewrite_in_pieces(pieces, output, find, replacement))
-    return with_failures_marked(report, output)
+    if not listing.where(is_cut).isEmpty():
+        pieces = read_pieces(listing.where(is_cut), old, piece_bytes)
+        report = report.unionByName(_rewrite_in_pieces(pieces, new, find, replacement))
+    return with_failures_marked(report, source, output)

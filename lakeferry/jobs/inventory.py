@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from lakeferry.sources.datasets import dataset_path, local_frame
 from lakeferry.sources.files import read_files, spread
 from lakeferry.sources.listing import leaves, walk
 from lakeferry.sources.manifest import read_manifest
+from lakeferry.sources.mounts import Mounts
 from lakeferry.sources.tasks import first_failure, without_errors
 from lakeferry.sources.tracking_log import OutcomeLog, TrackingLog
 
@@ -30,11 +31,6 @@ _PRINTED = (
 )
 
 
-def _table_names(catalog: Catalog, databases: Sequence[str] | None) -> Iterator[tuple[str, str]]:
-    for database in databases or catalog.databases():
-        yield from ((database, table) for table in catalog.tables(database))
-
-
 def describe_catalog(
     catalog: Catalog, databases: Sequence[str] | None = None, concurrency: int = DEFAULT_CONCURRENCY
 ) -> tuple[DataFrame, DataFrame]:
@@ -53,7 +49,7 @@ def describe_catalog(
             logger.warning("can't print %s.%s: %s", *name, error_text(error))
         return row
 
-    names = _table_names(catalog, databases)
+    names = catalog.table_names(databases)
     tables = store_results(catalog.spark, printed, names, _PRINTED, concurrency)
     lines = tables.select(*TABLE_KEY, F.posexplode("lines")).select(
         *TABLE_KEY, F.col("pos").cast("bigint"), "col.*"
@@ -61,12 +57,13 @@ def describe_catalog(
     return tables.drop("lines"), lines.toDF(*schemas.column_names(schemas.DESCRIBE_ROWS))
 
 
-def list_storage(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The files below ``folders``. Spell these as the catalog spells its locations."""
+def list_storage(
+    spark: SparkSession, folders: Sequence[str], mounts: Mounts = Mounts()
+) -> DataFrame:
+    """The files below the addresses ``folders``, spelled as those are and never as their mounts."""
     listings = [local_frame(spark, [], schemas.WAREHOUSE_LISTING)]
     for folder in folders:
-        require_folder(spark, folder)
-        listing = walk(spark, folder)
+        listing = walk(spark, require_folder(spark, folder, mounts))
         if failure := first_failure(listing):
             raise OSError(f"can't list all of {folder}, such as {failure}")
         files = listing.where(~F.col("is_folder"))
@@ -75,10 +72,10 @@ def list_storage(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return functools.reduce(DataFrame.union, listings)
 
 
-def tree_contents(spark: SparkSession, top: str, roots: Sequence[str] = ("/",)) -> DataFrame:
+def tree_contents(catalog: Catalog, top: str, roots: Sequence[str] = ("/",)) -> DataFrame:
     """The files below ``roots`` with their bytes, and the empty folders. For small files only."""
-    require_folder(spark, top)
-    contents = read_files(spread(leaves(walk(spark, top, roots))), top)
+    place = require_folder(catalog.spark, top, catalog.mounts.for_files())
+    contents = read_files(spread(leaves(walk(catalog.spark, place, roots))), place)
     return without_errors(contents).select(schemas.column_names(schemas.FILE_ROWS))
 
 
@@ -104,7 +101,7 @@ def take_inventory(
     tables = {
         "catalog_ddls": definitions,
         "describe_rows": lines,
-        "warehouse_listing": list_storage(spark, storage_folders),
+        "warehouse_listing": list_storage(spark, storage_folders, catalog.mounts.for_files()),
     }
     if manifest_path:
         entry_id = F.monotonically_increasing_id().alias("entry_id")
@@ -113,11 +110,11 @@ def take_inventory(
         tables["tracking_log"] = log.records()
         tables["bootstrap_outcomes"] = OutcomeLog.leftovers(log)
     if workspace_folder:
-        tables["source_files"] = tree_contents(spark, workspace_folder, WORKSPACE_ROOTS)
+        tables["source_files"] = tree_contents(catalog, workspace_folder, WORKSPACE_ROOTS)
     if staging_folder:
-        tables["staged_files"] = tree_contents(spark, staging_folder, [STAGING_FOLDER])
+        tables["staged_files"] = tree_contents(catalog, staging_folder, [STAGING_FOLDER])
     if dump_folder:
-        dumps = tree_contents(spark, dump_folder).where(~F.col("is_folder"))
+        dumps = tree_contents(catalog, dump_folder).where(~F.col("is_folder"))
         tables["ddl_dumps"] = dumps.select(schemas.column_names(schemas.DDL_DUMPS))
     for name, rows in tables.items():
         rows.write.parquet(dataset_path(data_dir, name))

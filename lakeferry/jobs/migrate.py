@@ -6,21 +6,25 @@ import functools
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lakeferry import schemas
 from lakeferry.functions import ddl, providers, status
 from lakeferry.functions.names import CLONE_NAME, TABLE_KEY
+from lakeferry.functions.times import moment
 from lakeferry.jobs.clone import ROWS_ONLY, clone_table
 from lakeferry.jobs.pool import DEFAULT_CONCURRENCY, error_text, in_batches, require_concurrency
-from lakeferry.operators.manifest import flag_repeats, parse_entries
+from lakeferry.jobs.table_folders import TableFolders
+from lakeferry.operators.history import without_undone_copies
+from lakeferry.operators.manifest import flag_repeats, parse_entries, requested_tables
 from lakeferry.operators.skew import lookup
 from lakeferry.operators.table_checks import find_flaw
 from lakeferry.operators.table_copy import copy_table
 from lakeferry.operators.table_files import transfer_table
-from lakeferry.plans.dry_run import enclosing_targets, with_source_overlaps
-from lakeferry.plans.next_runs import not_yet_copied
+from lakeferry.plans.dry_run import enclosing_targets, with_clone_sharers
+from lakeferry.plans.next_runs import with_done_marked
+from lakeferry.scratch import checkpoint
 from lakeferry.sources import hadoop
 from lakeferry.sources.catalog import Catalog, Description
 from lakeferry.sources.datasets import local_frame
@@ -56,30 +60,28 @@ class MigrationSummary:
         return f"migrated {self.migrated} out of {self.handled} tables"
 
 
-def plan_requests(
-    entries: DataFrame, records: DataFrame | None = None, source_lines: DataFrame | None = None
-) -> DataFrame:
+def plan_requests(entries: DataFrame, records: DataFrame) -> DataFrame:
     """One request per manifest entry, with a ``refusal`` if the manifest rules its copy out.
 
-    Entries that the log ``records`` show as copied to the same target are left out. Given the
-    catalog's descriptions as ``source_lines``, targets over any source table are refused too.
+    ``is_done`` tells whether the log ``records`` show a copy at the same target that still stands,
+    and ``namesakes`` lists the requested tables that would have the same name as clones.
     """
     parsed = parse_entries(entries)
     enclosing = enclosing_targets(parsed).withColumn("encloses", F.lit(True))
+    sharers = with_clone_sharers(requested_tables(entries)).where(F.col("table_count") > 1)
+    namesakes = F.collect_list(F.struct(*TABLE_KEY)).over(Window.partitionBy("clone_name"))
     requests = lookup(flag_repeats(parsed), enclosing, ["target"])
+    requests = lookup(requests, sharers.withColumn("namesakes", namesakes), TABLE_KEY)
     refusal = (
         F.when(F.isnull("target"), "the manifest gives no target location")
         .when(F.col("repeated_table"), "the manifest lists this table more than once")
         .when(F.col("repeated_target"), "the manifest lists this target more than once")
         .when(F.col("encloses"), "another entry's target lies inside this one")
     )
-    if source_lines is not None:
-        requests = with_source_overlaps(requests, source_lines, "left")
-        refusal = refusal.when(F.col("equal").isNotNull(), "the target overlaps a source table")
-    if records is not None:
-        requests = not_yet_copied(requests, records)
     target = F.nullif("new_location", F.lit("")).alias("target_location")
-    return requests.select(*TABLE_KEY, target, refusal.alias("refusal"))
+    return with_done_marked(requests, without_undone_copies(records)).select(
+        *TABLE_KEY, target, refusal.alias("refusal"), "is_done", "namesakes"
+    )
 
 
 def read_copy(catalog: Catalog, database: str, table: str, location: str) -> DataFrame:
@@ -89,8 +91,13 @@ def read_copy(catalog: Catalog, database: str, table: str, location: str) -> Dat
     return read_table(catalog.spark, folder, source.layout, source.rows.schema).rows
 
 
+def _is_cloned(catalog: Catalog, name: tuple[str, str]) -> bool:
+    provider = catalog.describe(*name).detail("Provider") if catalog.has_table(*name) else None
+    return providers.route_of(provider) == providers.DELTA
+
+
 def _refusal(
-    log: TrackingLog, rules: CopyRules, request: Row, description: Description
+    log: TrackingLog, rules: CopyRules, sources: TableFolders, request: Row, description: Description
 ) -> str | None:
     """Why a table that exists must not be copied as requested, if there is a reason."""
     if description.detail("Type") == "VIEW":
@@ -102,6 +109,14 @@ def _refusal(
     folder = log.catalog.mounts.resolve(request.target_location)
     if hadoop.overlap(log.catalog.spark, folder, log.folder):
         return "the target overlaps the tracking log"
+    name = request.db_name, request.table_name
+    own_clone = log.database.lower(), CLONE_NAME % name
+    for owner in sources.overlapping(folder):
+        if owner != own_clone:
+            return f"the target overlaps the source table {'.'.join(owner)}"
+    cloned = [table for table in request.namesakes or () if _is_cloned(log.catalog, table)]
+    if len(cloned) > 1 and name in cloned:
+        return f"another table's clone is also named {own_clone[1]}"
     if not (rules.overwrite or hadoop.is_empty(log.catalog.spark, folder)):
         return "the target isn't empty"
     return None
@@ -125,7 +140,7 @@ def _verify(catalog: Catalog, request: Row) -> None:
         raise ValueError(flaw)
 
 
-def _handle(log: TrackingLog, rules: CopyRules, request: Row) -> dict:
+def _handle(log: TrackingLog, rules: CopyRules, sources: TableFolders, request: Row) -> dict:
     """The outcome of one request, with the source's own definition as its ``ddl``."""
     catalog, name = log.catalog, (request.db_name, request.table_name)
     catalog.spark.sparkContext.setJobDescription(f"copy {request.db_name}.{request.table_name}")
@@ -139,7 +154,7 @@ def _handle(log: TrackingLog, rules: CopyRules, request: Row) -> dict:
         provider = description.detail("Provider")
         outcome["table_type_at_source"] = description.detail("Type")
         outcome["table_provider"] = provider and provider.lower()
-        if refusal := _refusal(log, rules, request, description):
+        if refusal := _refusal(log, rules, sources, request, description):
             raise ValueError(refusal)
         definition = catalog.definition(*name, description)
         outcome["cloned_table_name_at_source"] = _copy(log, rules, request, description)
@@ -161,7 +176,7 @@ def migrate_requests(
     """Carry out planned requests in the log's catalog, appending outcomes as they come in."""
     spark = log.catalog.spark
     script = ddl.destination_script(*map(F.col, ("ddl", *TABLE_KEY, "target_location")))
-    handle = functools.partial(_handle, log, rules)
+    handle = functools.partial(_handle, log, rules, TableFolders(log.catalog, concurrency))
     migrated = handled = 0
     for batch in in_batches(spark, handle, requests.toLocalIterator(), concurrency):
         outcomes = local_frame(spark, batch, schemas.TRACKING_LOG)
@@ -172,6 +187,19 @@ def migrate_requests(
     return MigrationSummary(migrated, handled)
 
 
+def _withdrawals(requests: DataFrame) -> DataFrame:
+    """Log records that take back the earlier copies of ``requests``."""
+    records = requests.select(
+        *TABLE_KEY,
+        "target_location",
+        F.lit(status.UNMIGRATED).alias("status_code"),
+        F.lit("a new copy has been started").alias("reason"),
+        moment(log_time()).alias("logged_at"),
+    )
+    no_records = local_frame(requests.sparkSession, [], schemas.TRACKING_LOG)
+    return no_records.unionByName(records, allowMissingColumns=True)
+
+
 def migrate_tables(
     catalog: Catalog,
     manifest_path: str,
@@ -182,18 +210,23 @@ def migrate_tables(
     *,
     rules: CopyRules = CopyRules(),
     resume: bool = True,
-    source_lines: DataFrame | None = None,
 ) -> MigrationSummary:
     """Copy each table of the manifest to its new location and log its destination script.
 
     Every entry gets a record, and one failure stops no other table. With ``resume``, tables that
     the log shows at their target are left alone, while an unlogged half-written copy is replaced
-    whole. :func:`plan_requests` explains ``source_lines``.
+    whole. Without it, those tables are first logged as not migrated, so that wherever the run
+    stops, the log vouches for no target that it may have touched. A target at, inside or around
+    the folder of any table in the catalog is refused.
     """
     require_concurrency(concurrency)
     log = TrackingLog(catalog, log_database, log_table, log_location)
     entries = read_manifest(catalog.spark, manifest_path)
-    requests = plan_requests(entries, log.records() if resume else None, source_lines)
+    requests = checkpoint(plan_requests(entries, log.records()))
+    if resume:
+        requests = requests.where(~F.col("is_done"))
+    else:
+        log.append(_withdrawals(requests.where("is_done")))
     summary = migrate_requests(log, requests, concurrency, rules)
     logger.info("%s; see %s", summary, catalog.name(log_database, log_table))
     return summary

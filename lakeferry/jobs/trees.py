@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import logging
 from collections.abc import Sequence
@@ -9,13 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.paths import folders_overlap
 from lakeferry.jobs.pool import require_concurrency, side_by_side
 from lakeferry.operators.trees import STAGING_FOLDER, WORKSPACE_ROOTS, pair_listings
 from lakeferry.scratch import checkpoint
 from lakeferry.sources import hadoop
-from lakeferry.sources.files import compare_files, copy_files, tasks_for
+from lakeferry.sources.files import compare_files, copy_files, spread
 from lakeferry.sources.listing import leaves, outermost, walk
+from lakeferry.sources.mounts import Mounts
+from lakeferry.sources.storage import Place, Tree
 from lakeferry.sources.tasks import first_failure
 
 logger = logging.getLogger(__name__)
@@ -23,16 +25,26 @@ logger = logging.getLogger(__name__)
 ADDED, REPLACED, KEPT, EXTRA, FAILED = "added", "replaced", "kept", "extra", "failed"
 
 
-def require_folder(spark: SparkSession, folder: str) -> None:
-    """Refuse a mistyped input folder, which would otherwise look like one with nothing to do."""
-    if not hadoop.exists(spark, folder):
+def require_folder(spark: SparkSession, folder: str, mounts: Mounts = Mounts()) -> Place:
+    """Find an input folder. A mistyped one would otherwise look like one with nothing to do."""
+    place = hadoop.place(spark, folder, mounts)
+    if not Tree(place).has_folder(""):
         raise FileNotFoundError(f"there is no folder {folder}")
+    return place
 
 
-def with_failures_marked(report: DataFrame, target: str) -> DataFrame:
-    """Give rows with an ``error`` the outcome ``failed``, and warn if there are any."""
+def require_apart(spark: SparkSession, source: Place, target: Place, roots: Sequence[str]) -> None:
+    """Refuse to copy ``roots`` into themselves or one another."""
+    for ours, theirs in itertools.product(roots, repeat=2):
+        if hadoop.overlap(spark, source.below(ours), target.below(theirs)):
+            raise ValueError(f"{source.locate(ours)} overlaps the target {target.locate(theirs)}")
+
+
+def with_failures_marked(report: DataFrame, source: str, target: str) -> DataFrame:
+    """Add each row's ``address``, mark those with an ``error`` as ``failed``, and warn of them."""
     failed = F.col("error").isNotNull()
-    if example := first_failure(report):
+    report = report.withColumn("address", F.concat(F.lit(source.rstrip("/")), "file_path"))
+    if example := first_failure(report.withColumn("file_path", F.col("address"))):
         count = report.where(failed).count()
         logger.warning("%d files didn't reach %s, such as %s", count, target, example)
     return report.withColumn("outcome", F.when(failed, FAILED).otherwise(F.col("outcome")))
@@ -44,42 +56,37 @@ def copy_trees(
     target: str,
     roots: Sequence[str] = ("/",),
     concurrency: int | None = None,
+    mounts: Mounts = Mounts(),
 ) -> DataFrame:
     """Bring the ``roots`` of ``target`` up to date with those of ``source``; nothing is deleted.
 
-    Returns one row per file and empty folder with its ``outcome``: ``added``, ``replaced`` if the
-    bytes differed, ``kept``, ``extra`` if only the target has it, or ``failed`` with the
-    ``error``. ``concurrency`` is the number of tasks; by default it follows the trees' size.
+    Both are addresses, which ``mounts`` lead to storage. Returns one row per file and empty folder
+    with its ``address`` in the source and its ``outcome``: ``added``, ``replaced`` if the bytes
+    differed, ``kept``, ``extra`` if only the target has it, or ``failed`` with the ``error``.
+    ``concurrency`` is the number of tasks; by default it follows the trees' size.
     """
-    source, target = (hadoop.qualified(spark, top) for top in (source, target))
-    roots = outermost(roots)
-    folders = [[top.rstrip("/") + (root or "/") for root in roots] for top in (source, target)]
-    if any(itertools.starmap(folders_overlap, itertools.product(*folders))):
-        raise ValueError(f"the trees to copy from {source} overlap their place in {target}")
-    wanted, present = side_by_side(
-        spark,
-        lambda: leaves(walk(spark, source, roots)),
-        lambda: leaves(walk(spark, target, roots)),
-    )
-    tasks = tasks_for(wanted) if concurrency is None else require_concurrency(concurrency)
-    for folder in folders[1]:
-        hadoop.make_folder(spark, folder)
+    tops, roots = [hadoop.place(spark, top, mounts) for top in (source, target)], outermost(roots)
+    require_apart(spark, *tops, roots)
+    tasks = None if concurrency is None else require_concurrency(concurrency)
+    listings = side_by_side(spark, *(functools.partial(walk, spark, top, roots) for top in tops))
+    for root in roots:
+        hadoop.make_folder(spark, tops[1].locate(root))
     outcome = (
         F.when(~F.col("in_source"), EXTRA)
         .when(~F.col("in_target"), ADDED)
         .when(F.col("same_bytes") | F.col("both_folders"), KEPT)
         .otherwise(REPLACED)
     )
-    pairs = pair_listings(wanted, present).repartition(tasks)
+    pairs = spread(checkpoint(pair_listings(*map(leaves, listings))), tasks)
     # Outcomes are fixed before the first write, or a retried task would find its own files kept.
     plan = checkpoint(
-        compare_files(pairs, source, target).select(
+        compare_files(pairs, *tops).select(
             "file_path", "is_folder", "size_bytes", outcome.alias("outcome"), "error"
         )
     )
     is_due = F.col("outcome").isin(ADDED, REPLACED)
-    report = copy_files(plan.where(is_due), source, target).unionByName(plan.where(~is_due))
-    return with_failures_marked(report, target)
+    report = copy_files(plan.where(is_due), *tops).unionByName(plan.where(~is_due))
+    return with_failures_marked(report, source, target)
 
 
 def export_trees(
@@ -88,10 +95,12 @@ def export_trees(
     staging: str,
     roots: Sequence[str] = WORKSPACE_ROOTS,
     concurrency: int | None = None,
+    mounts: Mounts = Mounts(),
 ) -> DataFrame:
     """Copy a workspace's trees to the staging place, or finish a copy that was stopped."""
-    require_folder(spark, source)
-    return copy_trees(spark, source, staging.rstrip("/") + STAGING_FOLDER, roots, concurrency)
+    require_folder(spark, source, mounts)
+    staged = staging.rstrip("/") + STAGING_FOLDER
+    return copy_trees(spark, source, staged, roots, concurrency, mounts)
 
 
 def import_trees(
@@ -100,7 +109,9 @@ def import_trees(
     destination: str,
     roots: Sequence[str] = WORKSPACE_ROOTS,
     concurrency: int | None = None,
+    mounts: Mounts = Mounts(),
 ) -> DataFrame:
     """Copy the staged trees to their original paths in ``destination``."""
-    require_folder(spark, staging)
-    return copy_trees(spark, staging.rstrip("/") + STAGING_FOLDER, destination, roots, concurrency)
+    require_folder(spark, staging, mounts)
+    staged = staging.rstrip("/") + STAGING_FOLDER
+    return copy_trees(spark, staged, destination, roots, concurrency, mounts)

@@ -80,12 +80,13 @@ def migrate_workspace(
         return *_tables_and_rows(totals), summary.handled - summary.migrated
 
     def files_out() -> Sequence[int]:
-        report = export_trees(spark, move.source_folder, move.staging_folder, move.roots)
+        folders = move.source_folder, move.staging_folder
+        report = export_trees(spark, *folders, move.roots, mounts=source.mounts.for_files())
         return _file_totals(report, is_in_place, "size_bytes")
 
     def dumps_out() -> Sequence[int]:
-        folders = move.dump_folder, move.rewritten_dump_folder
-        report = rewrite_dump_tree(spark, *folders, move.find, move.replacement)
+        rewrite = move.dump_folder, move.rewritten_dump_folder, move.find, move.replacement
+        report = rewrite_dump_tree(spark, *rewrite, mounts=source.mounts.for_files())
         return _file_totals(report, F.col("outcome") == REWRITTEN, "replacements")
 
     def tables_in() -> Sequence[int]:
@@ -95,7 +96,8 @@ def migrate_workspace(
         return *_tables_and_rows(totals), failures
 
     def files_in() -> Sequence[int]:
-        report = import_trees(spark, move.staging_folder, move.destination_folder, move.roots)
+        folders = move.staging_folder, move.destination_folder
+        report = import_trees(spark, *folders, move.roots, mounts=destination.mounts.for_files())
         return _file_totals(report, is_in_place, "size_bytes")
 
     at_source = {

@@ -77,12 +77,17 @@ def table_details(lines: DataFrame) -> DataFrame:
     return _with_details(widths, lines).select(*TABLE_KEY, *LABELS, "route", "column_count")
 
 
-def partition_columns(lines: DataFrame) -> DataFrame:
-    """One row per partition column, with its ``ordinal`` in the table's partitioning."""
+def partition_columns(lines: DataFrame, end_at_heading: bool = True) -> DataFrame:
+    """One row per partition column, with its ``ordinal`` in the table's partitioning.
+
+    Their section ends at a blank line or, with ``end_at_heading``, at a heading before that.
+    """
     in_order = Window.partitionBy(TABLE_KEY).orderBy("line_no")
+    later = in_order.orderBy(F.desc("line_no")).rowsBetween(Window.unboundedPreceding, -1)
+    is_end = F.lit(end_at_heading) | (F.col("col_name") == "")
     sections = (
         lines.where(_ends_section())
-        .withColumn("end", F.lead("line_no").over(in_order))
+        .withColumn("end", F.min(F.when(is_end, F.col("line_no"))).over(later))
         .where(F.col("col_name") == PARTITION_COLUMNS_HEADING)
         .groupBy(TABLE_KEY)
         .agg(F.min("line_no").alias("start"), F.min("end").alias("end"))

@@ -79,6 +79,35 @@ def dump_fragments(definitions: DataFrame) -> DataFrame:
     )
 
 
+def dumped_definitions(pieces: DataFrame) -> DataFrame:
+    """The ``ddl`` and ``location`` of each table that dumps, cut between statements, define.
+
+    Of a table that is dumped twice, the last definition by path and place counts. Whatever can't
+    be read or named is a row with only its ``flaw``.
+    """
+    text, statement = F.try_validate_utf8(F.col("body").cast("string")), F.col("statement")
+    statements = pieces.where(~_is_hidden()).select(
+        "file_path",
+        "offset",
+        F.coalesce("error", F.when(text.isNull(), "it isn't UTF-8")).alias("error"),
+        F.posexplode_outer(ddl.statements(text)).alias("place", "statement"),
+    )
+    creation = F.regexp_extract(statement, r"(?ms)^CREATE TABLE (?:IF NOT EXISTS )?(.*)", 1)
+    definition = F.concat(F.lit("CREATE TABLE "), F.nullif(creation, F.lit("")), F.lit("\n"))
+    name = F.get(ddl.defined_names(F.col("ddl")), 0)
+    problem = F.coalesce("error", F.lit("a definition names no table"))
+    flaw = F.when(name.isNull(), F.concat_ws(": ", "file_path", problem)).alias("flaw")
+    database, table = (F.lower(ddl.unquoted_piece(name, piece)) for piece in (1, 2))
+    location = F.when(F.isnull("flaw"), ddl.string_value(ddl.created_location(F.col("ddl"))))
+    return (
+        statements.withColumn("ddl", definition)
+        .where(F.isnotnull("ddl") | F.isnotnull("error"))
+        .groupBy(database.alias("db_name"), table.alias("table_name"), flaw)
+        .agg(F.max_by("ddl", F.struct("file_path", "offset", "place")).alias("ddl"))
+        .withColumn("location", location)
+    )
+
+
 def dumped_tables(files: DataFrame, definitions: DataFrame) -> DataFrame:
     """Which tables the dumps define, how often and where, and whether they still exist."""
     names = _readable(files).select(

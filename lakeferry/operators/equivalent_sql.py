@@ -92,10 +92,18 @@ SELECT db_name, table_name, table_type, provider, source_location, route, column
 TABLE_PARTITION_COLUMNS = f"WITH {LINES}, {PARTITION_LINES} SELECT * FROM partition_lines"
 
 DISCOVERED_PARTITIONS = rf"""
-WITH {DETAILS}, {PARTITION_LINES},
+WITH {DETAILS},
+headings AS (
+    SELECT db_name, table_name, min(line_no) AS heading
+    FROM describe_rows WHERE col_name = '# col_name' GROUP BY ALL
+),
+partition_lines AS (
+    FROM describe_rows JOIN headings USING (db_name, table_name) WHERE line_no > heading
+    QUALIFY NOT bool_or(col_name = '') OVER (PARTITION BY db_name, table_name ORDER BY line_no)
+),
 patterns AS (
     SELECT db_name, table_name,
-        string_agg(regexp_escape(column_name) || '=[^/]*/', '' ORDER BY ordinal) AS pattern
+        string_agg(regexp_escape(col_name) || '=[^/]*/', '' ORDER BY line_no) AS pattern
     FROM partition_lines GROUP BY ALL
 ),
 found AS (

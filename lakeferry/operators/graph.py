@@ -11,31 +11,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.operators.skew import lookup
+from lakeferry.operators.skew import join_in_blocks, lookup
 from lakeferry.scratch import materialize, totals
 
 
+def _taken_over(steps: DataFrame, ends: DataFrame) -> DataFrame:
+    """For each step, the ends of the node that it leads to, unless both were there before."""
+    readers = steps.select("src", F.struct(F.col("dst").alias("node"), "is_new").alias("via"))
+    sizes = readers.groupBy("via").agg(F.count("*").alias("readers"))
+    wanted_by = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_new"))))
+    offers = ends.select(F.col("src").alias("node"), wanted_by.alias("is_new"), "dst")
+    offers = offers.select(F.struct("node", "is_new").alias("via"), "dst")
+    sides = (lookup(side, sizes, ["via"], "inner") for side in (readers, offers))
+    return join_in_blocks(*sides, key="via", left_id="src", left_size="readers").drop("via")
+
+
+def _moved_on(steps: DataFrame) -> DataFrame:
+    """``steps`` less those to a node without any, and continued past a node with just one."""
+    onward = steps.groupBy(F.col("src").alias("via")).agg(
+        (F.count("*") == 1).alias("moves"), F.max("dst").alias("next")
+    )
+    found = lookup(steps.select("src", F.col("dst").alias("via")), onward, ["via"], "inner")
+    dst = F.when(F.col("moves"), F.col("next")).otherwise(F.col("via"))
+    return found.groupBy("src", dst.alias("dst")).agg(F.bool_and("moves").alias("is_new"))
+
+
 def reachable_ends(edges: DataFrame) -> DataFrame:
     """The distinct ``src``, ``dst`` pairs joined by a path whose last edge is marked ``is_end``.
 
     In each pass a node takes over the ends of the nodes that it points at. It then drops its edge
     if that node points nowhere, and moves it on if that node points at only one. Unlike in a
-    transitive closure, the other edges never become more.
+    transitive closure, the other edges never become more. A pass joins and stores only what is
+    new, and the readers of a hub take over its ends in blocks, each in a task of its own.
     """
-    is_end = F.col("is_end")
-    shortcut = F.when(F.count("*") == 1, F.max("dst")).otherwise(F.col("src"))
-    pairs, ends_before = edges.select("src", "dst", "is_end"), None
+    is_end, new = F.col("is_end"), {"is_new": F.lit(True)}
+    latest = materialize(edges.select("src", "dst", "is_end").distinct().withColumns(new))
+    ends = latest.where(is_end)
     while True:
-        pairs = materialize(pairs.distinct())
-        found = totals(pairs, ends=F.count_if(is_end), others=F.count_if(~is_end))
-        ends, others = pairs.where(is_end), pairs.where(~is_end)
-        if found.ends == ends_before or not found.others:
-            return ends.drop("is_end")
-        ends_before = found.ends
-        passed_on = ends.union(others.groupBy("src").agg(shortcut, F.lit(False)))
-        steps = others.select("src", F.col("dst").alias("via"))
-        taken_over = steps.join(passed_on.withColumnRenamed("src", "via"), "via").drop("via")
-        pairs = ends.unionByName(taken_over)
+        found = totals(latest, ends=F.count_if(is_end), steps=F.count_if(~is_end))
+        if not (found.ends and found.steps):
+            return ends.select("src", "dst")
+        steps = latest.where(~is_end)
+        gained = _taken_over(steps, ends).distinct().join(ends, ["src", "dst"], "left_anti")
+        moved = _moved_on(steps).withColumn("is_end", F.lit(False))
+        latest = materialize(gained.withColumns({"is_end": F.lit(True), **new}).unionByName(moved))
+        ends = ends.withColumn("is_new", F.lit(False)).union(latest.where(is_end))
 
 
 def _outgoing(paths: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from lakeferry import schemas
 from lakeferry.functions import status
 from lakeferry.functions.names import TABLE_KEY, dotted_name
+from lakeferry.functions.paths import without_trailing_slashes
+from lakeferry.operators.skew import lookup
 
 RECORD_ORDER = ["logged_at", "status_code"]
 OUTCOME_COLUMNS = ["status", "status_code", "reason", "logged_at"]
@@ -61,6 +63,19 @@ def table_states(log: DataFrame) -> DataFrame:
     )
 
 
+def without_undone_copies(log: DataFrame) -> DataFrame:
+    """``log`` less the records that precede a failed copy of their table to the same target.
+
+    That attempt may have cleared or changed the target, so what they say of it no longer holds.
+    """
+    target = without_trailing_slashes(F.col("target_location"))
+    placed = log.withColumn("copy", F.array(*map(F.lower, TABLE_KEY), target))
+    failed = placed.where(status.has_code(status.UNMIGRATED))
+    failures = failed.groupBy("copy").agg(F.max("logged_at").alias("failed_at"))
+    stands = F.isnull("failed_at") | (F.col("failed_at") <= F.col("logged_at"))
+    return lookup(placed, failures, ["copy"]).where(stands).select(log.columns)
+
+
 def parse_exclusions(text: str) -> list[tuple[str, str]]:
     """The tables in a list such as ``"sales.orders, ops.runs"``. Blank text names none."""
     if not text.strip():
@@ -109,17 +124,24 @@ def broad_bootstrap_worklist(log: DataFrame, exclusions: str = "") -> DataFrame:
     return chosen.select(*TABLE_KEY, "ddl", "logged_at")
 
 
-def reconcile(log: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """One record per logged table: its latest, updated by its latest bootstrap outcome.
-
-    Both sides are reduced before the join, so leftover outcomes of stopped runs multiply nothing.
-    """
+def merge(log: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """:func:`reconcile`, with ``is_carried`` true for the records that the log already had."""
     newest = latest_records(outcomes.select(*TABLE_KEY, *OUTCOME_COLUMNS))
     updates = newest.select(*TABLE_KEY, F.struct(*OUTCOME_COLUMNS).alias("outcome"))
     columns = schemas.column_names(schemas.TRACKING_LOG)
+    is_carried = F.isnull("outcome") | (F.col("outcome") == F.struct(*OUTCOME_COLUMNS))
     return (
         latest_records(log.select(columns))
         .join(updates, TABLE_KEY, "left")
+        .withColumn(schemas.IS_CARRIED, is_carried)
         .withColumns({name: F.coalesce(f"outcome.{name}", name) for name in OUTCOME_COLUMNS})
-        .select(columns)
+        .select(*columns, schemas.IS_CARRIED)
     )
+
+
+def reconcile(log: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One record per logged table: its latest, updated by its latest bootstrap outcome.
+
+    Both sides are reduced before the join, so leftover outcomes of stopped runs multiply nothing.
+    """
+    return merge(log, outcomes).drop(schemas.IS_CARRIED)

@@ -32,7 +32,8 @@ def discover_partitions(lines: DataFrame, listing: DataFrame) -> DataFrame:
     A folder counts if it has exactly one ``column=value`` level per partition column, in order.
     """
     in_order = F.sort_array(F.collect_list(F.struct("ordinal", "column_name"))).column_name
-    partitioning = partition_columns(lines).groupBy(TABLE_KEY).agg(in_order.alias("columns"))
+    columns = partition_columns(lines, end_at_heading=False)
+    partitioning = columns.groupBy(TABLE_KEY).agg(in_order.alias("columns"))
     tables = partitioning.join(located_tables(lines), TABLE_KEY).withColumns(
         {"depth": F.size("columns"), "first": F.substring_index(F.get("columns", 0), "=", 1)}
     )

@@ -104,4 +104,7 @@ def join_in_blocks(
     blocks = F.ceil(F.col(left_size) / BLOCK_ROWS)
     dealt = left.withColumn("block", F.pmod(F.xxhash64(left_id), blocks))
     repeated = right.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return dealt.drop(left_size).join(repeated.drop(left_size), [key, "block"]).drop("block")
+    # A fixed number of partitions keeps Spark from merging blocks because their input is small.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = (side.drop(left_size).repartition(tasks, key, "block") for side in (dealt, repeated))
+    return next(sides).join(next(sides), [key, "block"]).drop("block")

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import dataclasses
+import functools
+import operator
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from lakeferry.functions import providers
 from lakeferry.functions.hashing import row_hash
+from lakeferry.functions.paths import parent_folder, partition_value
 from lakeferry.operators.skew import lookup
 from lakeferry.scratch import materialize
 from lakeferry.sources import hadoop
-from lakeferry.sources.tables import Layout, StoredTable, read_table
-
-MOST_LISTED_PARTITIONS = 10_000
+from lakeferry.sources.listing import data_files
+from lakeferry.sources.tables import Layout, StoredTable
+from lakeferry.sources.tasks import without_errors
 
 
 def _csv_write_options(read_options: dict[str, str]) -> dict[str, str]:
@@ -81,11 +84,16 @@ def copy_table(
     and Spark splits the large groups over several tasks. For a source that can't be split, such
     as one compressed file, ``writers`` shares the encoding among that many tasks. An error is
     never answered with a differently laid out copy.
+
+    Spark clears the target before it reads a row. A target with content is therefore only
+    replaced once the source has been read to its end, so a damaged source costs no earlier copy.
     """
     rows, layout = source.rows, source.layout
     if partition_by is not None and tuple(partition_by) != layout.partition_columns:
         layout = dataclasses.replace(layout, partition_columns=tuple(partition_by))
     check_copy(source, target, layout)
+    if not hadoop.is_empty(rows.sparkSession, target):
+        rows.write.format("noop").mode("append").save()
     if writers:
         rows = rows.repartition(writers, row_hash(rows.schema))
     elif layout != source.layout:
@@ -106,17 +114,22 @@ def copy_table(
 def _in_partitions(rows: DataFrame, partitions: DataFrame) -> DataFrame:
     """The ``rows`` of the given ``partitions``.
 
-    Spark doesn't skip folders for a join that matches nulls. Unless there are too many partitions,
-    their values are therefore also put into a filter, and all other folders are never opened.
+    Spark skips the folders that a plain join on their values can't match, but not for a join that
+    matches nulls. The partitions with a null value are therefore a branch of their own.
     """
     keys = partitions.columns
-    texts = [F.col(key).cast("string") for key in keys]
-    listed = partitions.select(texts).take(MOST_LISTED_PARTITIONS + 1)
-    if len(listed) <= MOST_LISTED_PARTITIONS:
-        for position, text in enumerate(texts):
-            values = {partition[position] for partition in listed}
-            rows = rows.where(text.isin(values - {None}) | (text.isNull() & F.lit(None in values)))
-    return lookup(rows, partitions, keys, "left_semi", nulls_match=True)
+    has_null = functools.reduce(operator.or_, map(F.isnull, keys))
+    with_nulls = lookup(rows.where(has_null), partitions, keys, "left_semi", nulls_match=True)
+    return with_nulls.unionByName(rows.join(partitions, keys, "left_semi"))
+
+
+def _stored_partitions(spark: SparkSession, folder: str, keys: StructType) -> DataFrame:
+    """The values of the partitions that have files in ``folder``, read off a listing."""
+    files = without_errors(data_files(spark, folder))
+    folders = files.select(parent_folder(F.col("file_path")).alias("folder")).distinct()
+    written = F.regexp_extract_all("folder", F.lit("/[^/=]*=([^/]*)"))
+    values = [partition_value(F.get(written, n)).cast(key.dataType) for n, key in enumerate(keys)]
+    return folders.where(F.size(written) == len(keys)).select(values).toDF(*keys.names)
 
 
 def refresh_partitions(
@@ -134,7 +147,7 @@ def refresh_partitions(
     # Empty text shares the null partition's folder, so the two must be rewritten together.
     texts = [name for name, kind in source.rows.select(keys).dtypes if kind == "string"]
     rows = source.rows.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
-    earlier = read_table(rows.sparkSession, target, layout, rows.schema).rows
+    earlier = _stored_partitions(rows.sparkSession, target, rows.select(keys).schema)
     outcome = (
         F.when(F.bool_and("is_changed"), "added")
         .when(F.bool_or("is_changed"), "replaced")

@@ -14,13 +14,14 @@ from lakeferry.operators.manifest import parse_entries
 from lakeferry.operators.skew import lookup, with_rank
 
 
-def not_yet_copied(parsed: DataFrame, log: DataFrame) -> DataFrame:
-    """The parsed entries for which the log shows no copy of their table at their location."""
+def with_done_marked(parsed: DataFrame, log: DataFrame) -> DataFrame:
+    """Add ``is_done``: whether the log shows a copy of a parsed entry's table at its location."""
     copies = log.where(status.has_code(*status.COPIED_CODES)).select(
         *folded_key(), without_trailing_slashes(F.col("target_location")).alias("place")
     )
     wanted = parsed.withColumn("place", without_trailing_slashes(F.col("new_location")))
-    return lookup(wanted, copies.distinct(), [*TABLE_KEY, "place"], "left_anti").drop("place")
+    done = copies.distinct().withColumn("is_done", F.lit(True))
+    return lookup(wanted, done, [*TABLE_KEY, "place"]).fillna(False, ["is_done"]).drop("place")
 
 
 def retry_entries(entries: DataFrame, log: DataFrame) -> DataFrame:
@@ -33,7 +34,8 @@ def retry_entries(entries: DataFrame, log: DataFrame) -> DataFrame:
         .when(F.col("ever_copied"), "new_target")
         .otherwise("not_copied")
     )
-    return lookup(not_yet_copied(parse_entries(entries), log), attempts, TABLE_KEY).select(
+    waiting = with_done_marked(parse_entries(entries), log).where(~F.col("is_done"))
+    return lookup(waiting, attempts, TABLE_KEY).select(
         "entry_id", "full_name", "new_location", cause.alias("cause")
     )
 

@@ -13,6 +13,12 @@ from lakeferry.scratch import materialize
 
 REMEDIES = ("retry_bootstrap", "plain_copy", "unsupported", "inspect")
 
+# The frames of a Java trace and its note on omitted ones, and a Python frame with its source lines.
+STACK_FRAMES = (
+    r"(?:\r?\n[ \t]++(?:at [^\s(]++\([^\n]*+|\.\.\. [0-9]++ [^\n]*+"
+    r'|File "[^\n]*+(?:\n {4}[^\n]*+)*+))++'
+)
+
 
 def remedy() -> Column:
     """How to answer the failure in the current record; null if it isn't one."""
@@ -113,12 +119,12 @@ def frequent_failure_messages(
 def failure_causes(log: DataFrame, outcomes: DataFrame, min_share: float = 0.25) -> DataFrame:
     """Group errors into causes by learning their templates; no rule names any particular error.
 
-    A message is every line of an error that isn't an indented stack frame. Messages with the same
+    A message is every line of an error that isn't a frame of a stack trace. Messages with the same
     first word and length are compared word by word. A word belongs to the template if it fills
     its place in all of their failures, or in at least ``min_share`` and three of them. Other words,
     and those with digits or path characters, are the error's parameters and become ``*``.
     """
-    without_frames = F.regexp_replace("reason", r"(?:\r?\n[ \t][^\n]*+)++", "")
+    without_frames = F.regexp_replace("reason", STACK_FRAMES, "")
     message = F.btrim(without_frames, F.lit(" \t\r\n"))
     masked = F.regexp_replace(F.lower("message"), r"(?<!\S)[^\s0-9/`]*+[0-9/`]\S*+", "*")
     messages = materialize(

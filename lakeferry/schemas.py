@@ -5,6 +5,8 @@ TRACKING_LOG = (
     "table_type_at_source string, target_location string, table_provider string, "
     "status string, status_code int, reason string, logged_at timestamp_ntz"
 )
+# A flag in the log's files, outside its schema, on records that an earlier generation had too.
+IS_CARRIED = "is_carried"
 BOOTSTRAP_OUTCOMES = (
     "db_name string, table_name string, status string, status_code int, reason string, "
     "logged_at timestamp_ntz"

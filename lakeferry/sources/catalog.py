@@ -7,19 +7,21 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from lakeferry.functions import providers
-from lakeferry.functions.ddl import sql_string
+from lakeferry.functions.ddl import INERT_TEXT, sql_string
 from lakeferry.functions.names import IDENTIFIER, sql_name
-from lakeferry.functions.paths import BUCKET_SCHEME, MOUNT_FOLDER
+from lakeferry.functions.paths import nearest_folder
 from lakeferry.functions.status import UNKNOWN_PROVIDER
 from lakeferry.scratch import scratch_folder
-from lakeferry.sources.tables import Buckets, Layout, StoredTable
+from lakeferry.sources import hadoop
+from lakeferry.sources.mounts import MOUNTED_BUCKETS, Mounts, full_address
+from lakeferry.sources.tables import Buckets, Layout, RegisteredPartitions, StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -29,13 +31,13 @@ PARTITION_COLUMNS_HEADING = "# col_name"
 DETAILS_HEADING = "# Detailed Table Information"
 REDACTED = "*********(redacted)"
 
-MOUNTED_BUCKETS = {BUCKET_SCHEME: MOUNT_FOLDER}
-
 _PIECE = f"(?:{IDENTIFIER}|(?:`[^`]*`)+)"
 _CREATE_DATABASE = re.compile(f"CREATE SCHEMA IF NOT EXISTS ({_PIECE})")
 _NAMED_DATABASE = re.compile(
-    rf"(?:CREATE|ALTER) (?:TABLE|VIEW) (?:IF NOT EXISTS )?(?:{_PIECE}\.)?({_PIECE})\.{_PIECE}"
+    rf"(?:CREATE|ALTER) (?:TABLE|VIEW) (?:IF NOT EXISTS )?(?:{_PIECE}\.)?({_PIECE})\.({_PIECE})"
 )
+_DOTTED_NAME = re.compile(rf"{INERT_TEXT}|(?:{_PIECE}\.)?({_PIECE})\.({_PIECE})|{_PIECE}")
+_PLANNED_READ = re.compile(r"^[ :+-]*'UnresolvedRelation \[(.*?)\], ", re.MULTILINE)
 _LOCATION_CLAUSE = re.compile(r"^LOCATION '((?:[^'\\]|\\.)*)'", re.MULTILINE)
 
 
@@ -43,29 +45,6 @@ def _unquoted(piece: str) -> str:
     return piece[1:-1].replace("``", "`") if piece.startswith("`") else piece
 
 
-@dataclass(frozen=True)
-class Mounts:
-    """How a workspace reaches the locations that manifests and scripts name.
-
-    Each text in ``replacements`` is replaced wherever it occurs, as in ``{"s3a://": "/mnt/"}`` for
-    buckets that are mounted. With a ``root``, every location is then placed below that folder.
-    """
-
-    replacements: Mapping[str, str] = field(default_factory=dict)
-    root: str | None = None
-
-    def resolve(self, location: str) -> str:
-        """The path to read and write for ``location``."""
-        for old, new in self.replacements.items():
-            location = location.replace(old, new)
-        if self.root is None:
-            return location
-        names = [name for name in re.sub(r"\A(\w+):", r"\1", location).split("/") if name]
-        if not names or ".." in names:
-            raise ValueError(f"{location!r} has no place below {self.root}")
-        return "/".join([self.root.rstrip("/"), *names])
-
-
 @dataclass(frozen=True)
 class Description:
     """The lines of one table's extended description."""
@@ -95,6 +74,13 @@ class Description:
         return Buckets(int(count), columns, sort_columns) if count else None
 
 
+def _with_locations(statement: str, change: Callable[[str], str]) -> str:
+    def changed(clause: re.Match) -> str:
+        return "LOCATION " + sql_string(change(re.sub(r"\\(.)", r"\1", clause[1])))
+
+    return _LOCATION_CLAUSE.sub(changed, statement)
+
+
 def _with_escaped_strings(printed: str, values: Iterable[str | None]) -> str:
     """Quote ``values`` properly in a printed definition.
 
@@ -157,6 +143,11 @@ class Catalog:
         rows = self.spark.sql(f"SHOW TABLES IN {self.name(database)}").collect()
         return [row.tableName for row in rows if not row.isTemporary]
 
+    def table_names(self, databases: Sequence[str] | None = None) -> Iterator[tuple[str, str]]:
+        """Every table and view of ``databases``, or of all, fetched one database at a time."""
+        for database in databases or self.databases():
+            yield from ((database, table) for table in self.tables(database))
+
     def has_table(self, database: str, table: str) -> bool:
         """Whether there is a table or view of this name."""
         return self.spark.catalog.tableExists(self.name(database, table))
@@ -191,7 +182,9 @@ class Catalog:
         if REDACTED in printed:
             logger.warning("%s has hidden settings; set them again at the destination", name)
         start, end = _NAMED_DATABASE.match(printed).span(1)
-        return printed[:start] + sql_name(database) + _with_escaped_strings(printed[end:], values)
+        plain = database if database.isascii() and database.isidentifier() else sql_name(database)
+        rest = _with_escaped_strings(printed[end:], values)
+        return printed[:start] + plain + _with_locations(rest, self._address)
 
     def stored_table(self, database: str, table: str, description: Description) -> StoredTable:
         """A table's rows with the format, options, partitioning and buckets they are stored in."""
@@ -207,30 +200,65 @@ class Catalog:
             description.partition_columns(),
             description.buckets(),
         )
-        return StoredTable(self.table(database, table), description.detail("Location"), layout)
+        partitions = None
+        if layout.partition_columns and description.detail("Partition Provider") == "Catalog":
+            name = self.database_prefix + database, table
+            partitions = RegisteredPartitions(self.spark, *name, layout.partition_columns)
+        location = description.detail("Location")
+        return StoredTable(self.table(database, table), location, layout, partitions)
 
     def run(self, statement: str) -> None:
         """Run one statement of a script under this workspace's names and mounts."""
         if creation := _CREATE_DATABASE.fullmatch(statement):
             self.create_database(_unquoted(creation[1]))
             return
-        if self.database_prefix:
-            statement = self._with_prefix(statement)
-        self.spark.sql(_LOCATION_CLAUSE.sub(self._mounted_clause, statement))
+        self.spark.sql(_with_locations(self._with_own_name(statement), self.mounts.resolve))
+
+    def names_read(self, statement: str) -> set[tuple[str, str]]:
+        """The lower-cased tables and views that Spark's parser finds a statement to read."""
+        plan = self.spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
+        names = (found.lower().split(", ") for found in _PLANNED_READ.findall(plan.treeString()))
+        return {(name[-2], name[-1]) for name in names if len(name) > 1}
+
+    def create_view(
+        self, database: str, view: str, definition: str, reads: Collection[tuple[str, str]]
+    ) -> None:
+        """Create a view, unless it exists, so that what it ``reads`` is this workspace's."""
+
+        def own_name(found: re.Match) -> str:
+            name = found[1] and tuple(_unquoted(piece).lower() for piece in found.groups())
+            return self.name(*name) if name in reads else found[0]
+
+        named = _NAMED_DATABASE.match(definition)
+        if not (named and definition.startswith("CREATE VIEW")):
+            raise ValueError("the definition doesn't create a view")
+        rest = definition[named.end() :]
+        query = _DOTTED_NAME.sub(own_name, rest) if self.database_prefix else rest
+        self.create_database(database)
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name(database, view)}{query}")
+        if self.describe(database, view).detail("Type") != "VIEW":
+            raise ValueError("the name is taken by a table")
 
     def recover_partitions(self, database: str, table: str) -> None:
         """Make a table's partitions those of its folders; a new table reads as empty until then."""
         self.spark.sql(f"REPAIR TABLE {self.name(database, table)} SYNC PARTITIONS")
 
-    def _with_prefix(self, statement: str) -> str:
-        named = _NAMED_DATABASE.match(statement)
-        if named is None:
+    def _with_own_name(self, statement: str) -> str:
+        """``statement`` with the table or view that it makes or alters prefixed and quoted."""
+        if named := _NAMED_DATABASE.match(statement):
+            name = self.name(*map(_unquoted, named.groups()))
+            return statement[: named.start(1)] + name + statement[named.end() :]
+        if self.database_prefix:
             # Explaining runs nothing, but lets Spark word the error if this is one of syntax.
             self.spark.sql(f"EXPLAIN {statement}")
             raise ValueError(f"can't confine this statement to prefixed databases: {statement}")
-        start, end = named.span(1)
-        return statement[:start] + self.name(_unquoted(named[1])) + statement[end:]
-
-    def _mounted_clause(self, clause: re.Match) -> str:
-        location = re.sub(r"\\(.)", r"\1", clause[1])
-        return f"LOCATION {sql_string(self.mounts.resolve(location))}"
+        return statement
+
+    def _address(self, location: str) -> str:
+        """A stored location as the workspace spells it, which differs below a mount point."""
+        points = {
+            hadoop.qualified(self.spark, folder): full_address(point)
+            for point, folder in self.mounts.points.items()
+        }
+        folder = nearest_folder(location, points)
+        return points[folder] + location.removeprefix(folder) if folder else location

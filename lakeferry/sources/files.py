@@ -16,47 +16,55 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.scratch import checkpoint
 from lakeferry.sources import hadoop
-from lakeferry.sources.storage import Tree
+from lakeferry.sources.datasets import local_frame
+from lakeferry.sources.storage import Place, Tree
 from lakeferry.sources.tasks import describe_error, map_rows
 
 BYTES_PER_TASK = 1 << 30
 FILES_PER_TASK = 5_000
+PIECE_BYTES = 16 << 20
+RANKED_FILES_PER_TASK = 32
 WORK_FOLDER_LABEL = "_lakeferry"
 _PIECES = "file_path string, part int, piece string, fragments bigint, size_bytes bigint"
 
 
-def task_count(spark: SparkSession, files: int, size_bytes: int | None) -> int:
-    """How many tasks should share ``files``: one per core, or more to keep each of them short."""
-    needed = math.ceil(max(files / FILES_PER_TASK, (size_bytes or 0) / BYTES_PER_TASK))
-    return max(min(max(needed, spark.sparkContext.defaultParallelism), files), 1)
+def spread(listing: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Deal files out so that tasks get about equal bytes, whatever folders they lie in.
 
-
-def tasks_for(listing: DataFrame) -> int:
-    """The :func:`task_count` for the files of ``listing``."""
+    The heaviest files are ranked together and dealt back and forth, and the rest are light enough
+    to go by a hash. By default there is one task per core, or more to keep each of them short.
+    """
     files, size_bytes = listing.agg(F.count("*"), F.sum("size_bytes")).first()
-    return task_count(listing.sparkSession, files, size_bytes)
-
-
-def spread(listing: DataFrame) -> DataFrame:
-    """Deal files out in turn, so that a crowded folder burdens no single task."""
-    return listing.repartition(tasks_for(listing))
+    if tasks is None:
+        needed = math.ceil(max(files / FILES_PER_TASK, (size_bytes or 0) / BYTES_PER_TASK))
+        cores = listing.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(max(needed, cores), files), 1)
+    # No more than RANKED_FILES_PER_TASK files per task can be this heavy, which bounds their group.
+    is_heavy = F.col("size_bytes") > (size_bytes or 0) / (tasks * RANKED_FILES_PER_TASK)
+    lot = F.when(is_heavy, tasks).otherwise(F.pmod(F.hash(*listing.columns), F.lit(tasks)))
+    by_size = Window.partitionBy("lot").orderBy(F.desc("size_bytes"), *listing.columns)
+    turn = (F.row_number().over(by_size) - 1) % (2 * tasks)
+    task = F.when(F.col("lot") < tasks, F.col("lot")).otherwise(F.least(turn, 2 * tasks - 1 - turn))
+    dealt = listing.withColumn("lot", lot).withColumn("task", task)
+    return dealt.repartitionById(tasks, "task").select(listing.columns)
 
 
 def _per_file(
     rows: DataFrame,
     action: Callable[..., dict | None],
-    tops: Sequence[str],
+    tops: Sequence[str | Place],
     adds: Sequence[str] = (),
     drops: Sequence[str] = (),
 ) -> DataFrame:
     """Call ``action(row, *trees)`` for each row and add the columns that it returns."""
-    places = [hadoop.qualified(rows.sparkSession, top) for top in tops]
+    places = [hadoop.place(rows.sparkSession, top) for top in tops]
     kept = [field for field in rows.schema if field.name not in (*drops, "error")]
     added = StructType.fromDDL(", ".join([*adds, "error string"])).fields
 
@@ -73,7 +81,18 @@ def _per_file(
     return map_rows(rows, work, StructType(kept + added))
 
 
-def read_files(listing: DataFrame, top: str) -> DataFrame:
+def existing_files(listing: DataFrame, top: str | Place) -> DataFrame:
+    """The rows of ``listing``, with or without an error, whose file is still there."""
+    place = hadoop.place(listing.sparkSession, top)
+
+    def keep(rows: Iterator[dict]) -> Iterator[dict]:
+        tree = Tree(place)
+        return (row for row in rows if tree.has_file(row["file_path"]))
+
+    return map_rows(listing, keep, listing.schema)
+
+
+def read_files(listing: DataFrame, top: str | Place) -> DataFrame:
     """Add each file's bytes as ``body``."""
 
     def read(row: dict, tree: Tree) -> dict | None:
@@ -82,23 +101,25 @@ def read_files(listing: DataFrame, top: str) -> DataFrame:
     return _per_file(listing, read, [top], adds=["body binary"])
 
 
-def read_pieces(listing: DataFrame, top: str, piece_bytes: int) -> DataFrame:
-    """Cut files at line ends into pieces of about ``piece_bytes``, which many tasks read.
+def read_pieces(
+    listing: DataFrame, top: str | Place, piece_bytes: int = PIECE_BYTES, ending: bytes = b"\n"
+) -> DataFrame:
+    """Cut files after an ``ending`` into pieces of about ``piece_bytes``, which many tasks read.
 
-    Each piece is a row with its ``body``, and ``offset`` gives their order.
+    Each piece is its file's row with a ``body``, and ``offset`` gives their order.
     """
 
     def read(row: dict, tree: Tree) -> dict:
-        return {"body": tree.lines(row["file_path"], row["offset"], row["offset"] + piece_bytes)}
+        start = row["offset"]
+        return {"body": tree.lines(row["file_path"], start, start + piece_bytes, ending)}
 
-    offsets = F.sequence(F.lit(0), F.col("size_bytes"), F.lit(piece_bytes))
-    pieces = listing.select(
-        "file_path", F.explode(offsets).alias("offset"), F.lit(piece_bytes).alias("size_bytes")
-    )
+    offsets = F.sequence(F.lit(0), F.coalesce("size_bytes", F.lit(0)), F.lit(piece_bytes))
+    pieces = listing.withColumn("offset", F.explode(offsets))
+    pieces = pieces.withColumn("size_bytes", F.least("size_bytes", F.lit(piece_bytes)))
     return _per_file(spread(pieces), read, [top], adds=["body binary"], drops=["size_bytes"])
 
 
-def digest_files(listing: DataFrame, top: str) -> DataFrame:
+def digest_files(listing: DataFrame, top: str | Place) -> DataFrame:
     """Add the ``size_bytes`` and ``sha256`` of each file's bytes, which are streamed."""
 
     def digest(row: dict, tree: Tree) -> dict | None:
@@ -114,7 +135,7 @@ def digest_files(listing: DataFrame, top: str) -> DataFrame:
     return _per_file(listing.drop("size_bytes"), digest, [top], adds=added)
 
 
-def compare_files(pairs: DataFrame, source: str, target: str) -> DataFrame:
+def compare_files(pairs: DataFrame, source: str | Place, target: str | Place) -> DataFrame:
     """Add ``same_bytes`` to the rows marked ``same_size``, reading up to the first difference."""
 
     def compare(row: dict, *trees: Tree) -> dict | None:
@@ -126,34 +147,58 @@ def compare_files(pairs: DataFrame, source: str, target: str) -> DataFrame:
     return _per_file(pairs, compare, [source, target], adds=["same_bytes boolean"])
 
 
+def _work_folder(rows: DataFrame, target: Place) -> hadoop.OwnFolder:
+    return hadoop.OwnFolder(
+        rows.sparkSession, target.locate(), WORK_FOLDER_LABEL, target.parts.values()
+    )
+
+
+def _with_drafts_moved(stored: DataFrame, target: Place) -> DataFrame:
+    """Have Spark's connector move the finished drafts that their tasks could not."""
+    spark, failures = stored.sparkSession, []
+    for path, draft in stored.select("file_path", "draft").dropna().coalesce(1).toLocalIterator():
+        try:
+            hadoop.move_file(spark, target.locate(draft), target.locate(path))
+        except Py4JJavaError as error:
+            failures.append({"draft": draft, "refusal": error.java_exception.toString()})
+    if not failures:
+        return stored
+    refusals = local_frame(spark, failures, "draft string, refusal string")
+    marked = stored.join(refusals, "draft", "left")
+    return marked.withColumn("error", F.coalesce("error", "refusal")).select(stored.columns)
+
+
 def _store(
-    rows: DataFrame, target: str, content: Callable[..., Iterable[bytes]], *sources: str
+    rows: DataFrame,
+    target: str | Place,
+    content: Callable[..., Iterable[bytes]],
+    *sources: str | Place,
 ) -> DataFrame:
     """Write ``content(row, *source trees)`` for each file row and create each folder row, now."""
-    with hadoop.OwnFolder(rows.sparkSession, target, WORK_FOLDER_LABEL) as work:
+    target = hadoop.place(rows.sparkSession, target)
+    with _work_folder(rows, target) as work:
         drafts = f"/{work.name}"
 
-        def store(row: dict, tree: Tree, *source_trees: Tree) -> None:
+        def store(row: dict, tree: Tree, *source_trees: Tree) -> dict | None:
             if row.get("is_folder"):
-                tree.make_folder(row["file_path"])
-            else:
-                chunks = content(row, *source_trees)
-                tree.write(row["file_path"], chunks, drafts, row.get("size_bytes"))
+                return tree.make_folder(row["file_path"])
+            return {"draft": tree.write(row["file_path"], content(row, *source_trees), drafts)}
 
-        return checkpoint(_per_file(rows, store, [target, *sources], drops=["body"]))
+        stored = _per_file(rows, store, [target, *sources], ["draft string"], drops=["body"])
+        return _with_drafts_moved(checkpoint(stored), target).drop("draft")
 
 
-def write_files(rows: DataFrame, target: str) -> DataFrame:
+def write_files(rows: DataFrame, target: str | Place) -> DataFrame:
     """Store each row's ``body`` at its ``file_path`` and return the rows without their bodies."""
     return _store(rows, target, lambda row: [row["body"] or b""])
 
 
-def copy_files(listing: DataFrame, source: str, target: str) -> DataFrame:
+def copy_files(listing: DataFrame, source: str | Place, target: str | Place) -> DataFrame:
     """Stream each listed file from ``source`` to the same path in ``target``; return the rows."""
     return _store(listing, target, lambda row, tree: tree.chunks(row["file_path"]), source)
 
 
-def _write_pieces(place: str, drafts: str, fragments: Iterator[dict]) -> Iterator[dict]:
+def _write_pieces(place: Place, drafts: str, fragments: Iterator[dict]) -> Iterator[dict]:
     """Store one task's sorted fragments in the folder ``drafts``, as one piece per file."""
     tree = Tree(place)
 
@@ -164,11 +209,11 @@ def _write_pieces(place: str, drafts: str, fragments: Iterator[dict]) -> Iterato
 
     for (path, part), run in itertools.groupby(fragments, itemgetter("file_path", "part")):
         piece, totals = f"{drafts}/{uuid.uuid4().hex}.piece", Counter()
-        tree.write(piece, counted(run, totals), drafts)
+        piece = tree.write(piece, counted(run, totals), drafts) or piece
         yield {"file_path": path, "part": part, "piece": piece, **totals}
 
 
-def assemble_files(fragments: DataFrame, order: str, target: str) -> DataFrame:
+def assemble_files(fragments: DataFrame, order: str, target: str | Place) -> DataFrame:
     """Write one file per ``file_path``: the ``body`` of its fragments, sorted by ``order``.
 
     Fragments are sorted by ranges, so many tasks share a large file and each stores its piece of
@@ -180,13 +225,14 @@ def assemble_files(fragments: DataFrame, order: str, target: str) -> DataFrame:
         return itertools.chain.from_iterable(map(tree.chunks, row["pieces"]))
 
     spark = fragments.sparkSession
+    target = hadoop.place(spark, target)
     ranges = (
         fragments.repartitionByRange("file_path", order)
         .sortWithinPartitions("file_path", order)
         .withColumn("part", F.spark_partition_id())
     )
-    with hadoop.OwnFolder(spark, target, WORK_FOLDER_LABEL) as work:
-        write = functools.partial(_write_pieces, hadoop.qualified(spark, target), f"/{work.name}")
+    with _work_folder(fragments, target) as work:
+        write = functools.partial(_write_pieces, target, f"/{work.name}")
         # A file has at most one piece per range, which bounds its list of pieces.
         files = (
             checkpoint(map_rows(ranges, write, _PIECES))

@@ -2,24 +2,55 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
+from collections.abc import Iterable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from lakeferry.functions.paths import folders_overlap
+from lakeferry.sources.connectors import SETTINGS_PATTERN
+from lakeferry.sources.mounts import Mounts
+from lakeferry.sources.storage import Place
+
+
+def _settings(spark: SparkSession):
+    """Hadoop's settings, with those made on the session since it started."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
+def _path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
 
 def _resolve(spark: SparkSession, path: str):
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+    resolved = _path(spark, path)
+    return resolved.getFileSystem(_settings(spark)), resolved
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` with its scheme, as Spark reads it: a bare path lies on the default storage."""
-    storage, resolved = _resolve(spark, path)
+    """``path`` with its scheme, as Spark reads it: a bare path lies on the default storage.
+
+    A path on storage that the session can't open is only tidied, so it can still be compared.
+    """
+    try:
+        storage, resolved = _resolve(spark, path)
+    except Py4JJavaError:
+        return _path(spark, path).toString()
     return storage.makeQualified(resolved).toString()
 
 
+def place(spark: SparkSession, top: str | Place, mounts: Mounts = Mounts()) -> Place:
+    """The tree at the address ``top``, with the ``mounts`` in it and the settings to reach it."""
+    if isinstance(top, Place):
+        return top
+    parts = {part: qualified(spark, folder) for part, folder in mounts.parts(top).items()}
+    if all(folder.startswith("file:") for folder in parts.values()):
+        return Place(parts)
+    return Place(parts, dict(_settings(spark).getValByRegex(SETTINGS_PATTERN)))
+
+
 def folder_of(spark: SparkSession, path: str) -> str:
     """The qualified ``path`` or, if that is a file, its folder."""
     storage, resolved = _resolve(spark, path)
@@ -53,23 +84,60 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in storage.listStatus(resolved)]
 
 
-def overlap(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two folders are the same or one lies inside the other."""
-    return folders_overlap(qualified(spark, first), qualified(spark, second))
+def overlap(spark: SparkSession, first: str | Place, second: str | Place) -> bool:
+    """Whether two trees share storage: a folder of one is, or lies inside, one of the other."""
+    folders = (place(spark, top).parts.values() for top in (first, second))
+    return any(itertools.starmap(folders_overlap, itertools.product(*folders)))
+
+
+def partitions_lie_in(
+    spark: SparkSession, database: str, table: str, columns: Sequence[str], top: str
+) -> bool:
+    """Whether every registered partition of a table is where Spark would put it below ``top``.
+
+    SQL tells a partition's location only one statement at a time, so the catalog is asked itself.
+    """
+    catalyst = spark._jvm.org.apache.spark.sql.catalyst
+    name = catalyst.TableIdentifier(table, spark._jvm.scala.Some(database))
+    catalog = spark._jsparkSession.sessionState().catalog()
+    partitions = catalog.listPartitions(name, spark._jvm.scala.Option.empty()).iterator()
+    usual_path = catalyst.catalog.ExternalCatalogUtils.generatePartitionPath
+    keys, folder = spark._jvm.PythonUtils.toSeq(list(columns)), _path(spark, top)
+    while partitions.hasNext():
+        partition = partitions.next()
+        if _path(spark, partition.location()) != usual_path(partition.spec(), keys, folder):
+            return False
+    return True
+
+
+def move_file(spark: SparkSession, draft: str, final: str) -> None:
+    """Give a finished file its final name, which Spark's connectors can do at any size."""
+    storage, resolved = _resolve(spark, draft)
+    package = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(package.Options.Rename, 1)
+    options[0] = package.Options.Rename.OVERWRITE
+    context = package.FileContext.getFileContext(storage.getUri(), _settings(spark))
+    context.rename(resolved, _path(spark, final), options)
 
 
 class OwnFolder:
-    """A new folder with a random name. Since nobody else has it, it is safe to remove again."""
+    """A new folder with a random name. Since nobody else has it, it is safe to remove again.
+
+    Tasks may make a folder of the same name in each of the folders ``elsewhere``.
+    """
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
+    def __init__(self, spark: SparkSession, parent: str, label: str, elsewhere: Iterable[str] = ()):
         self.name = f"{label}-{uuid.uuid4().hex}"
         self.path = f"{parent.rstrip('/')}/{self.name}"
-        self._storage, self._resolved = _resolve(spark, self.path)
-        self._storage.mkdirs(self._resolved)
+        self._spark = spark
+        self._paths = {self.path, *(f"{other.rstrip('/')}/{self.name}" for other in elsewhere)}
+        make_folder(spark, self.path)
 
     def remove(self) -> None:
         """Delete the folder with all that this run put there."""
-        self._storage.delete(self._resolved, True)
+        for path in self._paths:
+            storage, resolved = _resolve(self._spark, path)
+            storage.delete(resolved, True)
 
     def __enter__(self) -> OwnFolder:
         return self

@@ -14,7 +14,7 @@ from lakeferry.functions.paths import slash_count
 from lakeferry.scratch import checkpoint, totals
 from lakeferry.sources import hadoop
 from lakeferry.sources.datasets import local_frame
-from lakeferry.sources.storage import Tree
+from lakeferry.sources.storage import Place, Tree
 from lakeferry.sources.tasks import describe_error, map_rows, without_errors
 
 LISTING = (
@@ -24,9 +24,11 @@ LISTING = (
 MOST_ENTRIES_PER_TASK = 1_000_000
 FOLDERS_PER_TASK = 100
 FILES_PER_TASK = 100_000
+# What table readers pass over: hidden names other than partition folders, and unfinished uploads.
+_NOT_DATA = r"/\.|/_[^/=]*+(/|\z)|\._COPYING_\z"
 
 
-def _explore(top: str, budget: int, entries: Iterator[dict]) -> Iterator[dict]:
+def _explore(top: Place, budget: int, entries: Iterator[dict]) -> Iterator[dict]:
     """Measure each given file and list each given folder, then those beneath it.
 
     Once ``budget`` entries are found, the task only notes names: such a folder comes back without
@@ -71,8 +73,8 @@ def _explore(top: str, budget: int, entries: Iterator[dict]) -> Iterator[dict]:
         yield from ({"file_path": folder, "is_folder": True} for folder in queue)
 
 
-def _start(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    rows = [{"file_path": folder, "is_folder": True} for folder in folders]
+def _start(spark: SparkSession, paths: Sequence[str], is_folder: bool = True) -> DataFrame:
+    rows = [{"file_path": path, "is_folder": is_folder} for path in paths]
     return local_frame(spark, rows, "file_path string, is_folder boolean")
 
 
@@ -89,15 +91,22 @@ def outermost(roots: Sequence[str]) -> list[str]:
     return [root for root in cleaned if not any(root.startswith(f"{other}/") for other in cleaned)]
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files directly in ``folder``, in the form of :func:`walk` but perhaps without sizes."""
-    work = functools.partial(_explore, hadoop.qualified(spark, folder), 0)
-    entries = without_errors(map_rows(_start(spark, [""]), work, LISTING))
-    return checkpoint(entries).where(~F.col("is_folder"))
+def _visit(entries: DataFrame, top: Place, budget: int) -> DataFrame:
+    return checkpoint(map_rows(entries, functools.partial(_explore, top, budget), LISTING))
+
+
+def list_folder(spark: SparkSession, folder: str | Place) -> DataFrame:
+    """The files directly in ``folder``, in the form of :func:`walk`."""
+    top = hadoop.place(spark, folder)
+    names = without_errors(_visit(_start(spark, [""]), top, 0)).where(~F.col("is_folder"))
+    return _visit(_shared_out(names), top, 0)
 
 
 def walk(
-    spark: SparkSession, top: str, roots: Sequence[str] = ("",), entries_per_task: int = 10_000
+    spark: SparkSession,
+    top: str | Place,
+    roots: Sequence[str] = ("",),
+    entries_per_task: int = 10_000,
 ) -> DataFrame:
     """Every file and folder beneath the ``roots`` of ``top``; an absent root has none.
 
@@ -107,15 +116,14 @@ def walk(
     cluster. So a subtree of any size is shared out, and the number of passes follows the tree's
     size rather than its depth.
     """
-    top = hadoop.qualified(spark, top)
+    top = hadoop.place(spark, top)
     present = list(filter(Tree(top).has_folder, outermost(roots)))
     if not present:
         return local_frame(spark, [], LISTING)
     is_pending = F.isnull("child_count") & F.isnull("size_bytes") & F.isnull("error")
     frontier, passes = _start(spark, present), []
     while True:
-        work = functools.partial(_explore, top, entries_per_task)
-        found = checkpoint(map_rows(frontier, work, LISTING))
+        found = _visit(frontier, top, entries_per_task)
         passes.append(found.where(~is_pending))
         pending = found.where(is_pending).select("file_path", "is_folder")
         if pending.isEmpty():
@@ -131,7 +139,16 @@ def leaves(listing: DataFrame) -> DataFrame:
     return listing.where(~F.col("is_folder") | is_empty | F.col("error").isNotNull())
 
 
-def tree_outline(spark: SparkSession, top: str) -> DataFrame:
+def data_files(spark: SparkSession, location: str) -> DataFrame:
+    """The files that a reader of the table folder or single file ``location`` takes, and errors."""
+    folder = hadoop.folder_of(spark, location)
+    if single := hadoop.qualified(spark, location).removeprefix(folder):
+        return _visit(_start(spark, [single], is_folder=False), hadoop.place(spark, folder), 0)
+    listing = walk(spark, folder).where(~F.col("is_folder") | F.isnotnull("error"))
+    return listing.where(~F.col("file_path").rlike(_NOT_DATA))
+
+
+def tree_outline(spark: SparkSession, top: str | Place) -> DataFrame:
     """Every file and folder of ``top`` with its depth, and its size or number of children."""
     depth = slash_count(F.col("file_path")).alias("depth")
     listing = without_errors(walk(spark, top))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import name_piece
-from lakeferry.sources.files import read_files, spread
+from lakeferry.scratch import checkpoint
+from lakeferry.sources.files import PIECE_BYTES, read_pieces
 from lakeferry.sources.listing import list_folder
 
 # The manifest's columns and their names in a file's header.
@@ -50,27 +51,34 @@ def _fields(line: Column) -> Column:
     return F.transform(fields, unquoted)
 
 
-def parse_manifest_files(files: DataFrame) -> DataFrame:
-    """Turn raw manifest files (``file_path``, ``body``) into entries, each by its own header.
+def _text() -> Column:
+    return F.try_validate_utf8(F.col("body").cast("string"))
 
-    A file that is empty, isn't UTF-8 or lacks a column gives one row with ``header_ok`` false.
-    """
-    text = F.try_validate_utf8(F.col("body").cast("string"))
-    lines = F.split(F.regexp_replace(text, r"\A\uFEFF", ""), r"\r?\n")
-    header = _fields(F.lower(F.get("lines", 0)))
-    located = files.select("file_path", lines.alias("lines")).withColumns(
-        {ours: F.array_position(header, name.lower()).cast("int") for ours, name in HEADER.items()}
+
+def _headers(pieces: DataFrame) -> DataFrame:
+    """Per file, where its header has each column, and whether it is all text and has both."""
+    first_line = F.regexp_extract(_text(), r"(?s)\A\uFEFF?(.*?)(?:\r?\n|\z)", 1)
+    files = pieces.groupBy("file_path").agg(
+        F.max(F.when(F.col("offset") == 0, F.lower(first_line))).alias("header"),
+        F.bool_and(_text().isNotNull()).alias("is_text"),
     )
-    header_ok = F.coalesce(F.least(*HEADER) > 0, F.lit(False))
-    records = F.array_remove(F.slice("lines", 2, F.size("lines")), "")
-    entries = located.select(
-        "file_path",
-        *HEADER,
-        header_ok.alias("header_ok"),
-        F.explode(F.when(header_ok, records).otherwise(F.array(F.lit(None)))).alias("line"),
-    ).withColumn("fields", _fields(F.col("line")))
+    names = _fields(F.col("header"))
+    located = files.withColumns(
+        {ours: F.array_position(names, name.lower()).cast("int") for ours, name in HEADER.items()}
+    )
+    header_ok = F.col("is_text") & (F.least(*HEADER) > 0)
+    return located.select("file_path", *HEADER, header_ok.alias("header_ok"))
+
+
+def _entries(pieces: DataFrame) -> DataFrame:
+    """The entries in pieces that carry the columns of :func:`_headers`."""
+    is_first = F.col("offset") == 0
+    text = F.when(is_first, F.regexp_replace(_text(), r"\A[^\n]*+", "")).otherwise(_text())
+    records = F.array_remove(F.split(text, r"\r?\n"), "")
+    lines = F.when(F.col("header_ok"), records).when(is_first, F.array(F.lit(None)))
+    entries = pieces.select("file_path", *HEADER, "header_ok", F.explode(lines).alias("line"))
     name, target = (F.get("fields", F.col(position) - 1) for position in HEADER)
-    return entries.select(
+    return entries.withColumn("fields", _fields(F.col("line"))).select(
         "file_path",
         name_piece(name, 1).alias("source_database"),
         name_piece(name, 2).alias("source_table"),
@@ -79,9 +87,18 @@ def parse_manifest_files(files: DataFrame) -> DataFrame:
     )
 
 
-def read_manifest_files(spark: SparkSession, top: str, folder: str = "") -> DataFrame:
-    """Read the ``.csv`` files directly in ``folder`` of the tree ``top`` as draft manifests."""
+def read_manifest_files(
+    spark: SparkSession, top: str, folder: str = "", piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """Read the ``.csv`` files directly in ``folder`` of the tree ``top``, each by its own header.
+
+    A file that is empty, isn't UTF-8 or lacks a column gives one row with ``header_ok`` false.
+    Files are read in pieces of about ``piece_bytes``, once to judge them and once for their
+    entries, so many tasks share a large one and no text is shuffled.
+    """
     place = top.rstrip("/") + folder
     listing = list_folder(spark, place).where(F.col("file_path").endswith(".csv"))
-    files = read_files(spread(listing), place)
-    return parse_manifest_files(files.withColumn("file_path", F.concat(F.lit(folder), "file_path")))
+    headers = _headers(read_pieces(listing, place, piece_bytes))
+    files = checkpoint(listing.join(headers, "file_path"))
+    entries = _entries(read_pieces(files, place, piece_bytes))
+    return entries.withColumn("file_path", F.concat(F.lit(folder), "file_path"))

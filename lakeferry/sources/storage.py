@@ -6,21 +6,49 @@ own file names, so a faithful copy of a tree has to open files itself.
 
 from __future__ import annotations
 
-import itertools
 import os
-import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
 
+from lakeferry.functions.paths import nearest_folder
+from lakeferry.sources.connectors import open_folder
+
 CHUNK_BYTES = 8 << 20
-_LINE_PROBE_BYTES = 64 << 10
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_OBJECT_STORES = {"s3", "gcs"}
-_LARGEST_MOVABLE_OBJECT = 5 << 30
+_PROBE_BYTES = 64 << 10
+# Storage on which a task moves an object with one request, which is refused for large objects.
+_LIMITED_MOVES = {"s3"}
+
+
+@dataclass(frozen=True)
+class Place:
+    """A tree as tasks need to know it.
+
+    ``parts`` has the qualified folder of the tree under the empty path, and that of each mount
+    inside it under the mount's path. ``settings`` are the session's for those folders.
+    """
+
+    parts: Mapping[str, str]
+    settings: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def locate(self, path: str = "") -> str:
+        """The qualified address of ``path`` in the tree."""
+        part = nearest_folder(path, self.parts)
+        rest = path.removeprefix(part)
+        return self.parts[part].rstrip("/") + rest if rest else self.parts[part]
+
+    def below(self, folder: str) -> Place:
+        """The tree that begins at ``folder``."""
+        inner = {
+            part.removeprefix(folder): address
+            for part, address in self.parts.items()
+            if part.startswith(f"{folder}/")
+        }
+        return Place({"": self.locate(folder), **inner}, self.settings)
 
 
 class Entry(NamedTuple):
@@ -39,114 +67,131 @@ def _entry(path: str, info: fs.FileInfo) -> Entry:
 
 
 class Tree:
-    """The files below the folder ``top``, addressed by relative paths with a leading slash."""
+    """The files of a ``place``, addressed by relative paths with a leading slash."""
 
-    def __init__(self, top: str):
-        scheme, authority, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", top).groups()
-        if scheme == "file":
-            self.storage, bucket = fs.LocalFileSystem(), ""
-        else:
-            address = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/"
-            self.storage, bucket = fs.FileSystem.from_uri(address)
-        self.base = bucket.rstrip("/") + path.rstrip("/")
+    def __init__(self, place: Place):
+        self._place = place
+        self._opened: dict[str, tuple[fs.FileSystem, str]] = {}
 
-    def _absolute(self, path: str) -> str:
+    def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
         if path[:1] not in ("", "/") or ".." in path.split("/"):
             raise OSError(f"{path!r} isn't a path inside the tree")
-        return self.base + path or "/"
+        part = nearest_folder(path, self._place.parts)
+        if part not in self._opened:
+            self._opened[part] = open_folder(self._place.parts[part], self._place.settings)
+        storage, base = self._opened[part]
+        return storage, base + path.removeprefix(part) or "/"
+
+    def _info(self, path: str) -> fs.FileInfo:
+        storage, absolute = self._locate(path)
+        return storage.get_file_info(absolute)
+
+    def _open(self, path: str) -> pa.NativeFile:
+        storage, absolute = self._locate(path)
+        return storage.open_input_file(absolute)
+
+    def _towards_mounts(self, folder: str) -> set[str]:
+        """The folders directly in ``folder`` that are mounts or lead to one."""
+        inner = filter(None, self._place.below(folder).parts)
+        return {f"{folder}/{part.split('/')[1]}" for part in inner}
 
     def has_folder(self, path: str) -> bool:
         """Whether ``path`` is a folder."""
-        return self.storage.get_file_info(self._absolute(path)).type == fs.FileType.Directory
+        return self._info(path).type == fs.FileType.Directory or bool(self._towards_mounts(path))
+
+    def has_file(self, path: str) -> bool:
+        """Whether ``path`` is a regular file."""
+        return self._info(path).is_file
 
     def entry(self, path: str) -> Entry:
         """The file at ``path`` with its size and time."""
-        info = self.storage.get_file_info(self._absolute(path))
+        info = self._info(path)
         if not info.is_file:
             raise OSError(f"{path!r} is gone or isn't a regular file")
         return _entry(path, info)
 
     def children(self, folder: str) -> Iterator[Entry]:
-        """What lies directly in ``folder``. Links to folders aren't followed.
+        """What lies directly in ``folder``. A mount hides what was there; links aren't followed.
 
         Files have a size and time only where the storage lists them at no extra cost.
         """
-        if self.storage.type_name == "local":
+        mounted = self._towards_mounts(folder)
+        yield from (Entry(path, True) for path in mounted)
+        if not mounted or self._info(folder).type == fs.FileType.Directory:
+            yield from (item for item in self._stored_in(folder) if item.file_path not in mounted)
+
+    def _stored_in(self, folder: str) -> Iterator[Entry]:
+        storage, absolute = self._locate(folder)
+        if storage.type_name == "local":
             # Unlike Arrow's listing, this neither holds a huge folder in memory nor asks per file.
-            with os.scandir(self._absolute(folder)) as found:
+            with os.scandir(absolute) as found:
                 for item in found:
                     yield Entry(f"{folder}/{item.name}", item.is_dir(follow_symlinks=False))
         else:
-            for info in self.storage.get_file_info(fs.FileSelector(self._absolute(folder))):
+            for info in storage.get_file_info(fs.FileSelector(absolute)):
                 yield _entry(f"{folder}/{info.base_name}", info)
 
     def chunks(self, path: str) -> Iterator[bytes]:
         """A file's bytes in pieces of ``CHUNK_BYTES``, never decompressed."""
-        with self.storage.open_input_file(self._absolute(path)) as stream:
+        with self._open(path) as stream:
             size = stream.size()
             for offset in range(0, size, CHUNK_BYTES):
                 yield stream.read(min(CHUNK_BYTES, size - offset))
 
-    def lines(self, path: str, start: int, end: int) -> bytes:
+    def lines(self, path: str, start: int, end: int, ending: bytes = b"\n") -> bytes:
         """The whole lines of a file that begin at an offset from ``start`` up to ``end``."""
-        with self.storage.open_input_file(self._absolute(path)) as stream:
-            first, last = (_next_line_start(stream, offset) for offset in (start, end))
+        with self._open(path) as stream:
+            first, last = (_next_line_start(stream, offset, ending) for offset in (start, end))
             return stream.read_at(last - first, first) if last > first else b""
 
     def make_folder(self, path: str) -> None:
         """Create ``path`` and the folders above it, where absent."""
-        self.storage.create_dir(self._absolute(path))
+        storage, absolute = self._locate(path)
+        storage.create_dir(absolute)
 
-    def write(
-        self, path: str, chunks: Iterable[bytes], work_folder: str, size_bytes: int | None = None
-    ) -> None:
-        """Store a file such that a stop never leaves a part of it at ``path``.
+    def write(self, path: str, chunks: Iterable[bytes], work_folder: str) -> str | None:
+        """Store a file of any size such that a stop never leaves a part of it at ``path``.
 
-        The file is written in ``work_folder`` and then moved. An object store shows an upload only
-        once it is closed, so there two kinds of file go straight to their place: one that is
-        already in memory whole, and one whose ``size_bytes`` are more than the store can move.
+        It is written in ``work_folder``, on the same mount, and moved after its last byte. If the
+        storage doesn't let a task make that move, the path of the finished draft is returned.
         """
-        final, chunks = self._absolute(path), iter(chunks)
-        read_ahead = list(itertools.islice(chunks, 2))
-        direct = self.storage.type_name in _OBJECT_STORES and (
-            len(read_ahead) < 2 or (size_bytes or 0) > _LARGEST_MOVABLE_OBJECT
-        )
-        chunks = itertools.chain(read_ahead, chunks)
-        if direct:
-            _write_and_close(self.storage.open_output_stream(final, compression=None), chunks)
-            return
-        draft = self._absolute(f"{work_folder}/{uuid.uuid4().hex}")
-        stream = self.storage.open_output_stream(draft, compression=None)
+        storage, final = self._locate(path)
+        drafts = nearest_folder(path, self._place.parts) + work_folder
+        if drafts != work_folder:
+            self.make_folder(drafts)
+        draft_path = f"{drafts}/{uuid.uuid4().hex}"
+        _, draft = self._locate(draft_path)
+        stream, is_whole = storage.open_output_stream(draft, compression=None), False
         try:
-            _write_and_close(stream, chunks)
+            with stream:
+                for chunk in chunks:
+                    stream.write(chunk)
+            is_whole = True
             self.make_folder(path.rpartition("/")[0])
-            self.storage.move(draft, final)
+            storage.move(draft, final)
         except OSError:
-            self.storage.delete_file(draft)
+            if is_whole and storage.type_name in _LIMITED_MOVES:
+                return draft_path
+            storage.delete_file(draft)
             raise
+        return None
 
 
-def _write_and_close(stream: pa.NativeFile, chunks: Iterable[bytes]) -> None:
-    with stream:
-        for chunk in chunks:
-            stream.write(chunk)
-
-
-def _next_line_start(stream: pa.NativeFile, offset: int) -> int:
+def _next_line_start(stream: pa.NativeFile, offset: int, ending: bytes) -> int:
     """The first offset from ``offset`` on at which a line begins, or else the file's size."""
     if offset == 0:
         return 0
-    for position in range(offset - 1, stream.size(), _LINE_PROBE_BYTES):
-        newline = stream.read_at(_LINE_PROBE_BYTES, position).find(b"\n")
-        if newline >= 0:
-            return position + newline + 1
+    for position in range(max(offset - len(ending), 0), stream.size(), _PROBE_BYTES):
+        found = stream.read_at(_PROBE_BYTES + len(ending), position).find(ending)
+        if found >= 0:
+            return position + found + len(ending)
     return stream.size()
 
 
-def is_reachable(top: str) -> bool:
-    """Whether Arrow knows the storage of the folder ``top`` and has access to it."""
+def is_reachable(place: Place) -> bool:
+    """Whether Arrow knows the storage of ``place`` and has access to it."""
     try:
-        Tree(top).has_folder("")
-    except (OSError, pa.ArrowException):
+        Tree(place).has_folder("")
+    except (OSError, ValueError, pa.ArrowException):
         return False
     return True

@@ -6,11 +6,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from lakeferry.functions import providers
 from lakeferry.functions.ddl import sql_string
 from lakeferry.functions.names import sql_name
+from lakeferry.sources import hadoop
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,25 @@ class Layout:
     buckets: Buckets | None = None
 
 
+@dataclass(frozen=True)
+class RegisteredPartitions:
+    """The partitions of a table whose catalog, and not its folder, says which there are."""
+
+    spark: SparkSession
+    database: str
+    table: str
+    columns: tuple[str, ...]
+
+    def folders(self) -> DataFrame:
+        """The ``folder``, below the table's, that each partition's values name."""
+        names = self.spark.sql(f"SHOW PARTITIONS {sql_name(self.database, self.table)}")
+        return names.select(F.concat(F.lit("/"), "partition").alias("folder"))
+
+    def lie_in(self, top: str) -> bool:
+        """Whether all are kept in those folders of ``top``. A catalog may keep them anywhere."""
+        return hadoop.partitions_lie_in(self.spark, self.database, self.table, self.columns, top)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """The ``rows`` that lie at ``location`` in ``layout``."""
@@ -39,6 +60,7 @@ class StoredTable:
     rows: DataFrame
     location: str
     layout: Layout = field(default_factory=Layout)
+    partitions: RegisteredPartitions | None = None
 
 
 def read_table(
@@ -65,9 +87,14 @@ def _column_list(names: tuple[str, ...]) -> str:
     return f"({', '.join(map(sql_name, names))})"
 
 
+def _type_text(kind: DataType) -> str:
+    """A type as SQL writes it, with the names of nested fields quoted."""
+    return StructType().add("column", kind).toNullable().toDDL().removeprefix("column ")
+
+
 def table_definition(database: str, table: str, schema: StructType, layout: Layout) -> str:
     """The ``CREATE TABLE`` statement for a table that no catalog has printed."""
-    columns = ",\n".join(f"  {sql_name(f.name)} {f.dataType.simpleString()}" for f in schema)
+    columns = ",\n".join(f"  {sql_name(f.name)} {_type_text(f.dataType)}" for f in schema)
     lines = [f"CREATE TABLE {sql_name(database, table)} (\n{columns})", f"USING {layout.format}"]
     if layout.options:
         pairs = (f"  {sql_string(key)} = {sql_string(v)}" for key, v in layout.options.items())

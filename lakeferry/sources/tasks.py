@@ -62,3 +62,9 @@ def without_errors(report: DataFrame) -> DataFrame:
 def first_failure(report: DataFrame) -> str | None:
     """The path and error of one file that failed, if any did."""
     return report.agg(F.min(F.concat("file_path", F.lit(": "), "error"))).first()[0]
+
+
+def require_success(report: DataFrame) -> None:
+    """Raise if any file of ``report`` failed."""
+    if failure := first_failure(report):
+        raise OSError(f"couldn't copy {failure}")

@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeferry.operators.trees import STAGING_FOLDER, WORKSPACE_ROOTS, files_below
+from lakeferry.jobs.trees import require_apart, require_folder
+from lakeferry.operators.table_files import STREAM_LOG
+from lakeferry.operators.trees import STAGING_FOLDER, WORKSPACE_ROOTS
+from lakeferry.scratch import checkpoint
 from lakeferry.sources import hadoop
-from lakeferry.sources.files import write_files
-from lakeferry.sources.tasks import first_failure
-from lakeferry.streaming.run import start
+from lakeferry.sources.files import copy_files, existing_files, spread
+from lakeferry.sources.listing import outermost, walk
+from lakeferry.sources.mounts import Mounts
+from lakeferry.sources.tasks import first_failure, require_success
+from lakeferry.streaming.run import folder_stream, interval_seconds, start
+
+logger = logging.getLogger(__name__)
+
+ARRIVALS = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
 
 
 def follow_table(
@@ -27,28 +39,55 @@ def follow_table(
     are never read. Nothing is shuffled, and so a crowded partition is written by many tasks.
     """
     spark = rows.sparkSession
-    if not (hadoop.is_empty(spark, target) or hadoop.exists(spark, f"{target}/_spark_metadata")):
+    if not (hadoop.is_empty(spark, target) or hadoop.exists(spark, f"{target}/{STREAM_LOG}")):
         raise ValueError(f"{target} holds a copy that no stream wrote; its rows would be doubled")
     sink = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", target)
     return start(sink, progress, interval)
 
 
+def _note_arrivals(listing: DataFrame, queue: str) -> None:
+    """Append to the folder ``queue`` the listed files that it lacks with this size and time."""
+    spark = listing.sparkSession
+    if failure := first_failure(listing):
+        logger.warning("can't follow %s", failure)
+    hadoop.make_folder(spark, queue)
+    known = spark.read.schema(ARRIVALS).parquet(queue)
+    files = listing.where(~F.col("is_folder") & F.isnull("error")).select(known.columns)
+    new = checkpoint(files.subtract(known))
+    if not new.isEmpty():
+        new.write.mode("append").parquet(queue)
+
+
 def follow_files(
-    files: DataFrame,
+    spark: SparkSession,
+    source: str,
     staging: str,
     progress: str,
     roots: Sequence[str] = WORKSPACE_ROOTS,
     interval: str | None = None,
-) -> StreamingQuery:
-    """Write each arriving file (``file_path``, ``is_folder``, ``body``) to the staging place.
+    mounts: Mounts = Mounts(),
+) -> None:
+    """Copy each file that appears or changes below the ``roots`` to the staging place.
 
-    A file that can't be written fails its batch, which a restart then writes again.
+    Every ``interval``, or once without one, a walk of the tree queues the paths of such files in
+    ``progress``, and a stream copies what is queued. Hidden, empty and large files are like any
+    other. One that is gone again is passed over; one that can't be written fails its batch, which
+    a restart then copies again.
     """
-    target = staging.rstrip("/") + STAGING_FOLDER
+    top, roots = require_folder(spark, source, mounts), outermost(roots)
+    target = hadoop.place(spark, staging.rstrip("/") + STAGING_FOLDER, mounts)
+    require_apart(spark, top, target, roots)
+    queue, pause = f"{progress}/arrivals", interval and interval_seconds(spark, interval)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if failure := first_failure(write_files(batch, target)):
-            raise OSError(f"batch {batch_id} couldn't write {failure}")
+    def copy_batch(batch: DataFrame, batch_id: int) -> None:
+        files = batch.groupBy("file_path").agg(F.max("size_bytes").alias("size_bytes"))
+        report = copy_files(spread(files), top, target)
+        require_success(existing_files(report.where(F.isnotnull("error")), top))
 
-    wanted = files_below(files, roots).select("file_path", "body")
-    return start(wanted.writeStream.foreachBatch(write_batch), progress, interval)
+    while True:
+        _note_arrivals(walk(spark, top, roots), queue)
+        writer = folder_stream(spark, queue, ARRIVALS).writeStream.foreachBatch(copy_batch)
+        start(writer, f"{progress}/copies", None).awaitTermination()
+        if not interval:
+            return
+        time.sleep(pause)

@@ -1,4 +1,4 @@
-"""Reading a folder, table, tree or log as a stream, and starting a stream with saved progress."""
+"""Reading a folder, table or log as a stream, and starting a stream with saved progress."""
 
 from __future__ import annotations
 
@@ -11,14 +11,10 @@ from pyspark.sql.types import StructType
 
 from lakeferry import schemas
 from lakeferry.functions import providers
-from lakeferry.functions.paths import path_below
-from lakeferry.sources import hadoop
 from lakeferry.sources.tables import StoredTable
 from lakeferry.sources.tracking_log import TrackingLog
 from lakeferry.streaming.store import KeyedTable
 
-LARGEST_STREAMED_FILE = 128 << 20
-
 
 def folder_stream(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
@@ -39,26 +35,17 @@ def table_stream(source: StoredTable) -> DataFrame:
     return reader.load(source.location)
 
 
-def tree_stream(spark: SparkSession, top: str) -> DataFrame:
-    """The files that are in the tree ``top`` or appear there, with their bytes.
-
-    Hidden, empty, changed and very large files aren't among them, and are left to a last export.
-    """
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("recursiveFileLookup", "true")
-        .load(top)
-    )
-    file_path = path_below(F.col("path"), F.lit(hadoop.qualified(spark, top).rstrip("/")))
-    return files.where(F.col("length") <= LARGEST_STREAMED_FILE).select(
-        file_path.alias("file_path"), F.lit(False).alias("is_folder"), files.content.alias("body")
-    )
+def log_stream(log: TrackingLog) -> DataFrame:
+    """Every record once, as it is first stored, however many merges carry it over."""
+    schema = f"{schemas.TRACKING_LOG}, {schemas.IS_CARRIED} boolean"
+    stored = folder_stream(log.catalog.spark, log.all_folders(), schema)
+    return stored.where(~F.col(schemas.IS_CARRIED).eqNullSafe(True)).drop(schemas.IS_CARRIED)
 
 
-def log_stream(log: TrackingLog) -> DataFrame:
-    """Every record as it is stored. One that a merge carries over arrives once more."""
-    return folder_stream(log.catalog.spark, log.all_folders(), schemas.TRACKING_LOG)
+def interval_seconds(spark: SparkSession, interval: str) -> float:
+    """The length of an interval such as ``"5 minutes"``."""
+    end = F.timestamp_seconds(F.lit(0)) + F.lit(interval).cast("interval")
+    return spark.range(1).select(F.unix_millis(end)).first()[0] / 1000
 
 
 def start(writer: DataStreamWriter, progress: str, interval: str | None) -> StreamingQuery:

@@ -30,10 +30,14 @@ def test_plan_migrate_bootstrap_and_report(spark, run, tmp_path):
     assert run("bootstrap", *place, new) == (0, "1 bootstrapped_on_dest, 1 unmigrated\n")
     assert spark.table(f"{new}shop.orders").count() == 5
 
+    assert run("bootstrap", *place, new)[0] == 0
     views = tmp_path / "views"
     assert run("follow-log", views, "--progress", tmp_path / "progress", *place, old)[0] == 0
-    states = tuples(table_state(spark, f"{views}/table_state").read(), "table_name", "status")
-    assert states == [("gone", "unmigrated"), ("orders", "bootstrapped_on_dest")]
+    states = table_state(spark, f"{views}/table_state").read()
+    assert tuples(states, "table_name", "status", "record_count") == [
+        ("gone", "unmigrated", 1),
+        ("orders", "bootstrapped_on_dest", 2),
+    ]
 
     stock = tmp_path / "inventory"
     sources = "--manifest", manifest, "--database", "shop", "--storage", f"file:{tmp_path}/shop"
@@ -78,11 +82,13 @@ def test_folders_and_dumps(run, tmp_path):
     assert run("export-files", tmp_path / "mistyped", tmp_path / "bucket")[0] == 2
 
 
-def test_an_export_finishes_what_following_the_files_began(run, tmp_path):
-    files = {"/apps/a b%/c": b"c", "/apps/.hidden": b"h"}
+def test_following_the_files_leaves_nothing_for_the_last_export(run, tmp_path):
+    files = {"/apps/a b%/c": b"c", "/apps/.env": b"h", "/apps/__init__.py": b""}
     source, staging = make_tree(tmp_path / "old", {**files, "/other": b"o"}), tmp_path / "bucket"
-    assert run("follow-files", source, staging, "--progress", tmp_path / "progress")[0] == 0
-    assert run("export-files", source, staging, "--root", "/apps") == (0, "1 added, 1 kept\n")
+    mounts = "--mount-point", f"dbfs:/={source}", "--mount-point", f"/mnt/stage={staging}"
+    trees = "dbfs:/", "/mnt/stage", "--root", "/apps", *mounts
+    assert run("follow-files", *trees, "--progress", tmp_path / "progress")[0] == 0
+    assert run("export-files", *trees) == (0, "3 kept\n")
     assert read_tree(staging / "dbfs_migration") == files
 
 

@@ -67,10 +67,10 @@ def test_string_literals_parse_back_to_their_values(spark):
         assert list(spark.sql("SELECT " + ", ".join(literals)).first()) == values
 
 
-def test_names_are_quoted_alike_in_columns_and_statements(spark):
-    names = ["plain_1", "2023", "a-b", "a`b", "größe", "line\n"]
-    assert apply(spark, quoted, *names) == [sql_name(name) for name in names]
-    assert sql_name("d", "a`b") == "d.`a``b`"
+def test_names_are_quoted_where_needed_in_scripts_and_always_in_statements(spark):
+    plain, odd = ["plain_1", "2023"], ["a-b", "a`b", "größe", "line\n"]
+    assert apply(spark, quoted, *plain, *odd) == [*plain, *map(sql_name, odd)]
+    assert sql_name("2023", "a`b") == "`2023`.`a``b`"
 
 
 @pytest.mark.parametrize("name", ["", "a b", "a.b", "a-b", "ä", "a\n", "a;drop"])

@@ -1,6 +1,5 @@
 """Walking, copying and rewriting file trees."""
 
-import contextlib
 import gzip
 import hashlib
 import os
@@ -8,11 +7,13 @@ import os
 import pytest
 from pyarrow import fs
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from lakeferry import schemas
 from lakeferry.jobs.dumps import PIECE_BYTES, export_dumps, rewrite_dump_tree
 from lakeferry.jobs.trees import copy_trees, export_trees, import_trees
 from lakeferry.sources import storage
+from lakeferry.sources.files import spread
 from lakeferry.sources.listing import tree_outline, walk
 from tests.support import frame, make_tree, read_tree, tuples
 
@@ -140,11 +141,12 @@ def interrupted(chunks):
 @pytest.fixture(params=["local", "object store"])
 def tree(request, tmp_path, monkeypatch):
     """A tree in ``tmp_path / "top"`` with one file and a work folder."""
-    tree = storage.Tree("file:" + make_tree(tmp_path / "top", {"/file": b"old", "/work": None}))
+    top = make_tree(tmp_path / "top", {"/file": b"old", "/work": None})
     if request.param == "object store":
-        monkeypatch.setattr(storage, "_OBJECT_STORES", {"subtree"})
-        tree.storage, tree.base = fs.SubTreeFileSystem(str(tmp_path), tree.storage), "top"
-    return tree
+        bucket = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+        monkeypatch.setattr(storage, "_LIMITED_MOVES", {"subtree"})
+        monkeypatch.setattr(storage, "open_folder", lambda address, settings: (bucket, "top"))
+    return storage.Tree(storage.Place({"": f"file:{top}"}))
 
 
 @pytest.mark.parametrize("chunks", [0, 1, 3])
@@ -157,25 +159,53 @@ def test_an_interrupted_write_leaves_the_old_file(tree, tmp_path, chunks):
     assert read_tree(tmp_path) == {"/top/file": b"old", "/top/work": None}
 
 
-def test_only_an_object_store_takes_small_and_huge_files_without_a_draft(tree):
-    is_local = tree.storage.type_name == "local"
-    tree.write("/medium", [b"a", b"b"], "/work")
-    for path, chunks, size_bytes in (("/small", [b"a"], None), ("/huge", [b"a", b"bc"], 1 << 40)):
-        with pytest.raises(FileNotFoundError) if is_local else contextlib.nullcontext():
-            tree.write(path, chunks, "/absent", size_bytes)
-    files = [entry.file_path for entry in tree.children("") if not entry.is_folder]
-    sizes = {path: tree.entry(path).size_bytes for path in files}
-    direct = {} if is_local else {"/small": 1, "/huge": 3}
-    assert sizes == {"/file": 3, "/medium": 2, **direct}
+@pytest.mark.parametrize("chunks", [0, 1, 3])
+def test_no_file_of_any_size_has_its_name_before_its_last_byte(tree, chunks):
+    def watched():
+        yield from [b"part"] * chunks
+        assert not tree.has_file("/new")
+
+    tree.write("/new", watched(), "/work")
+    assert b"".join(tree.chunks("/new")) == b"part" * chunks
+
+
+def test_a_draft_that_its_task_may_not_move_is_moved_by_the_session(spark, tmp_path, monkeypatch):
+    def without_moves(address, settings):
+        class Refusing(fs.LocalFileSystem):
+            def move(self, *paths):
+                raise OSError("the object is too large")
+
+        return Refusing(), address.removeprefix("file:")
+
+    monkeypatch.setattr(storage, "_LIMITED_MOVES", {"local"})
+    monkeypatch.setattr(storage, "open_folder", without_moves)
+    files = {"/a/new": b"new", "/changed": b"after"}
+    source, target = make_tree(tmp_path / "s", files), make_tree(tmp_path / "t", {"/changed": b""})
+    assert tuples(copy_trees(spark, source, target), "outcome") == [("added",), ("replaced",)]
+    assert read_tree(target) == files
+
+
+def test_a_few_huge_files_leave_tasks_with_similar_bytes(spark):
+    size = F.when(F.col("id") % 64 == 0, (10 + F.col("id") / 64) * 2**30).otherwise(F.col("id"))
+    listing = spark.range(1024).select(
+        F.col("id").cast("string").alias("file_path"), size.cast("long").alias("size_bytes")
+    )
+    loads = spread(listing, 4).groupBy(F.spark_partition_id()).agg(
+        F.sum("size_bytes"), F.count("*")
+    )
+    _, sizes, counts = zip(*loads.collect())
+    assert len(sizes) == 4 and sum(counts) == 1024
+    assert max(sizes) < 1.01 * min(sizes) and max(counts) < 1.5 * min(counts)
 
 
+@pytest.mark.parametrize("ending", [b"\n", b"\r\n"])
 @pytest.mark.parametrize("step", [1, 2, 5, 100])
-def test_ranges_of_lines_add_up_to_the_file(tree, step):
+def test_ranges_of_lines_add_up_to_the_file(tree, step, ending):
     text = b"\n\nab\r\nc\n" + b"long" * 9 + b"\nend"
     tree.write("/file", [text], "/work")
-    pieces = [tree.lines("/file", start, start + step) for start in range(0, len(text) + 1, step)]
+    pieces = [tree.lines("/file", at, at + step, ending) for at in range(0, len(text) + 1, step)]
     assert b"".join(pieces) == text
-    assert all(piece.endswith((b"\n", b"end")) for piece in pieces if piece)
+    assert all(piece.endswith((ending, b"end")) for piece in pieces if piece)
 
 
 @pytest.mark.parametrize("piece_bytes", [7, PIECE_BYTES])

@@ -3,8 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from lakeferry.operators import graph
+from lakeferry.operators import graph, skew
 from tests.support import frame, tuples
 
 
@@ -45,6 +46,16 @@ def test_reachable_ends(spark, edges, every):
     assert tuples(found) == sorted(expected, key=repr)
 
 
+def test_several_tasks_share_the_readers_of_a_hub(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BLOCK_ROWS", 10)
+    schema = "src int, dst int, is_new boolean"
+    steps = frame(spark, schema, *((reader, 0, reader > 100) for reader in range(1, 301)))
+    ends = frame(spark, schema, *((0, -base, base > 20) for base in range(1, 51)))
+    loads = dict(graph._taken_over(steps, ends).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(loads.values()) == 300 * 50 - 100 * 20
+    assert max(loads.values()) < sum(loads.values()) / 3
+
+
 def test_depths_leave_out_what_leads_to_a_cycle(spark, edges):
     nodes = {node for edge in edges for node in edge} | {-1}
     below = {node: [dst for src, dst in edges if src == node] for node in nodes}

@@ -2,6 +2,7 @@
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from lakeferry import schemas
 from lakeferry.sources.manifest import read_manifest, read_manifest_files, write_manifest
@@ -38,7 +39,8 @@ def test_parts_with_swapped_columns_are_never_mixed_up(spark, tmp_path):
         read_manifest(spark, make_tree(tmp_path, parts)).collect()
 
 
-def test_draft_manifests_are_each_read_by_their_own_header(spark, tmp_path):
+@pytest.mark.parametrize("piece_bytes", [5, 1000])
+def test_draft_manifests_are_each_read_by_their_own_header(spark, tmp_path, piece_bytes):
     # The broken files are made up for the test.
     drafts = {
         "/m/a.csv": (
@@ -63,5 +65,14 @@ def test_draft_manifests_are_each_read_by_their_own_header(spark, tmp_path):
         ("/m/_b: ü.csv", None, None, 'a"b', True),
         *[(f"/m/{name}.csv", None, None, None, False) for name in broken],
     ]
-    found = read_manifest_files(spark, make_tree(tmp_path, drafts), "/m")
+    found = read_manifest_files(spark, make_tree(tmp_path, drafts), "/m", piece_bytes)
     assert tuples(found) == sorted(expected, key=repr)
+
+
+def test_several_tasks_share_one_large_manifest(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lines = b"newLocation,name\n" + b"".join(b"/%d,d.t%d\n" % (n, n) for n in range(5000))
+    found = read_manifest_files(spark, make_tree(tmp_path, {"/m.csv": lines}), piece_bytes=2000)
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(int(row.source_table[1:]) for row in rows) == list(range(5000))
+    assert len({row.task for row in rows}) > 1

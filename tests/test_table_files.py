@@ -4,9 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from lakeferry.operators import table_files
 from lakeferry.operators.table_files import transfer_table
-from lakeferry.sources.storage import is_reachable
+from lakeferry.sources.storage import Place, is_reachable
 from lakeferry.sources.tables import Layout, read_table
 from tests.support import frame, make_tree, read_tree, tuples
 
@@ -79,25 +78,50 @@ def test_a_target_with_other_files_is_replaced_whole(table, transfer, tmp_path):
     assert transfer() == "rows"
 
 
-def test_a_file_too_large_for_one_task_is_rewritten(table, transfer, monkeypatch):
-    monkeypatch.setattr(table_files, "LARGEST_FILE_BYTES", 10)
-    assert transfer() == "rows"
+def test_a_copy_by_files_decodes_no_row(spark, catalog, table, tmp_path):
+    # The damage is made up for the test; any scan of the table would fail on it.
+    for file in (tmp_path / "old +%").rglob("*.parquet"):
+        file.write_bytes(b"not Parquet")
+    source = catalog.stored_table("d", "t", catalog.describe("d", "t"))
+    assert transfer_table(source, str(tmp_path / "new")) == "files"
+    assert list(read_tree(tmp_path / "new").values()) == [b"not Parquet"] * len(CODES)
 
 
-def test_a_failed_file_copy_is_made_good_by_a_rewrite(table, transfer, monkeypatch):
-    monkeypatch.setattr(table_files, "first_failure", lambda report: "/part-0: denied")
-    assert transfer() == "rows"
+def test_a_failed_file_is_an_error_and_costs_no_earlier_copy(table, transfer, tmp_path):
+    transfer()
+    earlier = read_tree(tmp_path / "new")
+    (tmp_path / "old +%/code=01/odd=false/lost.parquet").symlink_to("nowhere")
+    with pytest.raises(OSError, match="lost.parquet"):
+        transfer()
+    assert read_tree(tmp_path / "new") == earlier
+
+
+def test_a_table_that_a_stream_wrote_leaves_its_uncommitted_files_behind(spark, tmp_path):
+    inbox, source, target = (str(tmp_path / name) for name in ("inbox", "old", "new"))
+    spark.range(3).write.parquet(inbox)
+    sink = spark.readStream.schema("id long").parquet(inbox).writeStream.trigger(availableNow=True)
+    sink.start(source, "parquet", checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    # The torn file is made up for the test.
+    make_tree(tmp_path / "old", {"/uncommitted.parquet": b"PAR1 torn"})
+    assert transfer_table(read_table(spark, source), target) == "rows"
+    assert spark.read.parquet(target).count() == 3
 
 
-def test_an_empty_table_keeps_its_schema(spark, tmp_path):
-    source, target = str(tmp_path / "old"), str(tmp_path / "new")
-    frame(spark, "n int").write.parquet(source)
-    assert transfer_table(read_table(spark, source), target) == "rows"
+@pytest.mark.parametrize("method", ["files", "rows"])
+def test_an_empty_table_keeps_its_schema(spark, tmp_path, method):
+    source, target = make_tree(tmp_path / "old", {}), str(tmp_path / "new")
+    rows = frame(spark, "n int")
+    if method == "files":
+        rows.write.mode("append").parquet(source)
+    assert transfer_table(read_table(spark, source, schema=rows.schema), target) == method
     assert spark.read.parquet(target).columns == ["n"]
 
 
 def test_csv_text_that_could_not_be_written_back_survives(spark, tmp_path):
-    files = {"/a.csv": b"n;note\n007;NA\nnot a number;x\n"}
+    files = {
+        "/a.csv": b"n;note\n007;NA\nnot a number;x\n",
+        "/large.csv": b"007.50;n/a\n" * 2_000_000,
+    }
     layout = Layout("csv", {"header": "true", "sep": ";"})
     schema = frame(spark, "n int, note string").schema
     source = read_table(spark, make_tree(tmp_path / "old", files), layout, schema)
@@ -113,5 +137,5 @@ def test_a_table_that_is_one_file_is_copied_into_the_target_folder(spark, tmp_pa
 
 
 def test_storage_of_an_unknown_kind_is_not_reachable(tmp_path):
-    assert is_reachable(f"file:{tmp_path}/absent")
-    assert not is_reachable("unknown://bucket/table")
+    assert is_reachable(Place({"": f"file:{tmp_path}/absent"}))
+    assert not is_reachable(Place({"": "unknown://bucket/table"}))

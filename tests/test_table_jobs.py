@@ -1,19 +1,20 @@
 """Migrating, cloning and bootstrapping tables in real catalogs."""
 
+import contextlib
 import os
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from lakeferry import schemas
 from lakeferry.functions import providers
 from lakeferry.jobs import audit, bootstrap, clone, migrate
-from lakeferry.jobs.inventory import describe_catalog
 from lakeferry.jobs.migrate import CopyRules
-from lakeferry.jobs.register import relocate_table, run_scripts
+from lakeferry.jobs.register import move_table, relocate_table, run_scripts
 from lakeferry.jobs.workspace import WorkspaceMove, migrate_workspace
-from lakeferry.sources.catalog import MOUNTED_BUCKETS, Catalog, Mounts
+from lakeferry.sources.catalog import Catalog
+from lakeferry.sources.mounts import MOUNTED_BUCKETS, Mounts
 from lakeferry.sources.tables import StoredTable
 from lakeferry.sources.tracking_log import TrackingLog
 from tests.support import frame, make_tree, read_tree, tuples
@@ -24,6 +25,7 @@ TABLES = {
     "parted": "USING org.apache.spark.sql.parquet PARTITIONED BY (Provider)",
     "2024_text": r"USING CSV OPTIONS (header 'true', sep ';', escape '\\', nullValue '\\N', "
     "ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')",
+    "2023": "USING parquet TBLPROPERTIES ('k' = 'v')",
     "bucketed": "USING parquet CLUSTERED BY (id) SORTED BY (Type) INTO 3 BUCKETS",
 }
 ROWS = [(1, " a;b ", "01"), (2, "", None), (2, "", None), (3, None, "x=y/50%")]
@@ -72,9 +74,9 @@ def test_tables_arrive_with_their_rows_and_metadata(source, destination, rewrite
     entries = [f"Shop.{table} ,s3a://new/it's $1 {table}/" for table in TABLES]
     rules = CopyRules(rewrite=rewrite, verify=True)
     summary = migrate.migrate_tables(source, manifest(source, *entries), *LOG, rules=rules)
-    assert str(summary) == "migrated 4 out of 4 tables"
+    assert str(summary) == "migrated 5 out of 5 tables"
     records = bootstrap.bootstrap_tables(destination, *LOG)
-    assert tuples(records, "status", "reason") == [("bootstrapped_on_dest", "success")] * 4
+    assert tuples(records, "status", "reason") == [("bootstrapped_on_dest", "success")] * 5
     for table in TABLES:
         sides = [catalog.table("shop", table) for catalog in (source, destination)]
         assert tuples(sides[0]) == tuples(sides[1]) == ROWS
@@ -151,7 +153,7 @@ def test_every_entry_gets_a_record_and_harmful_ones_are_refused(spark, source):
         create(source, table)
     create(source, "other", "USING json")
     spark.sql(f"CREATE VIEW {source.name('shop', 'seen')} AS SELECT 1 AS id")
-    own_folder = f"/warehouse/{source.name('shop')}.db/onto_itself/moved"
+    own_folder = f"/warehouse/{source.database_prefix}shop.db/onto_itself/moved"
     expected = {
         "good": "success",
         "other": "unknown provider",
@@ -178,17 +180,48 @@ def test_every_entry_gets_a_record_and_harmful_ones_are_refused(spark, source):
         assert (script is not None) == (complaint == "success")
 
 
-def test_an_inventory_protects_tables_that_the_manifest_does_not_name(spark, source, tmp_path):
+@pytest.mark.parametrize("target", ["s3a://old/near/by", "/mnt/old/near/by/x/", "s3a://old/near"])
+def test_a_table_that_the_manifest_does_not_name_is_never_overwritten(source, tmp_path, target):
     create(source, "mover")
-    create(source, "bystander")
-    unmounted = Catalog(spark, database_prefix=source.database_prefix)
-    target = source.describe("shop", "bystander").detail("Location")
-    _, lines = describe_catalog(unmounted)
-    log = "shop", "log", str(tmp_path / "log")
-    path = manifest(source, f"shop.mover,{target}")
-    migrate.migrate_tables(unmounted, path, *log, source_lines=lines)
-    reasons = tuples(source.table("shop", "log"), "reason")
-    assert reasons == [("the target overlaps a source table",)]
+    create(source, "neighbour")
+    create(source, "bystander", f"USING json LOCATION '{tmp_path}/mnt/old/near/by'", "other")
+    path = manifest(source, f"shop.mover,{target}", "shop.neighbour,s3a://old/nearby")
+    migrate.migrate_tables(source, path, *LOG)
+    assert logged(source, "reason") == [
+        ("mover", "the target overlaps the source table other.bystander"),
+        ("neighbour", "success"),
+    ]
+    assert tuples(source.table("other", "bystander")) == ROWS
+
+
+def test_a_second_copy_from_a_damaged_source_leaves_the_first_whole(source, tmp_path):
+    create(source, "t", f"USING parquet LOCATION '{tmp_path}/old'")
+    migrate.migrate_tables(source, manifest(source, "t"), *LOG)
+    # The torn file is made up for the test.
+    make_tree(tmp_path / "old", {"/torn.parquet": b"PAR1 torn"})
+    source.spark.catalog.refreshTable(source.name("shop", "t"))
+    again = {"rules": CopyRules(rewrite=True), "resume": False}
+    assert migrate.migrate_tables(source, manifest(source, "t"), *LOG, **again).migrated == 0
+    assert tuples(migrate.read_copy(source, "shop", "t", "s3a://new/t")) == ROWS
+
+
+@pytest.mark.parametrize("mishap", [OSError, KeyboardInterrupt])
+def test_a_wiped_target_is_copied_again_and_never_declared_arrived(
+    source, destination, monkeypatch, mishap
+):
+    def wipe(table, target):
+        table.rows.limit(0).write.mode("overwrite").parquet(target)
+        raise mishap("stopped midway")
+
+    create(source, "t")
+    migrate.migrate_tables(source, manifest(source, "t"), *LOG)
+    with monkeypatch.context() as second_run, contextlib.suppress(KeyboardInterrupt):
+        second_run.setattr(migrate, "transfer_table", wipe)
+        migrate.migrate_tables(source, manifest(source, "t"), *LOG, resume=False)
+    assert tuples(bootstrap.bootstrap_tables(destination, *LOG), "status_code") == [(-1,)]
+    assert migrate.migrate_tables(source, manifest(source, "t"), *LOG).migrated == 1
+    assert tuples(bootstrap.bootstrap_tables(destination, *LOG), "status_code") == [(3,)]
+    assert tuples(destination.table("shop", "t")) == ROWS
 
 
 def test_overwriting_can_be_forbidden(source, tmp_path):
@@ -320,6 +353,30 @@ def test_a_relocated_table_shows_all_its_partitions(spark, destination):
     assert spark.sql(f"SHOW PARTITIONS {destination.name('d', 't')}").count() == 3
 
 
+def test_a_relocated_table_may_have_nested_names_that_need_quotes(spark, destination):
+    rows = spark.sql("SELECT 1 AS `2023`, array(named_struct('unit price', 2, '7', 3)) AS `a b`")
+    moved = relocate_table(StoredTable(rows, "/old"), destination, "1", "1e3", "s3a://new/t")
+    assert (moved.dtypes, tuples(moved)) == (rows.dtypes, tuples(rows))
+
+
+def test_a_moved_table_keeps_its_buckets_and_a_misplaced_row_is_noticed(source, destination):
+    create(source, "t", TABLES["bucketed"])
+    move_table(source, destination, "shop", "t", "/moved")
+    totals = audit.bucket_totals(destination, "shop", "t", "id")
+    assert set(map(repr, tuples(totals, "bucket_count", "bucket_columns", "sort_columns"))) == {
+        "(3, ['id'], ['Type'])"
+    }
+    assert tuple(totals.groupBy().sum("row_count", "key_count", "amount_sum").first()) == (4, 3, 8)
+    assert tuples(destination.table("shop", "t").where("id = 2")) == ROWS[1:3]
+
+    # The misplaced rows are made up for the test.
+    file = next(Path(source.mounts.resolve("/moved")).glob("*.parquet"))
+    make_tree(file.parent, {f"/part_0000{n}.c000.parquet": file.read_bytes() for n in range(3)})
+    source.spark.catalog.refreshTable(destination.name("shop", "t"))
+    with pytest.raises(SparkRuntimeException, match="another bucket"):
+        audit.bucket_totals(destination, "shop", "t", "id").collect()
+
+
 def clone_all(catalog, *names):
     keys = [name.split(".") for name in names]
     tables = frame(catalog.spark, "db_name string, table_name string", *keys)
@@ -339,6 +396,30 @@ def test_clones_carry_metadata_are_replaced_and_outlive_their_sources(spark, sou
         assert tuples(source.table("migration", name)) == ROWS
 
 
+def test_a_failed_second_clone_keeps_the_first(source, monkeypatch):
+    def fail(table, target):
+        raise OSError("denied")
+
+    create(source, "t")
+    clone_all(source, "shop.t")
+    monkeypatch.setattr(clone, "transfer_table", fail)
+    assert clone_all(source, "shop.t") == [("t", "failed", None)]
+    assert tuples(source.table("migration", "clone_shop_t")) == ROWS
+
+
+def test_a_migration_refuses_clones_of_one_name_and_renews_others(source, monkeypatch):
+    # Parquet stands in for Delta, whose connector isn't part of Spark.
+    monkeypatch.setattr(providers, "DELTA", providers.PARQUET)
+    tables = {"a_b.c": "parquet", "a.b_c": "parquet", "x_y.z": "parquet", "x.y_z": "csv"}
+    for name, provider in tables.items():
+        create(source, name.split(".")[1], f"USING {provider}", name.split(".")[0])
+    path = manifest(source, *(f"{name},/new/{name}" for name in tables))
+    assert migrate.migrate_tables(source, path, *LOG).migrated == 2
+    refusal = "another table's clone is also named clone_a_b_c"
+    assert logged(source, "reason")[:2] == [("b_c", refusal), ("c", refusal)]
+    assert migrate.migrate_tables(source, path, *LOG, resume=False).migrated == 2
+
+
 def test_clones_are_described_through_the_catalog(spark, source):
     create(source, "t", "USING parquet PARTITIONED BY (Provider) TBLPROPERTIES ('k' = 'a;b')")
     tables = frame(spark, "db_name string, table_name string", ("shop", "t"), ("shop", "gone"))

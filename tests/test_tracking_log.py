@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from lakeferry import schemas
 from lakeferry.operators.history import bootstrap_worklist, parse_exclusions, reconcile
 from lakeferry.plans.cutover import overwritten_copies
-from lakeferry.sources.catalog import Catalog, Mounts
+from lakeferry.sources.catalog import Catalog
+from lakeferry.sources.mounts import Mounts
 from lakeferry.sources.datasets import local_frame
 from lakeferry.sources.tracking_log import OutcomeLog, TrackingLog
 from tests.support import at, record, tuples
