@@ -30,7 +30,7 @@ from lakeferry.llm.arrays import Words, offsets_of, run_heads
 from lakeferry.llm.blocks import BLOCK_BYTES, Block, Blocks, Columns, CountTable
 from lakeferry.llm.documents import identified, settle
 from lakeferry.operators.graph import connected_groups
-from lakeferry.operators.skew import lookup
+from lakeferry.operators.skew import join_in_blocks, lookup
 from lakeferry.scratch import totals
 
 # What comparing one shingle of a candidate costs, measured in rows of the prefix join.
@@ -39,10 +39,15 @@ VERIFY_COST = 0.05
 # last ones cut the number of such meetings to at most this share.
 CROWDED_MEETINGS = 16
 WORTHWHILE_SHARE = 0.9
-
-# ``shared`` lists, rarest first, the shingles that occur elsewhere too. The columns after ``size``
-# are null if those are too few for any link.
-_PROFILES = "doc_id long, size long, digest binary, matches int, standing long, shared array<long>"
+PARITY_BITS = 1024
+
+# ``shared`` lists, rarest first, the shingles that occur elsewhere too, and a bit of ``parities``
+# tells whether an odd number of them hash to it (the bitmap filter of Sandes et al., 2020). The
+# columns after ``size`` are null if those shingles are too few for any link.
+_PROFILES = """
+    doc_id long, size long,
+    digest binary, matches int, standing long, shared array<long>, parities array<long>
+"""
 
 
 class NearDuplicates(NamedTuple):
@@ -100,15 +105,17 @@ def _profile(shingles: np.ndarray, frequencies: np.ndarray, scheme: PrefixScheme
     """The columns of ``_PROFILES`` after the id, from a set's shingles in order of their hashes."""
     size, n_shared = len(shingles), np.count_nonzero(frequencies > 1)
     if n_shared < max(scheme.least_overlap(size), 1):
-        return size, None, None, None, None
+        return size, None, None, None, None, None
     order = np.argsort(frequencies, kind="stable")
     ascending, digest = frequencies[order], xxhash.xxh3_128_digest(shingles)
     # The median frequency estimates the size of the set's group, whose centre has the shingles
-    # that most of the group has and no others. The digest breaks ties.
-    centrality = (2 * np.minimum(ascending / ascending[size // 2], 1) - 1).sum()
+    # that most of the group has and no others. Far commoner ones say nothing about the group.
+    shares = ascending / ascending[size // 2]
+    centrality = (2 * np.minimum(shares[shares < 2], 1) - 1).sum()
     standing = round(centrality) << 32 | int.from_bytes(digest[:4], "big")
     shared = shingles[order[-n_shared:]].view(np.int64)
-    return size, digest, scheme.choose_matches(ascending), standing, shared
+    parities = np.packbits(np.bincount(shared % PARITY_BITS, minlength=PARITY_BITS) % 2)
+    return size, digest, scheme.choose_matches(ascending), standing, shared, parities.view(np.int64)
 
 
 def _profiles(docs: DataFrame, width: int, scheme: PrefixScheme, block_bytes: int) -> DataFrame:
@@ -129,9 +136,8 @@ def _prefixes(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """Each set with the longest ``prefix`` that any partner can ask for."""
     numerator, denominator = scheme.threshold.as_integer_ratio()
     length = F.size("shared") - F.ceil(F.col("size") * numerator / denominator) + scheme.max_matches
-    prefix = F.slice("shared", 1, length.cast("int")).alias("prefix")
-    n_shared = F.size("shared").alias("n_shared")
-    return sets.select("doc_id", "size", "digest", "matches", "standing", n_shared, prefix)
+    prefix = F.slice("shared", 1, length.cast("int"))
+    return sets.withColumns({"n_shared": F.size("shared"), "prefix": prefix}).drop("shared")
 
 
 def _postings(prefixes: DataFrame) -> DataFrame:
@@ -178,31 +184,69 @@ def _hub_links(prefixes: DataFrame, sets: DataFrame, scheme: PrefixScheme) -> Da
         links, meetings_before = new_links if links is None else links.union(new_links), meetings
 
 
-def _candidates_across_groups(prefixes: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """Every pair from different groups whose prefixes match as often as the larger set demands."""
+def _contested(prefixes: DataFrame) -> DataFrame:
+    """The sets that have a prefix shingle in common with a set of another group."""
+    postings = _postings(prefixes).select("shingle", "group", "doc_id")
+    is_mixed = (F.min("group") < F.max("group")).alias("is_mixed")
+    mixed = postings.groupBy("shingle").agg(is_mixed).where("is_mixed")
+    involved = lookup(postings, mixed, ["shingle"], "left_semi").select("doc_id").distinct()
+    return prefixes.join(involved, "doc_id", "left_semi")
+
 
-    def reach(matches: Column | int, side: str = "") -> Column:
-        """The largest overlap possible if this shingle is among a pair's first ``matches``."""
-        return F.least(F.col(f"{side}rest") + matches - 1, F.col(f"{side}n_shared"))
+def _reach(matches: Column | int, side: str = "") -> Column:
+    """The largest overlap possible if a posting's shingle is among a pair's first ``matches``."""
+    return F.least(F.col(f"{side}rest") + matches - 1, F.col(f"{side}n_shared"))
 
-    postings, matches = _postings(prefixes), F.col("matches")
-    indexed = postings.where(scheme.suffices(reach(scheme.max_matches), "size", "size")).select(
-        "shingle",
+
+def _may_link(scheme: PrefixScheme, surely_odd: str, maybe_odd: str) -> Column:
+    """Whether a posting may belong to a link with an indexed set, or with any of several.
+
+    Every bit in which two parities differ stands for a shingle that only one of the sets has.
+    """
+    own, surely, maybe = F.col("parities"), F.col(surely_odd), F.col(maybe_odd)
+    differing = sum(
+        F.bit_count(own[i].bitwiseOR(surely[i]).bitwiseXOR(own[i].bitwiseAND(maybe[i])))
+        for i in range(PARITY_BITS // 64)
+    )
+    in_both = F.floor((F.col("n_shared") + F.col("other_n_shared") - differing) / 2)
+    overlap = F.least(_reach(F.col("matches")), _reach(F.col("matches"), "other_"), in_both)
+    return (F.col("size") >= F.col("other_size")) & scheme.suffices(overlap, "size", "other_size")
+
+
+def _candidates_across_groups(prefixes: DataFrame, scheme: PrefixScheme) -> DataFrame:
+    """Every pair from different groups whose prefixes match as often as the larger set demands.
+
+    A group first stands in the index as a whole, with the best bounds of any of its members. Only
+    a set that has enough matches with a group meets those members, a block of them per task.
+    """
+    postings = _postings(prefixes)
+    others = ("group", "size", "n_shared", "rest", "parities")
+    indexed = postings.where(scheme.suffices(_reach(scheme.max_matches), "size", "size")).select(
+        F.struct("shingle", "group").alias("entry"),
         F.col("doc_id").alias("partner"),
-        *(F.col(name).alias(f"other_{name}") for name in ("group", "size", "n_shared", "rest")),
+        *(F.col(name).alias(f"other_{name}") for name in others),
     )
-    groups = indexed.groupBy("shingle", "other_group").agg(F.min("other_size").alias("smallest"))
-    probes = lookup(postings, groups, ["shingle"], "inner").where(
-        (F.col("group") != F.col("other_group"))
-        & (F.col("smallest") <= F.col("size"))
-        & scheme.suffices(reach(matches), "size", "smallest")
+    words = [F.col("other_parities")[i] for i in range(PARITY_BITS // 64)]
+    groups = indexed.groupBy("entry").agg(
+        F.count("*").alias("members"),
+        F.min("other_size").alias("other_size"),
+        *(F.max(name).alias(name) for name in ("other_n_shared", "other_rest")),
+        F.array(*map(F.bit_and, words)).alias("surely_odd"),
+        F.array(*map(F.bit_or, words)).alias("maybe_odd"),
     )
-    is_larger = (F.col("size") > F.col("other_size")) | (
-        (F.col("size") == F.col("other_size")) & (F.col("doc_id") > F.col("partner"))
+    probes = (
+        postings.join(groups, F.col("shingle") == F.col("entry.shingle"))
+        .where(F.col("group") != F.col("entry.group"))
+        .where(_may_link(scheme, "surely_odd", "maybe_odd"))
+        .select(*postings.columns, "entry", "members")
+        .withColumn("found", F.count("*").over(Window.partitionBy("doc_id", "entry.group")))
+        .where(F.col("found") >= F.col("matches"))
     )
-    both_reach = F.least(reach(matches), reach(matches, "other_"))
-    meetings = probes.join(indexed, ["shingle", "other_group"]).where(
-        is_larger & scheme.suffices(both_reach, "size", "other_size")
+    members = lookup(indexed, groups.select("entry", "members"), ["entry"], "inner")
+    meetings = (
+        join_in_blocks(members, probes, key="entry", left_id="partner", left_size="members")
+        .where((F.col("size") > F.col("other_size")) | (F.col("doc_id") > F.col("partner")))
+        .where(_may_link(scheme, "other_parities", "other_parities"))
     )
     return _with_enough_matches(meetings, "partner")
 
@@ -242,12 +286,13 @@ def jaccard_join(
 
     inner_links = copies.union(_hub_links(prefixes, sets, scheme))
     groups = connected_groups(inner_links.toDF("src", "dst", "similarity"))
-    grouped = settle(_led_by(prefixes.withColumn("group", F.col("doc_id")), groups, "group"))
-    outer_links = _verified(_candidates_across_groups(grouped, scheme), sets, scheme)
+    grouped = _led_by(prefixes.withColumn("group", F.col("doc_id")), groups, "group")
+    candidates = _candidates_across_groups(settle(_contested(grouped)), scheme)
+    outer_links = _verified(candidates, sets, scheme)
     bridges = _led_by(outer_links.toDF("src", "dst", "similarity"), groups, "src")
     components = connected_groups(_led_by(bridges, groups, "dst"))
 
-    members = profiles.select("doc_id", "size", "doc_id").toDF("doc_id", "n_shingles", "component_id")
+    members = profiles.withColumns({"n_shingles": F.col("size"), "component_id": F.col("doc_id")})
     members = _led_by(_led_by(members, groups, "component_id"), components, "component_id")
     return NearDuplicates(
         members.select("doc_id", "n_shingles", "component_id"), inner_links.union(outer_links)
