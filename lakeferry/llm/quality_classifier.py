@@ -18,10 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.llm.arrays import Words, extend, lists_of, offsets_of, ranges, text_slices
+from lakeferry.llm.arrays import Words, extend, lists_of, offsets_of, ranges, run_heads, text_slices
 from lakeferry.llm.documents import texts_of
 
 SLICE_BYTES = 1 << 20
+DOUBLED_WORD = 0
+# Zero vectors that join every average, so that a text of two or three words stays near the prior.
+BLANK_FEATURES = 200
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,8 @@ class Features(NamedTuple):
     """The feature buckets of several texts.
 
     ``subwords`` has those of each distinct word, ``n_subwords`` of them. ``whole_words`` has two
-    for each occurrence: the word, and the word with the one before it.
+    for each occurrence: the word, and the word with the one before it. All pairs of equal words
+    share a bucket, so that what is learned of stuttering holds for unseen words too.
     """
 
     words: Words
@@ -75,7 +79,9 @@ class Features(NamedTuple):
             if size >= settings.shortest_ngram:
                 ngrams[:, size - settings.shortest_ngram] = bucket(hashes)
         n_subwords = np.maximum(lengths[:, None] - sizes + 1, 0).sum(axis=1)
-        whole_words = np.stack([bucket(hashes) for hashes in words.ngram_hashes(2)])
+        singles, pairs = words.ngram_hashes(2)
+        pairs[~run_heads(words.indices, words.owners)] = DOUBLED_WORD
+        whole_words = np.stack([bucket(singles), bucket(pairs)])
         return cls(words, ngrams[room[:, None] >= sizes], n_subwords, whole_words)
 
     def bags(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -86,7 +92,7 @@ class Features(NamedTuple):
             subwords = self.subwords[ranges(starts[own], self.n_subwords[own])]
             features = np.concatenate([subwords, *self.whole_words[:, first:stop]])
             buckets, counts = np.unique(features, return_counts=True)
-            yield buckets, (counts / max(len(features), 1)).astype(np.float32)
+            yield buckets, (counts / (len(features) + BLANK_FEATURES)).astype(np.float32)
 
     def average(self, values: np.ndarray) -> np.ndarray:
         """For each text, the mean over its features of one of the ``values`` per bucket."""
@@ -96,7 +102,7 @@ class Features(NamedTuple):
         sums = per_word[words.indices] + values[self.whole_words].sum(axis=0)
         counts = self.n_subwords[words.indices] + len(self.whole_words)
         totals = np.bincount(words.owners, counts, n_texts)
-        return np.bincount(words.owners, sums, n_texts) / np.maximum(totals, 1)
+        return np.bincount(words.owners, sums, n_texts) / (totals + BLANK_FEATURES)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -198,7 +204,8 @@ def classify(docs: DataFrame, model: SubwordModel) -> DataFrame:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], SLICE_BYTES):
-                doc_ids, features = batch["doc_id"][part], Features.of(batch["text"][part], settings)
+                doc_ids = batch["doc_id"][part]
+                features = Features.of(batch["text"][part], settings)
                 logits = np.column_stack([np.zeros(len(doc_ids)), *map(features.average, margins)])
                 lengths = np.full(len(doc_ids), settings.classes)
                 probabilities = lists_of(_softmax(logits + biases).ravel(), lengths)

@@ -59,4 +59,5 @@ def test_without_examples_every_class_is_equally_likely(spark):
     model = train_classifier(no_docs(spark), spark.createDataFrame([], LABELS))
     assert classify(no_docs(spark), model).collect() == []
     docs = frame(spark, [None, "text"])
-    assert [row.probabilities for row in classify(docs.union(docs), model).collect()] == [[0.5] * 2] * 4
+    scored = classify(docs.union(docs), model).collect()
+    assert [row.probabilities for row in scored] == [[0.5] * 2] * 4
