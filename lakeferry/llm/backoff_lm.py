@@ -87,7 +87,8 @@ def score_documents(
         hashes, exists = _explode(words, order)
         entries, found = table.read(hashes, joined)
         if leave_out_own:
-            found -= _count_in_own_text(entries, np.broadcast_to(words.owners, exists.shape)[exists])
+            owners = np.broadcast_to(words.owners, exists.shape)[exists]
+            found -= _count_in_own_text(entries, owners)
         counts = np.zeros(exists.shape, np.int64)
         counts[exists] = found
         longest = exists.sum(axis=0) - 1

@@ -70,7 +70,8 @@ def _item_windows(benchmark: DataFrame, window: int, units: Collection[str]) ->
     items = benchmark.where(F.col("item_id").isNotNull())
     items = items.select("item_id", F.explode(spellings).alias("text")).distinct()
     templates = _templates(items.withColumn("spelling", F.xxhash64("text")), units)
-    windows = _windows(templates.withColumn("width", F.least(F.size("words"), F.lit(window))), window)
+    width = F.least(F.size("words"), F.lit(window))
+    windows = _windows(templates.withColumn("width", width), window)
     kinds, words = (F.slice(name, F.col("start") + 1, "width") for name in ("template", "words"))
     fixed_words = F.size(F.filter("kinds", lambda kind: ~kind.isin(NUMBER, NAME, UNIT)))
     return windows.select(

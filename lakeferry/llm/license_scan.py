@@ -14,6 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.functions.paths import slash_count
 from lakeferry.llm.documents import identified, settle, whole_text
 from lakeferry.llm.license_templates import TEMPLATES
 from lakeferry.operators.skew import lookup
@@ -96,11 +97,12 @@ def _inherited(files: DataFrame) -> DataFrame:
     grant = F.struct("own.evidence", license_id, "own.similarity", "path")
     licensed = files.where("is_license_file").groupBy(F.col("folder").alias("ancestor"))
     licensed = licensed.agg(F.max(grant).alias("grant"))
-    depths = F.sequence(F.lit(1), F.size(F.split("folder", "/")))
-    ancestors = F.transform(depths, lambda n: F.array_join(F.slice(F.split("folder", "/"), 1, n), "/"))
-    folders = files.select("folder").dropna().distinct().withColumn("ancestor", F.explode(ancestors))
-    candidates = lookup(folders, licensed, ["ancestor"], "inner")
-    return candidates.groupBy("folder").agg(F.max_by("grant", F.length("ancestor")).alias("nearest"))
+    depths = F.sequence(F.lit(1), slash_count(F.col("folder")) + 1)
+    names = F.split("folder", "/")
+    ancestor = F.explode(F.transform(depths, lambda n: F.array_join(F.slice(names, 1, n), "/")))
+    folders = files.select("folder").dropna().distinct().withColumn("ancestor", ancestor)
+    nearest = F.max_by("grant", F.length("ancestor")).alias("nearest")
+    return lookup(folders, licensed, ["ancestor"], "inner").groupBy("folder").agg(nearest)
 
 
 def scan_licenses(
@@ -132,7 +134,8 @@ def scan_licenses(
     known = known.withColumn("text", F.lower(whole_text()))
 
     passages, idf = settle(_passages(files)), settle(_inverse_frequencies(files, known))
-    matched = lookup(passages, _best_templates(passages, known, idf, threshold), ["passage"], "inner")
+    matches = _best_templates(passages, known, idf, threshold)
+    matched = lookup(passages, matches, ["passage"], "inner")
     strongest = F.max(F.struct("match.evidence", "match.license_id", "match.similarity"))
     notices = matched.groupBy("doc_id", "path").agg(strongest.alias("own"))
     files = settle(lookup(files.drop("text"), notices, ["doc_id", "path"], nulls_match=True))

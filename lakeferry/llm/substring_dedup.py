@@ -87,7 +87,7 @@ def _chain_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def find_segments(texts: pa.Array, width: int) -> Segments:
-    """Divide all windows of ``texts`` into segments. Of equal hashes, the leftmost is the anchor."""
+    """Divide all windows of ``texts`` into segments. Of equal hashes, the leftmost wins."""
     data, offsets = bytes_of(texts)
     anchor_width = _anchor_width(width)
     is_window = np.ones(len(data), bool)
@@ -181,7 +181,7 @@ def _without_copies(segments: DataFrame) -> DataFrame:
 
 
 def _thinned_out(frequent: DataFrame, width: int, max_group: int) -> Iterator[DataFrame]:
-    """Parts that hold all windows of ``frequent``, with no anchor on over ``max_group`` segments."""
+    """All windows of ``frequent``, in parts where no anchor has over ``max_group`` segments."""
     anchor_width, columns = _anchor_width(width), frequent.columns
     while not frequent.isEmpty():
         distinct = settle(_without_copies(frequent))

@@ -14,12 +14,22 @@ ITEMS = "item_id long, text string"
 
 
 def benchmark(spark):
-    rows = [(1, ASKED), (1, ASKED), (2, SHORT), (3, "Add 2 and 3."), (4, None), (5, ""), (None, "a")]
+    rows = [
+        (1, ASKED),
+        (1, ASKED),
+        (2, SHORT),
+        (3, "Add 2 and 3."),
+        (4, None),
+        (5, ""),
+        (None, "a"),
+    ]
     return spark.createDataFrame(rows, ITEMS)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
-def test_copies_and_consistent_rewrites_are_found_and_nothing_else(spark, configure, broadcast_bytes):
+def test_copies_and_consistent_rewrites_are_found_and_nothing_else(
+    spark, configure, broadcast_bytes
+):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     cases = {
         f"{prose(1, 50)} {ASKED} {prose(2, 50)}": (1, 31, 0),

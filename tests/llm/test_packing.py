@@ -16,6 +16,11 @@ def vocabulary(name="byte_bpe_50k.json"):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def plain_ids(texts):
+    plain = Tokenizer.from_file(vocabulary())
+    return [plain.encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_remembered_words_equals_encoding_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokenizer, "REMEMBERED_BYTES", 30_000)
@@ -34,8 +39,7 @@ def test_pieces_give_back_every_document_and_fill_sequences_without_gaps(spark):
     texts = [*ODD_TEXTS, *(prose(n, 7 * n % 900) for n in range(400))]
     packed = pack_documents(frame(spark, texts), vocabulary(), end_id=1)
     assert "Exchange" not in plan_of(packed)
-    plain, rebuilt = Tokenizer.from_file(vocabulary()), defaultdict(list)
-    expected = [plain.encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
+    expected, rebuilt = plain_ids(texts), defaultdict(list)
     for piece in pieces_of(packed).orderBy("start").collect():
         assert piece.start == len(rebuilt[piece.doc_id])
         assert piece.doc_tokens == len(expected[piece.doc_id])

@@ -64,7 +64,9 @@ def test_segments_cover_every_window_once_across_the_parts_that_are_hashed(monke
 
 
 def test_a_line_in_every_document_is_spread_over_many_anchors(spark):
-    docs = frame(spark, [f"{prose(n, 12)} {prose('line', 9)} {prose(n + 999, 12)}" for n in range(90)])
+    docs = frame(
+        spark, [f"{prose(n, 12)} {prose('line', 9)} {prose(n + 999, 12)}" for n in range(90)]
+    )
     shared = substring_dedup._shared_segments(Blocks.of(docs), 100, max_group=40)
     frequent = shared.where("is_frequent AND content IS NOT NULL")
 

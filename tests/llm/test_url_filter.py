@@ -97,7 +97,8 @@ def replayed(entries, url, at):
     active = []
     for _, pattern, action, _, until in state.values():
         domain, _, folder = pattern.partition("/")
-        matches = f".{host}".endswith(f".{domain}") and f"{path}/".startswith(folder and f"{folder}/")
+        in_folder = f"{path}/".startswith(folder and f"{folder}/")
+        matches = f".{host}".endswith(f".{domain}") and in_folder
         if matches and action != "remove" and (until is None or at < until):
             active.append((len(domain), len(folder), action == "block"))
     return len(active), bool(active) and max(active)[2]
@@ -108,7 +109,8 @@ def test_verdicts_equal_a_replay_of_the_history(spark, days):
     dice = random.Random(days)
 
     def address():
-        return dice.choice(["", "w.", "x.w."]) + "a.example" + dice.choice(["", "/p", "/p/q", "/pq"])
+        host = dice.choice(["", "w.", "x.w."]) + "a.example"
+        return host + dice.choice(["", "/p", "/p/q", "/pq"])
 
     entries = [
         (dice.choice("lm"), address(), dice.choice(ACTIONS), at, dice.choice([None, at + n % 9]))
