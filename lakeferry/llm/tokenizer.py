@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -12,19 +13,20 @@ from tokenizers import Tokenizer
 from lakeferry.llm.arrays import bytes_of, offsets_of, ranges, strings_of, text_slices
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_BYTES = 8 << 20
+REMEMBERED_BYTES = 12 << 20
 CALL_BYTES = 64 << 10
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer always starts a new token at the last blank before a word. Texts can be
-    cut there, and the ids of the resulting words remembered. Other tokenizers, and texts that
-    spell out an added token, are encoded in one piece.
+    A byte-level tokenizer always starts a new token at the last blank before a word and at
+    punctuation after a letter. Texts can be cut there, and the ids of the resulting words
+    remembered. Other tokenizers, and texts that spell out an added token, are encoded in one piece.
     """
 
     def __init__(self, definition: str):
@@ -59,6 +61,8 @@ class TextEncoder:
         if self._cuts_words:
             blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
             starts[blanks] = ~_MAY_BE_BLANK[data[blanks + 1]]
+            stops = np.flatnonzero((data >= ord("!")) & (data <= ord("/")))
+            starts[stops] = _IS_LETTER[data[stops - 1]]
             starts[offsets - 1] = False
             for token in self._added_tokens:
                 for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
