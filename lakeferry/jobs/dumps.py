@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.jobs.pool import side_by_side
 from lakeferry.jobs.trees import require_folder, with_failures_marked
 from lakeferry.operators.dumps import (
     NEW_LOCATION,
@@ -21,9 +24,7 @@ from lakeferry.sources.files import (
     PIECE_BYTES,
     assemble_files,
     digest_files,
-    read_files,
     read_pieces,
-    spread,
     write_files,
 )
 from lakeferry.sources.listing import leaves, walk
@@ -40,8 +41,13 @@ def export_dumps(definitions: DataFrame, folder: str | Place) -> DataFrame:
     )
 
 
+def _safe_ending(find: str) -> bytes:
+    """A character that ``find`` lacks, so that cutting a text after it parts no occurrence."""
+    return next(mark for mark in "\n;, " + string.printable + "\0" if mark not in find).encode()
+
+
 def _rewrite_in_pieces(pieces: DataFrame, output: Place, find: str, replacement: str) -> DataFrame:
-    """Rewrite large files in two passes, since one undecodable piece spares the whole file."""
+    """Rewrite files in two passes, since one undecodable piece spares the whole file."""
     rewritten = rewrite_dumps(pieces.withColumn("original", F.col("body")), find, replacement)
     files = materialize(file_outcomes(rewritten))
     body = F.when(F.col("outcome") == REWRITTEN, F.col("body")).otherwise(F.col("original"))
@@ -71,21 +77,18 @@ def rewrite_dump_tree(
     """Write the tree ``source`` to ``output`` with every ``find`` replaced; report on each file.
 
     The input is never changed, so a stop or an unreadable file can't leave it half rewritten.
-    Files of more than ``piece_bytes`` are cut at line ends and shared by many tasks, unless
-    ``find`` spans lines.
+    Every file is read in pieces of about ``piece_bytes``, so many tasks share a large one.
     """
     old, new = require_folder(spark, source, mounts), hadoop.place(spark, output, mounts)
     if hadoop.overlap(spark, old, new):
         raise ValueError(f"the output folder {output} overlaps the input {source}")
     listing = leaves(walk(spark, old))
-    is_cut = (F.col("size_bytes") > piece_bytes).eqNullSafe(True) & F.lit("\n" not in find)
-    whole = read_files(spread(listing.where(~is_cut)), old)
-    report = (
-        write_files(rewrite_dumps(whole, find, replacement), new)
-        .where(~F.col("is_folder") | F.col("error").isNotNull())
-        .select("file_path", "outcome", "replacements", "error")
+    pieces = read_pieces(listing.where(~F.col("is_folder")), old, piece_bytes, _safe_ending(find))
+    folders = listing.where("is_folder").select("file_path", "is_folder", "error")
+    files, failed_folders = side_by_side(
+        spark,
+        lambda: _rewrite_in_pieces(pieces, new, find, replacement),
+        lambda: write_files(folders, new).drop("is_folder").dropna(),
     )
-    if not listing.where(is_cut).isEmpty():
-        pieces = read_pieces(listing.where(is_cut), old, piece_bytes)
-        report = report.unionByName(_rewrite_in_pieces(pieces, new, find, replacement))
+    report = files.unionByName(failed_folders, allowMissingColumns=True)
     return with_failures_marked(report, source, output)

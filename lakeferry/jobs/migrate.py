@@ -97,7 +97,11 @@ def _is_cloned(catalog: Catalog, name: tuple[str, str]) -> bool:
 
 
 def _refusal(
-    log: TrackingLog, rules: CopyRules, sources: TableFolders, request: Row, description: Description
+    log: TrackingLog,
+    rules: CopyRules,
+    sources: TableFolders,
+    request: Row,
+    description: Description,
 ) -> str | None:
     """Why a table that exists must not be copied as requested, if there is a reason."""
     if description.detail("Type") == "VIEW":
