@@ -42,6 +42,8 @@ TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 # The space stands for the start of a string and for any character that a token cannot hold.
 ALPHABET = " " + string.ascii_letters + string.digits + "+/_-"
 PRIOR_WEIGHT = 20.0
+# No single character, however foreign to one kind of samples, is more evidence than this.
+MAX_BITS = 4.5
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long, secret_start: long>>"
 
 _CODES = np.array([max(ALPHABET.find(chr(byte)), 0) for byte in range(256)])
@@ -105,7 +107,7 @@ def train_randomness_model(samples: DataFrame, order: int = 2) -> RandomnessMode
     if not (ordinary.any() and random.any()):
         return RandomnessModel(np.zeros(ordinary.shape, np.float32))
     ratios = _probabilities(random) / _probabilities(ordinary)
-    return RandomnessModel(np.log2(ratios).astype(np.float32))
+    return RandomnessModel(np.log2(ratios).clip(-MAX_BITS, MAX_BITS).astype(np.float32))
 
 
 def labelled_samples(docs: DataFrame, sample_size: int = 200) -> DataFrame:
