@@ -126,6 +126,10 @@ def _profiles(docs: DataFrame, width: int, scheme: PrefixScheme, block_bytes: in
         sets = _shingle_sets(block, width)
         _, frequencies = table.read(np.concatenate(sets), joined)
         by_set = np.split(frequencies, np.cumsum([len(shingles) for shingles in sets])[:-1])
+        for row in np.flatnonzero(~run_heads(block.doc_ids)):
+            if block.texts[row] == block.texts[row - 1]:
+                # A repeated row gets its component through its id, and seeks no links of its own.
+                by_set[row][:] = 1
         return block.doc_ids, *zip(*(_profile(*both, scheme) for both in zip(sets, by_set)))
 
     counts = table.partial_counts(blocks, lambda block: np.concatenate(_shingle_sets(block, width)))
