@@ -35,9 +35,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked and ``n_chars`` set to its new length."""
+    """Keep every document, with its secrets masked and ``n_chars`` counted anew."""
     masked = redact_secrets(docs, train_randomness_model(labelled_samples(docs)))
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    recounted = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return masked.withColumns(recounted)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
