@@ -32,6 +32,7 @@ from lakeferry.scratch import totals
 BLOCK_BYTES = 4 << 20
 ROW_BYTES = 32
 FINGERPRINT_BITS = 44
+MAX_FAN_OUT = 1 << 14
 
 _PARCELS = "block long, doc_ids binary, lengths binary, texts binary"
 _PARTIAL_COUNTS = "shard long, block long, keys binary, counts binary"
@@ -138,63 +139,97 @@ class Blocks:
         return both.applyInArrow(lambda parcels, own: make(work(_open(parcels), own)), schema)
 
 
-@dataclass(frozen=True)
+def _partial_rows(
+    sender: int, keys: np.ndarray, counts: np.ndarray, receivers: range, key_span: int
+) -> Columns:
+    """Cut ascending ``keys`` into a run for each receiver, whose keys count from its own first."""
+    turns = keys // np.uint64(key_span)
+    within = (keys - turns * np.uint64(key_span)).view(np.int64)
+    rows = [
+        (receivers[turn], sender, _pack(np.diff(within[run], prepend=0)), _pack(counts[run]))
+        for turn, run in _runs(turns)
+    ]
+    return [*zip(*rows)]
+
+
+def _summed(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys of partial counts, their sums, and where among them each row's keys are."""
+    runs = [np.cumsum(_unpack(keys)) for keys in rows["keys"]]
+    counts = [
+        _unpack(counts) if counts.is_valid else np.zeros_like(keys)
+        for keys, counts in zip(runs, rows["counts"])
+    ]
+    keys = np.concatenate(runs)
+    entries = dense_ranks(keys)
+    sums = np.bincount(entries, np.concatenate(counts))
+    distinct = np.empty(len(sums), np.uint64)
+    distinct[entries] = keys
+    return distinct, sums, np.split(entries, np.cumsum([len(run) for run in runs])[:-1])
+
+
+def _in_key_order(joined: pa.Table) -> np.ndarray:
+    return _unpack_all(joined.sort_by("shard")["counts"])
+
+
 class CountTable:
-    """The layout of a table of counts by 64-bit hash, in as many ``shards`` as there are blocks.
+    """The layout of a table of counts by 64-bit hash, with a shard for each of ``n_blocks``.
 
     A shard tells its keys apart by ``FINGERPRINT_BITS`` further bits. As it holds about as many
     keys as a block, a key shares its count with a stranger once in ten million times, and that
     stays so as the corpus grows, until all 64 bits are in use.
-    """
 
-    shards: int
+    No group sends or receives more than ``MAX_FAN_OUT`` runs. Among more shards than that, counts
+    travel in hops that each settle one digit of the shard's number and sum up what meets there.
+    """
 
-    @property
-    def _bits(self) -> np.uint64:
-        return np.uint64(min(FINGERPRINT_BITS, 64 - self.shards.bit_length()))
+    def __init__(self, n_blocks: int):
+        self._hops = max(math.ceil(math.log(n_blocks, MAX_FAN_OUT)), 1)
+        self._fan_out = math.ceil(n_blocks ** (1 / self._hops))
+        self._shards = self._fan_out**self._hops
+        self._bits = min(FINGERPRINT_BITS, 64 - self._shards.bit_length())
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
-        return hashes % (np.uint64(self.shards) << self._bits)
+        return hashes % np.uint64(self._shards << self._bits)
 
-    def partial_counts(
-        self, blocks: Blocks, hashes_of: Callable[[Block], np.ndarray]
-    ) -> DataFrame:
+    def _sent(self, sender: int, keys: np.ndarray, counts: np.ndarray, hop: int) -> Columns:
+        unit = self._fan_out ** (self._hops - hop)
+        first = sender - sender // unit % self._fan_out * unit
+        receivers = range(first, first + self._fan_out * unit, unit)
+        return _partial_rows(sender, keys, counts, receivers, unit << self._bits)
+
+    def partial_counts(self, blocks: Blocks, hashes_of: Callable[[Block], np.ndarray]) -> DataFrame:
         """Per block and shard, the block's distinct ``keys`` and their ``counts`` in the block."""
 
         def count(block: Block) -> Columns:
             keys, counts = np.unique(self._keys(hashes_of(block)), return_counts=True)
-            shards = keys >> self._bits
-            within = (keys - (shards << self._bits)).view(np.int64)
-            rows = [
-                (shard, block.number, _pack(np.diff(within[run], prepend=0)), _pack(counts[run]))
-                for shard, run in _runs(shards)
-            ]
-            return [*zip(*rows)]
+            return self._sent(block.number, keys, counts, hop=1)
 
         return blocks.map(count, _PARTIAL_COUNTS)
 
-    def join(self, partial_counts: DataFrame) -> DataFrame:
+    def join(self, partial_counts: DataFrame, hop: int = 1) -> DataFrame:
         """Sum ``partial_counts`` into the count table and look up the keys of each row in it.
 
         A row whose ``counts`` are null only asks, and one whose ``block`` is null only counts.
         """
-        make = table_maker(_JOINED_COUNTS)
-
-        def join_shard(rows: pa.Table) -> pa.Table:
-            runs = [np.cumsum(_unpack(keys)) for keys in rows["keys"]]
-            counts = [
-                _unpack(counts) if counts.is_valid else np.zeros_like(keys)
-                for keys, counts in zip(runs, rows["counts"])
-            ]
-            entries = dense_ranks(np.concatenate(runs))
-            table = np.bincount(entries, np.concatenate(counts))
-            found = np.split(table[entries], np.cumsum([len(keys) for keys in runs])[:-1])
-            joined = make([rows["block"], rows["shard"], [_pack(counts) for counts in found]])
-            return joined.drop_null()
-
-        return partial_counts.groupBy("shard").applyInArrow(join_shard, _JOINED_COUNTS)
+        make_partial, make_joined = table_maker(_PARTIAL_COUNTS), table_maker(_JOINED_COUNTS)
+
+        def forward(rows: pa.Table) -> pa.Table:
+            keys, sums, _ = _summed(rows)
+            return make_partial(self._sent(rows["shard"][0].as_py(), keys, sums, hop + 1))
+
+        def answer(rows: pa.Table, joined: pa.Table | None) -> pa.Table:
+            _, sums, entries = _summed(rows)
+            table = sums if joined is None else _in_key_order(joined)
+            counts = [_pack(table[own]) for own in entries]
+            return make_joined([rows["block"], rows["shard"], counts]).drop_null()
+
+        by_shard = partial_counts.groupBy("shard")
+        if hop == self._hops:
+            return by_shard.applyInArrow(lambda rows: answer(rows, None), _JOINED_COUNTS)
+        further = self.join(by_shard.applyInArrow(forward, _PARTIAL_COUNTS), hop + 1)
+        return by_shard.cogroup(further.groupBy("block")).applyInArrow(answer, _JOINED_COUNTS)
 
     def read(self, hashes: np.ndarray, joined: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """For each of a block's ``hashes``, the number of its key there and the key's count."""
         entries = dense_ranks(self._keys(hashes))
-        return entries, _unpack_all(joined.sort_by("shard")["counts"])[entries]
+        return entries, _in_key_order(joined)[entries]

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from lakeferry.llm import blocks
 from lakeferry.llm.backoff_lm import score_documents
 from tests.llm.support import DOCS, ODD_TEXTS, by_id, frame, no_docs, plan_of, prose, words_of
 
@@ -46,7 +47,9 @@ def test_each_document_is_scored_by_the_counts_of_all_others(spark, order):
     assert found[0].perplexity is None
 
 
-def test_another_corpus_can_supply_the_counts(spark):
+@pytest.mark.parametrize("fan_out", [2, 3, 100])
+def test_another_corpus_can_supply_the_counts_in_any_number_of_hops(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", fan_out)
     texts, corpus = [None, "never seen", *small_talk(1, 20)], small_talk(2, 25)
     counts = sum((ngram_counts(text, 3) for text in corpus), Counter())
     found = by_id(score_documents(frame(spark, texts), frame(spark, corpus)))
