@@ -15,7 +15,7 @@ REMEDIES = ("retry_bootstrap", "plain_copy", "unsupported", "inspect")
 
 # The frames of a Java trace and its note on omitted ones, and a Python frame with its source lines.
 STACK_FRAMES = (
-    r"(?:\r?\n[ \t]++(?:at [^\s(]++\([^\n]*+|\.\.\. [0-9]++ [^\n]*+"
+    r"(?:\r?\n[ \t]++(?:at [^\s(]++(?! )[^\n]*+|\.\.\. [0-9]++ [^\n]*+"
     r'|File "[^\n]*+(?:\n {4}[^\n]*+)*+))++'
 )
 
