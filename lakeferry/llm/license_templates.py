@@ -91,6 +91,7 @@ TEMPLATES = (
     ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
     ("Apache-2.0", _APACHE),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/"),
     ("MPL-2.0", _MOZILLA),
     *(
         (license_id, wording.format(name=name, version=version))
