@@ -12,10 +12,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from lakeferry.llm.arrays import offsets_of, run_heads, slices
+from lakeferry.llm.arrays import dense_ranks, offsets_of, ranges, run_heads, slices
 
 END = 0
-SHARD_SYMBOLS = 60_000
+SYMBOL_BITS = 9
+SHARD_SYMBOLS = 16_000
+STRIDE = 5
+# Taking settled rows out of the passes pays once they are this share of all rows.
+SETTLED_SHARE = 0.15
 
 
 class Shard(NamedTuple):
@@ -27,7 +31,8 @@ class Shard(NamedTuple):
 
 def terminated(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Strings as symbols: each byte plus one, and ``END`` after every string."""
-    return np.insert(data.astype(np.uint16) + 1, offsets[1:], END)
+    narrowest = np.min_scalar_type(int(data.max(initial=0)) + 1)
+    return np.insert(data.astype(narrowest) + 1, offsets[1:], END)
 
 
 def build_shard(symbols: np.ndarray) -> Shard:
@@ -63,45 +68,83 @@ def _last_to_first(transform: np.ndarray) -> np.ndarray:
     return rows
 
 
-def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
+def _split(
+    blocks: np.ndarray, opens: np.ndarray, tails: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Split blocks wherever ``tails`` change: the entries that move on, and their new blocks.
+
+    A block is named by its first place in the merged order, and ``opens`` marks its first entry.
+    """
+    parts = np.flatnonzero(np.append(opens | run_heads(tails), True))
+    later = np.flatnonzero(~opens.take(parts[:-1]))
+    first_of_block = np.maximum.accumulate((later - 1) * run_heads(later - np.arange(len(later))))
+    starts, sizes = parts[later], parts[later + 1] - parts[later]
+    return ranges(starts, sizes), np.repeat(blocks[starts] + starts - parts[first_of_block], sizes)
+
+
+def _widened(
+    preceding: np.ndarray, longer: np.ndarray, stride: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A transform whose symbols rank ``stride`` preceding ones, and its last-to-first mapping."""
+    rows, codes = np.arange(len(preceding)), np.zeros(len(preceding), np.int64)
+    is_whole = np.ones(len(preceding), bool)
+    for distance in range(stride):
+        symbols, rows = preceding.take(rows), longer.take(rows)
+        codes |= symbols.astype(np.int64) << SYMBOL_BITS * distance
+        is_whole &= symbols != END
+    ranks = dense_ranks(np.where(is_whole, codes, END))
+    return ranks.astype(np.min_scalar_type(ranks.max())), rows
+
+
+def _refine(
+    rows: np.ndarray, common: np.ndarray, preceding: np.ndarray, longer: np.ndarray, known: range
+) -> np.ndarray:
+    """Refine the interleave ``rows`` in one pass per number of ``known`` symbols; note ``common``.
+
+    Rows that tie form a block, and a block that splits has shown its common prefix. A row alone in
+    its block has found its place and leaves the passes.
+    """
+    index = np.arange(len(rows), dtype=np.int32)
+    blocks, block_start = np.maximum.accumulate(index * (common < known.start)), index.copy()
+    block_start[rows] = blocks
+    for length in known:
+        symbols = preceding.take(rows)
+        order = symbols.argsort(kind="stable")[len(symbols) - np.count_nonzero(symbols) :]
+        rows, tails = longer.take(rows).take(order), blocks.take(order)
+        blocks = block_start.take(rows)
+        opens = run_heads(blocks)
+        moved, new_starts = _split(blocks, opens, tails)
+        block_start[rows[moved]] = blocks[moved] = new_starts
+        common[new_starts] = length
+        is_settled = opens & np.append(opens[1:], True)
+        if np.count_nonzero(is_settled) > SETTLED_SHARE * len(rows):
+            rows, blocks = rows[~is_settled], blocks[~is_settled]
+    ordinals, interleave = index[: len(rows)], np.empty_like(longer)
+    block_start[rows] += ordinals - np.maximum.accumulate(ordinals * run_heads(blocks))
+    interleave[block_start] = index
+    return interleave
+
+
+def merge(
+    transforms: Sequence[np.ndarray], depth: int, stride: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
     """Interleave the rows of ``transforms`` so that their suffixes are sorted by ``depth`` symbols.
 
     Returns the rows in merged order, numbered through all transforms, and for each the length of
     the prefix that it shares with the one before, up to ``depth``. No text is compared: a pass
     deals the rows out by their preceding symbol, which turns an order by h symbols into one by
-    h + 1. Rows that tie form a block, and a block that splits in pass h has shown a common prefix
-    of exactly h. A row alone in its block has found its place and leaves the passes.
+    h + 1. After the first few, each pass takes ``stride`` symbols at once, at most 7. That gives
+    the same order, but a common prefix short of ``depth`` may be understated by ``stride`` - 1.
     """
     preceding = np.concatenate(transforms)
     bases = offsets_of([len(transform) for transform in transforms])
     longer = np.concatenate([base + _last_to_first(own) for base, own in zip(bases, transforms)])
-    index = np.arange(len(preceding), dtype=np.int32)
-
     order = np.argsort(preceding, kind="stable")
-    rows, places = longer[order], index
-    splits = run_heads(preceding[order]) | (preceding[order] == END)
-    common = np.where(splits, 0, depth)
-    block_start = np.empty_like(index)
-    block_start[rows] = np.maximum.accumulate(index * splits)
-
-    for known in range(1, depth):
-        symbols = preceding[rows]
-        shorter = rows[np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == END) :]]
-        rows = longer[shorter]
-        blocks = block_start[rows]
-        opens = run_heads(blocks)
-        tied = np.flatnonzero(~(opens & np.roll(opens, -1)))
-        rows, blocks, opens = rows[tied], blocks[tied], opens[tied]
-        splits = opens | run_heads(block_start[shorter[tied]])
-        ordinals = index[: len(rows)]
-        places = blocks + ordinals - np.maximum.accumulate(ordinals * opens)
-        common[places[splits & ~opens]] = known
-        block_start[rows] = np.maximum.accumulate(places * splits)
-
-    block_start[rows] = places
-    interleave = np.empty_like(longer)
-    interleave[block_start] = index
-    return interleave, common
+    common = np.where(run_heads(preceding[order]) | (preceding[order] == END), 0, depth)
+    singly = min(stride + depth % stride, depth)
+    rows = _refine(longer[order], common, preceding, longer, range(1, singly))
+    wide = _widened(preceding, longer, stride)
+    return _refine(rows, common, *wide, range(singly, depth, stride)), common
 
 
 def repeated_windows(
@@ -117,7 +160,7 @@ def repeated_windows(
     symbols, bounds = terminated(data, offsets), offsets + np.arange(len(offsets))
     parts = [(bounds[p.start], bounds[p.stop]) for p in slices(np.diff(bounds), shard_symbols)]
     shards = [build_shard(symbols[start:stop]) for start, stop in parts]
-    interleave, common = merge([shard.transform for shard in shards], width)
+    interleave, common = merge([shard.transform for shard in shards], width, STRIDE)
     suffixes = np.concatenate([start + shard.suffixes for (start, _), shard in zip(parts, shards)])
     suffixes, intervals = suffixes[interleave], np.flatnonzero(common < width)
     earliest = np.minimum.reduceat(suffixes, intervals)

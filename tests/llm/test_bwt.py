@@ -9,15 +9,17 @@ from lakeferry.llm.arrays import dense_ranks, offsets_of
 
 
 def collection(dice, n_strings):
-    return [bytes(dice.choices(b"\x00a\xff", k=dice.randrange(25))) for _ in range(n_strings)]
+    lengths = [dice.randrange(40) for _ in range(n_strings)]
+    return [bytes(dice.choices(b"\x00aaaa\xff", k=length)) for length in lengths]
 
 
 def arrays(strings):
     return np.frombuffer(b"".join(strings), np.uint8), offsets_of([len(s) for s in strings])
 
 
-@pytest.mark.parametrize("depth", [1, 2, 5, 40])
-def test_the_merge_gives_the_order_and_common_prefixes_of_sorting_all_suffixes(depth):
+@pytest.mark.parametrize("stride", [1, 2, 5])
+@pytest.mark.parametrize("depth", [1, 2, 5, 7, 40])
+def test_the_merge_gives_the_order_and_common_prefixes_of_sorting_all_suffixes(depth, stride):
     dice = random.Random(depth)
     transforms, suffixes = [], []
     for strings in (collection(dice, n_strings) for n_strings in (1, 7, 12, 3)):
@@ -29,11 +31,13 @@ def test_the_merge_gives_the_order_and_common_prefixes_of_sorting_all_suffixes(d
     interleave, common = bwt.merge(transforms, depth)
     assert interleave.tolist() == sorted(range(len(suffixes)), key=suffixes.__getitem__)
     ordered = sorted(suffixes)
-    assert common.tolist() == [len(os.path.commonprefix(p)) for p in zip([b"", *ordered], ordered)]
+    exact = np.array([len(os.path.commonprefix(pair)) for pair in zip([b"", *ordered], ordered)])
+    assert set(exact - common) <= set(range(stride))
+    assert (common == depth).tolist() == (exact == depth).tolist()
 
 
 @pytest.mark.parametrize("shard_symbols", [1, 50, 10_000])
-@pytest.mark.parametrize("width", [1, 4, 7])
+@pytest.mark.parametrize("width", [1, 4, 7, 17])
 def test_repeated_windows_are_those_seen_before(width, shard_symbols):
     strings = collection(random.Random(width), 60)
     data, offsets = arrays(strings)
