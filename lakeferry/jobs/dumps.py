@@ -24,6 +24,7 @@ from lakeferry.sources.files import (
     PIECE_BYTES,
     assemble_files,
     digest_files,
+    join_parts,
     read_pieces,
     write_files,
 )
@@ -56,8 +57,8 @@ def _rewrite_in_pieces(pieces: DataFrame, output: Place, find: str, replacement:
         files.where(F.isnull("error")),
         ["file_path"],
         "inner",
-    ).select("file_path", "offset", body.alias("body"))
-    written = assemble_files(fragments, "offset", output).withColumnRenamed("error", "write_error")
+    ).select("file_path", F.col("offset").alias("part"), body.alias("body"))
+    written = join_parts(fragments, output).withColumnRenamed("error", "write_error")
     return (
         files.join(written, "file_path", "left")
         .withColumn("error", F.coalesce("error", "write_error"))

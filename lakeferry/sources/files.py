@@ -32,7 +32,7 @@ FILES_PER_TASK = 5_000
 PIECE_BYTES = 16 << 20
 RANKED_FILES_PER_TASK = 32
 WORK_FOLDER_LABEL = "_lakeferry"
-_PIECES = "file_path string, part int, piece string, fragments bigint, size_bytes bigint"
+_PIECES = "file_path string, part bigint, piece string, fragments bigint, size_bytes bigint"
 
 
 def spread(listing: DataFrame, tasks: int | None = None) -> DataFrame:
@@ -185,7 +185,10 @@ def _store(
             return {"draft": tree.write(row["file_path"], content(row, *source_trees), drafts)}
 
         stored = _per_file(rows, store, [target, *sources], ["draft string"], drops=["body"])
-        return _with_drafts_moved(checkpoint(stored), target).drop("draft")
+        stored = checkpoint(stored)
+        if Tree(target).may_leave_drafts():
+            stored = _with_drafts_moved(stored, target)
+        return stored.drop("draft")
 
 
 def write_files(rows: DataFrame, target: str | Place) -> DataFrame:
@@ -216,9 +219,18 @@ def _write_pieces(place: Place, drafts: str, fragments: Iterator[dict]) -> Itera
 def assemble_files(fragments: DataFrame, order: str, target: str | Place) -> DataFrame:
     """Write one file per ``file_path``: the ``body`` of its fragments, sorted by ``order``.
 
-    Fragments are sorted by ranges, so many tasks share a large file and each stores its piece of
-    it. All that is left for one task is to stream those pieces into the final file. Returns each
-    file's ``fragment_count`` and ``size_bytes``.
+    Fragments are sorted by ranges, so many tasks share a large file. Returns each file's
+    ``fragment_count`` and ``size_bytes``.
+    """
+    ranges = fragments.repartitionByRange("file_path", order)
+    ranges = ranges.sortWithinPartitions("file_path", order)
+    return join_parts(ranges.withColumn("part", F.spark_partition_id()), target)
+
+
+def join_parts(fragments: DataFrame, target: str | Place) -> DataFrame:
+    """Like :func:`assemble_files` for fragments that lie in runs, each a numbered ``part``.
+
+    Every task stores its own parts. All that is left for one is to stream them into the file.
     """
 
     def joined(row: dict, tree: Tree) -> Iterator[bytes]:
@@ -226,16 +238,11 @@ def assemble_files(fragments: DataFrame, order: str, target: str | Place) -> Dat
 
     spark = fragments.sparkSession
     target = hadoop.place(spark, target)
-    ranges = (
-        fragments.repartitionByRange("file_path", order)
-        .sortWithinPartitions("file_path", order)
-        .withColumn("part", F.spark_partition_id())
-    )
     with _work_folder(fragments, target) as work:
         write = functools.partial(_write_pieces, target, f"/{work.name}")
-        # A file has at most one piece per range, which bounds its list of pieces.
+        # A file has one piece per part, which bounds its list of pieces.
         files = (
-            checkpoint(map_rows(ranges, write, _PIECES))
+            checkpoint(map_rows(fragments, write, _PIECES))
             .repartition(spark.sparkContext.defaultParallelism, "file_path")
             .groupBy("file_path")
             .agg(

@@ -149,6 +149,10 @@ class Tree:
         storage, absolute = self._locate(path)
         storage.create_dir(absolute)
 
+    def may_leave_drafts(self) -> bool:
+        """Whether :meth:`write` could return a draft. Mounts aren't opened to find out."""
+        return len(self._place.parts) > 1 or self._locate("")[0].type_name in _LIMITED_MOVES
+
     def write(self, path: str, chunks: Iterable[bytes], work_folder: str) -> str | None:
         """Store a file of any size such that a stop never leaves a part of it at ``path``.
 
