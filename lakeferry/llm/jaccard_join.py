@@ -14,6 +14,7 @@ between two documents that are already connected changes no component.
 from __future__ import annotations
 
 import math
+from collections import deque
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -26,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.llm.arrays import Words, offsets_of, run_heads
+from lakeferry.llm.arrays import Words, offsets_of, release_memory, run_heads
 from lakeferry.llm.blocks import BLOCK_BYTES, Block, Blocks, Columns, CountTable
 from lakeferry.llm.documents import identified, settle
 from lakeferry.operators.graph import connected_groups
@@ -93,7 +94,8 @@ class PrefixScheme:
 
 def _shingle_sets(block: Block, width: int) -> list[np.ndarray]:
     words = Words.split(pc.ascii_lower(block.texts))
-    *_, hashes = words.ngram_hashes(width)
+    release_memory()
+    (hashes,) = deque(words.ngram_hashes(width), maxlen=1)
     sets = []
     for start, stop in pairwise(offsets_of(words.counts).tolist()):
         ordered = np.sort(hashes[max(min(start + width, stop) - 1, start) : stop])

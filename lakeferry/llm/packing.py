@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakeferry.llm.arrays import text_slices
+from lakeferry.llm.arrays import release_memory, text_slices
 from lakeferry.llm.documents import texts_of
 from lakeferry.llm.tokenizer import ID_TYPE, TextEncoder
 
@@ -126,6 +126,7 @@ def pack_documents(
             start += length
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
+        release_memory()
         encoder = TextEncoder(definition)
         for batch in batches:
             for part in text_slices(batch["text"]):
@@ -140,6 +141,7 @@ def pack_documents(
             rows = (_sequence_row(number, *sequence) for number, sequence in numbered)
             while some := list(islice(rows, BATCH_TOKENS // capacity + 1)):
                 yield pa.RecordBatch.from_pylist(some, arrow_schema)
+        release_memory()
 
     ordered = texts_of(docs).sortWithinPartitions("doc_id", "text")
     return ordered.withColumn("worker", F.spark_partition_id()).mapInArrow(pack, schema)
