@@ -3,7 +3,8 @@
 Operators on documents read the columns ``doc_id`` and ``text`` and no others, so further columns
 never clash with theirs. A null text counts as empty, a row without ``doc_id`` is left out because
 no result could refer to it, and a table without rows gives a result without rows. Texts are always
-processed whole, however long they are.
+processed whole, however long they are. Spark lets a string hold bytes that aren't UTF-8, as crawled
+text often does; they are read as the replacement character U+FFFD.
 """
 
 from pyspark import cloudpickle

@@ -14,8 +14,8 @@ _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text() -> Column:
-    """The ``text`` column, empty where it is null."""
-    return F.coalesce(F.col("text"), F.lit(""))
+    """The ``text`` column, empty where it is null and with U+FFFD for bytes that aren't UTF-8."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
 def identified(docs: DataFrame) -> DataFrame:

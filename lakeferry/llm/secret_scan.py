@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from lakeferry.llm.documents import identified, sample_of, texts_of
+from lakeferry.llm.documents import identified, sample_of, texts_of, whole_text
 
 # Known shapes by kind: the pattern, whose last group is the secret, and the secret's least length.
 SHAPES = {
@@ -173,7 +173,7 @@ def _on_suspects(work: Callable[[str], object], result_type: str) -> Column:
         results = [work(text.as_py()) if hit else None for text, hit in zip(texts, suspects)]
         return pa.array(results, arrow_type)
 
-    return scan("text")
+    return scan(whole_text())
 
 
 def scan_secrets(docs: DataFrame, model: RandomnessModel, min_evidence: float = 20.0) -> DataFrame:
@@ -185,21 +185,22 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_evidence: float =
     or empty text has no spans, and repeated rows are scanned one by one.
     """
     spans = _on_suspects(lambda text: find_spans(text, model, min_evidence), SPANS_TYPE)
-    return texts_of(docs).select("doc_id", F.coalesce(spans, F.array()).alias("spans"))
+    doc_id = F.col("doc_id").cast("long")
+    return identified(docs).select(doc_id, F.coalesce(spans, F.array()).alias("spans"))
 
 
 def redact_secrets(
     docs: DataFrame, model: RandomnessModel, min_evidence: float = 20.0, mask: str = "[SECRET]"
 ) -> DataFrame:
-    """``docs`` with one ``mask`` in place of each run of secrets. Null texts stay null."""
+    """``docs`` with one ``mask`` in place of each run of secrets. Other texts and nulls stay."""
 
-    def redact(text: str) -> str:
+    def redact(text: str) -> str | None:
         parts, done = [], 0
         spans = find_spans(text, model, min_evidence)
         for start, end in sorted((span.secret_start, span.end) for span in spans):
             if start >= done:
                 parts += [text[done:start], mask]
             done = max(done, end)
-        return "".join([*parts, text[done:]])
+        return "".join([*parts, text[done:]]) if spans else None
 
     return identified(docs).withColumn("text", F.coalesce(_on_suspects(redact, "string"), "text"))
