@@ -2,8 +2,9 @@
 
 Both sides are reduced to templates, in which such words are typed slots. Windows of the templates
 are joined by hash, and windows at the same shift form an alignment of an item with a document. An
-alignment counts only if it fills the slots consistently, as a re-parameterised question does and
-an accidental likeness does not. All steps are built-in expressions.
+alignment counts if it fills the slots consistently, as a re-parameterised question does and an
+accidental likeness does not; otherwise only its verbatim windows count. All steps are built-in
+expressions.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from lakeferry.llm.documents import identified, texts_of, whole_text
 from lakeferry.scratch import materialize, totals
 
-TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|[%\p{Sc}]"
+WORD = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|[%\p{Sc}]"
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -38,7 +39,12 @@ ROW_OVERHEAD_BYTES = 300
 
 
 def _templates(rows: DataFrame, units: Collection[str]) -> DataFrame:
-    """``rows`` with their ``text`` replaced by its ``words`` and the ``template`` of as many."""
+    """``rows`` with their ``text`` replaced by its ``tokens`` and the ``template`` of as many.
+
+    A token is a word, or a run of names or of numbers, since "Mary Ann" and "twenty five" each fill
+    one slot. ``heads`` has the number of words before each token, and then that of all words.
+    """
+    words, kinds, heads = F.col("words"), F.col("kinds"), F.col("heads")
 
     def canonical(word: Column) -> Column:
         folded = F.lower(word)
@@ -51,8 +57,24 @@ def _templates(rows: DataFrame, units: Collection[str]) -> DataFrame:
             .otherwise(folded)
         )
 
-    words = rows.withColumn("words", F.regexp_extract_all("text", F.lit(TOKEN), 0)).drop("text")
-    return words.withColumn("template", F.transform("words", canonical))
+    def is_head(place: Column) -> Column:
+        kind = F.get(kinds, place)
+        return ~(kind.isin(NUMBER, NAME) & (kind == F.get(kinds, place - 1))).eqNullSafe(True)
+
+    def token(head: Column, number: Column) -> Column:
+        length = heads[number + 1] - head
+        run = F.array_join(F.slice(words, head + 1, length), " ")
+        return F.when(length == 1, words[head]).otherwise(run)
+
+    starts = F.slice(heads, 1, F.size(heads) - 1)
+    template = F.transform(starts, lambda head: kinds[head])
+    return (
+        rows.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
+        .withColumn("kinds", F.transform(words, canonical))
+        .withColumn("heads", F.filter(F.sequence(F.lit(0), F.size(kinds)), is_head))
+        .withColumns({"tokens": F.transform(starts, token), "template": template})
+        .drop("text", "words", "kinds")
+    )
 
 
 def _windows(templates: DataFrame, widest: int) -> DataFrame:
@@ -70,44 +92,74 @@ def _item_windows(benchmark: DataFrame, window: int, units: Collection[str]) ->
     items = benchmark.where(F.col("item_id").isNotNull())
     items = items.select("item_id", F.explode(spellings).alias("text")).distinct()
     templates = _templates(items.withColumn("spelling", F.xxhash64("text")), units)
-    width = F.least(F.size("words"), F.lit(window))
+    width = F.least(F.size("tokens"), F.lit(window))
     windows = _windows(templates.withColumn("width", width), window)
-    kinds, words = (F.slice(name, F.col("start") + 1, "width") for name in ("template", "words"))
+    start, heads = F.col("start"), F.col("heads")
     fixed_words = F.size(F.filter("kinds", lambda kind: ~kind.isin(NUMBER, NAME, UNIT)))
     return windows.select(
         "key",
         "item_id",
         "spelling",
         "width",
-        F.size("words").alias("item_words"),
-        F.col("start").alias("item_start"),
-        kinds.alias("kinds"),
-        words.alias("asked"),
+        F.element_at(heads, -1).alias("item_words"),
+        start.alias("item_start"),
+        heads[start].alias("first_word"),
+        heads[start + F.col("width")].alias("end_word"),
+        F.slice("template", start + 1, "width").alias("kinds"),
+        F.slice("tokens", start + 1, "width").alias("asked"),
     ).where(fixed_words >= MIN_FIXED_WORDS)
 
 
 def _doc_windows(docs: DataFrame, widths: Sequence[int], units: Collection[str]) -> DataFrame:
     templates = _templates(texts_of(docs).withColumn("version", F.xxhash64("text")), units)
     windows = _windows(templates.withColumn("width", F.explode(F.lit(list(widths)))), max(widths))
-    found = F.slice("words", F.col("start") + 1, "width").alias("found")
+    found = F.slice("tokens", F.col("start") + 1, "width").alias("found")
     return windows.select("key", "doc_id", "version", "start", found)
 
 
+def _fillings(kind: Column, place: Column) -> Column:
+    """What the slot at ``place`` of a matched window shows: the item's values and their stand-ins.
+
+    Runs of equal length are paired word by word. Others are one value each, less any capitalised
+    words that both have, such as the one that opens the sentence. At the edge of a window the
+    document may have gone on to text of its own, so a slot there is left to the windows that
+    enclose it. None encloses the item's first and last, which count if their lengths agree.
+    """
+    asked, found = (F.split(F.lower(F.col(side)[place]), " ") for side in ("asked", "found"))
+
+    def filling(old: Column, new: Column) -> Column:
+        return F.struct(kind.alias("kind"), old.alias("asked"), new.alias("found"))
+
+    def value(run: Column, other: Column) -> Column:
+        return F.array_join(F.when(kind == NAME, F.array_except(run, other)).otherwise(run), " ")
+
+    is_first, is_last = place == 0, place == F.col("width") - 1
+    opens_item = is_first & (F.col("first_word") == 0)
+    closes_item = is_last & (F.col("end_word") == F.col("item_words"))
+    is_enclosed, old, new = ~(is_first | is_last), value(asked, found), value(found, asked)
+    is_parallel = (is_enclosed | opens_item | closes_item) & (F.size(asked) == F.size(found))
+    return (
+        F.when(~kind.isin(NUMBER, NAME, UNIT), F.array())
+        .when(is_parallel, F.zip_with(asked, found, filling))
+        .when(is_enclosed & (old != "") & (new != ""), F.array(filling(old, new)))
+        .otherwise(F.array())
+    )
+
+
 def _alignments(matches: DataFrame) -> DataFrame:
-    """Per document, item and shift, the item's matched ``places`` and how its slots are filled.
+    """Per document, item and shift, the item's matched ``windows`` and how its slots are filled.
 
-    Each distinct word pairing is gathered once, so a group is never larger than its item.
+    Each window and each distinct filling is gathered once, so a group is bounded by its item.
     """
-    alignment = ["doc_id", "version", "item_id", "spelling", "item_words", "shift"]
-    paired = matches.withColumn("shift", F.col("start") - F.col("item_start")).select(
-        *alignment, "item_start", F.posexplode(F.arrays_zip("kinds", "asked", "found"))
+    asked, found = (
+        F.lower(F.concat_ws(" ", F.lit(""), side, F.lit(""))) for side in ("asked", "found")
     )
-    kind = F.col("col.kinds")
-    asked, found = (F.lower(f"col.{side}").alias(side) for side in ("asked", "found"))
-    filling = F.when(kind.isin(NUMBER, NAME, UNIT), F.struct(kind.alias("kind"), asked, found))
-    return paired.groupBy(*alignment).agg(
-        F.collect_set(F.col("item_start") + F.col("pos")).alias("places"),
-        F.collect_set(filling).alias("fillings"),
+    window = F.struct("first_word", "end_word", found.contains(asked).alias("is_verbatim"))
+    return (
+        matches.withColumns({"shift": F.col("start") - F.col("item_start"), "window": window})
+        .withColumn("filling", F.explode_outer(F.flatten(F.transform("kinds", _fillings))))
+        .groupBy("doc_id", "version", "item_id", "spelling", "item_words", "shift")
+        .agg(F.collect_set("window").alias("windows"), F.collect_set("filling").alias("fillings"))
     )
 
 
@@ -121,6 +173,23 @@ def _is_consistent(fillings: Column) -> Column:
     return all_differ(fillings["asked"]) & all_differ(names["found"])
 
 
+def _matched_words(alignments: DataFrame) -> DataFrame:
+    """Per document and spelling of an item, the words of the item in the windows that count."""
+    changed = F.filter("fillings", lambda filling: filling["asked"] != filling["found"])
+    return (
+        alignments.withColumn("is_consistent", _is_consistent(F.col("fillings")))
+        .withColumn("changed", F.when(F.col("is_consistent"), F.size(changed)).otherwise(0))
+        .select("*", F.inline("windows"))
+        .where(F.col("is_consistent") | F.col("is_verbatim"))
+        .withColumn("word", F.explode(F.sequence("first_word", F.col("end_word") - 1)))
+        .groupBy("doc_id", "item_id", "spelling", "item_words")
+        .agg(
+            F.size(F.collect_set("word")).alias("matched_words"),
+            F.max("changed").alias("changed_slots"),
+        )
+    )
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -131,13 +200,14 @@ def find_contamination(
 ) -> DataFrame:
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it contains.
 
-    That is so if consistent alignments match ``min_words`` of the item's words, or all of them.
-    The columns are ``doc_id``, ``item_id``, ``matched_words``, ``item_words`` and
-    ``changed_slots``, the number of the item's values that were replaced.
+    That is so if consistent alignments and verbatim windows match ``min_words`` of the item's
+    words, or all of them. The columns are ``doc_id``, ``item_id``, ``matched_words``,
+    ``item_words`` and ``changed_slots``, the number of the item's values that were replaced.
 
-    Punctuation and spacing are ignored, and any capitalised word is a name. An item shorter than
-    ``window`` is one window. A window with fewer than ``MIN_FIXED_WORDS`` words besides its slots
-    identifies nothing, so neither does an empty or null item; items without an id are ignored.
+    Punctuation and spacing are ignored, any capitalised word is a name, and a name or number may
+    be replaced by one of more or fewer words. An item shorter than ``window`` tokens is one
+    window. A window with fewer than ``MIN_FIXED_WORDS`` words besides its slots identifies
+    nothing, so neither does an empty or null item; items without an id are ignored.
     Repeated rows on either side change nothing, and texts that share an id are matched one by one.
     The benchmark is broadcast if it measures at most ``max_broadcast_bytes``, else shuffled.
     """
@@ -147,17 +217,9 @@ def find_contamination(
     if (measured.size or 0) <= max_broadcast_bytes:
         index = F.broadcast(index)
     matches = _doc_windows(docs, measured.widths or [window], units).join(index, "key")
-    changed = F.filter("fillings", lambda filling: filling["asked"] != filling["found"])
-    matched = (
-        _alignments(matches)
-        .where(_is_consistent(F.col("fillings")))
-        .withColumn("changed", F.size(changed))
-        .select("doc_id", "item_id", "spelling", "item_words", "changed", F.explode("places"))
-        .groupBy("doc_id", "item_id", "spelling", "item_words")
-        .agg(F.size(F.collect_set("col")).alias("matched_words"), F.max("changed").alias("changed"))
-        .where(F.col("matched_words") >= F.least("item_words", F.lit(min_words)))
-    )
-    best = F.max(F.struct("matched_words", "item_words", F.col("changed").alias("changed_slots")))
+    is_enough = F.col("matched_words") >= F.least("item_words", F.lit(min_words))
+    matched = _matched_words(_alignments(matches)).where(is_enough)
+    best = F.max(F.struct("matched_words", "item_words", "changed_slots"))
     found = matched.groupBy("doc_id", "item_id").agg(best.alias("best"))
     return found.select("doc_id", "item_id", "best.*")
 

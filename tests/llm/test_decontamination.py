@@ -9,7 +9,10 @@ QUESTION = (
     "before meeting {1} again, so how far is that in all after {3} trips?"
 )
 ASKED = QUESTION.format("Mara", "Tom", 12, 3, "miles")
+REWRITTEN = QUESTION.format("Ines", "Olu", "4.5", "seven", "km")
 SHORT = "what colour are ripe lemons?"
+TERSE = "The miller sells flour at dawn. The baker buys half of it. The cook takes the rest. Why?"
+OPENS_WITH_NAME = "{0} keeps bees behind the barn and {0} sells {1} jars of honey, but why {1}?"
 ITEMS = "item_id long, text string"
 
 
@@ -21,11 +24,18 @@ def benchmark(spark):
         (3, "Add 2 and 3."),
         (4, None),
         (5, ""),
+        (6, TERSE),
+        (7, OPENS_WITH_NAME.format("Mara", 9)),
         (None, "a"),
     ]
     return spark.createDataFrame(rows, ITEMS)
 
 
+def findings(found, texts):
+    rows = {n: (r.item_id, r.matched_words, r.changed_slots) for n, r in by_id(found).items()}
+    return {text: rows.get(doc_id) for doc_id, text in enumerate(texts)}
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_copies_and_consistent_rewrites_are_found_and_nothing_else(
     spark, configure, broadcast_bytes
@@ -34,28 +44,47 @@ def test_copies_and_consistent_rewrites_are_found_and_nothing_else(
     cases = {
         f"{prose(1, 50)} {ASKED} {prose(2, 50)}": (1, 31, 0),
         ASKED.upper().replace(" ", " \n"): (1, 31, 0),
-        QUESTION.format("Ines", "Olu", "4.5", "seven", "km"): (1, 31, 5),
+        REWRITTEN: (1, 31, 5),
         " ".join(ASKED.split()[5:18]): (1, 13, 0),
         ASKED.replace("and then", "and, as I said, then"): (1, 31, 0),
         f"{ASKED} " * 300: (1, 31, 0),
         f"so {SHORT} yellow": (2, 5, 0),
         " ".join(ASKED.split()[5:17]): None,
-        ASKED.replace("12", "99", 1): None,
-        ASKED.replace("miles", "km", 1): None,
+        REWRITTEN.replace("4.5", "99", 1): None,
+        REWRITTEN.replace("km", "yards", 1): None,
+        REWRITTEN.replace("Ines", "Ada", 1): None,
         QUESTION.format("Ines", "Ines", 12, 3, "miles"): None,
         "Add 2 and 3.": None,
         **dict.fromkeys(ODD_TEXTS),
     }
     docs = frame(spark, list(cases))
     found = find_contamination(docs, benchmark(spark), max_broadcast_bytes=broadcast_bytes)
-    assert {
-        doc_id: (row.item_id, row.matched_words, row.changed_slots)
-        for doc_id, row in by_id(found).items()
-    } == {doc_id: finding for doc_id, finding in enumerate(cases.values()) if finding}
+    assert findings(found, cases) == cases
     assert ("BroadcastHashJoin" in plan_of(found)) == bool(broadcast_bytes)
     assert not runs_python(found)
 
 
+def test_a_verbatim_passage_counts_whatever_fills_the_slots_around_it(spark):
+    cases = {
+        TERSE.replace("Why?", "The end."): (6, 17, 0),
+        ASKED.replace("12", "99", 1): (1, 27, 0),
+        ASKED.replace("miles", "km", 1): (1, 26, 0),
+    }
+    assert findings(find_contamination(frame(spark, cases), benchmark(spark)), cases) == cases
+
+
+def test_a_value_of_several_words_fills_one_slot(spark):
+    longer = QUESTION.format("Mary Ann", "Olu Ade", "twenty-five", "1 000", "km")
+    cases = {
+        longer: (1, 31, 5),
+        f"Question: {OPENS_WITH_NAME.format('Ines', 40)} 2. Next": (7, 16, 2),
+        longer.replace("twenty-five", "twenty-six", 1): None,
+        longer.replace("Olu Ade", "Olu Obi", 1): None,
+        "Ann " * 20_000: None,
+    }
+    assert findings(find_contamination(frame(spark, cases), benchmark(spark)), cases) == cases
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     docs = frame(spark, [ASKED, None, "clean"])
     kept = drop_contaminated(docs.union(docs), find_contamination(docs, benchmark(spark)))
