@@ -8,7 +8,8 @@ are verified.
 A large group of copies must not turn into all its pairs. Equal sets are represented by one of
 them. Every other document first tries only its most central candidate, which gathers a group of
 near copies around one hub. The full join then runs between the groups so formed, since a link
-between two documents that are already connected changes no component.
+between two documents that are already connected changes no component. On request the hubs are left
+out, and the join gives every link between different sets.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ class NearDuplicates(NamedTuple):
     """``members`` has ``doc_id``, ``n_shingles`` and ``component_id`` for every row.
 
     ``links`` has ``doc_id``, ``partner`` and ``similarity`` for enough verified pairs to connect
-    each component.
+    each component, or for all of them if they were asked for.
     """
 
     members: DataFrame
@@ -219,6 +220,35 @@ def _may_link(scheme: PrefixScheme, surely_odd: str, maybe_odd: str) -> Column:
     return (F.col("size") >= F.col("other_size")) & scheme.suffices(overlap, "size", "other_size")
 
 
+def _index(postings: DataFrame, entry: Column, scheme: PrefixScheme) -> DataFrame:
+    """Under their ``entry``, the postings by which a set can be found as the smaller of a pair."""
+    others = ("size", "n_shared", "rest", "parities")
+    return postings.where(scheme.suffices(_reach(scheme.max_matches), "size", "size")).select(
+        entry.alias("entry"),
+        F.col("doc_id").alias("partner"),
+        *(F.col(name).alias(f"other_{name}") for name in others),
+    )
+
+
+def _probe(members: DataFrame, probes: DataFrame, scheme: PrefixScheme) -> DataFrame:
+    """The pairs that meet under as many entries as the larger set demands."""
+    meetings = (
+        join_in_blocks(members, probes, key="entry", left_id="partner", left_size="members")
+        .where((F.col("size") > F.col("other_size")) | (F.col("doc_id") > F.col("partner")))
+        .where(_may_link(scheme, "other_parities", "other_parities"))
+    )
+    return _with_enough_matches(meetings, "partner")
+
+
+def _candidates(prefixes: DataFrame, scheme: PrefixScheme) -> DataFrame:
+    """Every pair whose prefixes match as often as the larger set demands."""
+    postings = _postings(prefixes).withColumnRenamed("shingle", "entry")
+    indexed = _index(postings, F.col("entry"), scheme)
+    lists = indexed.groupBy("entry").agg(F.count("*").alias("members"))
+    members, probes = (lookup(side, lists, ["entry"], "inner") for side in (indexed, postings))
+    return _probe(members, probes, scheme)
+
+
 def _candidates_across_groups(prefixes: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """Every pair from different groups whose prefixes match as often as the larger set demands.
 
@@ -226,12 +256,7 @@ def _candidates_across_groups(prefixes: DataFrame, scheme: PrefixScheme) -> Data
     a set that has enough matches with a group meets those members, a block of them per task.
     """
     postings = _postings(prefixes)
-    others = ("group", "size", "n_shared", "rest", "parities")
-    indexed = postings.where(scheme.suffices(_reach(scheme.max_matches), "size", "size")).select(
-        F.struct("shingle", "group").alias("entry"),
-        F.col("doc_id").alias("partner"),
-        *(F.col(name).alias(f"other_{name}") for name in others),
-    )
+    indexed = _index(postings, F.struct("shingle", "group"), scheme)
     words = [F.col("other_parities")[i] for i in range(PARITY_BITS // 64)]
     groups = indexed.groupBy("entry").agg(
         F.count("*").alias("members"),
@@ -249,12 +274,7 @@ def _candidates_across_groups(prefixes: DataFrame, scheme: PrefixScheme) -> Data
         .where(F.col("found") >= F.col("matches"))
     )
     members = lookup(indexed, groups.select("entry", "members"), ["entry"], "inner")
-    meetings = (
-        join_in_blocks(members, probes, key="entry", left_id="partner", left_size="members")
-        .where((F.col("size") > F.col("other_size")) | (F.col("doc_id") > F.col("partner")))
-        .where(_may_link(scheme, "other_parities", "other_parities"))
-    )
-    return _with_enough_matches(meetings, "partner")
+    return _probe(members, probes, scheme)
 
 
 def _led_by(rows: DataFrame, leaders: DataFrame, name: str) -> DataFrame:
@@ -269,6 +289,7 @@ def jaccard_join(
     threshold: float = 0.75,
     max_matches: int = 8,
     block_bytes: int = BLOCK_BYTES,
+    all_links: bool = False,
 ) -> NearDuplicates:
     """Connect the documents whose sets of ``width``-word shingles reach the Jaccard ``threshold``.
 
@@ -276,6 +297,10 @@ def jaccard_join(
     bits of hash. A shorter text is one shingle, and a null or blank one has none and links to
     nothing. A component's id is its smallest ``doc_id``. Rows that share an id each appear in
     ``members``, in one component. ``max_matches`` affects only the cost.
+
+    With ``all_links``, equal sets are each linked to the smallest id among them, and ``links`` has
+    every pair of those representatives that reaches the threshold. The components are the same,
+    but the links among different near copies can number the square of them.
     """
     if width < 1 or max_matches < 1 or not 0 < threshold <= 1:
         raise ValueError("width and max_matches must be positive, and threshold in (0, 1]")
@@ -290,10 +315,13 @@ def jaccard_join(
     prefixes = marked.where(is_first).drop("partner")
     copies = marked.where(~is_first).select("doc_id", "partner", F.lit(1.0).alias("similarity"))
 
-    inner_links = copies.union(_hub_links(prefixes, sets, scheme))
+    inner_links = copies if all_links else copies.union(_hub_links(prefixes, sets, scheme))
     groups = connected_groups(inner_links.toDF("src", "dst", "similarity"))
-    grouped = _led_by(prefixes.withColumn("group", F.col("doc_id")), groups, "group")
-    candidates = _candidates_across_groups(settle(_contested(grouped)), scheme)
+    if all_links:
+        candidates = _candidates(prefixes, scheme)
+    else:
+        grouped = _led_by(prefixes.withColumn("group", F.col("doc_id")), groups, "group")
+        candidates = _candidates_across_groups(settle(_contested(grouped)), scheme)
     outer_links = _verified(candidates, sets, scheme)
     bridges = _led_by(outer_links.toDF("src", "dst", "similarity"), groups, "src")
     components = connected_groups(_led_by(bridges, groups, "dst"))

@@ -7,6 +7,7 @@ import pytest
 
 from lakeferry.llm import jaccard_join as joins
 from lakeferry.llm.jaccard_join import PrefixScheme, jaccard_join, keep_one_per_component
+from lakeferry.operators import skew
 from tests.llm.support import DOCS, ODD_TEXTS, by_id, edited, frame, no_docs, prose, words_of
 
 
@@ -54,6 +55,24 @@ def test_small_sets_crowded_around_the_threshold(spark, threshold, max_matches):
     assert members(result) == all_pairs_components(texts, 1, threshold)
 
 
+def test_all_links_are_those_of_comparing_all_different_sets(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BLOCK_ROWS", 4)
+    texts = [*ODD_TEXTS * 2, *(edited(prose(n % 3, 120), n, n % 7) for n in range(100))]
+    sets = [frozenset(shingles(text, 5)) for text in texts]
+    firsts = {own: sets.index(own) for own in sets if own}
+    copies = [(firsts[own], i, 1.0) for i, own in enumerate(sets) if own and firsts[own] != i]
+    compared = (
+        (firsts[left], firsts[right], len(left & right) / len(left | right))
+        for left, right in combinations(firsts, 2)
+    )
+    similar = [pair for pair in compared if pair[2] >= 0.75]
+    assert copies and len(similar) > len(texts)
+    result = jaccard_join(frame(spark, texts), all_links=True)
+    links = [(*sorted(link[:2]), link.similarity) for link in result.links.collect()]
+    assert sorted(links) == sorted(copies + similar)
+    assert members(result) == all_pairs_components(texts)
+
+
 def test_large_groups_of_copies_cost_about_one_verification_per_text(spark, monkeypatch):
     verified, verify = [], joins._verified
 
