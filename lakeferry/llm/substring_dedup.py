@@ -16,6 +16,7 @@ Hashes only decide where bytes meet. Whether they are equal is decided on the by
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -45,6 +46,8 @@ DEDUPLICATED = """
 HASHED_AT_ONCE = 1 << 15
 COPIED_AT_ONCE = 1 << 15
 INDEXED_BYTES = 1 << 18
+# How a byte begins that continues a character in UTF-8.
+CONTINUATION_BITS = 0b10
 
 # ``start`` and ``end`` count bytes in the texts of a block laid end to end; ``lead`` is where the
 # anchor begins in ``content``. A row without content is a span already known to be a repeat.
@@ -250,11 +253,19 @@ def _repeated_spans(blocks: Blocks, width: int, max_group: int) -> DataFrame:
     return settle(found.union(segments.where(F.col("content").isNull()).select(found.columns)))
 
 
-def _cut_out(block: Block, spans: pa.Table) -> Columns:
+def _whole_characters(is_removed: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Spare every character that would lose only some of its bytes."""
+    firsts = np.flatnonzero(data >> 6 != CONTINUATION_BITS)
+    return np.repeat(np.logical_and.reduceat(is_removed, firsts), np.diff(firsts, append=len(data)))
+
+
+def _cut_out(block: Block, spans: pa.Table, as_text: bool) -> Columns:
     data, offsets = bytes_of(block.texts)
     reach = np.zeros(len(data), np.int32)
     np.maximum.at(reach, spans["start"].to_numpy(), spans["end"].to_numpy().astype(np.int32))
     is_removed = np.maximum.accumulate(reach) > np.arange(len(data), dtype=np.int32)
+    if as_text:
+        is_removed = _whole_characters(is_removed, data)
 
     bounds = np.union1d(np.flatnonzero(run_heads(is_removed)), offsets)
     starts, ends = bounds[:-1][is_removed[bounds[:-1]]], bounds[1:][is_removed[bounds[:-1]]]
@@ -272,7 +283,11 @@ def _cut_out(block: Block, spans: pa.Table) -> Columns:
 
 
 def remove_repeats(
-    docs: DataFrame, width: int = 100, max_group: int = 10_000, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    width: int = 100,
+    max_group: int = 10_000,
+    block_bytes: int = BLOCK_BYTES,
+    as_text: bool = False,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the maximal ``removed`` spans and the ``kept`` bytes.
 
@@ -282,9 +297,12 @@ def remove_repeats(
     shorter than ``width``, null ones included, stay whole. Rows with one id are ordered by their
     text, and the second of two equal rows repeats the first.
 
+    With ``as_text`` a character stays unless all its bytes go, and ``kept`` is a string.
     ``max_group`` bounds the segments that must meet in one task. It never changes the result.
     """
     if width < 1 or max_group < 1:
         raise ValueError("width and max_group must be positive")
     blocks = Blocks.of(docs, block_bytes)
-    return blocks.map_with(_repeated_spans(blocks, width, max_group), _cut_out, DEDUPLICATED)
+    spans = _repeated_spans(blocks, width, max_group)
+    cut = blocks.map_with(spans, partial(_cut_out, as_text=as_text), DEDUPLICATED)
+    return cut.withColumn("kept", F.col("kept").cast("string")) if as_text else cut

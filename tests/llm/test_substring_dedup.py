@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeferry.llm import substring_dedup
 from lakeferry.llm.blocks import Blocks
 from lakeferry.llm.substring_dedup import find_segments, remove_repeats
-from tests.llm.support import DOCS, ODD_TEXTS, edited, frame, no_docs, prose
+from tests.llm.support import DOCS, ODD_TEXTS, by_id, edited, frame, no_docs, prose
 
 
 def plain_removal(rows, width):
@@ -54,6 +54,16 @@ def test_dense_overlapping_repeats_with_repeated_ids(spark, width, max_group):
     assert found == plain_removal(rows, width)
 
 
+def test_text_is_cut_between_characters(spark):
+    # "é" and "ĩ" end with the same byte, and "ä" and "ö" begin with the same.
+    passage = prose(1, 30)
+    docs = frame(spark, [f"é{passage}ä", f"ĩ{passage}ö", None, ""])
+    assert removal(docs)[1][3] == b"\xc4\xb6"
+    found = by_id(remove_repeats(docs, as_text=True))
+    assert [found[n].kept for n in range(4)] == [f"é{passage}ä", "ĩö", "", ""]
+    assert [*map(tuple, found[1].removed)] == [(2, 2 + len(passage.encode()))]
+
+
 def test_segments_cover_every_window_once_across_the_parts_that_are_hashed(monkeypatch):
     texts = pa.array([prose(1, 300), "", "short", "ab" * 200, prose(2, 50)])
     at_once = find_segments(texts, 100)
