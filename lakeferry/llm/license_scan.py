@@ -39,7 +39,7 @@ def _inverse_frequencies(files: DataFrame, templates: DataFrame) -> DataFrame:
     return counted.groupBy("term").agg(idf.alias("idf"))
 
 
-def _passages(files: DataFrame) -> DataFrame:
+def _passages(files: DataFrame, legal_words: Sequence[str]) -> DataFrame:
     """What may be a notice, anywhere in a file.
 
     That is each line, paragraph and comment block with a legal word, all such paragraphs together,
@@ -47,7 +47,7 @@ def _passages(files: DataFrame) -> DataFrame:
     """
 
     def is_legal(text: Column) -> Column:
-        return reduce(or_, (text.contains(word) for word in LEGAL_WORDS))
+        return reduce(or_, (text.contains(word.lower()) for word in legal_words), F.lit(False))
 
     text = F.col("text")
     paragraphs = F.filter(F.split(text, r"\n[ \t\r]*+\n"), is_legal)
@@ -55,10 +55,11 @@ def _passages(files: DataFrame) -> DataFrame:
         F.split(text, r"\R"),
         paragraphs,
         F.regexp_extract_all(text, F.lit(COMMENT_BLOCK), 0),
-        F.array(F.array_join(paragraphs, "\n"), F.when(F.col("is_license_file"), text)),
+        F.array(F.array_join(paragraphs, "\n")),
     )
-    legal = F.explode(F.array_distinct(F.filter(passages, is_legal))).alias("text")
-    found = files.where(is_legal(text)).select("doc_id", "path", legal)
+    whole = F.when(F.col("is_license_file"), F.array(text)).otherwise(F.array())
+    notices = F.explode(F.array_union(F.filter(passages, is_legal), whole)).alias("text")
+    found = files.where(is_legal(text) | F.col("is_license_file")).select("doc_id", "path", notices)
     return found.withColumn("passage", F.unhex(F.md5("text")))
 
 
@@ -106,7 +107,10 @@ def _inherited(files: DataFrame) -> DataFrame:
 
 
 def scan_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.7
+    files: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    threshold: float = 0.7,
+    legal_words: Sequence[str] = LEGAL_WORDS,
 ) -> DataFrame:
     """Per row of ``files`` (``doc_id``, ``path``, ``text``), its licence and where that is stated.
 
@@ -116,6 +120,9 @@ def scan_licenses(
     Among a file's passages, or a folder's licence files, the match with the most weight counts,
     so a full notice beats a passing mention; at a tie, the last identifier and path.
 
+    A licence file is always compared as a whole. Elsewhere a notice is known by containing one of
+    ``legal_words``, so templates in another language need some of their own.
+
     A licence file that matches nothing is ``NOASSERTION``, and hides those further up. A null
     text has no notice, and a file without a path has no folder to inherit from. Repeated rows get
     the same result, and rows with one id and path share their best notice.
@@ -133,7 +140,8 @@ def scan_licenses(
     known = local_frame(spark, rows, "template int, license_id string, text string")
     known = known.withColumn("text", F.lower(whole_text()))
 
-    passages, idf = settle(_passages(files)), settle(_inverse_frequencies(files, known))
+    passages = settle(_passages(files, legal_words))
+    idf = settle(_inverse_frequencies(files, known))
     matches = _best_templates(passages, known, idf, threshold)
     matched = lookup(passages, matches, ["passage"], "inner")
     strongest = F.max(F.struct("match.evidence", "match.license_id", "match.similarity"))

@@ -70,6 +70,15 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors_over_all_files(spark):
     ] * 4
 
 
+@pytest.mark.parametrize("settings, noticed", [({}, None), ({"legal_words": ["Nutzung"]}, "Frei")])
+def test_templates_in_another_language(spark, settings, noticed):
+    # The licence is made up for the test.
+    terms = "Die Nutzung dieses Werks ist jedem ohne Entgelt gestattet."
+    files = [("a/COPYING", terms), ("a/b.py", ""), ("c.py", f"# {terms}\nprint()")]
+    found = scanned(spark, files, templates=[("Frei", terms)], **settings)
+    assert [row.license_id for row in found] == ["Frei", "Frei", noticed]
+
+
 def test_repeated_rows_and_empty_tables(spark):
     rows = [(1, "a", "All rights reserved.", None)] * 2 + [(None, "b", "", None)]
     found = scan_licenses(spark.createDataFrame(rows, FILES)).collect()
