@@ -13,6 +13,7 @@ from lakeferry.operators.skew import lookup
 from lakeferry.scratch import materialize
 
 SKETCH_PRECISION = 14
+SPARE_CONTENDERS = 100
 
 
 def fingerprints(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -95,6 +96,14 @@ def profile_columns(rows: DataFrame, by: Sequence[str], columns: Sequence[str])
     return profiles.select(*by, F.inline("profiles"))
 
 
+def _may_be_drawn(waiting_time: Column, size: int) -> Column:
+    """Whether a row is early enough to be ranked, as about twice ``size`` of its group are.
+
+    The chance that fewer than ``size`` are is below 1e-21 for every size (Meng, 2013).
+    """
+    return -F.expm1(-waiting_time) * F.col("table_rows") <= 2 * size + SPARE_CONTENDERS
+
+
 def sample_rows(rows: DataFrame, by: Sequence[str], size: int, seed: int = 0) -> DataFrame:
     """A uniform sample of ``size`` rows per group, with the group's ``table_rows``.
 
@@ -102,7 +111,7 @@ def sample_rows(rows: DataFrame, by: Sequence[str], size: int, seed: int = 0) ->
     win, so the sample doesn't depend on row order or file layout. The copies of a repeated row
     compete separately, yet only their ``size`` earliest are generated: among ``n`` copies, the gap
     before the next one is an exponential time divided by the number still waiting. Only hashes are
-    shuffled, and a second scan fetches the winners.
+    shuffled, only the early ones of a group meet in a task, and a second scan fetches the winners.
     """
 
     def gap_before(copy: Column) -> Column:
@@ -116,15 +125,17 @@ def sample_rows(rows: DataFrame, by: Sequence[str], size: int, seed: int = 0) ->
 
     hashed, keys = rows.withColumn("_hash", row_hash(rows.schema, seed)), [*by, "_hash"]
     contents = hashed.groupBy(keys).agg(F.count("*").alias("copies"))
-    copies = earliest(contents, gap_before(F.lit(1))).withColumn(
+    sizes = contents.groupBy(*by).agg(F.sum("copies").alias("table_rows"))
+    first_gap = gap_before(F.lit(1))
+    sized = lookup(contents, sizes, by, "inner", nulls_match=True)
+    copies = earliest(sized.where(_may_be_drawn(first_gap, size)), first_gap).withColumn(
         "copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)).cast("int")))
     )
     all_gaps = F.aggregate(
         F.sequence(F.lit(1), "copy"), F.lit(0.0), lambda elapsed, copy: elapsed + gap_before(copy)
     )
-    drawn = earliest(copies, all_gaps).groupBy(keys).agg(F.count("*").alias("_times"))
-    sizes = contents.groupBy(*by).agg(F.sum("copies").alias("table_rows"))
-    winners = materialize(lookup(drawn, sizes, by, "inner", nulls_match=True))
+    drawn = earliest(copies, all_gaps).groupBy(*keys, "table_rows")
+    winners = materialize(drawn.agg(F.count("*").alias("_times")))
     others = [sql_name(name) for name in rows.columns if name not in by]
     return (
         lookup(hashed, winners, keys, "inner", nulls_match=True)

@@ -72,6 +72,16 @@ def test_a_sample_is_uniform_over_repeats_and_ignores_layout(spark):
     assert tuples(sample_rows(rows, ["t"], 900, seed=1), "v") != sample
 
 
+@pytest.mark.parametrize("size", [1, 3000])
+def test_ranking_only_the_early_rows_changes_no_sample(spark, monkeypatch, size):
+    table = F.when(F.col("id") < 20, "small").when(F.col("id") < 60_000, "large")
+    rows = spark.range(64_000).select(table, F.col("id") % 40_000).toDF("t", "v")
+    sample = tuples(sample_rows(rows, ["t"], size))
+    monkeypatch.setattr("lakeferry.operators.table_checks.SPARE_CONTENDERS", 64_000)
+    assert tuples(sample_rows(rows, ["t"], size)) == sample
+    assert len(sample) == 2 * size + min(size, 20)
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.5])
 def test_similar_tables_of_any_width_are_all_found(spark, threshold):
     draw, tables = random.Random(5), {}
