@@ -18,6 +18,7 @@ from lakeferry.llm.documents import identified, texts_of, whole_text
 from lakeferry.scratch import materialize, totals
 
 WORD = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|[%\p{Sc}]"
+CAPITALISED = r"^\p{Lu}.*\p{Ll}"
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -35,55 +36,53 @@ UNITS = """
 """.split()
 MIN_FIXED_WORDS = 4
 MAX_BROADCAST_BYTES = 64 << 20
-ROW_OVERHEAD_BYTES = 300
+ROW_OVERHEAD_BYTES = 160
+WORD_OVERHEAD_BYTES = 36
 
 
 def _templates(rows: DataFrame, units: Collection[str]) -> DataFrame:
-    """``rows`` with their ``text`` replaced by its ``tokens`` and the ``template`` of as many.
+    """``rows`` with their ``text`` replaced by its ``words`` and the ``template`` of as many.
 
-    A token is a word, or a run of names or of numbers, since "Mary Ann" and "twenty five" each fill
+    A token is a word, or a run of names or of numbers, since "Mary Ann" and "twenty-five" each fill
     one slot. ``heads`` has the number of words before each token, and then that of all words.
     """
-    words, kinds, heads = F.col("words"), F.col("kinds"), F.col("heads")
+    template, slot_words = F.col("template"), [*NUMBER_WORDS, *units]
 
     def canonical(word: Column) -> Column:
         folded = F.lower(word)
         listed = F.when(folded.isin(NUMBER_WORDS), NUMBER).otherwise(UNIT)
-        return (
-            F.when(word.between("0", ":"), NUMBER)
-            .when(folded.isin(*NUMBER_WORDS, *units), listed)
-            .when(folded == word, word)
-            .when(word.rlike(r"^\p{Lu}.*\p{Ll}"), NAME)
-            .otherwise(folded)
-        )
+        plain = F.when(word.isin(slot_words), listed).when((word < ":") & (word >= "0"), NUMBER)
+        capital = F.when(folded.isin(slot_words), listed).when(word.rlike(CAPITALISED), NAME)
+        return F.when(folded == word, plain.otherwise(word)).otherwise(capital.otherwise(folded))
 
     def is_head(place: Column) -> Column:
-        kind = F.get(kinds, place)
-        return ~(kind.isin(NUMBER, NAME) & (kind == F.get(kinds, place - 1))).eqNullSafe(True)
-
-    def token(head: Column, number: Column) -> Column:
-        length = heads[number + 1] - head
-        run = F.array_join(F.slice(words, head + 1, length), " ")
-        return F.when(length == 1, words[head]).otherwise(run)
+        kind = F.get(template, place)
+        return F.when(kind == F.get(template, place - 1), ~kind.isin(NUMBER, NAME)).otherwise(True)
 
-    starts = F.slice(heads, 1, F.size(heads) - 1)
-    template = F.transform(starts, lambda head: kinds[head])
     return (
         rows.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
-        .withColumn("kinds", F.transform(words, canonical))
-        .withColumn("heads", F.filter(F.sequence(F.lit(0), F.size(kinds)), is_head))
-        .withColumns({"tokens": F.transform(starts, token), "template": template})
-        .drop("text", "words", "kinds")
+        .withColumn("template", F.transform("words", canonical))
+        .withColumn("heads", F.filter(F.sequence(F.lit(0), F.size(template)), is_head))
+        .drop("text")
     )
 
 
-def _windows(templates: DataFrame, widest: int) -> DataFrame:
-    """A row for each ``start`` of a window of the row's ``width``, with the window's ``key``."""
-    start, width = F.col("start"), F.col("width")
-    last_start = F.size("template") - width
+def _windows(templates: DataFrame, widest: int, side: str) -> DataFrame:
+    """A row for each ``start`` of a window of the row's ``width`` in tokens, with its ``key``.
+
+    The window's own words and heads are named after ``side``.
+    """
+    start, width, heads = F.col("start"), F.col("width"), F.col("heads")
+    last_start = F.size(heads) - 1 - width
     starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start))
-    members = (F.when(width > step, F.col("template")[start + step]) for step in range(widest))
-    return templates.withColumn("start", F.explode(starts)).withColumn("key", F.xxhash64(*members))
+    members = (F.when(width > n, F.col("template")[heads[start + n]]) for n in range(widest))
+    return templates.withColumn("start", F.explode(starts)).withColumns(
+        {
+            "key": F.xxhash64(*members),
+            side: F.slice("words", heads[start] + 1, heads[start + width] - heads[start]),
+            f"{side}_heads": F.slice(heads, start + 1, width + 1),
+        }
+    )
 
 
 def _item_windows(benchmark: DataFrame, window: int, units: Collection[str]) -> DataFrame:
@@ -92,29 +91,35 @@ def _item_windows(benchmark: DataFrame, window: int, units: Collection[str]) ->
     items = benchmark.where(F.col("item_id").isNotNull())
     items = items.select("item_id", F.explode(spellings).alias("text")).distinct()
     templates = _templates(items.withColumn("spelling", F.xxhash64("text")), units)
-    width = F.least(F.size("tokens"), F.lit(window))
-    windows = _windows(templates.withColumn("width", width), window)
-    start, heads = F.col("start"), F.col("heads")
+    width = F.least(F.size("heads") - 1, F.lit(window))
+    windows = _windows(templates.withColumn("width", width), window, "asked")
+    kinds = F.transform(F.slice("asked_heads", 1, "width"), lambda head: F.col("template")[head])
     fixed_words = F.size(F.filter("kinds", lambda kind: ~kind.isin(NUMBER, NAME, UNIT)))
     return windows.select(
         "key",
         "item_id",
         "spelling",
         "width",
-        F.element_at(heads, -1).alias("item_words"),
-        start.alias("item_start"),
-        heads[start].alias("first_word"),
-        heads[start + F.col("width")].alias("end_word"),
-        F.slice("template", start + 1, "width").alias("kinds"),
-        F.slice("tokens", start + 1, "width").alias("asked"),
+        F.size("words").alias("item_words"),
+        F.col("start").alias("item_start"),
+        kinds.alias("kinds"),
+        "asked",
+        "asked_heads",
     ).where(fixed_words >= MIN_FIXED_WORDS)
 
 
 def _doc_windows(docs: DataFrame, widths: Sequence[int], units: Collection[str]) -> DataFrame:
     templates = _templates(texts_of(docs).withColumn("version", F.xxhash64("text")), units)
-    windows = _windows(templates.withColumn("width", F.explode(F.lit(list(widths)))), max(widths))
-    found = F.slice("tokens", F.col("start") + 1, "width").alias("found")
-    return windows.select("key", "doc_id", "version", "start", found)
+    templates = templates.withColumn("width", F.explode(F.lit(list(widths))))
+    windows = _windows(templates, max(widths), "found")
+    return windows.select("key", "doc_id", "version", "start", "found", "found_heads")
+
+
+def _run(side: str, place: Column) -> Column:
+    """The words, in lower case, of the token at ``place`` of a window."""
+    heads = F.col(f"{side}_heads")
+    words = F.slice(side, heads[place] - heads[0] + 1, heads[place + 1] - heads[place])
+    return F.transform(words, lambda word: F.lower(word))
 
 
 def _fillings(kind: Column, place: Column) -> Column:
@@ -125,7 +130,7 @@ def _fillings(kind: Column, place: Column) -> Column:
     document may have gone on to text of its own, so a slot there is left to the windows that
     enclose it. None encloses the item's first and last, which count if their lengths agree.
     """
-    asked, found = (F.split(F.lower(F.col(side)[place]), " ") for side in ("asked", "found"))
+    asked, found = _run("asked", place), _run("found", place)
 
     def filling(old: Column, new: Column) -> Column:
         return F.struct(kind.alias("kind"), old.alias("asked"), new.alias("found"))
@@ -155,8 +160,10 @@ def _alignments(matches: DataFrame) -> DataFrame:
         F.lower(F.concat_ws(" ", F.lit(""), side, F.lit(""))) for side in ("asked", "found")
     )
     window = F.struct("first_word", "end_word", found.contains(asked).alias("is_verbatim"))
+    heads = F.col("asked_heads")
     return (
-        matches.withColumns({"shift": F.col("start") - F.col("item_start"), "window": window})
+        matches.withColumns({"first_word": heads[0], "end_word": F.element_at(heads, -1)})
+        .withColumns({"shift": F.col("start") - F.col("item_start"), "window": window})
         .withColumn("filling", F.explode_outer(F.flatten(F.transform("kinds", _fillings))))
         .groupBy("doc_id", "version", "item_id", "spelling", "item_words", "shift")
         .agg(F.collect_set("window").alias("windows"), F.collect_set("filling").alias("fillings"))
@@ -212,7 +219,8 @@ def find_contamination(
     The benchmark is broadcast if it measures at most ``max_broadcast_bytes``, else shuffled.
     """
     index = materialize(_item_windows(benchmark, window, units))
-    row_bytes = 2 * F.octet_length(F.array_join("asked", "")) + ROW_OVERHEAD_BYTES
+    overhead = ROW_OVERHEAD_BYTES + WORD_OVERHEAD_BYTES * F.size("asked")
+    row_bytes = 2 * F.octet_length(F.array_join("asked", "")) + overhead
     measured = totals(index, widths=F.collect_set("width"), size=F.sum(row_bytes))
     if (measured.size or 0) <= max_broadcast_bytes:
         index = F.broadcast(index)
