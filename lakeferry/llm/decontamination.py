@@ -3,15 +3,16 @@
 Both sides are reduced to templates, in which such words are typed slots. Windows of the templates
 are joined by hash, and windows at the same shift form an alignment of an item with a document. An
 alignment counts if it fills the slots consistently, as a re-parameterised question does and an
-accidental likeness does not; otherwise only its verbatim windows count. All steps are built-in
-expressions.
+accidental likeness does not; otherwise only its verbatim windows count. Where an item is mostly
+slots, its template windows are widened, and its literal words are joined as well. All steps are
+built-in expressions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakeferry.llm.documents import identified, texts_of, whole_text
@@ -45,6 +46,7 @@ def _templates(rows: DataFrame, units: Collection[str]) -> DataFrame:
 
     A token is a word, or a run of names or of numbers, since "Mary Ann" and "twenty-five" each fill
     one slot. ``heads`` has the number of words before each token, and then that of all words.
+    ``slots_before`` counts the words in slots that precede each word and the end.
     """
     template, slot_words = F.col("template"), [*NUMBER_WORDS, *units]
 
@@ -59,59 +61,155 @@ def _templates(rows: DataFrame, units: Collection[str]) -> DataFrame:
         kind = F.get(template, place)
         return F.when(kind == F.get(template, place - 1), ~kind.isin(NUMBER, NAME)).otherwise(True)
 
+    def is_slot_or_end(place: Column) -> Column:
+        return F.coalesce(F.get(template, place).startswith("<"), F.lit(True))
+
+    def previous_slot(count: Column) -> Column:
+        return F.coalesce(F.get("slots", count - 1), F.lit(-1))
+
+    def heads_up_to(slot: Column, count: Column) -> Column:
+        since = F.sequence(previous_slot(count) + 1, slot)
+        return F.when(is_head(slot), since).otherwise(F.array())
+
+    def counts_up_to(slot: Column, count: Column) -> Column:
+        return F.array_repeat(count, slot - previous_slot(count))
+
+    places = F.sequence(F.lit(0), F.size(template))
     return (
         rows.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
         .withColumn("template", F.transform("words", canonical))
-        .withColumn("heads", F.filter(F.sequence(F.lit(0), F.size(template)), is_head))
-        .drop("text")
+        .withColumn("slots", F.filter(places, is_slot_or_end))
+        .withColumn("heads", F.flatten(F.transform("slots", heads_up_to)))
+        .withColumn("slots_before", F.flatten(F.transform("slots", counts_up_to)))
+        .drop("text", "slots")
     )
 
 
-def _windows(templates: DataFrame, widest: int, side: str) -> DataFrame:
-    """A row for each ``start`` of a window of the row's ``width`` in tokens, with its ``key``.
+def _windows(spans: DataFrame, window: int, side: str) -> DataFrame:
+    """The ``key`` and ``fixed_words`` of the window that each row's ``start`` and ``width`` give.
 
-    The window's own words and heads are named after ``side``.
+    Both count words if the window ``is_literal``, and tokens otherwise. The window's own words and
+    heads are named after ``side``.
     """
-    start, width, heads = F.col("start"), F.col("width"), F.col("heads")
-    last_start = F.size(heads) - 1 - width
-    starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start))
-    members = (F.when(width > n, F.col("template")[heads[start + n]]) for n in range(widest))
-    return templates.withColumn("start", F.explode(starts)).withColumns(
+    start, width, is_literal = F.col("start"), F.col("width"), F.col("is_literal")
+    heads, slots_before = F.col("heads"), F.col("slots_before")
+    first, end = (F.when(is_literal, at).otherwise(heads[at]) for at in (start, start + width))
+    words = F.slice("words", first + 1, end - first)
+    literal_key = F.xxhash64(is_literal, F.lower(F.array_join(words, " ")))
+    members = (F.when(width > n, F.col("template")[heads[start + n]]) for n in range(window))
+    spelled = F.array_join(F.slice("template", first + 1, end - first), " ")
+    widened = F.regexp_replace(spelled, rf"({NUMBER}|{NAME}) (?=\1)", "")
+    template_key = F.when(width > window, F.xxhash64(widened)).otherwise(F.xxhash64(*members))
+    own_heads = F.slice(heads, start + 1, width + 1)
+    return spans.withColumns(
         {
-            "key": F.xxhash64(*members),
-            side: F.slice("words", heads[start] + 1, heads[start + width] - heads[start]),
-            f"{side}_heads": F.slice(heads, start + 1, width + 1),
+            "key": F.when(is_literal, literal_key).otherwise(template_key),
+            "fixed_words": end - first - (slots_before[end] - slots_before[first]),
+            side: words,
+            f"{side}_heads": F.when(is_literal, F.array(first, end)).otherwise(own_heads),
         }
     )
 
 
+def _starts() -> Column:
+    """Every place at which a window of the row's ``width`` and ``is_literal`` fits."""
+    length = F.when(F.col("is_literal"), F.size("words")).otherwise(F.size("heads") - 1)
+    last_start = length - F.col("width")
+    return F.when(last_start >= 0, F.sequence(F.lit(0), last_start))
+
+
+def _literal_windows(templates: DataFrame, window: int) -> DataFrame:
+    """The runs of ``window`` words, or shorter items, that hold few fixed words."""
+    width = F.least(F.size("words"), F.lit(window))
+    spans = templates.withColumns({"is_literal": F.lit(True), "width": width})
+    windows = _windows(spans.withColumn("start", F.explode(_starts())), window, "asked")
+    return windows.where(F.col("fixed_words") < MIN_FIXED_WORDS)
+
+
+def _template_windows(templates: DataFrame, window: int) -> DataFrame:
+    """All windows of ``window`` tokens, widened either way to enough fixed words or the item."""
+    length, fixed = F.size("heads") - 1, F.col("fixed")
+
+    def is_fixed(place: Column) -> Column:
+        return ~F.col("tokens")[place].isin(NUMBER, NAME, UNIT)
+
+    def widenings(start: Column) -> Column:
+        end = start + F.col("width")
+
+        def fixed_before(place: Column) -> Column:
+            head = F.col("heads")[place]
+            return head - F.col("slots_before")[head]
+
+        def from_fixed_word(rank: Column) -> Column:
+            rank = F.least(F.greatest(rank, F.lit(0)), F.size(fixed) - MIN_FIXED_WORDS)
+            first = F.when(rank >= 0, F.least(start, fixed[rank])).otherwise(0)
+            last = F.when(rank >= 0, fixed[rank + MIN_FIXED_WORDS - 1] + 1).otherwise(length)
+            return F.struct(first.alias("start"), (F.greatest(end, last) - first).alias("width"))
+
+        ranks = fixed_before(start), fixed_before(end) - MIN_FIXED_WORDS
+        return F.array(*map(from_fixed_word, ranks))
+
+    # With other values, nothing would be left to know "12 + 30" or "Who wrote Emma?" by.
+    has_wording = F.exists("template", lambda kind: ~kind.isin(NUMBER, UNIT))
+    spans = F.array_distinct(F.flatten(F.transform(_starts(), widenings)))
+    widened = (
+        templates.withColumns({"is_literal": F.lit(False), "width": F.least(length, F.lit(window))})
+        .withColumn("fixed", F.filter(F.sequence(F.lit(0), length), is_fixed))
+        .withColumn("span", F.explode(F.when(has_wording & (length >= MIN_FIXED_WORDS), spans)))
+        .withColumns({"start": F.col("span.start"), "width": F.col("span.width")})
+    )
+    return _windows(widened.drop("fixed", "span"), window, "asked")
+
+
 def _item_windows(benchmark: DataFrame, window: int, units: Collection[str]) -> DataFrame:
-    """The telling windows of each item, as written and as it reads once its capitals are lost."""
+    """The windows of each item, as written and as it reads once its capitals are lost.
+
+    A window ``is_vague`` if it has no fixed word, or too few even with each number and unit counted
+    as half of one.
+    """
     spellings = F.array_distinct(F.array(whole_text(), F.lower(whole_text())))
-    items = benchmark.where(F.col("item_id").isNotNull())
+    items = benchmark.where(F.col("item_id").isNotNull() & whole_text().rlike(WORD))
     items = items.select("item_id", F.explode(spellings).alias("text")).distinct()
     templates = _templates(items.withColumn("spelling", F.xxhash64("text")), units)
-    width = F.least(F.size("heads") - 1, F.lit(window))
-    windows = _windows(templates.withColumn("width", width), window, "asked")
-    kinds = F.transform(F.slice("asked_heads", 1, "width"), lambda head: F.col("template")[head])
-    fixed_words = F.size(F.filter("kinds", lambda kind: ~kind.isin(NUMBER, NAME, UNIT)))
+    at_heads = F.transform("heads", lambda head: F.get("template", head))
+    templates = templates.withColumn("tokens", at_heads)
+    windows = _template_windows(templates, window).unionByName(_literal_windows(templates, window))
+    tokens, fixed_words = F.slice("tokens", F.col("start") + 1, "width"), F.col("fixed_words")
+    kinds = F.when(F.col("is_literal"), F.array()).otherwise(tokens)
+    quantities = F.size(F.filter(kinds, lambda kind: kind.isin(NUMBER, UNIT)))
     return windows.select(
         "key",
         "item_id",
         "spelling",
+        "is_literal",
         "width",
+        "fixed_words",
+        ((fixed_words == 0) | (fixed_words + quantities / 2 < MIN_FIXED_WORDS)).alias("is_vague"),
         F.size("words").alias("item_words"),
         F.col("start").alias("item_start"),
         kinds.alias("kinds"),
         "asked",
         "asked_heads",
-    ).where(fixed_words >= MIN_FIXED_WORDS)
+    )
+
 
+def _doc_windows(
+    docs: DataFrame, shapes: Sequence[Row], window: int, units: Collection[str]
+) -> DataFrame:
+    """The windows of each of ``shapes``, which are pairs of ``is_literal`` and ``width``.
+
+    An item's literal and widened windows hold few fixed words, so most of prose needs neither.
+    """
+
+    def shape(is_literal: bool, width: int) -> Column:
+        most_fixed = MIN_FIXED_WORDS if is_literal or width > window else width
+        fields = {"is_literal": is_literal, "width": width, "most_fixed": most_fixed}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
-def _doc_windows(docs: DataFrame, widths: Sequence[int], units: Collection[str]) -> DataFrame:
     templates = _templates(texts_of(docs).withColumn("version", F.xxhash64("text")), units)
-    templates = templates.withColumn("width", F.explode(F.lit(list(widths))))
-    windows = _windows(templates, max(widths), "found")
+    listed = F.array(*(shape(*pair) for pair in shapes or [(False, window)]))
+    spans = templates.select("*", F.inline(listed)).withColumn("start", F.explode(_starts()))
+    windows = _windows(spans, window, "found").where(F.col("fixed_words") <= F.col("most_fixed"))
     return windows.select("key", "doc_id", "version", "start", "found", "found_heads")
 
 
@@ -122,6 +220,16 @@ def _run(side: str, place: Column) -> Column:
     return F.transform(words, lambda word: F.lower(word))
 
 
+def _keeps_names() -> Column:
+    """Whether a matched window still has the item's capitalised words."""
+
+    def lost(kind: Column, place: Column) -> Column:
+        missing = F.array_except(_run("asked", place), _run("found", place))
+        return (kind == NAME) & (F.size(missing) > 0)
+
+    return ~F.array_contains(F.transform("kinds", lost), True)
+
+
 def _fillings(kind: Column, place: Column) -> Column:
     """What the slot at ``place`` of a matched window shows: the item's values and their stand-ins.
 
@@ -155,11 +263,13 @@ def _alignments(matches: DataFrame) -> DataFrame:
     """Per document, item and shift, the item's matched ``windows`` and how its slots are filled.
 
     Each window and each distinct filling is gathered once, so a group is bounded by its item.
+    A vague window is matched only if it keeps its names.
     """
     asked, found = (
         F.lower(F.concat_ws(" ", F.lit(""), side, F.lit(""))) for side in ("asked", "found")
     )
     window = F.struct("first_word", "end_word", found.contains(asked).alias("is_verbatim"))
+    window = F.when(~F.col("is_vague") | _keeps_names(), window)
     heads = F.col("asked_heads")
     return (
         matches.withColumns({"first_word": heads[0], "end_word": F.element_at(heads, -1)})
@@ -213,18 +323,24 @@ def find_contamination(
 
     Punctuation and spacing are ignored, any capitalised word is a name, and a name or number may
     be replaced by one of more or fewer words. An item shorter than ``window`` tokens is one
-    window. A window with fewer than ``MIN_FIXED_WORDS`` words besides its slots identifies
-    nothing, so neither does an empty or null item; items without an id are ignored.
+    window. A window with fewer than ``MIN_FIXED_WORDS`` words besides its slots is matched by its
+    literal words, and by its template widened to that many or to the whole item. So an exact quote
+    of an item is always found. Where even the whole template would fit unrelated text, more must
+    agree: "Add 2 and 3" needs its capitalised words, or "Between 5 and 7" would be a copy. An item
+    of only numbers and units, or of fewer than ``MIN_FIXED_WORDS`` tokens, needs all its words.
+
+    Items without words or without an id are ignored.
     Repeated rows on either side change nothing, and texts that share an id are matched one by one.
     The benchmark is broadcast if it measures at most ``max_broadcast_bytes``, else shuffled.
     """
     index = materialize(_item_windows(benchmark, window, units))
     overhead = ROW_OVERHEAD_BYTES + WORD_OVERHEAD_BYTES * F.size("asked")
     row_bytes = 2 * F.octet_length(F.array_join("asked", "")) + overhead
-    measured = totals(index, widths=F.collect_set("width"), size=F.sum(row_bytes))
+    shapes = F.collect_set(F.struct("is_literal", "width"))
+    measured = totals(index, shapes=shapes, size=F.sum(row_bytes))
     if (measured.size or 0) <= max_broadcast_bytes:
         index = F.broadcast(index)
-    matches = _doc_windows(docs, measured.widths or [window], units).join(index, "key")
+    matches = _doc_windows(docs, measured.shapes, window, units).join(index, "key")
     is_enough = F.col("matched_words") >= F.least("item_words", F.lit(min_words))
     matched = _matched_words(_alignments(matches)).where(is_enough)
     best = F.max(F.struct("matched_words", "item_words", "changed_slots"))

@@ -13,6 +13,7 @@ REWRITTEN = QUESTION.format("Ines", "Olu", "4.5", "seven", "km")
 SHORT = "what colour are ripe lemons?"
 TERSE = "The miller sells flour at dawn. The baker buys half of it. The cook takes the rest. Why?"
 OPENS_WITH_NAME = "{0} keeps bees behind the barn and {0} sells {1} jars of honey, but why {1}?"
+RACE = "{0} ran {3} {5} in 20 minutes, {1} 8 {5} in {4} minutes and {2} 3 {5} in 11 minutes."
 ITEMS = "item_id long, text string"
 
 
@@ -54,7 +55,9 @@ def test_copies_and_consistent_rewrites_are_found_and_nothing_else(
         REWRITTEN.replace("km", "yards", 1): None,
         REWRITTEN.replace("Ines", "Ada", 1): None,
         QUESTION.format("Ines", "Ines", 12, 3, "miles"): None,
-        "Add 2 and 3.": None,
+        "Add 2 and 3.": (3, 4, 0),
+        "Add 5 and 7.": (3, 4, 2),
+        "Between 1990 and 1995.": None,
         **dict.fromkeys(ODD_TEXTS),
     }
     docs = frame(spark, list(cases))
@@ -85,6 +88,36 @@ def test_a_value_of_several_words_fills_one_slot(spark):
     assert findings(find_contamination(frame(spark, cases), benchmark(spark)), cases) == cases
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_items_that_are_mostly_slots_are_found_quoted_and_rewritten(spark, broadcast_bytes):
+    race = RACE.format("Tom", "Ann", "Joe", 5, 35, "km") + " Who was fastest?"
+    rerun = RACE.format("Ines", "Mary Lou", "Olu", 6, 40, "miles") + " Who was fastest?"
+    numbers = [str(n * n) for n in range(20)]
+    items = [race, "What is 15% of 240 dollars?", ", ".join(numbers), "Who wrote Emma?"]
+    cases = {
+        race: (0, 23, 0),
+        race.upper(): (0, 23, 0),
+        f"{prose(1, 50)} Question: {race} {prose(2, 50)}": (0, 23, 0),
+        " ".join(race.split()[2:15]): (0, 13, 0),
+        rerun: (0, 23, 6),
+        "Question: What is 15% of 240 dollars? 36": (1, 7, 0),
+        "What is 20% of 300 euros?": (1, 7, 3),
+        f"7 {' '.join(numbers)} 7": (2, 20, 0),
+        " ".join(numbers[3:16]): (2, 13, 0),
+        "Quiz: Who wrote Emma? Jane did.": (3, 3, 0),
+        " ".join(race.split()[2:14]): None,
+        rerun.replace("miles", "yards", 1): None,
+        "Olu 6 km in 30 minutes, Ada 9 km in 50 minutes.": None,
+        " ".join(reversed(numbers)): None,
+        "Then Olu wrote Ada a letter.": None,
+        "5 km " * 10_000: None,
+        **dict.fromkeys(ODD_TEXTS),
+    }
+    items = spark.createDataFrame(list(enumerate(items)), ITEMS)
+    found = find_contamination(frame(spark, cases), items, max_broadcast_bytes=broadcast_bytes)
+    assert findings(found, cases) == cases
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     docs = frame(spark, [ASKED, None, "clean"])
     kept = drop_contaminated(docs.union(docs), find_contamination(docs, benchmark(spark)))
