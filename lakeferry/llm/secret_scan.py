@@ -1,9 +1,9 @@
 """Find credentials in text, by known shapes and by how random a string looks.
 
 Two character Markov models are trained from labelled strings, one on random strings and one on
-ordinary identifiers. A long token is a secret if the first explains it far better than the second.
-Training aggregates in Spark, so only a table of fixed size reaches the application, and scanning
-needs no shuffle.
+ordinary identifiers. A token of any length is a secret if the first explains it far better than the
+second. Training aggregates in Spark, so only a table of fixed size reaches the application, and
+scanning needs no shuffle.
 """
 
 from __future__ import annotations
@@ -38,7 +38,6 @@ SHAPES = {
 }
 RANDOM = "random"
 KINDS = (*SHAPES, RANDOM)
-TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 # The space stands for the start of a string and for any character that a token cannot hold.
 ALPHABET = " " + string.ascii_letters + string.digits + "+/_-"
 PRIOR_WEIGHT = 20.0
@@ -47,7 +46,10 @@ MAX_BITS = 4.5
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long, secret_start: long>>"
 
 _CODES = np.array([max(ALPHABET.find(chr(byte)), 0) for byte in range(256)])
-_ANY_SIGN = "|".join([*(pattern for pattern, _ in SHAPES.values()), TOKEN])
+_ANY_SHAPE = "|".join(pattern for pattern, _ in SHAPES.values())
+_TOKEN_END = re.compile(rf"[^{ALPHABET[1:]}]|\Z")
+_BLOCK_CHARS = 1 << 16
+_ROUNDING_SLACK = 1.001
 
 
 class Span(NamedTuple):
@@ -80,6 +82,30 @@ class RandomnessModel:
         transitions = np.unique(np.ravel_multi_index(columns, self.log_ratios.shape))
         return float(self.log_ratios.take(transitions).sum())
 
+    def random_tokens(self, text: str, min_evidence: float) -> Iterator[tuple[int, int]]:
+        """The start and end of each token, a run of ``ALPHABET``, with ``min_evidence`` bits."""
+        done = 0
+        while done < len(text):
+            block = text[done : _TOKEN_END.search(text, done + _BLOCK_CHARS).end()]
+            for start, end in self._candidates(block, min_evidence):
+                if self.evidence(block[start:end]) >= min_evidence:
+                    yield done + start, done + end
+            done += len(block)
+
+    def _candidates(self, text: str, min_evidence: float) -> list[list[int]]:
+        """The tokens whose positive ratios add up to enough; no token's evidence is above that."""
+        order = self.log_ratios.ndim - 1
+        codes = _encode(f" {text} ")
+        inside = codes > 0
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        transitions, earlier = codes, codes
+        for distance in range(1, order + 1):
+            earlier = np.concatenate(([0], earlier[:-1])) * inside
+            transitions = transitions + earlier * len(ALPHABET) ** distance
+        gains = np.maximum(self.log_ratios.take(transitions), 0)
+        bounds = np.add.reduceat(gains, edges + 1, dtype=np.float64)[::2]
+        return edges.reshape(-1, 2)[bounds * _ROUNDING_SLACK >= min_evidence].tolist()
+
 
 def _probabilities(counts: np.ndarray) -> np.ndarray:
     """Transition probabilities, each context smoothed towards the next shorter one."""
@@ -156,22 +182,26 @@ def find_spans(text: str, model: RandomnessModel, min_evidence: float) -> list[S
     spans = sorted(_known_shapes(text), key=lambda span: span.start)
     starts = [span.start for span in spans]
     reach = list(accumulate((span.end for span in spans), max, initial=0))
-    for token in re.finditer(TOKEN, text):
-        is_known = reach[bisect_right(starts, token.start())] >= token.end()
-        if not is_known and model.evidence(token[0]) >= min_evidence:
-            spans.append(Span(RANDOM, *token.span(), token.start()))
+    for start, end in model.random_tokens(text, min_evidence):
+        is_known = reach[bisect_right(starts, start)] >= end
+        if not is_known:
+            spans.append(Span(RANDOM, start, end, start))
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
-def _on_suspects(work: Callable[[str], object], result_type: str) -> Column:
-    """``work(text)`` where one fast pass sees any sign of a secret, and null elsewhere."""
+def _on_suspects(
+    work: Callable[[str], object], result_type: str, model: RandomnessModel, min_evidence: float
+) -> Column:
+    """``work(text)`` where there is a random token or a sign of a known shape, else null."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
+    def result(text: str, has_shape: bool) -> object:
+        return work(text) if has_shape or any(model.random_tokens(text, min_evidence)) else None
+
     @F.arrow_udf(result_type)
     def scan(texts: pa.Array) -> pa.Array:
-        suspects = pc.match_substring_regex(texts, _ANY_SIGN).to_pylist()
-        results = [work(text.as_py()) if hit else None for text, hit in zip(texts, suspects)]
-        return pa.array(results, arrow_type)
+        shaped = pc.match_substring_regex(texts, _ANY_SHAPE).to_pylist()
+        return pa.array([result(text.as_py(), hit) for text, hit in zip(texts, shaped)], arrow_type)
 
     return scan(whole_text())
 
@@ -184,7 +214,9 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_evidence: float =
     ``min_evidence`` bits for it. Spans that start together are in the order of ``KINDS``. A null
     or empty text has no spans, and repeated rows are scanned one by one.
     """
-    spans = _on_suspects(lambda text: find_spans(text, model, min_evidence), SPANS_TYPE)
+    spans = _on_suspects(
+        lambda text: find_spans(text, model, min_evidence), SPANS_TYPE, model, min_evidence
+    )
     doc_id = F.col("doc_id").cast("long")
     return identified(docs).select(doc_id, F.coalesce(spans, F.array()).alias("spans"))
 
@@ -203,4 +235,5 @@ def redact_secrets(
             done = max(done, end)
         return "".join([*parts, text[done:]]) if spans else None
 
-    return identified(docs).withColumn("text", F.coalesce(_on_suspects(redact, "string"), "text"))
+    masked = _on_suspects(redact, "string", model, min_evidence)
+    return identified(docs).withColumn("text", F.coalesce(masked, "text"))

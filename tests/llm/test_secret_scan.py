@@ -1,4 +1,5 @@
 import random
+import re
 import string
 
 import pytest
@@ -54,6 +55,25 @@ def test_the_models_tell_unseen_random_strings_from_unseen_identifiers(model):
     assert not any(model.evidence(name) >= 20 for name in names)
 
 
+def test_short_random_tokens_are_found_and_masked(spark, model):
+    # The keys and the address are made up for the test.
+    forms = ["Bearer {}", "postgres://app:{}@db", "😀 {}"]
+    texts = [form.format(SHAPELESS[:length]) for form, length in zip(forms, (16, 16, 10))]
+    expected = [[("random", 7, 23)], [("random", 15, 31)], [("random", 2, 12)]]
+    assert spans(spark, model, texts) == expected
+    masked = by_id(redact_secrets(frame(spark, texts), model))
+    assert [masked[n].text for n in range(3)] == [form.format("[SECRET]") for form in forms]
+
+
+@pytest.mark.parametrize("min_evidence", [-5, 4, 20])
+def test_only_the_evidence_decides_whether_a_token_is_random(model, min_evidence):
+    noise = random.Random(5).choices(string.ascii_letters + string.digits + "+/_-  .é😀", k=70_000)
+    for text in ("", "é", "".join(noise) + prose(1, 500)):
+        tokens = re.finditer("[A-Za-z0-9+/_-]+", text)
+        expected = [token.span() for token in tokens if model.evidence(token[0]) >= min_evidence]
+        assert list(model.random_tokens(text, min_evidence)) == expected
+
+
 def test_odd_texts_and_prose_hold_no_secrets(spark, model):
     texts = [text for text in ODD_TEXTS if text != "x" * 3000]
     assert spans(spark, model, texts) == [[]] * len(texts)
