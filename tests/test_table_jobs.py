@@ -11,7 +11,7 @@ from lakeferry import schemas
 from lakeferry.functions import providers
 from lakeferry.jobs import audit, bootstrap, clone, migrate
 from lakeferry.jobs.migrate import CopyRules
-from lakeferry.jobs.register import move_table, relocate_table, run_scripts
+from lakeferry.jobs.register import ScriptRunner, move_table, relocate_table, run_scripts
 from lakeferry.jobs.workspace import WorkspaceMove, migrate_workspace
 from lakeferry.sources.catalog import Catalog
 from lakeferry.sources.mounts import MOUNTED_BUCKETS, Mounts
@@ -345,6 +345,19 @@ def test_scripts_fail_alone_and_never_claim_a_table_that_is_not_there(spark, des
     assert metadata(destination, "d", "older")["storage_properties"] == {"sep": ";"}
 
 
+def test_refused_scripts_get_outcomes_without_being_fetched(spark, destination, monkeypatch):
+    fetched = []
+    monkeypatch.setattr(ScriptRunner, "run", lambda _, script: fetched.append(script.table_name))
+    script = "CREATE TABLE IF NOT EXISTS d.sound (\n  id INT)\nUSING csv\nLOCATION '/s'"
+    worklist = frame(spark, schemas.CATALOG_DDLS, ("d", "sound", script), ("d", "other", script))
+    outcomes = [row for batch in run_scripts(destination, worklist, 0) for row in batch.collect()]
+    assert fetched == ["sound"]
+    assert sorted(row[1:5] for row in outcomes) == [
+        ("other", "bootstrap_failed", 2, "the script creates another table: d.sound"),
+        ("sound", "bootstrapped_on_dest", 3, "success"),
+    ]
+
+
 def test_a_relocated_table_shows_all_its_partitions(spark, destination):
     rows = frame(spark, "id int, kind string, code string", *ROWS)
     table = StoredTable(rows, "/old")
